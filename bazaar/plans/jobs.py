@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import reports
+from bazaar.operators import catalog, reports, timeseries
 from bazaar.sources.tables import StoreTables
 
 # The reporting day used when a job is run without one: the day after the
@@ -105,3 +105,107 @@ def best_sellers(spark: SparkSession, root: str) -> DataFrame:
 def stock_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Units held per warehouse."""
     return reports.stock_by_warehouse(tables(spark, root))
+
+
+# -- catalog -------------------------------------------------------------------
+
+def highest_priced_products(spark: SparkSession, root: str) -> DataFrame:
+    """The three most expensive listed products."""
+    return catalog.highest_priced_products(tables(spark, root))
+
+
+def lowest_priced_products(spark: SparkSession, root: str) -> DataFrame:
+    """The three cheapest listed products."""
+    return catalog.lowest_priced_products(tables(spark, root))
+
+
+def newest_products(spark: SparkSession, root: str) -> DataFrame:
+    """The twelve listed products with the highest ids."""
+    return catalog.newest_products(tables(spark, root))
+
+
+def most_ordered_products(spark: SparkSession, root: str) -> DataFrame:
+    """The eight listed products on the most order lines."""
+    return catalog.most_ordered_products(tables(spark, root))
+
+
+def featured_products(spark: SparkSession, root: str) -> DataFrame:
+    """The storefront's featured strip of eight slots."""
+    return catalog.featured_products(tables(spark, root))
+
+
+def most_stocked_products(spark: SparkSession, root: str) -> DataFrame:
+    """The twelve listed products with the most units in active warehouses."""
+    return catalog.most_stocked_products(tables(spark, root))
+
+
+def catalog_search(spark: SparkSession, root: str) -> DataFrame:
+    """The whole catalog listing, newest first, with its stock and order counts."""
+    return catalog.catalog_search(tables(spark, root))
+
+
+def catalog_badges(spark: SparkSession, root: str) -> DataFrame:
+    """The whole catalog listing with storefront badges."""
+    return catalog.catalog_badges(tables(spark, root))
+
+
+def product_details(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed product with category and units in active warehouses."""
+    return catalog.product_details(tables(spark, root))
+
+
+def product_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Active suppliers of every product."""
+    return catalog.product_suppliers(tables(spark, root))
+
+
+def product_supplier_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Admin product list with supplier names."""
+    return catalog.product_supplier_listing(tables(spark, root))
+
+
+def product_picklist(spark: SparkSession, root: str) -> DataFrame:
+    """Active products for stocking pick lists."""
+    return catalog.product_picklist(tables(spark, root), active_only=True)
+
+
+def category_search(spark: SparkSession, root: str) -> DataFrame:
+    """The category menu (active categories, no term)."""
+    return catalog.category_search(tables(spark, root))
+
+
+# -- time series ---------------------------------------------------------------
+
+def monthly_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per dashboard month slot."""
+    return timeseries.monthly_orders(tables(spark, root), DEFAULT_AS_OF)
+
+
+def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Recognized sales per dashboard month slot."""
+    return timeseries.monthly_sales(tables(spark, root), DEFAULT_AS_OF)
+
+
+def monthly_units(spark: SparkSession, root: str) -> DataFrame:
+    """Units of active products per dashboard month slot."""
+    return timeseries.monthly_units(tables(spark, root), DEFAULT_AS_OF)
+
+
+def cumulative_products(spark: SparkSession, root: str) -> DataFrame:
+    """Active products created by the end of each month slot."""
+    return timeseries.cumulative_products(tables(spark, root), DEFAULT_AS_OF)
+
+
+def stock_backcast(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated sellable stock per month slot."""
+    return timeseries.stock_backcast(tables(spark, root), DEFAULT_AS_OF)
+
+
+def daily_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per day over the last 31 days."""
+    return timeseries.daily_orders(tables(spark, root), DEFAULT_AS_OF)
+
+
+def daily_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """New accounts per day over the last 31 days."""
+    return timeseries.daily_registrations(tables(spark, root), DEFAULT_AS_OF)
