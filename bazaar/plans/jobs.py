@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import catalog, reports, timeseries
+from bazaar.operators import catalog, directory, orders, reports, timeseries
+from bazaar.sources.snapshot import read_snapshot_table, write_snapshot
 from bazaar.sources.tables import StoreTables
 
 # The reporting day used when a job is run without one: the day after the
@@ -209,3 +210,106 @@ def daily_orders(spark: SparkSession, root: str) -> DataFrame:
 def daily_registrations(spark: SparkSession, root: str) -> DataFrame:
     """New accounts per day over the last 31 days."""
     return timeseries.daily_registrations(tables(spark, root), DEFAULT_AS_OF)
+
+
+# -- orders --------------------------------------------------------------------
+
+# The viewer whose order headers the default job shows: the store's first
+# account.
+DEFAULT_VIEWER = 1
+
+
+def publish(spark: SparkSession, name: str, new_tables: dict[str, DataFrame],
+            report: DataFrame, report_name: str = "changes") -> DataFrame:
+    """Write the changed tables and the report as one snapshot; return the
+    report read back from it, so the caller's result no longer depends on
+    the lineage that built it."""
+    target = write_snapshot(spark, {**new_tables, report_name: report}, name=name)
+    return read_snapshot_table(spark, target, report_name)
+
+
+def order_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every order with address, active-product subtotal, units and total."""
+    return orders.order_history(tables(spark, root))
+
+
+def order_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Order headers as the store's first account may see them."""
+    return orders.order_headers(tables(spark, root), DEFAULT_VIEWER)
+
+
+def order_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice lines and totals of every order."""
+    return orders.order_invoices(tables(spark, root))
+
+
+def order_tracking(spark: SparkSession, root: str) -> DataFrame:
+    """Expected dates and shipped/delivered flags of every order."""
+    return orders.order_tracking(tables(spark, root))
+
+
+def advance_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Advance order statuses by age; publish the new order and line tables."""
+    change = orders.advance_order_status(tables(spark, root), DEFAULT_AS_OF)
+    return publish(spark, "advance-order-status",
+                   {"shop_order": change.shop_order, "order_line": change.order_line}, change.report)
+
+
+def reconcile_line_states(spark: SparkSession, root: str) -> DataFrame:
+    """Align line states with shipped and delivered orders; publish the lines."""
+    change = orders.reconcile_line_states(tables(spark, root))
+    return publish(spark, "reconcile-line-states", {"order_line": change.order_line}, change.report)
+
+
+def refresh_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """The scheduled order job; publishes the new order and line tables."""
+    change = orders.refresh_order_status(tables(spark, root), DEFAULT_AS_OF)
+    return publish(spark, "refresh-order-status",
+                   {"shop_order": change.shop_order, "order_line": change.order_line}, change.report)
+
+
+def order_search(spark: SparkSession, root: str) -> DataFrame:
+    """Admin order search without filters: all orders of active people."""
+    return orders.order_search(tables(spark, root), DEFAULT_AS_OF)
+
+
+# -- directory searches --------------------------------------------------------
+
+def user_search(spark: SparkSession, root: str) -> DataFrame:
+    """All active people, by last then first name."""
+    return directory.user_search(tables(spark, root))
+
+
+def user_details(spark: SparkSession, root: str) -> DataFrame:
+    """Every active person with nested addresses and orders."""
+    return directory.user_details(tables(spark, root))
+
+
+def warehouse_search(spark: SparkSession, root: str) -> DataFrame:
+    """All active warehouses."""
+    return directory.warehouse_search(tables(spark, root))
+
+
+def warehouse_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Stock rows of active products in every active warehouse."""
+    return directory.warehouse_inventory(tables(spark, root))
+
+
+def warehouse_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Active suppliers of the products stocked in each active warehouse."""
+    return directory.warehouse_suppliers(tables(spark, root))
+
+
+def supplier_search(spark: SparkSession, root: str) -> DataFrame:
+    """All active suppliers with their linked product counts."""
+    return directory.supplier_search(tables(spark, root))
+
+
+def supplier_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products linked to every supplier."""
+    return directory.supplier_products(tables(spark, root))
+
+
+def archive_search(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived person, product, category, supplier and warehouse."""
+    return directory.archive_search(tables(spark, root))
