@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import catalog, directory, orders, reports, timeseries
+from bazaar.operators import cart, catalog, directory, orders, reports, timeseries
 from bazaar.sources.snapshot import read_snapshot_table, write_snapshot
 from bazaar.sources.tables import StoreTables
 
@@ -313,3 +313,40 @@ def supplier_products(spark: SparkSession, root: str) -> DataFrame:
 def archive_search(spark: SparkSession, root: str) -> DataFrame:
     """Every archived person, product, category, supplier and warehouse."""
     return directory.archive_search(tables(spark, root))
+
+
+# -- carts ---------------------------------------------------------------------
+
+def cart_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current cart lines of every session, from the whole request log."""
+    return cart.cart_state(tables(spark, root))
+
+
+def price_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Current carts priced as on the cart page (active products only)."""
+    return cart.price_carts(tables(spark, root), active_only=True)
+
+
+def check_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Units needed against units available for every current cart line."""
+    return cart.check_availability(tables(spark, root))
+
+
+def allocate_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Draw the current carts' demand per product from stock, largest row first."""
+    return cart.allocate_stock(tables(spark, root))
+
+
+def validate_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payment checks of every checkout request."""
+    return cart.validate_payments(tables(spark, root), DEFAULT_AS_OF)
+
+
+def payment_records(spark: SparkSession, root: str) -> DataFrame:
+    """Payment rows of the checkout requests with a valid payment part."""
+    return cart.payment_records(tables(spark, root), DEFAULT_AS_OF)
+
+
+def delivery_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Ship and delivery day offsets for new orders."""
+    return cart.delivery_estimate(tables(spark, root))
