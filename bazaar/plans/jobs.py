@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import cart, catalog, directory, orders, reports, timeseries
+from bazaar.operators import accounts, cart, catalog, directory, masterdata, orders, reports, timeseries
 from bazaar.sources.snapshot import read_snapshot_table, write_snapshot
 from bazaar.sources.tables import StoreTables
 
@@ -350,3 +350,136 @@ def payment_records(spark: SparkSession, root: str) -> DataFrame:
 def delivery_estimate(spark: SparkSession, root: str) -> DataFrame:
     """Ship and delivery day offsets for new orders."""
     return cart.delivery_estimate(tables(spark, root))
+
+
+# -- changes ---------------------------------------------------------------------
+
+def publish_change(spark: SparkSession, name: str, change) -> DataFrame:
+    """Publish a change's new tables, report and rejects; return the report."""
+    extra = {"rejects": change.rejects} if change.rejects is not None else {}
+    return publish(spark, name, {**change.tables, **extra}, change.report)
+
+
+def validate_signups(spark: SparkSession, root: str) -> DataFrame:
+    """First failed rule of every signup and add-user request."""
+    return accounts.validate_signups(tables(spark, root))
+
+
+def register_users(spark: SparkSession, root: str) -> DataFrame:
+    """Create accounts from the log's valid signups; publish the person table."""
+    return publish_change(spark, "register-users", accounts.register_users(tables(spark, root), DEFAULT_AS_OF))
+
+
+def verify_emails(spark: SparkSession, root: str) -> DataFrame:
+    """Verify emails by token; publish the person table."""
+    return publish_change(spark, "verify-emails", accounts.verify_emails(tables(spark, root)))
+
+
+def update_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Apply profile edits; publish the person table and the rejects."""
+    return publish_change(spark, "update-profiles", accounts.update_profiles(tables(spark, root)))
+
+
+def add_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Add requested addresses; publish the address table."""
+    return publish_change(spark, "add-addresses", accounts.add_addresses(tables(spark, root)))
+
+
+def add_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Add units to stock rows; publish the stock table and the rejects."""
+    return publish_change(spark, "add-stock", masterdata.add_stock(tables(spark, root)))
+
+
+def set_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Overwrite stock rows; publish the stock table and the rejects."""
+    return publish_change(spark, "set-stock", masterdata.set_stock(tables(spark, root)))
+
+
+def remove_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Delete requested stock rows; publish and return the stock table."""
+    return publish_change(spark, "remove-stock", masterdata.remove_stock(tables(spark, root)))
+
+
+def link_supplier_products(spark: SparkSession, root: str) -> DataFrame:
+    """Insert requested supplier links; publish the link table."""
+    return publish_change(spark, "link-suppliers", masterdata.link_supplier_products(tables(spark, root)))
+
+
+def unlink_supplier_products(spark: SparkSession, root: str) -> DataFrame:
+    """Delete requested supplier links; publish and return the link table."""
+    return publish_change(spark, "unlink-suppliers", masterdata.unlink_supplier_products(tables(spark, root)))
+
+
+def add_products(spark: SparkSession, root: str) -> DataFrame:
+    """Create requested products; publish the product table."""
+    return publish_change(spark, "add-products", masterdata.add_products(tables(spark, root), DEFAULT_AS_OF))
+
+
+def update_products(spark: SparkSession, root: str) -> DataFrame:
+    """Apply product edits; publish the product table and the rejects."""
+    return publish_change(spark, "update-products", masterdata.update_products(tables(spark, root)))
+
+
+def add_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Create requested categories; publish the category table."""
+    return publish_change(spark, "add-categories", masterdata.add_categories(tables(spark, root)))
+
+
+def update_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Apply category edits; publish the category table."""
+    return publish_change(spark, "update-categories", masterdata.update_categories(tables(spark, root)))
+
+
+def add_warehouses(spark: SparkSession, root: str) -> DataFrame:
+    """Create requested warehouses; publish the warehouse table."""
+    return publish_change(spark, "add-warehouses", masterdata.add_warehouses(tables(spark, root)))
+
+
+def update_warehouses(spark: SparkSession, root: str) -> DataFrame:
+    """Apply warehouse edits; publish the warehouse table."""
+    return publish_change(spark, "update-warehouses", masterdata.update_warehouses(tables(spark, root)))
+
+
+def add_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Create requested suppliers; publish the supplier table."""
+    return publish_change(spark, "add-suppliers", masterdata.add_suppliers(tables(spark, root)))
+
+
+def update_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Apply supplier edits; publish the supplier table."""
+    return publish_change(spark, "update-suppliers", masterdata.update_suppliers(tables(spark, root)))
+
+
+def archive_products(spark: SparkSession, root: str) -> DataFrame:
+    """Archive requested products without stock; publish the product table."""
+    return publish_change(spark, "archive-products", masterdata.archive_products(tables(spark, root)))
+
+
+def archive_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Archive requested categories without active products."""
+    return publish_change(spark, "archive-categories", masterdata.archive_categories(tables(spark, root)))
+
+
+def archive_users(spark: SparkSession, root: str) -> DataFrame:
+    """Archive requested people who may be archived."""
+    return publish_change(spark, "archive-users", masterdata.archive_users(tables(spark, root)))
+
+
+def archive_warehouses(spark: SparkSession, root: str) -> DataFrame:
+    """Archive requested empty warehouses."""
+    return publish_change(spark, "archive-warehouses", masterdata.archive_warehouses(tables(spark, root)))
+
+
+def archive_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Archive requested suppliers without links."""
+    return publish_change(spark, "archive-suppliers", masterdata.archive_suppliers(tables(spark, root)))
+
+
+def restore_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Reactivate requested people, products, suppliers and warehouses."""
+    return publish_change(spark, "restore-entities", masterdata.restore_entities(tables(spark, root)))
+
+
+def restore_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Reactivate requested categories and all their products."""
+    return publish_change(spark, "restore-categories", masterdata.restore_categories(tables(spark, root)))
