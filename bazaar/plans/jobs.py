@@ -13,7 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import accounts, cart, catalog, directory, masterdata, orders, reports, timeseries
+from pyspark.sql import functions as F
+
+from bazaar.operators import accounts, cart, catalog, checkout, directory, masterdata, orders, reports, timeseries
 from bazaar.sources.snapshot import read_snapshot_table, write_snapshot
 from bazaar.sources.tables import StoreTables
 
@@ -483,3 +485,38 @@ def restore_entities(spark: SparkSession, root: str) -> DataFrame:
 def restore_categories(spark: SparkSession, root: str) -> DataFrame:
     """Reactivate requested categories and all their products."""
     return publish_change(spark, "restore-categories", masterdata.restore_categories(tables(spark, root)))
+
+
+# -- checkout --------------------------------------------------------------------
+
+def place_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Decide every checkout of the log; publish orders, lines, payments,
+    stock and the carts left."""
+    t = tables(spark, root)
+    result = checkout.place_orders(t, DEFAULT_AS_OF)
+    written, takes = checkout.write_rows(t, result, DEFAULT_AS_OF)
+    return publish(spark, "place-orders", {**written, "cart": result.carts, "stock_takes": takes},
+                   result.outcomes)
+
+
+def checkout_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout of the whole log as one batch: each request's outcome with the
+    order it created and that order's line count and units."""
+    t = tables(spark, root)
+    result = checkout.place_orders(t, DEFAULT_AS_OF)
+    written, takes = checkout.write_rows(t, result, DEFAULT_AS_OF)
+    target = write_snapshot(spark, {**written, "cart": result.carts, "stock_takes": takes,
+                                    "outcomes": result.outcomes}, name="checkout-batch")
+    outcomes = read_snapshot_table(spark, target, "outcomes")
+    new_orders = read_snapshot_table(spark, target, "shop_order")
+    new_lines = read_snapshot_table(spark, target, "order_line")
+    top = t.shop_order.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_mo")).withColumn("_k", F.lit(1))
+    placed = outcomes.filter("accepted").withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k").select(
+        "request_id", (F.col("_mo") + F.col("request_id")).alias("order_id"))
+    placed = placed.join(new_orders.select("order_id"), "order_id", "left_semi")
+    per_order = new_lines.join(placed.select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("quantity").cast("long")).alias("units"))
+    return outcomes.join(placed, "request_id", "left").join(per_order, "order_id", "left").select(
+        "request_id", "session_id", "accepted", "reason", "order_id",
+        F.when(F.col("accepted"), F.coalesce(F.col("lines"), F.lit(0))).alias("lines"),
+        F.when(F.col("accepted"), F.coalesce(F.col("units"), F.lit(0))).alias("units"))
