@@ -318,8 +318,16 @@ def draw_stock(t: StoreTables, lines: DataFrame, accepted: DataFrame, partitions
     return new_stock, takes
 
 
-def write_rows(t: StoreTables, result: Checkout, as_of: dt.date):
-    """Orders, lines, payments and stock that the accepted checkouts write."""
+def write_rows(t: StoreTables, result: Checkout, as_of: dt.date, new_only: bool = False,
+               line_base: DataFrame | None = None):
+    """Orders, lines, payments and stock that the accepted checkouts write.
+
+    Order ids are the largest existing order id plus the request id.  Line ids
+    continue from the largest existing line id, or from ``line_base`` (a
+    one-row frame with column ``_ml``) when lines are written in several
+    batches.  With ``new_only`` the order, line and payment tables hold only
+    the new rows.
+    """
     est = delivery_estimate(t).withColumn("_k", F.lit(1))
     top_order = t.shop_order.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_mo")).withColumn("_k", F.lit(1))
     acc = result.accepted.withColumn("_k", F.lit(1)).join(F.broadcast(est), "_k").join(F.broadcast(top_order), "_k")
@@ -330,7 +338,8 @@ def write_rows(t: StoreTables, result: Checkout, as_of: dt.date):
         F.lit("customer").alias("order_type"), F.lit(SHIPPING).cast(T.DecimalType(12, 2)).alias("shipping_cost"),
         F.col("ship_days").alias("shipped_day"), F.col("delivery_days").alias("expected_delivery_day"),
         F.lit(None).cast(T.DateType()).alias("shipped_date"), F.lit(None).cast(T.DateType()).alias("delivery_date"))
-    top_line = t.order_line.agg(F.coalesce(F.max("order_line_id"), F.lit(0)).alias("_ml")).withColumn("_k", F.lit(1))
+    top_line = (line_base if line_base is not None else
+                t.order_line.agg(F.coalesce(F.max("order_line_id"), F.lit(0)).alias("_ml"))).withColumn("_k", F.lit(1))
     acc_lines = result.lines.join(acc.select("request_id", "order_id"), "request_id", "inner")
     acc_lines = running(acc_lines.withColumn("_one", F.lit(1)), [], "request_id", "_one", "_idx",
                         tiebreak="product_id")
@@ -341,6 +350,8 @@ def write_rows(t: StoreTables, result: Checkout, as_of: dt.date):
         "order_id", "payment_method", F.col("payment_time").alias("amount_payment_date"), "payment_states",
         "card_last_four_digits", "cardholder_name", "expiration_date")
     new_stock, takes = draw_stock(t, result.lines, result.accepted)
+    if new_only:
+        return {"shop_order": orders, "order_line": lines, "payment": pay, "warehouse_stock": new_stock}, takes
     return {
         "shop_order": t.shop_order.unionByName(orders),
         "order_line": t.order_line.unionByName(lines),

@@ -520,3 +520,26 @@ def checkout_batch(spark: SparkSession, root: str) -> DataFrame:
         "request_id", "session_id", "accepted", "reason", "order_id",
         F.when(F.col("accepted"), F.coalesce(F.col("lines"), F.lit(0))).alias("lines"),
         F.when(F.col("accepted"), F.coalesce(F.col("units"), F.lit(0))).alias("units"))
+
+
+# -- streams ---------------------------------------------------------------------
+
+def cart_state_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Fold the request log as a stream into current carts (run to the end of
+    the log), and return the carts the stream holds."""
+    from bazaar.session import scratch_path
+    from bazaar.streaming import carts as cart_stream
+
+    out = scratch_path(spark, "cart-stream")
+    cart_stream.run_cart_stream(spark, f"{root}/request_log.parquet", f"{out}/snapshots", f"{out}/checkpoint")
+    return cart_stream.current_carts(spark, f"{out}/snapshots")
+
+
+def checkout_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout as a stream over the request log; the outcome of every checkout."""
+    from bazaar.session import scratch_path
+    from bazaar.streaming import checkout as checkout_streaming
+
+    out = scratch_path(spark, "checkout-stream")
+    checkout_streaming.run_checkout_stream(spark, root, f"{out}/batches", f"{out}/checkpoint", DEFAULT_AS_OF)
+    return checkout_streaming.stream_outcomes(spark, f"{out}/batches")

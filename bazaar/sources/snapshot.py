@@ -50,3 +50,28 @@ def snapshot_tables(spark: SparkSession, target: str, base: StoreTables) -> Stor
     names = [r.table_name for r in spark.read.json(os.path.join(target, MARKER)).collect()]
     swapped = {n: read_snapshot_table(spark, target, n) for n in names if n in SCHEMAS}
     return base.replace(**swapped)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def list_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Folders directly under ``root`` whose names start with ``prefix``, on any
+    file system Hadoop can reach (local, HDFS, object stores)."""
+    fs, jroot = _fs(spark, root)
+    if not fs.exists(jroot):
+        return []
+    names = []
+    for status in fs.listStatus(jroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            names.append(os.path.join(root, name))
+    return sorted(names)
+
+
+def has_marker(spark: SparkSession, target: str) -> bool:
+    fs, jpath = _fs(spark, os.path.join(target, MARKER))
+    return bool(fs.exists(jpath))
