@@ -61,13 +61,13 @@ def validate_signups(t: StoreTables) -> DataFrame:
         "request_id", "action", F.col("reason").isNull().alias("valid"), "reason")
 
 
-def register_users(t: StoreTables, as_of: dt.date) -> Change:
+def register_users(t: StoreTables, as_of: dt.date, actions=("signup", "add_user")) -> Change:
     """Create accounts from valid requests whose email nobody uses yet.
 
     Email is compared ignoring case against every person, archived ones
     included, and against requests accepted earlier in the batch.
     """
-    reqs = requests(t, ["signup", "add_user"]).withColumn("_rule", signup_reason())
+    reqs = requests(t, list(actions)).withColumn("_rule", signup_reason())
     email = F.lower(_f("email"))
     reqs = taken_by_other(reqs, email, t.person, F.lower("email"), "person_id", None, "_pre")
     reqs = reqs.withColumn("_ok", F.col("_rule").isNull() & ~F.col("_pre"))

@@ -338,3 +338,20 @@ def category_search(t: StoreTables, search: str | None = None, active_only: bool
 CATEGORY_SEARCH_SQL = """
 SELECT category_id, category_name, category_description, is_active FROM category WHERE is_active
 """
+
+
+CATALOG_BADGES_SQL = """
+WITH base AS (
+  SELECT p.product_id, p.product_name, p.price, c.category_name,
+         CAST(COALESCE(SUM(ws.stock_quantity), 0) AS BIGINT) AS stock_quantity,
+         CAST(COUNT(ol.order_line_id) AS BIGINT) AS order_count
+  FROM product p JOIN category c ON c.category_id = p.category_id
+  LEFT JOIN warehouse_stock ws ON ws.product_id = p.product_id
+  LEFT JOIN order_line ol ON ol.product_id = p.product_id
+  WHERE p.is_active
+  GROUP BY p.product_id, p.product_name, p.price, c.category_name),
+ranked AS (SELECT *, ROW_NUMBER() OVER (ORDER BY product_id DESC) AS rn FROM base)
+SELECT product_id, product_name, price, category_name, stock_quantity, order_count,
+       CASE WHEN rn <= 6 THEN 'newest' WHEN order_count > 0 THEN 'most_ordered' END AS feature_type
+FROM ranked
+"""

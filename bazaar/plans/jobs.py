@@ -543,3 +543,63 @@ def checkout_stream(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "checkout-stream")
     checkout_streaming.run_checkout_stream(spark, root, f"{out}/batches", f"{out}/checkpoint", DEFAULT_AS_OF)
     return checkout_streaming.stream_outcomes(spark, f"{out}/batches")
+
+
+# -- loading ---------------------------------------------------------------------
+
+def load_store_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Read the twelve tables with their types, check keys and references,
+    publish the valid rows as a snapshot with the quarantine, and return the
+    quarantine."""
+    from bazaar.sources.quarantine import check_tables
+
+    valid, quarantine = check_tables(tables(spark, root))
+    target = write_snapshot(spark, {**valid, "quarantine": quarantine}, name="store-snapshot")
+    return read_snapshot_table(spark, target, "quarantine")
+
+
+def best_sellers_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate top twenty products by units sold, in bounded memory."""
+    return reports.best_sellers_approx(tables(spark, root))
+
+
+# -- dashboards ------------------------------------------------------------------
+
+def storefront_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """All storefront home-page figures as one long table."""
+    from bazaar.plans import dashboards
+
+    return dashboards.storefront_dashboard(tables(spark, root), DEFAULT_AS_OF)
+
+
+def admin_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """All admin report figures as one long table."""
+    from bazaar.plans import dashboards
+
+    return dashboards.admin_dashboard(tables(spark, root), DEFAULT_AS_OF)
+
+
+# -- batch changes ---------------------------------------------------------------
+
+ACCOUNT_TABLES = ["person", "address"]
+ADMIN_TABLES = ["product", "category", "warehouse", "warehouse_stock", "wholesaler", "wholesaler_product", "person"]
+
+
+def apply_account_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the log's account requests; publish person, address and outcomes."""
+    from bazaar.plans import batches
+
+    t = tables(spark, root)
+    new, outcomes = batches.apply_account_changes(t, DEFAULT_AS_OF)
+    return publish(spark, "account-changes", {n: getattr(new, n) for n in ACCOUNT_TABLES},
+                   batches.with_actions(t, outcomes), report_name="outcomes")
+
+
+def apply_admin_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the log's admin requests; publish the changed tables and outcomes."""
+    from bazaar.plans import batches
+
+    t = tables(spark, root)
+    new, outcomes = batches.apply_admin_changes(t, DEFAULT_AS_OF)
+    return publish(spark, "admin-changes", {n: getattr(new, n) for n in ADMIN_TABLES},
+                   batches.with_actions(t, outcomes), report_name="outcomes")

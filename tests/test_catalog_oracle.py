@@ -19,6 +19,7 @@ CASES = [
     (jobs.product_supplier_listing, catalog.PRODUCT_SUPPLIER_LISTING_SQL),
     (jobs.product_picklist, catalog.PRODUCT_PICKLIST_SQL),
     (jobs.category_search, catalog.CATEGORY_SEARCH_SQL),
+    (jobs.catalog_badges, catalog.CATALOG_BADGES_SQL),
 ]
 
 

@@ -34,3 +34,33 @@ def test_approx_distinct_within_two_percent(spark, root01):
     exact = jobs.distinct_order_addresses(spark, root01).first()[0]
     approx = jobs.distinct_order_addresses_approx(spark, root01).first()[0]
     assert abs(approx - exact) <= 0.02 * exact
+
+
+def test_best_sellers_approx_within_bounds(spark, root01, duck01):
+    got = {r.product_id: r.units_sold for r in jobs.best_sellers_approx(spark, root01).collect()}
+    truth = dict(duck01.execute(
+        "SELECT ol.product_id, SUM(ol.quantity) FROM order_line ol JOIN product p USING (product_id) GROUP BY 1"
+    ).fetchall())
+    total = duck01.execute("SELECT SUM(quantity) FROM order_line").fetchone()[0]
+    assert len(got) == 20
+    for pid, est in got.items():
+        assert abs(est - truth[pid]) <= 0.01 * total
+    kth = sorted(truth.values(), reverse=True)[19]
+    for pid, units in truth.items():
+        if units > kth + 0.02 * total:
+            assert pid in got
+
+
+def test_heavy_hitters_small_capacity(spark):
+    # A tiny summary still finds the heavy products exactly after the recount.
+    from bazaar.sources.tables import SCHEMAS, StoreTables
+    from decimal import Decimal
+    import datetime as dt
+    lines = [(i, i, 1 + (i % 7 == 0) * 0, 50 if i % 7 == 0 else 1, None) for i in range(1, 400)]
+    lines = [(i, i, 1 if i % 7 == 0 else 2 + i % 50, q, None) for i, _, _, q, _ in lines]
+    ol = spark.createDataFrame(lines, SCHEMAS["order_line"])
+    prods = spark.createDataFrame([(p, "n", None, "b", Decimal("1.00"), None, 1, dt.datetime(2026, 1, 1), True)
+                                   for p in range(1, 60)], SCHEMAS["product"])
+    t = StoreTables(spark, frames={"order_line": ol, "product": prods})
+    top = reports.best_sellers_approx(t, k=1, capacity=5).collect()
+    assert top[0].product_id == 1 and top[0].units_sold == 50 * len([i for i in range(1, 400) if i % 7 == 0])
