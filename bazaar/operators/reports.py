@@ -298,7 +298,7 @@ def order_status_breakdown(t: StoreTables) -> DataFrame:
         .groupBy("order_status").agg(F.count(F.lit(1)).alias("order_count"))
     )
     return (
-        F.broadcast(domain).join(counts, "order_status", "left")
+        domain.join(F.broadcast(counts), "order_status", "left")
         .select("position", "order_status",
                 F.coalesce(F.col("order_count"), F.lit(0)).cast(T.LongType()).alias("order_count"))
         .orderBy("position")

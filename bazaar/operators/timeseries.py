@@ -66,7 +66,9 @@ def _orders_in_spine(t: StoreTables, as_of, n: int) -> DataFrame:
 
 
 def _on_spine(spine: DataFrame, values: DataFrame, name: str, dtype) -> DataFrame:
-    return F.broadcast(spine).join(values, "month_start", "left").select(
+    # values are grouped by month inside the spine's range, so they hold at
+    # most a few rows and are the side to broadcast.
+    return spine.join(F.broadcast(values), "month_start", "left").select(
         "slot", "label", F.coalesce(F.col(name), F.lit(0)).cast(dtype).alias(name)
     ).orderBy("slot")
 
@@ -115,7 +117,7 @@ def cumulative_products(t: StoreTables, as_of, n: int = 6, calendar: bool = Fals
     # broadcast spine of n rows.
     joined = per_day.join(F.broadcast(spine), F.col("day") <= F.col("month_end"), "inner")
     counts = joined.groupBy("slot").agg(F.sum("n").alias("product_count"))
-    return F.broadcast(spine).join(counts, "slot", "left").select(
+    return spine.join(F.broadcast(counts), "slot", "left").select(
         "slot", "label",
         F.coalesce(F.col("product_count"), F.lit(0)).cast(T.LongType()).alias("product_count"),
     ).orderBy("slot")
@@ -145,7 +147,7 @@ def daily_orders(t: StoreTables, as_of, days: int = 30) -> DataFrame:
     counts = t.shop_order.filter(
         F.col("order_date").between(F.lit(day - dt.timedelta(days=days)), F.lit(day))
     ).groupBy(F.col("order_date").alias("day")).agg(F.count(F.lit(1)).alias("order_count"))
-    return F.broadcast(_day_spine(t, as_of, days)).join(counts, "day", "left").select(
+    return _day_spine(t, as_of, days).join(F.broadcast(counts), "day", "left").select(
         "day", F.coalesce(F.col("order_count"), F.lit(0)).cast(T.LongType()).alias("order_count")
     ).orderBy("day")
 
@@ -158,7 +160,7 @@ def daily_registrations(t: StoreTables, as_of, days: int = 30) -> DataFrame:
     created: Column = F.col("created_at")
     counts = t.person.filter((created >= F.lit(lo)) & (created < F.lit(hi))).groupBy(
         F.to_date(created).alias("day")).agg(F.count(F.lit(1)).alias("person_count"))
-    return F.broadcast(_day_spine(t, as_of, days)).join(counts, "day", "left").select(
+    return _day_spine(t, as_of, days).join(F.broadcast(counts), "day", "left").select(
         "day", F.coalesce(F.col("person_count"), F.lit(0)).cast(T.LongType()).alias("person_count")
     ).orderBy("day")
 
