@@ -31,10 +31,22 @@ STATE_SCHEMA = "last_request long, products array<long>, quantities array<long>"
 OUTPUT_SCHEMA = "session_id long, product_id long, quantity long"
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
 def request_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
                    redelivery_window: str = "7 days") -> DataFrame:
     """The request log as a stream, one row per request id."""
     reader = spark.readStream.schema(SCHEMAS["request_log"])
+    if _is_file(spark, path):
+        # A table stored as one file: a file stream source takes folders or
+        # glob patterns, so the file is named by a pattern matching only it.
+        folder, name = os.path.split(path)
+        path = os.path.join(folder, f"{name[:-1]}[{name[-1]}]")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     cols = [f.name for f in SCHEMAS["request_log"].fields]
