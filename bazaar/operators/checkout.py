@@ -170,6 +170,61 @@ class Checkout:
     carts: DataFrame        # cart lines left after the batch
 
 
+def _round(ix: CartIndex, avail: DataFrame, status: DataFrame, undecided: DataFrame, taken: DataFrame,
+           checkpoint: bool):
+    """One admission round over the sessions that still have undecided checkouts.
+
+    Carts are rebuilt only for those sessions; stock used before each open
+    line comes from the accepted lines of the same products (exact) and the
+    open lines before it (at their upper demand).
+    """
+    sessions = undecided.select("session_id").distinct()
+    sub = CartIndex(ix.adds.join(sessions, "session_id", "left_semi"),
+                    ix.clears.join(sessions, "session_id", "left_semi"),
+                    ix.slots.join(sessions, "session_id", "left_semi"),
+                    ix.totals.join(sessions, "session_id", "left_semi"))
+    accepted = status.filter(F.col("status") == "A").select("request_id")
+    lines = carts_at_checkouts(sub, accepted).join(undecided.select("request_id"), "request_id", "left_semi")
+    lines = lines.checkpoint() if checkpoint else lines.cache()
+    open_lines = lines.join(avail, "product_id", "inner")
+    ub = F.when(F.col("is_active"), F.col("upper")).otherwise(F.lit(0))
+    seq = open_lines.select("request_id", "product_id", F.lit(0).cast(T.LongType()).alias("_take"),
+                            ub.alias("_ub"), F.lit(1).alias("_open")).unionByName(
+        taken.join(open_lines.select("product_id").distinct(), "product_id", "left_semi").select(
+            "request_id", "product_id", F.col("take").alias("_take"), F.lit(0).cast(T.LongType()).alias("_ub"),
+            F.lit(0).alias("_open")))
+    seq = running(seq, ["product_id"], "request_id", "_take", "acc_before", inclusive=False)
+    seq = running(seq.withColumn("_both", F.col("_take") + F.col("_ub")), ["product_id"], "request_id", "_both",
+                  "pess_before", inclusive=False)
+    stock = seq.filter(F.col("_open") == 1).select("request_id", "product_id", "acc_before", "pess_before").join(
+        open_lines, ["request_id", "product_id"], "inner")
+    need = F.col("quantity")
+    fail_acc = (need > 0) & (need > F.col("available") - F.coalesce(F.col("acc_before"), F.lit(0)))
+    ok_pess = (need <= 0) | (need <= F.col("available") - F.coalesce(F.col("pess_before"), F.lit(0)))
+    verdict = stock.groupBy("request_id").agg(F.bool_or(fail_acc).alias("_fail"), F.bool_and(ok_pess).alias("_ok"))
+    has_lines = lines.select("request_id").distinct().withColumn("_has", F.lit(True))
+    verdicts = undecided.select("request_id", "session_id").join(has_lines, "request_id", "left").join(
+        verdict, "request_id", "left").select(
+        "request_id", "session_id",
+        F.when(F.col("_has").isNull(), F.lit("R"))
+        .when(F.coalesce(F.col("_fail"), F.lit(False)), F.lit("R"))
+        .when(F.coalesce(F.col("_ok"), F.lit(True)), F.lit("A"))
+        .otherwise(F.lit("U")).alias("_new"))
+    # A verdict holds when the cart it used is exact: every earlier
+    # undecided checkout of the session is rejected in this same round,
+    # so none of them empties the cart.
+    verdicts = running(verdicts.withColumn("_o", (F.col("_new") != "R").cast(T.LongType())),
+                       ["session_id"], "request_id", "_o", "_open_before", inclusive=False)
+    decided = verdicts.filter(F.coalesce(F.col("_open_before"), F.lit(0)) == 0).select("request_id", "_new")
+    decided = decided.checkpoint() if checkpoint else decided.cache()
+    new_status = status.join(decided, "request_id", "left").select(
+        "request_id", "session_id", F.coalesce(F.col("_new"), F.col("status")).alias("status"))
+    new_taken = open_lines.join(decided.filter(F.col("_new") == "A").select("request_id"), "request_id",
+                                "left_semi").filter(F.col("is_active") & (F.col("quantity") > 0)).select(
+        "request_id", "product_id", F.col("quantity").alias("take"))
+    return new_status, new_taken
+
+
 def decide(t: StoreTables, as_of: dt.date, checkpoint: bool = True) -> Checkout:
     """Decide every checkout of the log serially in request order."""
     co = checkouts(t, as_of)
@@ -183,6 +238,8 @@ def decide(t: StoreTables, as_of: dt.date, checkpoint: bool = True) -> Checkout:
     if checkpoint:
         avail = avail.checkpoint()
     status = co.filter("candidate").select("request_id", "session_id", F.lit("U").alias("status"))
+    # Lines of accepted checkouts with the units they take; they never change.
+    taken = t.spark.createDataFrame([], "request_id long, product_id long, take long")
     rounds = 0
     while True:
         undecided = status.filter(F.col("status") == "U")
@@ -191,31 +248,13 @@ def decide(t: StoreTables, as_of: dt.date, checkpoint: bool = True) -> Checkout:
         if left == 0:
             break
         rounds += 1
-        accepted = status.filter(F.col("status") == "A").select("request_id")
-        lines = carts_at_checkouts(ix, accepted)
-        stock = _stock_lines(lines, avail, status.select("request_id", "status"))
-        need = F.col("quantity")
-        fail_acc = (need > 0) & (need > F.col("available") - F.col("acc_before"))
-        ok_pess = (need <= 0) | (need <= F.col("available") - F.col("pess_before"))
-        open_ids = undecided.select("request_id", "session_id")
-        verdict = stock.join(open_ids.select("request_id"), "request_id", "left_semi").groupBy("request_id").agg(
-            F.bool_or(fail_acc).alias("_fail"), F.bool_and(ok_pess).alias("_ok"))
-        has_lines = lines.select("request_id").distinct().withColumn("_has", F.lit(True))
-        verdicts = open_ids.join(has_lines, "request_id", "left").join(verdict, "request_id", "left").select(
-            "request_id", "session_id",
-            F.when(F.col("_has").isNull(), F.lit("R"))
-            .when(F.coalesce(F.col("_fail"), F.lit(False)), F.lit("R"))
-            .when(F.coalesce(F.col("_ok"), F.lit(True)), F.lit("A"))
-            .otherwise(F.lit("U")).alias("_new"))
-        # A verdict holds when the cart it used is exact: every earlier
-        # undecided checkout of the session is rejected in this same round,
-        # so none of them empties the cart.
-        verdicts = running(verdicts.withColumn("_open", (F.col("_new") != "R").cast(T.LongType())),
-                           ["session_id"], "request_id", "_open", "_open_before", inclusive=False)
-        decided = verdicts.filter(F.coalesce(F.col("_open_before"), F.lit(0)) == 0).select("request_id", "_new")
-        status = status.join(decided, "request_id", "left").select(
-            "request_id", "session_id", F.coalesce(F.col("_new"), F.col("status")).alias("status"))
-        status = status.checkpoint() if checkpoint else status.cache()
+        status, new_taken = _round(ix, avail, status, undecided, taken, checkpoint)
+        if checkpoint:
+            status = status.checkpoint()
+            taken = taken.unionByName(new_taken).checkpoint()
+        else:
+            status = status.cache()
+            taken = taken.unionByName(new_taken).cache()
     accepted = status.filter(F.col("status") == "A").select("request_id")
     if checkpoint:
         accepted = accepted.checkpoint()

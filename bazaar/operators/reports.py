@@ -226,7 +226,7 @@ SELECT CAST(COUNT(DISTINCT address_id) AS BIGINT) AS address_count FROM shop_ord
 """
 
 
-def distinct_order_addresses_approx(t: StoreTables, rsd: float = 0.005) -> DataFrame:
+def distinct_order_addresses_approx(t: StoreTables, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the distinct delivery addresses, one pass,
     fixed memory per task (relative standard deviation ``rsd``)."""
     return t.shop_order.agg(
