@@ -10,7 +10,7 @@ on a laptop or a large cluster.
 Layout:
 
 - ``sources``   typed loading of the store tables, snapshot publishing,
-                key and reference checks
+                key and foreign-key checks
 - ``functions`` column helpers: search patterns, lenient number parsing,
                 field validation, money and profit tiers
 - ``operators`` the store's queries and changes, grouped by area

@@ -235,7 +235,7 @@ WHERE q.action = 'cart_add' AND q.product_id IS NOT NULL AND q.q IS NOT NULL
 GROUP BY 1, 2
 """
 
-# Reference SQL for the cart fold.  It maps ASCII, Arabic-Indic and
+# SQL stating the cart fold's result.  It maps ASCII, Arabic-Indic and
 # full-width digits; the Spark fold maps the digits of every script.
 CART_STATE_SQL = _CART_FOLD_SQL
 

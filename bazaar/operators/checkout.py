@@ -21,7 +21,7 @@ session settles in a single round.
 
 The earliest undecided candidate always settles, so the loop ends; when stock
 is rarely short nearly all candidates settle in the first round.  Decisions
-are checkpointed between rounds.
+are written to the shared checkpoint folder between rounds.
 
 Carts at checkouts are computed without pairing adds with checkouts: every
 event gets the number of checkouts before it in its session (a running
@@ -50,6 +50,7 @@ from pyspark.sql import types as T
 
 from bazaar.functions.parse import is_blank, lenient_int
 from bazaar.functions.scan import running
+from bazaar.session import cut
 from bazaar.functions.validation import PAYMENT_METHODS, card_reason
 from bazaar.operators.cart import available_stock, cart_events, delivery_estimate, fold_carts, payment_rows
 from bazaar.operators.changes import reason_chain
@@ -185,7 +186,7 @@ def _round(ix: CartIndex, avail: DataFrame, status: DataFrame, undecided: DataFr
                     ix.totals.join(sessions, "session_id", "left_semi"))
     accepted = status.filter(F.col("status") == "A").select("request_id")
     lines = carts_at_checkouts(sub, accepted).join(undecided.select("request_id"), "request_id", "left_semi")
-    lines = lines.checkpoint() if checkpoint else lines.cache()
+    lines = cut(lines, "checkout-lines") if checkpoint else lines.cache()
     open_lines = lines.join(avail, "product_id", "inner")
     ub = F.when(F.col("is_active"), F.col("upper")).otherwise(F.lit(0))
     seq = open_lines.select("request_id", "product_id", F.lit(0).cast(T.LongType()).alias("_take"),
@@ -201,22 +202,22 @@ def _round(ix: CartIndex, avail: DataFrame, status: DataFrame, undecided: DataFr
     need = F.col("quantity")
     fail_acc = (need > 0) & (need > F.col("available") - F.coalesce(F.col("acc_before"), F.lit(0)))
     ok_pess = (need <= 0) | (need <= F.col("available") - F.coalesce(F.col("pess_before"), F.lit(0)))
-    verdict = stock.groupBy("request_id").agg(F.bool_or(fail_acc).alias("_fail"), F.bool_and(ok_pess).alias("_ok"))
+    checks = stock.groupBy("request_id").agg(F.bool_or(fail_acc).alias("_fail"), F.bool_and(ok_pess).alias("_ok"))
     has_lines = lines.select("request_id").distinct().withColumn("_has", F.lit(True))
-    verdicts = undecided.select("request_id", "session_id").join(has_lines, "request_id", "left").join(
-        verdict, "request_id", "left").select(
+    proposals = undecided.select("request_id", "session_id").join(has_lines, "request_id", "left").join(
+        checks, "request_id", "left").select(
         "request_id", "session_id",
         F.when(F.col("_has").isNull(), F.lit("R"))
         .when(F.coalesce(F.col("_fail"), F.lit(False)), F.lit("R"))
         .when(F.coalesce(F.col("_ok"), F.lit(True)), F.lit("A"))
         .otherwise(F.lit("U")).alias("_new"))
-    # A verdict holds when the cart it used is exact: every earlier
+    # A proposal holds when the cart it used is exact: every earlier
     # undecided checkout of the session is rejected in this same round,
     # so none of them empties the cart.
-    verdicts = running(verdicts.withColumn("_o", (F.col("_new") != "R").cast(T.LongType())),
+    proposals = running(proposals.withColumn("_o", (F.col("_new") != "R").cast(T.LongType())),
                        ["session_id"], "request_id", "_o", "_open_before", inclusive=False)
-    decided = verdicts.filter(F.coalesce(F.col("_open_before"), F.lit(0)) == 0).select("request_id", "_new")
-    decided = decided.checkpoint() if checkpoint else decided.cache()
+    decided = proposals.filter(F.coalesce(F.col("_open_before"), F.lit(0)) == 0).select("request_id", "_new")
+    decided = cut(decided, "checkout-decided") if checkpoint else decided.cache()
     new_status = status.join(decided, "request_id", "left").select(
         "request_id", "session_id", F.coalesce(F.col("_new"), F.col("status")).alias("status"))
     new_taken = open_lines.join(decided.filter(F.col("_new") == "A").select("request_id"), "request_id",
@@ -229,17 +230,19 @@ def decide(t: StoreTables, as_of: dt.date, checkpoint: bool = True) -> Checkout:
     """Decide every checkout of the log serially in request order."""
     co = checkouts(t, as_of)
     if checkpoint:
-        co = co.checkpoint()
+        co = cut(co, "checkout-requests")
     events = cart_events(t)
     ix = index_carts(events)
     if checkpoint:
-        ix = CartIndex(ix.adds.checkpoint(), ix.clears.checkpoint(), ix.slots.checkpoint(), ix.totals.checkpoint())
+        ix = CartIndex(cut(ix.adds, "cart-adds"), cut(ix.clears, "cart-clears"), cut(ix.slots, "cart-slots"),
+                       cut(ix.totals, "cart-totals"))
     avail = _availability(t)
     if checkpoint:
-        avail = avail.checkpoint()
+        avail = cut(avail, "checkout-stock")
     status = co.filter("candidate").select("request_id", "session_id", F.lit("U").alias("status"))
     # Lines of accepted checkouts with the units they take; they never change.
     taken = t.spark.createDataFrame([], "request_id long, product_id long, take long")
+    parts = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
     rounds = 0
     while True:
         undecided = status.filter(F.col("status") == "U")
@@ -249,18 +252,21 @@ def decide(t: StoreTables, as_of: dt.date, checkpoint: bool = True) -> Checkout:
             break
         rounds += 1
         status, new_taken = _round(ix, avail, status, undecided, taken, checkpoint)
+        # A union keeps every input partition; compact the accepted lines so
+        # the table does not gain partitions round after round.
+        taken = taken.unionByName(new_taken).repartition(parts, "product_id")
         if checkpoint:
-            status = status.checkpoint()
-            taken = taken.unionByName(new_taken).checkpoint()
+            status = cut(status, "checkout-status")
+            taken = cut(taken, "checkout-taken")
         else:
             status = status.cache()
-            taken = taken.unionByName(new_taken).cache()
+            taken = taken.cache()
     accepted = status.filter(F.col("status") == "A").select("request_id")
     if checkpoint:
-        accepted = accepted.checkpoint()
+        accepted = cut(accepted, "checkout-accepted")
     lines = carts_at_checkouts(ix, accepted)
     if checkpoint:
-        lines = lines.checkpoint()
+        lines = cut(lines, "checkout-lines")
     all_status = co.select("request_id").join(accepted.withColumn("status", F.lit("A")), "request_id", "left") \
         .select("request_id", F.coalesce(F.col("status"), F.lit("R")).alias("status"))
     stock = _stock_lines(lines, avail, all_status)

@@ -165,7 +165,7 @@ def daily_registrations(t: StoreTables, as_of, days: int = 30) -> DataFrame:
     ).orderBy("day")
 
 
-# Reference SQL at the store's default reporting day, 2026-11-01.  The spine
+# SQL stating the series at the store's default reporting day, 2026-11-01.  The spine
 # is written out by the 30-day rule: first of November minus 0, 30, ..., 150
 # days falls in Nov, Oct, Sep, Aug, Jul and Jun 2026.
 SPINE_SQL = """

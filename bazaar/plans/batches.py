@@ -1,7 +1,8 @@
 """Batch change jobs: one run applies a whole batch of requests from the log.
 
 The steps run one after another, each on the tables the previous step left,
-and the tables are checkpointed between steps so the lineage stays short.
+and the tables are written to the shared checkpoint folder between steps so
+the lineage stays short.
 Every request of the batch ends in one row of the outcome list
 ``(request_id, action, applied, reason)``.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import accounts, masterdata
 from bazaar.operators.changes import Change
+from bazaar.session import cut
 from bazaar.sources.tables import StoreTables, requests
 
 OUTCOME = "request_id long, applied boolean, reason string"
@@ -44,9 +46,9 @@ def _run(t: StoreTables, steps, checkpoint: bool) -> tuple[StoreTables, DataFram
     outcomes = []
     for actions, step in steps:
         change = step(t)
-        outcomes.append(_per_request(t, change, actions).checkpoint() if checkpoint
+        outcomes.append(cut(_per_request(t, change, actions), "batch-outcomes") if checkpoint
                         else _per_request(t, change, actions))
-        new = {n: (df.checkpoint() if checkpoint else df) for n, df in change.tables.items()}
+        new = {n: (cut(df, f"batch-{n}") if checkpoint else df) for n, df in change.tables.items()}
         t = t.replace(**new)
     out = outcomes[0]
     for o in outcomes[1:]:

@@ -82,3 +82,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
             "spark.checkpoint.dir is not set; jobs that write need a shared folder"
         )
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut(df, name: str = "cut"):
+    """Write ``df`` under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, and the result's size
+    estimate comes from the written files.  ``checkpoint()`` keeps the old
+    plan's estimate instead, and in a loop that joins its own previous
+    output those estimates multiply round after round until planning itself
+    stalls.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

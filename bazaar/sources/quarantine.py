@@ -1,4 +1,4 @@
-"""Loading the store tables with key and reference checks.
+"""Loading the store tables with key and foreign-key checks.
 
 Each table is read with its declared types.  A row is quarantined, under the
 first rule it breaks, when

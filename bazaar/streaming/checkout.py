@@ -32,15 +32,11 @@ from bazaar.streaming.carts import request_stream
 SEED_BASE = -(10 ** 15)
 
 
-def spark_of(_output: str) -> SparkSession:
-    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-
-
-def _published(output: str) -> dict[int, str]:
+def _published(spark: SparkSession, output: str) -> dict[int, str]:
     """Published batch folders by batch id (the first published one wins)."""
     found: dict[int, str] = {}
-    for path in list_folders(spark_of(output), output, "batch-"):
-        if not has_marker(spark_of(output), path):
+    for path in list_folders(spark, output, "batch-"):
+        if not has_marker(spark, path):
             continue
         bid = int(os.path.basename(path).split("-")[1])
         found.setdefault(bid, path)
@@ -64,7 +60,7 @@ def _seeds(carts: DataFrame) -> DataFrame:
 def process_batch(spark: SparkSession, base: StoreTables, batch: DataFrame, batch_id: int, output: str,
                   as_of: dt.date) -> None:
     """Decide one micro-batch against the state of the batches before it."""
-    done = _published(output)
+    done = _published(spark, output)
     if batch_id in done:
         return
     earlier = [b for b in done if b < batch_id]
@@ -107,7 +103,7 @@ def run_checkout_stream(spark: SparkSession, root: str, output: str, checkpoint:
 
 def stream_outcomes(spark: SparkSession, output: str) -> DataFrame:
     """Outcomes of every published batch."""
-    paths = [os.path.join(p, "outcomes.parquet") for p in _published(output).values()]
+    paths = [os.path.join(p, "outcomes.parquet") for p in _published(spark, output).values()]
     if not paths:
         return spark.createDataFrame([], "request_id long, accepted boolean, reason string")
     return spark.read.parquet(*paths)
@@ -115,7 +111,7 @@ def stream_outcomes(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_stock(spark: SparkSession, output: str, base: StoreTables) -> DataFrame:
     """Stock after the latest published batch."""
-    done = _published(output)
+    done = _published(spark, output)
     if not done:
         return base.warehouse_stock
     return spark.read.parquet(os.path.join(done[max(done)], "warehouse_stock.parquet"))
