@@ -46,8 +46,8 @@ def _run(t: StoreTables, steps, checkpoint: bool) -> tuple[StoreTables, DataFram
     outcomes = []
     for actions, step in steps:
         change = step(t)
-        outcomes.append(cut(_per_request(t, change, actions), "batch-outcomes") if checkpoint
-                        else _per_request(t, change, actions))
+        # Outcomes read only the step's input tables, which are already cut.
+        outcomes.append(_per_request(t, change, actions))
         new = {n: (cut(df, f"batch-{n}") if checkpoint else df) for n, df in change.tables.items()}
         t = t.replace(**new)
     out = outcomes[0]
