@@ -388,3 +388,84 @@ def restore_categories(t: StoreTables) -> Change:
     product = set_flag(t.product, "product_id", prods, "is_active", True)
     return Change({"category": category, "product": product}, report)
 
+
+
+# -- SQL stating the results of the deterministic change reports ----------------
+
+def _distinct_requests(actions: str) -> str:
+    return (f"(SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY request_id) AS _n FROM request_log "
+            f"WHERE action IN ({actions})) WHERE _n = 1)")
+
+
+REMOVE_STOCK_SQL = f"""
+SELECT ws.warehouse_id, ws.product_id, ws.stock_quantity FROM warehouse_stock ws
+WHERE NOT EXISTS (SELECT 1 FROM {_distinct_requests("'remove_stock'")} r
+                  WHERE r.target_id = ws.warehouse_id AND r.product_id = ws.product_id)
+"""
+
+UNLINK_SUPPLIER_PRODUCTS_SQL = f"""
+SELECT DISTINCT wp.wholesaler_id, wp.product_id FROM wholesaler_product wp
+WHERE NOT EXISTS (SELECT 1 FROM {_distinct_requests("'unlink_supplier'")} r
+                  WHERE r.target_id = wp.wholesaler_id AND r.product_id = wp.product_id)
+"""
+
+LINK_SUPPLIER_PRODUCTS_SQL = f"""
+WITH r AS (SELECT request_id, target_id AS wholesaler_id, product_id FROM {_distinct_requests("'link_supplier'")}),
+f AS (SELECT wholesaler_id, product_id, MIN(request_id) AS first FROM r
+      WHERE product_id IS NOT NULL AND wholesaler_id IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM wholesaler_product wp
+                        WHERE wp.wholesaler_id = r.wholesaler_id AND wp.product_id = r.product_id)
+      GROUP BY 1, 2)
+SELECT r.request_id, r.wholesaler_id, r.product_id,
+       CASE WHEN r.product_id IS NULL OR r.wholesaler_id IS NULL THEN 'missing'
+            WHEN r.request_id = f.first THEN 'linked' ELSE 'exists' END AS outcome
+FROM r LEFT JOIN f ON f.wholesaler_id = r.wholesaler_id AND f.product_id = r.product_id
+"""
+
+RESTORE_ENTITIES_SQL = f"""
+SELECT r.request_id,
+       CASE r.action WHEN 'restore_user' THEN 'person' WHEN 'restore_product' THEN 'product'
+                     WHEN 'restore_supplier' THEN 'supplier' ELSE 'warehouse' END AS entity,
+       r.target_id,
+       CASE r.action
+         WHEN 'restore_user' THEN EXISTS (SELECT 1 FROM person x WHERE x.person_id = r.target_id)
+         WHEN 'restore_product' THEN EXISTS (SELECT 1 FROM product x WHERE x.product_id = r.target_id)
+         WHEN 'restore_supplier' THEN EXISTS (SELECT 1 FROM wholesaler x WHERE x.wholesaler_id = r.target_id)
+         ELSE EXISTS (SELECT 1 FROM warehouse x WHERE x.warehouse_id = r.target_id) END AS found
+FROM {_distinct_requests("'restore_user', 'restore_product', 'restore_supplier', 'restore_warehouse'")} r
+"""
+
+
+def _archive_sql(action: str, table: str, key: str, unknown: str, blocked: str, count_sql: str,
+                 extra: str = "") -> str:
+    return f"""
+WITH r AS (SELECT request_id, target_id FROM {_distinct_requests(f"'{action}'")}),
+d AS (
+  SELECT r.request_id, ({count_sql}) AS n,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM {table} x WHERE x.{key} = r.target_id) THEN '{unknown}'
+              {extra}
+              WHEN COALESCE(({count_sql}), 0) > 0 THEN '{blocked}' END AS reason
+  FROM r)
+SELECT request_id, reason IS NULL AS applied, reason,
+       CAST(CASE WHEN reason = '{blocked}' THEN n END AS BIGINT) AS blocking_count
+FROM d
+"""
+
+
+ARCHIVE_PRODUCTS_SQL = _archive_sql(
+    "archive_product", "product", "product_id", "unknown_product", "has_stock",
+    "SELECT SUM(ws.stock_quantity) FROM warehouse_stock ws JOIN warehouse w ON w.warehouse_id = ws.warehouse_id "
+    "AND w.is_active WHERE ws.product_id = r.target_id")
+ARCHIVE_CATEGORIES_SQL = _archive_sql(
+    "archive_category", "category", "category_id", "unknown_category", "has_products",
+    "SELECT COUNT(*) FROM product p WHERE p.is_active AND p.category_id = r.target_id")
+ARCHIVE_WAREHOUSES_SQL = _archive_sql(
+    "archive_warehouse", "warehouse", "warehouse_id", "unknown_warehouse", "has_stock",
+    "SELECT SUM(ws.stock_quantity) FROM warehouse_stock ws WHERE ws.warehouse_id = r.target_id")
+ARCHIVE_SUPPLIERS_SQL = _archive_sql(
+    "archive_supplier", "wholesaler", "wholesaler_id", "unknown_supplier", "has_links",
+    "SELECT COUNT(*) FROM wholesaler_product wp WHERE wp.wholesaler_id = r.target_id")
+ARCHIVE_USERS_SQL = _archive_sql(
+    "archive_user", "person", "person_id", "unknown_person", "has_orders",
+    "SELECT COUNT(*) FROM shop_order o WHERE o.person_id = r.target_id",
+    extra="WHEN EXISTS (SELECT 1 FROM person x WHERE x.person_id = r.target_id AND x.role = 'admin') THEN 'is_admin'")
