@@ -183,3 +183,34 @@ def add_addresses(t: StoreTables, cities: list[str] | None = None) -> Change:
         _f("street_address").alias("street_address"))
     address = t.address.unionByName(new_rows, allowMissingColumns=True)
     return Change({"address": address}, decided.select("request_id", "applied", "reason", "new_address_id"))
+
+
+def _distinct_requests(action: str) -> str:
+    return (f"(SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY request_id) AS _n FROM request_log "
+            f"WHERE action = '{action}') WHERE _n = 1)")
+
+
+VERIFY_EMAILS_SQL = f"""
+WITH r AS (SELECT request_id, form.token AS token FROM {_distinct_requests("verify_email")}),
+h AS (SELECT email_verification_token AS token, MIN(person_id) AS pid FROM person
+      WHERE email_verification_token IS NOT NULL AND email_verification_token <> '' GROUP BY 1),
+f AS (SELECT r.token, MIN(r.request_id) AS first FROM r JOIN h ON h.token = r.token GROUP BY 1)
+SELECT r.request_id, COALESCE(r.request_id = f.first, FALSE) AS applied,
+       CASE WHEN NOT COALESCE(r.request_id = f.first, FALSE) THEN 'bad_token' END AS reason,
+       CASE WHEN r.request_id = f.first THEN h.pid END AS person_id
+FROM r LEFT JOIN h ON h.token = r.token LEFT JOIN f ON f.token = r.token
+"""
+
+ADD_ADDRESSES_SQL = f"""
+WITH r AS (SELECT * FROM {_distinct_requests("add_address")}),
+d AS (
+  SELECT request_id,
+         CASE WHEN person_id IS NULL THEN 'not_signed_in'
+              WHEN form.city IS NULL OR form.city = '' OR form.street_address IS NULL OR form.street_address = ''
+                THEN 'missing_field'
+              WHEN form.city NOT IN ({", ".join("'" + c + "'" for c in STORE_CITIES)}) THEN 'bad_city' END AS reason
+  FROM r)
+SELECT request_id, reason IS NULL AS applied, reason,
+       CASE WHEN reason IS NULL THEN (SELECT MAX(address_id) FROM address) + request_id END AS new_address_id
+FROM d
+"""

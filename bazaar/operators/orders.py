@@ -380,3 +380,30 @@ LEFT JOIN (SELECT ol.order_id, SUM(CAST(ol.quantity AS BIGINT) * p.price) AS sub
            FROM order_line ol JOIN product p ON p.product_id = ol.product_id AND p.is_active
            GROUP BY ol.order_id) s ON s.order_id = o.order_id
 """
+
+
+def refresh_order_status_sql(as_of: dt.date) -> str:
+    d = f"DATE '{as_of.isoformat()}'"
+    return f"""
+WITH a AS (
+  SELECT order_id, order_status AS old_status, shipped_date AS old_ship, delivery_date AS old_delivery,
+         CASE WHEN order_status <> 'Delivered'
+                   AND ({d} - order_date) >= COALESCE(NULLIF(expected_delivery_day, 0), 4) THEN 'Delivered'
+              WHEN order_status = 'Processing'
+                   AND ({d} - order_date) >= COALESCE(NULLIF(shipped_day, 0), 2) THEN 'Shipped'
+              ELSE order_status END AS new_status
+  FROM shop_order),
+b AS (
+  SELECT *, CASE WHEN new_status = 'Shipped' AND old_status <> 'Shipped' THEN {d} ELSE old_ship END AS shipped_date,
+         CASE WHEN new_status = 'Delivered' AND old_status <> 'Delivered' THEN {d} ELSE old_delivery END AS delivery_date
+  FROM a),
+l AS (
+  SELECT ol.order_id, COUNT(*) AS n FROM order_line ol JOIN b ON b.order_id = ol.order_id
+  WHERE (b.new_status <> b.old_status OR b.new_status IN ('Shipped', 'Delivered'))
+    AND ol.order_line_states IS DISTINCT FROM b.new_status
+  GROUP BY 1)
+SELECT b.order_id, b.old_status, b.new_status, b.shipped_date, b.delivery_date,
+       CAST(COALESCE(l.n, 0) AS BIGINT) AS lines_changed
+FROM b LEFT JOIN l ON l.order_id = b.order_id
+WHERE b.new_status <> b.old_status OR COALESCE(l.n, 0) > 0
+"""

@@ -22,3 +22,16 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, root01, duck01, job, sql):
     assert_same(job(spark, root01), duck01, sql)
+
+
+def test_account_reports_match_sql(spark, root01, duck01):
+    from bazaar.operators import accounts
+
+    assert_same(jobs.verify_emails(spark, root01), duck01, accounts.VERIFY_EMAILS_SQL)
+    assert_same(jobs.add_addresses(spark, root01), duck01, accounts.ADD_ADDRESSES_SQL)
+
+
+def test_refresh_matches_sql(spark, root01, duck01):
+    from bazaar.operators import orders
+
+    assert_same(jobs.refresh_order_status(spark, root01), duck01, orders.refresh_order_status_sql(jobs.DEFAULT_AS_OF))
