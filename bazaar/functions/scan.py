@@ -36,13 +36,14 @@ def _combine(fn: str, a: Column, b: Column) -> Column:
 
 def running(df: DataFrame, keys: list[str], order: str, value: Column | str, out: str,
             fn: str = "sum", descending: bool = False, inclusive: bool = True,
-            tiebreak: str | None = None, width: int = DEFAULT_WIDTH) -> DataFrame:
+            tiebreak: str | None = None, width: int | None = None) -> DataFrame:
     """Add ``out``: ``fn`` of ``value`` over the key's rows up to this one.
 
     ``descending`` runs from the highest ``order`` down; ``inclusive`` counts
     the row itself; ``tiebreak`` orders rows sharing an ``order`` value.
     NULL values are skipped, as in SQL aggregates.
     """
+    width = width or DEFAULT_WIDTH
     agg = _AGGS[fn]
     val = F.col(value) if isinstance(value, str) else value
     d = df.withColumn("_sv", val).withColumn("_sb", F.floor(F.col(order) / F.lit(width)))
