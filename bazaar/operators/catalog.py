@@ -355,3 +355,12 @@ SELECT product_id, product_name, price, category_name, stock_quantity, order_cou
        CASE WHEN rn <= 6 THEN 'newest' WHEN order_count > 0 THEN 'most_ordered' END AS feature_type
 FROM ranked
 """
+
+
+CATALOG_TRUE_COUNTS_SQL = """
+SELECT p.product_id, p.product_name, p.brand, p.price, p.category_id, c.category_name,
+       CAST(COALESCE((SELECT SUM(ws.stock_quantity) FROM warehouse_stock ws WHERE ws.product_id = p.product_id), 0)
+            AS BIGINT) AS stock_quantity,
+       CAST((SELECT COUNT(*) FROM order_line ol WHERE ol.product_id = p.product_id) AS BIGINT) AS order_count
+FROM product p JOIN category c ON c.category_id = p.category_id WHERE p.is_active
+"""

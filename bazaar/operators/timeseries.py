@@ -237,3 +237,15 @@ SELECT CAST(d.day AS DATE) AS day,
        CAST((SELECT COUNT(*) FROM person p WHERE CAST(p.created_at AS DATE) = CAST(d.day AS DATE)) AS BIGINT) AS person_count
 FROM generate_series(DATE '2026-10-02', DATE '2026-11-01', INTERVAL 1 DAY) d(day)
 """
+
+MONTHLY_ORDERS_CALENDAR_SQL = """
+WITH spine AS (
+  SELECT CAST(6 - i AS INT) AS slot,
+         CAST(DATE '2026-11-01' - INTERVAL (i) MONTH AS DATE) AS month_start,
+         CAST(last_day(DATE '2026-11-01' - INTERVAL (i) MONTH) AS DATE) AS month_end,
+         strftime(DATE '2026-11-01' - INTERVAL (i) MONTH, '%b %Y') AS label
+  FROM range(0, 6) r(i))
+SELECT s.slot, s.label,
+       CAST((SELECT COUNT(*) FROM shop_order o WHERE o.order_date BETWEEN s.month_start AND s.month_end) AS BIGINT) AS order_count
+FROM spine s
+"""

@@ -603,3 +603,29 @@ def apply_admin_changes(spark: SparkSession, root: str) -> DataFrame:
     new, outcomes = batches.apply_admin_changes(t, DEFAULT_AS_OF)
     return publish(spark, "admin-changes", {n: getattr(new, n) for n in ADMIN_TABLES},
                    batches.with_actions(t, outcomes), report_name="outcomes")
+
+
+# -- corrected variants --------------------------------------------------------
+
+def catalog_true_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog listing with true stock units and order-line counts, not
+    the storefront's inflated ones."""
+    return catalog.catalog_search(tables(spark, root), fanout=False)
+
+
+def monthly_orders_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Orders for the last six calendar months, each month exactly once."""
+    return timeseries.monthly_orders(tables(spark, root), DEFAULT_AS_OF, calendar=True)
+
+
+def delivery_estimate_recent(spark: SparkSession, root: str) -> DataFrame:
+    """The delivery estimate from the ten latest completed orders only."""
+    return cart.delivery_estimate(tables(spark, root), last_n=10)
+
+
+def advance_order_status_keep_cancelled(spark: SparkSession, root: str) -> DataFrame:
+    """The status job that leaves cancelled orders cancelled; publishes the
+    new order and line tables."""
+    change = orders.advance_order_status(tables(spark, root), DEFAULT_AS_OF, skip_cancelled=True)
+    return publish(spark, "advance-order-status-keep-cancelled",
+                   {"shop_order": change.shop_order, "order_line": change.order_line}, change.report)
