@@ -171,8 +171,7 @@ class Checkout:
     carts: DataFrame        # cart lines left after the batch
 
 
-def _round(ix: CartIndex, avail: DataFrame, status: DataFrame, undecided: DataFrame, taken: DataFrame,
-           checkpoint: bool):
+def _round(ix: CartIndex, avail: DataFrame, status: DataFrame, undecided: DataFrame, taken: DataFrame):
     """One admission round over the sessions that still have undecided checkouts.
 
     Carts are rebuilt only for those sessions; stock used before each open
@@ -186,7 +185,6 @@ def _round(ix: CartIndex, avail: DataFrame, status: DataFrame, undecided: DataFr
                     ix.totals.join(sessions, "session_id", "left_semi"))
     accepted = status.filter(F.col("status") == "A").select("request_id")
     lines = carts_at_checkouts(sub, accepted).join(undecided.select("request_id"), "request_id", "left_semi")
-    lines = cut(lines, "checkout-lines") if checkpoint else lines.cache()
     open_lines = lines.join(avail, "product_id", "inner")
     ub = F.when(F.col("is_active"), F.col("upper")).otherwise(F.lit(0))
     seq = open_lines.select("request_id", "product_id", F.lit(0).cast(T.LongType()).alias("_take"),
@@ -216,14 +214,16 @@ def _round(ix: CartIndex, avail: DataFrame, status: DataFrame, undecided: DataFr
     # so none of them empties the cart.
     proposals = running(proposals.withColumn("_o", (F.col("_new") != "R").cast(T.LongType())),
                        ["session_id"], "request_id", "_o", "_open_before", inclusive=False)
-    decided = proposals.filter(F.coalesce(F.col("_open_before"), F.lit(0)) == 0).select("request_id", "_new")
-    decided = cut(decided, "checkout-decided") if checkpoint else decided.cache()
-    new_status = status.join(decided, "request_id", "left").select(
-        "request_id", "session_id", F.coalesce(F.col("_new"), F.col("status")).alias("status"))
+    decided = proposals.filter((F.coalesce(F.col("_open_before"), F.lit(0)) == 0) & (F.col("_new") != "U"))
     new_taken = open_lines.join(decided.filter(F.col("_new") == "A").select("request_id"), "request_id",
-                                "left_semi").filter(F.col("is_active") & (F.col("quantity") > 0)).select(
-        "request_id", "product_id", F.col("quantity").alias("take"))
-    return new_status, new_taken
+                                "left_semi").filter(F.col("is_active") & (F.col("quantity") > 0))
+    # One table per round: the decisions made and the units the newly
+    # accepted checkouts take.
+    return decided.select(F.lit("d").alias("kind"), "request_id", F.col("_new").alias("status"),
+                          F.lit(None).cast(T.LongType()).alias("product_id"),
+                          F.lit(None).cast(T.LongType()).alias("take")).unionByName(
+        new_taken.select(F.lit("t").alias("kind"), "request_id", F.lit(None).cast(T.StringType()).alias("status"),
+                         "product_id", F.col("quantity").alias("take")))
 
 
 def decide(t: StoreTables, as_of: dt.date, checkpoint: bool = True) -> Checkout:
@@ -239,28 +239,24 @@ def decide(t: StoreTables, as_of: dt.date, checkpoint: bool = True) -> Checkout:
     avail = _availability(t)
     if checkpoint:
         avail = cut(avail, "checkout-stock")
-    status = co.filter("candidate").select("request_id", "session_id", F.lit("U").alias("status"))
-    # Lines of accepted checkouts with the units they take; they never change.
-    taken = t.spark.createDataFrame([], "request_id long, product_id long, take long")
-    parts = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    candidates = co.filter("candidate").select("request_id", "session_id")
+    empty = t.spark.createDataFrame([], "kind string, request_id long, status string, product_id long, take long")
+    done = empty
     rounds = 0
     while True:
+        decisions = done.filter(F.col("kind") == "d").select("request_id", F.col("status").alias("_s"))
+        status = candidates.join(decisions, "request_id", "left").select(
+            "request_id", "session_id", F.coalesce(F.col("_s"), F.lit("U")).alias("status"))
+        taken = done.filter(F.col("kind") == "t").select("request_id", "product_id", "take")
         undecided = status.filter(F.col("status") == "U")
         left = undecided.count()
         log.info("checkout round %d: %d undecided", rounds, left)
         if left == 0:
             break
         rounds += 1
-        status, new_taken = _round(ix, avail, status, undecided, taken, checkpoint)
-        # A union keeps every input partition; compact the accepted lines so
-        # the table does not gain partitions round after round.
-        taken = taken.unionByName(new_taken).repartition(parts, "product_id")
-        if checkpoint:
-            status = cut(status, "checkout-status")
-            taken = cut(taken, "checkout-taken")
-        else:
-            status = status.cache()
-            taken = taken.cache()
+        step = _round(ix, avail, status, undecided, taken)
+        step = cut(step, "checkout-round") if checkpoint else step.cache()
+        done = done.unionByName(step)
     accepted = status.filter(F.col("status") == "A").select("request_id")
     if checkpoint:
         accepted = cut(accepted, "checkout-accepted")
