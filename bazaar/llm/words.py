@@ -144,7 +144,8 @@ def windows(found: Words, size: int, short: bool = True) -> tuple[np.ndarray, np
     """Hashes of all runs of ``size`` words inside a row.
 
     Returns (hash, row, position of the first word).  With ``short``, a row of
-    fewer words, but not none, gives one run of all its words.
+    fewer words, but not none, gives one run of all its words, with the hash
+    that the same words have as a run of their own number.
     """
     hashes, counts, offsets = found.hashes, found.counts, found.offsets
     n = len(hashes)
@@ -157,7 +158,7 @@ def windows(found: Words, size: int, short: bool = True) -> tuple[np.ndarray, np
         for row in np.flatnonzero((counts > 0) & (counts < size)):
             a, b = offsets[row], offsets[row + 1]
             value = sum(int(h) * pow(BASE, i + 1, 1 << 64) for i, h in enumerate(hashes[a:b]))
-            total[a] = (value + int(b - a)) & MASK
+            total[a] = value & MASK
             keep[a] = True
     at = np.flatnonzero(keep)
     return mix(total[at]), found.rows[at], at
