@@ -222,7 +222,7 @@ def _against(docs: DataFrame, block: Block, span: int, text: str) -> DataFrame:
             row = part.rows[low]
             order = np.argsort(row, kind="stable")
             edges = np.flatnonzero(np.diff(row[order], prepend=-1))
-            for a, b in zip(edges, [*edges[1:], len(order)], strict=True):
+            for a, b in zip(edges, np.append(edges, len(order))[1:], strict=True):
                 own = order[a:b]
                 r, start = int(row[own[0]]), int(part.offsets[row[own[0]]])
                 at = part.first_row + r
