@@ -27,6 +27,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
@@ -146,47 +147,80 @@ def _packed_grams(docs: DataFrame, text: str, ngram: int, buckets: int) -> DataF
     return docs.select(text).mapInArrow(run, schema)
 
 
-def _shared_grams(table: pa.Table) -> pa.Table:
-    """Of one bucket: per set, those n-grams that another set has too.
+def _runs(values: np.ndarray) -> np.ndarray:
+    """For each of some sorted values, how many are equal to it."""
+    edges = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1], [True])))
+    return np.repeat(np.diff(edges), np.diff(edges)) if len(values) else np.zeros(0, np.int64)
 
-    An n-gram is a number whose order is the global one: its upper part falls
-    with the number of sets that have it, its lower part is its hash.
+
+PARCEL = "bucket int, sets array<long>, sizes array<long>, counts array<long>, grams array<long>"
+
+
+def _shared_grams(buckets: int):
+    """The function that finds which n-grams of one hash range several sets have.
+
+    It returns them by set, and the sets by range of their names.  An n-gram is
+    a number whose order is the global one: its upper part falls with the
+    number of sets that have it, its lower part is its hash.
     """
-    names, sizes, grams, owners, first = [], [], [], [], 0
-    for row in table.to_pylist():
-        sets = _spread(row["set_data"], 2 * row["sets"], 8)
-        names.append(sets[: row["sets"]])
-        sizes.append(sets[row["sets"]:])
-        grams.append(np.cumsum(_spread(row["gram_data"], row["grams"], 6), dtype=np.uint64))
-        owners.append(_spread(row["owner_data"], row["grams"], 4).astype(np.int64) + first)
-        first += row["sets"]
-    names, at, same = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
-    sizes = np.concatenate(sizes)[at]
-    grams, owners = np.concatenate(grams), same[np.concatenate(owners)]
-
-    def runs(x: np.ndarray) -> np.ndarray:
-        edge = np.flatnonzero(np.concatenate(([True], x[1:] != x[:-1], [True])))
-        return np.repeat(np.diff(edge), np.diff(edge))
-
-    order = np.argsort(grams, kind="stable")
-    grams, owners = grams[order], owners[order]
-    many = runs(grams) > 1 if len(grams) else np.zeros(0, bool)
-    grams, owners = grams[many], owners[many]
-    order = np.lexsort((owners, grams))
-    grams, owners = grams[order], owners[order]
-    new = np.ones(len(grams), bool)
-    new[1:] = (grams[1:] != grams[:-1]) | (owners[1:] != owners[:-1])
-    grams, owners = grams[new], owners[new]
-    found = runs(grams) if len(grams) else np.zeros(0, np.int64)
-    grams, owners, found = grams[found > 1], owners[found > 1], found[found > 1]
-    rank = (2047 - np.minimum(np.log2(found) * 32, 2047).astype(np.uint64)) << np.uint64(GRAM_BITS)
-    order = np.argsort(owners, kind="stable")
-    owners, codes = owners[order], (rank | grams)[order].view(np.int64)
-    edge = np.flatnonzero(np.diff(owners, prepend=-1))
-    who = owners[edge]
-    lists = pa.ListArray.from_arrays(pa.array(np.append(edge, len(codes)), pa.int32()), pa.array(codes))
-    return pa.table({
-        "set": pa.array(names[who].view(np.int64)), "size": pa.array(sizes[who].astype(np.int64)), "grams": lists})
+
+    def find(table: pa.Table) -> pa.Table:
+        names, sizes, grams, owners, first = [], [], [], [], 0
+        for row in table.to_pylist():
+            sets = _spread(row["set_data"], 2 * row["sets"], 8)
+            names.append(sets[: row["sets"]])
+            sizes.append(sets[row["sets"]:])
+            grams.append(np.cumsum(_spread(row["gram_data"], row["grams"], 6), dtype=np.uint64))
+            owners.append(_spread(row["owner_data"], row["grams"], 4).astype(np.int64) + first)
+            first += row["sets"]
+        names, at, same = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
+        sizes = np.concatenate(sizes)[at].astype(np.int64)
+        grams, owners = np.concatenate(grams), same[np.concatenate(owners)]
+        order = np.argsort(grams, kind="stable")
+        grams, owners = grams[order], owners[order]
+        many = _runs(grams) > 1
+        grams, owners = grams[many], owners[many]
+        order = np.lexsort((owners, grams))
+        grams, owners = grams[order], owners[order]
+        new = np.ones(len(grams), bool)
+        new[1:] = (grams[1:] != grams[:-1]) | (owners[1:] != owners[:-1])
+        grams, owners = grams[new], owners[new]
+        found = _runs(grams)
+        grams, owners, found = grams[found > 1], owners[found > 1], found[found > 1]
+        rank = (2047 - np.minimum(np.log2(found) * 32, 2047).astype(np.uint64)) << np.uint64(GRAM_BITS)
+        home = (names % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((owners, home[owners]))
+        owners, codes = owners[order], (rank | grams)[order].view(np.int64)
+        edge = np.flatnonzero(np.diff(owners, prepend=-1))
+        who, counts = owners[edge], np.diff(np.append(edge, len(codes)))
+        cuts = np.searchsorted(home[who], np.arange(buckets + 1))
+        ends = np.append(edge, len(codes))[cuts]
+        lists = lambda values, at: pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values))
+        parcels = pa.table({
+            "bucket": pa.array(np.arange(buckets), pa.int32()), "sets": lists(names[who].view(np.int64), cuts),
+            "sizes": lists(sizes[who], cuts), "counts": lists(counts, cuts), "grams": lists(codes, ends)})
+        return parcels.filter(pa.array(np.diff(cuts) > 0))
+
+    return find
+
+
+def _whole_sets(percent: int):
+    """The function that puts sets together and keeps those that can be linked."""
+
+    def gather(table: pa.Table) -> pa.Table:
+        values = lambda name: pc.list_flatten(table[name]).to_numpy()
+        sets, counts, grams = values("sets"), values("counts"), values("grams")
+        names, at, same = np.unique(sets, return_index=True, return_inverse=True)
+        sizes = values("sizes")[at]
+        owners = np.repeat(same, counts)
+        kept = np.bincount(owners, minlength=len(names)) * 100 >= sizes * percent
+        grams, owners = grams[kept[owners]], owners[kept[owners]]
+        order = np.lexsort((grams, owners))
+        ends = np.concatenate(([0], np.cumsum(np.bincount(owners, minlength=len(names))[kept])))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[order]))
+        return pa.table({"set": names[kept], "size": sizes[kept], "grams": lists})
+
+    return gather
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +229,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names = batch.column(0).to_numpy()
         out = np.empty(len(batch), np.int64)
-        for i, size in enumerate(pa.compute.list_value_length(batch.column(2)).to_pylist()):
+        for i, size in enumerate(pc.list_value_length(batch.column(2)).to_pylist()):
             if sets >= BLOCK_SETS or total + size > BLOCK_GRAMS:
                 block, sets, total = int(names[i]), 0, 0
             out[i], sets, total = block, sets + 1, total + size
@@ -306,9 +340,8 @@ def set_links(docs: DataFrame, text: str, ngram: int = NGRAM, percent: int = PER
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = (
         _packed_grams(docs, text, ngram, buckets)
-        .groupBy("bucket").applyInArrow(_shared_grams, "set long, size long, grams array<long>")
-        .groupBy("set", "size").agg(F.array_sort(F.flatten(F.collect_list("grams"))).alias("grams"))
-        .where(F.size("grams") * 100 >= F.col("size") * percent)
+        .groupBy("bucket").applyInArrow(_shared_grams(buckets), PARCEL)
+        .groupBy("bucket").applyInArrow(_whole_sets(percent), "set long, size long, grams array<long>")
     )
     shared = cut(shared, "shared")
     start = [F.get("grams", F.lit(i)) for i in range(4)]
