@@ -34,6 +34,7 @@ from pyspark.sql.types import LongType, StructField
 
 from bazaar.llm.components import connected
 from bazaar.llm.frames import with_arrow_columns
+from bazaar.llm.packing import spread, squeeze
 from bazaar.llm.words import mix, windows, words
 from bazaar.session import cut
 
@@ -86,19 +87,6 @@ def with_sets(docs: DataFrame, text: str, ngram: int = NGRAM) -> DataFrame:
     return with_arrow_columns(docs, SET_FIELDS, compute)
 
 
-def _squeeze(values: np.ndarray, width: int) -> bytes:
-    """The low ``width`` bytes of whole numbers, byte by byte, compressed."""
-    raw = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-    return pa.compress(raw, codec="zstd", asbytes=True)
-
-
-def _spread(data: bytes, count: int, width: int) -> np.ndarray:
-    raw = pa.decompress(data, decompressed_size=count * width, codec="zstd", asbytes=True)
-    out = np.zeros((count, 8), np.uint8)
-    out[:, :width] = np.frombuffer(raw, np.uint8).reshape(width, count).T
-    return out.reshape(-1).view("<u8")
-
-
 def _packed_grams(docs: DataFrame, text: str, ngram: int, buckets: int) -> DataFrame:
     """The n-grams of all texts by bucket of their hash, many in a row."""
     schema = "bucket int, sets long, set_data binary, grams long, gram_data binary, owner_data binary"
@@ -125,8 +113,8 @@ def _packed_grams(docs: DataFrame, text: str, ngram: int, buckets: int) -> DataF
             used, owner = np.unique(rows[a:b], return_inverse=True)
             sets = np.concatenate([names[used], sizes[used].astype(np.uint64)])
             out.append((
-                bucket, len(used), _squeeze(sets, 8), b - a,
-                _squeeze(np.diff(hashes[a:b], prepend=np.uint64(0)), 6), _squeeze(owner, 4)))
+                bucket, len(used), squeeze(sets, 8), b - a,
+                squeeze(np.diff(hashes[a:b], prepend=np.uint64(0)), 6), squeeze(owner, 4)))
         if out:
             kinds = [pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.binary()]
             columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
@@ -167,11 +155,11 @@ def _shared_grams(buckets: int):
     def find(table: pa.Table) -> pa.Table:
         names, sizes, grams, owners, first = [], [], [], [], 0
         for row in table.to_pylist():
-            sets = _spread(row["set_data"], 2 * row["sets"], 8)
+            sets = spread(row["set_data"], 2 * row["sets"], 8)
             names.append(sets[: row["sets"]])
             sizes.append(sets[row["sets"]:])
-            grams.append(np.cumsum(_spread(row["gram_data"], row["grams"], 6), dtype=np.uint64))
-            owners.append(_spread(row["owner_data"], row["grams"], 4).astype(np.int64) + first)
+            grams.append(np.cumsum(spread(row["gram_data"], row["grams"], 6), dtype=np.uint64))
+            owners.append(spread(row["owner_data"], row["grams"], 4).astype(np.int64) + first)
             first += row["sets"]
         names, at, same = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
         sizes = np.concatenate(sizes)[at].astype(np.int64)
