@@ -69,7 +69,7 @@ def source_targets(docs: DataFrame, source: str, size: str) -> DataFrame:
     target = F.least(reached["_level"] * F.col("_weight"), F.col("source_size") * float(MOST))
     sizes = sizes.withColumn("target", F.coalesce(target, F.lit(0.0)))
     sizes = sizes.withColumn("blocks", F.ceil(F.col("source_size") / BLOCK).cast("long"))
-    slots = F.round(F.col("blocks") * F.col("target") / F.col("source_size")).cast("long")
+    slots = F.round(F.try_divide(F.col("blocks") * F.col("target"), F.col("source_size"))).cast("long")
     sizes = sizes.withColumn("slots", F.coalesce(slots, F.lit(0)))
     earlier = every.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
     first = F.coalesce(F.sum("slots").over(earlier), F.lit(0))
