@@ -26,9 +26,9 @@ from bazaar.llm.words import words
 from bazaar.session import scratch_path
 
 BLOCK = 4096  # ids coded on their own
-SEGMENT = 6_000_000  # ids from which on a segment is closed
+SEGMENT = 3_000_000  # ids from which on a segment is closed
 END = 1  # id that ends every document
-KNOWN = 1_000_000  # words whose ids a task keeps
+KNOWN = 300_000  # words whose ids a task keeps
 
 
 class WordEncoder:
