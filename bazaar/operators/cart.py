@@ -58,8 +58,8 @@ def fold_carts(events: DataFrame, accepted: DataFrame | None = None) -> DataFram
     live = (
         adds.join(last_empty, "session_id", "left")
         .join(last_remove, ["session_id", "product_id"], "left")
-        .filter((F.col("request_id") > F.coalesce(F.col("_e"), F.lit(-1)))
-                & (F.col("request_id") > F.coalesce(F.col("_r"), F.lit(-1))))
+        .filter((F.col("_e").isNull() | (F.col("request_id") > F.col("_e")))
+                & (F.col("_r").isNull() | (F.col("request_id") > F.col("_r"))))
     )
     return live.groupBy("session_id", "product_id").agg(
         F.sum("q").cast(T.LongType()).alias("quantity"))

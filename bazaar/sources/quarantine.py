@@ -92,7 +92,7 @@ def check_table(t: StoreTables, name: str) -> tuple[DataFrame, DataFrame]:
     valid = flagged.filter(F.col("_rule").isNull()).select(*cols)
     bad = flagged.filter(F.col("_rule").isNotNull()).select(
         F.lit(name).alias("table_name"), F.col(cols[0]).cast(T.LongType()).alias("row_key"),
-        F.col("_rule").alias("rule"), F.to_json(F.struct(*[F.col(c) for c in cols])).alias("row_json"))
+        F.col("_rule").alias("rule"), F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}).alias("row_json"))
     return valid, bad
 
 
