@@ -43,20 +43,28 @@ def running(df: DataFrame, keys: list[str], order: str, value: Column | str, out
     the row itself; ``tiebreak`` orders rows sharing an ``order`` value.
     NULL values are skipped, as in SQL aggregates.
     """
+    return running_all(df, keys, order, {out: value}, fn, descending, inclusive, tiebreak, width)
+
+
+def running_all(df: DataFrame, keys: list[str], order: str, values: dict[str, Column | str],
+                fn: str = "sum", descending: bool = False, inclusive: bool = True,
+                tiebreak: str | None = None, width: int | None = None) -> DataFrame:
+    """``running`` for several values at once: one pass adds every column of
+    ``values``, which maps the new column's name to the value it runs over."""
     width = width or DEFAULT_WIDTH
     agg = _AGGS[fn]
-    val = F.col(value) if isinstance(value, str) else value
-    d = df.withColumn("_sv", val).withColumn("_sb", F.floor(F.col(order) / F.lit(width)))
+    d = df.select("*", F.floor(F.col(order) / F.lit(width)).alias("_sb"),
+                  *[(F.col(v) if isinstance(v, str) else v).alias(f"_sv_{out}") for out, v in values.items()])
     sort = [F.col(order).desc() if descending else F.col(order).asc()]
     if tiebreak is not None:
         sort.append(F.col(tiebreak).desc() if descending else F.col(tiebreak).asc())
     inner = Window.partitionBy(*keys, "_sb").orderBy(*sort).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
-    d = d.withColumn("_si", agg("_sv").over(inner))
-    totals = d.groupBy(*keys, "_sb").agg(agg("_sv").alias("_st"))
+    totals = d.groupBy(*keys, "_sb").agg(*[agg(f"_sv_{out}").alias(f"_st_{out}") for out in values])
     bsort = F.col("_sb").desc() if descending else F.col("_sb").asc()
     outer = (Window.partitionBy(*keys) if keys else Window).orderBy(bsort).rowsBetween(
         Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_sc", agg("_st").over(outer)).drop("_st")
-    return d.join(totals, [*keys, "_sb"], "inner").withColumn(
-        out, _combine(fn, F.col("_si"), F.col("_sc"))).drop("_sv", "_sb", "_si", "_sc")
+    totals = totals.select(*keys, "_sb", *[agg(f"_st_{out}").over(outer).alias(f"_sc_{out}") for out in values])
+    d = d.select("*", *[agg(f"_sv_{out}").over(inner).alias(f"_si_{out}") for out in values])
+    return d.join(totals, [*keys, "_sb"], "inner").select(
+        *df.columns, *[_combine(fn, F.col(f"_si_{out}"), F.col(f"_sc_{out}")).alias(out) for out in values])

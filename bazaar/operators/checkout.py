@@ -7,29 +7,31 @@ empty_cart, bad_method, insufficient_stock, then the card rules.
 
 Admission runs in rounds.  A checkout that passes every rule but stock is a
 *candidate*; the others are rejected whatever happens.  In a round, a
-candidate whose earlier same-session candidates are all decided has an exact
-cart, and is
+candidate whose cart is exact is
 
-- accepted if each line fits after all earlier candidates not yet rejected
-  (undecided ones counted at an upper bound of their demand),
+- accepted if each line fits after all that earlier candidates took or may
+  take,
 - rejected if some line does not fit after the earlier accepted ones alone,
 - left for the next round otherwise.
 
-A candidate's cart is exact when every earlier undecided candidate of its
-session is rejected in the same round, so a run of rejected retries in one
-session settles in a single round.
+What undecided candidates may take is bounded by counting every cart add once,
+at the first undecided checkout that sees it: only one checkout can take it.
+
+A candidate's cart is exact when no earlier undecided candidate of its session
+may still empty it: they are rejected in the same round, or a later one *surely
+empties* the cart.  The latter holds for a candidate whose largest possible
+cart fits: it is accepted or its cart was empty already.
 
 The earliest undecided candidate always settles, so the loop ends; when stock
-is rarely short nearly all candidates settle in the first round.  Decisions
-are written to the shared checkpoint folder between rounds.
+is rarely short nearly all candidates settle in the first rounds.  The results
+of a round are written to the shared checkpoint folder.
 
 Carts at checkouts are computed without pairing adds with checkouts: every
 event gets the number of checkouts before it in its session (a running
-count), an add lives from the next checkout up to the checkout index at which
-something empties or removes its line, and the adds are grouped by that
-range before the range is exploded into cart lines.  Running values use the
-bucketed scan of ``bazaar.functions.scan`` so a huge session or a hot product
-does not land in one task.
+count), adds are grouped by the range of checkouts they reach, and only the
+groups are exploded into cart lines.  Running values use the bucketed scan of
+``bazaar.functions.scan`` so a huge session or a hot product does not land in
+one task.
 
 Stock is then drawn product by product in request order, each accepted
 checkout draining the largest rows first.  That fold is serial by nature; it
@@ -49,10 +51,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.functions.parse import is_blank, lenient_int
-from bazaar.functions.scan import running
+from bazaar.functions.scan import running, running_all
 from bazaar.session import cut
 from bazaar.functions.validation import PAYMENT_METHODS, card_reason
-from bazaar.operators.cart import available_stock, cart_events, delivery_estimate, fold_carts, payment_rows
+from bazaar.operators.cart import EMPTYING, available_stock, cart_events, delivery_estimate, fold_carts, payment_rows
 from bazaar.operators.changes import reason_chain
 from bazaar.sources.tables import StoreTables, requests
 
@@ -82,79 +84,67 @@ def checkouts(t: StoreTables, as_of: dt.date) -> DataFrame:
 
 @dataclass
 class CartIndex:
-    """Round-invariant pieces of the per-checkout cart computation."""
+    """The part of the carts that no decision about a checkout changes."""
 
-    adds: DataFrame        # session_id, product_id, request_id, q, j_lo, jh_p
-    clears: DataFrame      # session_id, request_id, j_kill
-    slots: DataFrame       # session_id, j, request_id (every checkout)
-    totals: DataFrame      # session_id, n
+    spans: DataFrame       # session_id, product_id, j_lo, j_hi, q, u: adds by the checkouts they can reach
+    slots: DataFrame       # session_id, j, request_id: every checkout, numbered within its session
 
 
 def index_carts(events: DataFrame) -> CartIndex:
-    """Number every checkout within its session and place adds and removes."""
-    is_co = (F.col("action") == "checkout").cast(T.LongType())
-    ev = running(events.withColumn("_co", is_co), ["session_id"], "request_id", "_co", "_jb",
+    """Number every checkout within its session and find which ones an add can reach.
+
+    An add reaches from the next checkout (``j_lo``) to the last one before its
+    cart is cleared or its line removed (``j_hi``), unless an accepted checkout
+    empties the cart sooner.  ``q`` sums the adds of a span, ``u`` only the
+    positive ones.
+    """
+    ev = running(events, ["session_id"], "request_id", (F.col("action") == "checkout").cast(T.LongType()), "_jb",
                  inclusive=False)
-    ev = ev.withColumn("_jb", F.coalesce(F.col("_jb"), F.lit(0)))
+    cleared = F.when(F.col("action").isin(EMPTYING), F.col("_jb"))
+    ev = running(ev, ["session_id"], "request_id", cleared, "_clear", fn="min", descending=True)
     slots = ev.filter(F.col("action") == "checkout").select(
         "session_id", (F.col("_jb") + 1).alias("j"), "request_id")
-    totals = slots.groupBy("session_id").agg(F.count(F.lit(1)).alias("n"))
-    clears = ev.filter(F.col("action").isin("cart_clear", "logout")).select(
-        "session_id", "request_id", F.col("_jb").alias("j_kill"))
-    line_ev = ev.filter(F.col("action").isin("cart_add", "cart_remove") & F.col("product_id").isNotNull())
-    line_ev = line_ev.filter((F.col("action") == "cart_remove") | F.col("q").isNotNull())
-    kill = F.when(F.col("action") == "cart_remove", F.col("_jb"))
-    line_ev = running(line_ev.withColumn("_kill", kill), ["session_id", "product_id"], "request_id", "_kill",
-                      "jh_p", fn="min", descending=True)
-    adds = line_ev.filter(F.col("action") == "cart_add").select(
-        "session_id", "product_id", "request_id", "q", (F.col("_jb") + 1).alias("j_lo"), "jh_p")
-    return CartIndex(adds, clears, slots, totals)
-
-
-def carts_at_checkouts(ix: CartIndex, accepted: DataFrame) -> DataFrame:
-    """(request_id, product_id, quantity, upper, adds) for every checkout's cart.
-
-    ``accepted`` lists the accepted checkout request ids; only those empty the
-    cart.  ``upper`` sums the positive adds, an upper bound of the line's
-    demand whatever later decisions are made about earlier checkouts.
+    totals = slots.groupBy("session_id").agg(F.count(F.lit(1)).alias("_n"))
+    changes = ev.filter(F.col("product_id").isNotNull() & (
+        (F.col("action") == "cart_remove") | ((F.col("action") == "cart_add") & F.col("q").isNotNull())))
+    removed = F.when(F.col("action") == "cart_remove", F.col("_jb"))
+    changes = running(changes, ["session_id", "product_id"], "request_id", removed, "_remove", fn="min",
+                      descending=True)
+    adds = changes.filter(F.col("action") == "cart_add").join(totals, "session_id", "inner").select(
+        "session_id", "product_id", "q", (F.col("_jb") + 1).alias("j_lo"),
+        F.least("_clear", "_remove", "_n").alias("j_hi"))
+    spans = adds.filter(F.col("j_lo") <= F.col("j_hi")).groupBy("session_id", "product_id", "j_lo", "j_hi").agg(
+        F.sum("q").cast(T.LongType()).alias("q"),
+        F.sum(F.greatest(F.col("q"), F.lit(0))).cast(T.LongType()).alias("u"))
+    return CartIndex(cut(spans, "cart-spans"), cut(slots, "checkout-slots"))
+
+
+def with_reach(slots: DataFrame) -> DataFrame:
+    """Add to every checkout slot the session's next slots, itself included,
+    that empty the cart (status A or S: ``stop``) and that are open (status U
+    or S: ``first``)."""
+    return running_all(slots, ["session_id"], "request_id", {
+        "stop": F.when(F.col("status").isin("A", "S"), F.col("j")),
+        "first": F.when(F.col("status").isin("U", "S"), F.col("j"))}, fn="min", descending=True)
+
+
+def carts_at_checkouts(spans: DataFrame, slots: DataFrame) -> DataFrame:
+    """The cart lines that the open checkouts of ``slots`` see.
+
+    A line has its ``quantity``, the sum of its positive adds (``upper``), and
+    the part of these that no earlier open checkout of the session sees
+    (``fresh``).
     """
-    acc = ix.slots.join(accepted.select("request_id"), "request_id", "left_semi").select(
-        "session_id", "request_id", F.col("j").alias("j_kill"))
-    killers = ix.clears.unionByName(acc).withColumn("_kind", F.lit(1))
-    seq = ix.adds.select("session_id", "request_id", F.lit(None).cast(T.LongType()).alias("j_kill"),
-                         F.lit(0).alias("_kind"), "product_id", "q", "j_lo", "jh_p")
-    seq = seq.unionByName(killers, allowMissingColumns=True)
-    seq = running(seq, ["session_id"], "request_id", "j_kill", "jh_s", fn="min", descending=True)
-    adds = seq.filter(F.col("_kind") == 0).join(ix.totals, "session_id", "inner").withColumn(
-        "j_hi", F.least(F.col("jh_s"), F.col("jh_p"), F.col("n")))
-    groups = adds.filter(F.col("j_lo") <= F.col("j_hi")).groupBy(
-        "session_id", "product_id", "j_lo", "j_hi").agg(
-        F.sum("q").alias("_q"), F.sum(F.greatest(F.col("q"), F.lit(0))).alias("_u"),
-        F.count(F.lit(1)).alias("_n"))
-    lines = groups.select("session_id", "product_id", "_q", "_u", "_n",
-                          F.explode(F.sequence("j_lo", "j_hi")).alias("j")).groupBy(
-        "session_id", "j", "product_id").agg(
-        F.sum("_q").alias("quantity"), F.sum("_u").alias("upper"), F.sum("_n").alias("adds"))
-    return lines.join(ix.slots, ["session_id", "j"], "inner").select(
-        "request_id", "product_id", F.col("quantity").cast(T.LongType()), F.col("upper").cast(T.LongType()),
-        "adds")
-
-
-def _stock_lines(lines: DataFrame, avail: DataFrame, status: DataFrame) -> DataFrame:
-    """Known-product lines of candidate checkouts with the stock used before them.
-
-    ``status`` holds (request_id, status) with status A, R or U.  Each line
-    gets acc_before (units taken by earlier accepted checkouts) and
-    pess_before (acc_before plus the upper demand of earlier undecided ones).
-    """
-    known = lines.join(avail, "product_id", "inner").join(status, "request_id", "inner")
-    positive = F.col("is_active") & (F.col("quantity") > 0)
-    take = F.when((F.col("status") == "A") & positive, F.col("quantity")).otherwise(F.lit(0))
-    ub = F.when((F.col("status") == "U") & F.col("is_active"), F.col("upper")).otherwise(F.lit(0))
-    known = known.withColumn("_take", take).withColumn("_both", take + ub)
-    known = running(known, ["product_id"], "request_id", "_take", "acc_before", inclusive=False)
-    known = running(known, ["product_id"], "request_id", "_both", "pess_before", inclusive=False)
-    return known
+    reach = spans.join(slots.select("session_id", F.col("j").alias("j_lo"), "stop", "first"),
+                       ["session_id", "j_lo"], "inner").withColumn("j_hi", F.least("j_hi", "stop"))
+    groups = reach.filter(F.col("first") <= F.col("j_hi")).groupBy("session_id", "product_id", "first", "j_hi").agg(
+        F.sum("q").alias("q"), F.sum("u").alias("u"))
+    seen = groups.select("session_id", "product_id", "q", "u", "first",
+                         F.explode(F.sequence("first", "j_hi")).alias("j"))
+    open_slots = slots.filter(F.col("first") == F.col("j")).select("session_id", "j", "request_id")
+    return seen.join(open_slots, ["session_id", "j"], "inner").groupBy("request_id", "product_id").agg(
+        F.sum("q").cast(T.LongType()).alias("quantity"), F.sum("u").cast(T.LongType()).alias("upper"),
+        F.sum(F.when(F.col("j") == F.col("first"), F.col("u")).otherwise(F.lit(0))).cast(T.LongType()).alias("fresh"))
 
 
 def _availability(t: StoreTables) -> DataFrame:
@@ -171,102 +161,88 @@ class Checkout:
     carts: DataFrame        # cart lines left after the batch
 
 
-def _round(ix: CartIndex, avail: DataFrame, status: DataFrame, undecided: DataFrame, taken: DataFrame):
-    """One admission round over the sessions that still have undecided checkouts.
+def _with_stock_before(lines: DataFrame, taken: DataFrame) -> DataFrame:
+    """Add what earlier checkouts took (``acc_before``) or may have taken
+    (``may_before``) of each line's product.
 
-    Carts are rebuilt only for those sessions; stock used before each open
-    line comes from the accepted lines of the same products (exact) and the
-    open lines before it (at their upper demand).
+    ``taken`` holds the units of accepted checkouts; what undecided ones may
+    take is bounded by the ``fresh`` units of their lines.
     """
-    sessions = undecided.select("session_id").distinct()
-    sub = CartIndex(ix.adds.join(sessions, "session_id", "left_semi"),
-                    ix.clears.join(sessions, "session_id", "left_semi"),
-                    ix.slots.join(sessions, "session_id", "left_semi"),
-                    ix.totals.join(sessions, "session_id", "left_semi"))
-    accepted = status.filter(F.col("status") == "A").select("request_id")
-    lines = carts_at_checkouts(sub, accepted).join(undecided.select("request_id"), "request_id", "left_semi")
-    open_lines = lines.join(avail, "product_id", "inner")
-    ub = F.when(F.col("is_active"), F.col("upper")).otherwise(F.lit(0))
-    seq = open_lines.select("request_id", "product_id", F.lit(0).cast(T.LongType()).alias("_take"),
-                            ub.alias("_ub"), F.lit(1).alias("_open")).unionByName(
-        taken.join(open_lines.select("product_id").distinct(), "product_id", "left_semi").select(
-            "request_id", "product_id", F.col("take").alias("_take"), F.lit(0).cast(T.LongType()).alias("_ub"),
-            F.lit(0).alias("_open")))
-    seq = running(seq, ["product_id"], "request_id", "_take", "acc_before", inclusive=False)
-    seq = running(seq.withColumn("_both", F.col("_take") + F.col("_ub")), ["product_id"], "request_id", "_both",
-                  "pess_before", inclusive=False)
-    stock = seq.filter(F.col("_open") == 1).select("request_id", "product_id", "acc_before", "pess_before").join(
-        open_lines, ["request_id", "product_id"], "inner")
+    zero = F.lit(0).cast(T.LongType())
+    seq = lines.select("*", zero.alias("_take"), F.when(F.col("is_active"), F.col("fresh")).otherwise(zero).alias("_may"))
+    used = taken.join(lines.select("product_id").distinct(), "product_id", "left_semi").select(
+        "request_id", "product_id", F.col("take").alias("_take"), zero.alias("_may"))
+    seq = running_all(seq.unionByName(used, allowMissingColumns=True), ["product_id"], "request_id", {
+        "acc_before": "_take", "may_before": F.col("_take") + F.col("_may")}, inclusive=False)
+    return seq.filter(F.col("quantity").isNotNull()).drop("_take", "_may")
+
+
+def _round(lines: DataFrame, undecided: DataFrame, taken: DataFrame) -> DataFrame:
+    """Settle what one round can: (request_id, new_status) with A for accepted,
+    R for rejected, S for undecided but leaving an empty cart.
+
+    ``lines`` are the carts of the undecided checkouts, too large where an
+    earlier undecided checkout of the session may yet empty the cart.
+    """
+    stock = _with_stock_before(lines.filter(F.col("available").isNotNull()), taken)
+    # Units of this very line that the bound counts at earlier checkouts: if
+    # they are still in the cart, nobody took them.
+    own = F.when(F.col("is_active"), F.col("upper") - F.col("fresh")).otherwise(F.lit(0))
+    room = F.col("available") - F.col("may_before") + own
     need = F.col("quantity")
-    fail_acc = (need > 0) & (need > F.col("available") - F.coalesce(F.col("acc_before"), F.lit(0)))
-    ok_pess = (need <= 0) | (need <= F.col("available") - F.coalesce(F.col("pess_before"), F.lit(0)))
-    checks = stock.groupBy("request_id").agg(F.bool_or(fail_acc).alias("_fail"), F.bool_and(ok_pess).alias("_ok"))
-    has_lines = lines.select("request_id").distinct().withColumn("_has", F.lit(True))
-    proposals = undecided.select("request_id", "session_id").join(has_lines, "request_id", "left").join(
-        checks, "request_id", "left").select(
-        "request_id", "session_id",
-        F.when(F.col("_has").isNull(), F.lit("R"))
-        .when(F.coalesce(F.col("_fail"), F.lit(False)), F.lit("R"))
-        .when(F.coalesce(F.col("_ok"), F.lit(True)), F.lit("A"))
-        .otherwise(F.lit("U")).alias("_new"))
-    # A proposal holds when the cart it used is exact: every earlier
-    # undecided checkout of the session is rejected in this same round,
-    # so none of them empties the cart.
-    proposals = running(proposals.withColumn("_o", (F.col("_new") != "R").cast(T.LongType())),
-                       ["session_id"], "request_id", "_o", "_open_before", inclusive=False)
-    decided = proposals.filter((F.coalesce(F.col("_open_before"), F.lit(0)) == 0) & (F.col("_new") != "U"))
-    new_taken = open_lines.join(decided.filter(F.col("_new") == "A").select("request_id"), "request_id",
-                                "left_semi").filter(F.col("is_active") & (F.col("quantity") > 0))
-    # One table per round: the decisions made and the units the newly
-    # accepted checkouts take.
-    return decided.select(F.lit("d").alias("kind"), "request_id", F.col("_new").alias("status"),
-                          F.lit(None).cast(T.LongType()).alias("product_id"),
-                          F.lit(None).cast(T.LongType()).alias("take")).unionByName(
-        new_taken.select(F.lit("t").alias("kind"), "request_id", F.lit(None).cast(T.StringType()).alias("status"),
-                         "product_id", F.col("quantity").alias("take")))
-
-
-def decide(t: StoreTables, as_of: dt.date, checkpoint: bool = True) -> Checkout:
+    checks = stock.groupBy("request_id").agg(
+        F.bool_or((need > 0) & (need > F.col("available") - F.col("acc_before"))).alias("_fail"),
+        F.bool_and((need <= 0) | (need <= room)).alias("_fits"),
+        F.bool_and((F.col("upper") == 0) | (F.col("upper") <= room)).alias("_sure"))
+    filled = lines.select("request_id").distinct().withColumn("_filled", F.lit(True))
+    found = undecided.join(filled, "request_id", "left").join(checks, "request_id", "left").select(
+        "request_id", "session_id", "status", F.col("_filled").isNull().alias("_empty"),
+        F.coalesce("_sure", F.lit(True)).alias("_sure"),
+        F.when(F.col("_filled").isNull() | F.coalesce("_fail", F.lit(False)), F.lit("R"))
+        .when(F.coalesce("_fits", F.lit(True)), F.lit("A")).otherwise(F.lit("U")).alias("_new"))
+    # The cart is exact when each earlier undecided checkout since the last
+    # one that surely emptied it is rejected in this same round.
+    found = running_all(cut(found, "checkout-proposals"), ["session_id"], "request_id", {
+        "_open": F.when(F.col("_new") != "R", F.col("request_id")),
+        "_emptied": F.when(F.col("status") == "S", F.col("request_id"))}, fn="max", inclusive=False)
+    exact = F.col("_open").isNull() | F.coalesce(F.col("_open") <= F.col("_emptied"), F.lit(False))
+    status = F.when(F.col("_empty"), F.lit("R")).when(exact & (F.col("_new") != "U"), F.col("_new")).when(
+        F.col("_sure") & (F.col("status") == "U"), F.lit("S"))
+    return found.select("request_id", status.alias("new_status")).filter(F.col("new_status").isNotNull())
+
+
+def decide(t: StoreTables, as_of: dt.date) -> Checkout:
     """Decide every checkout of the log serially in request order."""
-    co = checkouts(t, as_of)
-    if checkpoint:
-        co = cut(co, "checkout-requests")
-    events = cart_events(t)
+    co = cut(checkouts(t, as_of), "checkout-requests")
+    events = cut(cart_events(t), "cart-events")
     ix = index_carts(events)
-    if checkpoint:
-        ix = CartIndex(cut(ix.adds, "cart-adds"), cut(ix.clears, "cart-clears"), cut(ix.slots, "cart-slots"),
-                       cut(ix.totals, "cart-totals"))
-    avail = _availability(t)
-    if checkpoint:
-        avail = cut(avail, "checkout-stock")
-    candidates = co.filter("candidate").select("request_id", "session_id")
-    empty = t.spark.createDataFrame([], "kind string, request_id long, status string, product_id long, take long")
-    done = empty
-    rounds = 0
-    while True:
-        decisions = done.filter(F.col("kind") == "d").select("request_id", F.col("status").alias("_s"))
-        status = candidates.join(decisions, "request_id", "left").select(
-            "request_id", "session_id", F.coalesce(F.col("_s"), F.lit("U")).alias("status"))
-        taken = done.filter(F.col("kind") == "t").select("request_id", "product_id", "take")
-        undecided = status.filter(F.col("status") == "U")
-        left = undecided.count()
-        log.info("checkout round %d: %d undecided", rounds, left)
-        if left == 0:
-            break
+    avail = cut(_availability(t), "checkout-stock")
+    slots = ix.slots.join(co.select("request_id", "candidate"), "request_id", "inner").select(
+        "session_id", "j", "request_id", F.when(F.col("candidate"), F.lit("U")).otherwise(F.lit("R")).alias("status"))
+    taken = t.spark.createDataFrame([], "request_id long, product_id long, take long")
+    left, rounds = co.filter("candidate").count(), 0
+    while left:
         rounds += 1
-        step = _round(ix, avail, status, undecided, taken)
-        step = cut(step, "checkout-round") if checkpoint else step.cache()
-        done = done.unionByName(step)
-    accepted = status.filter(F.col("status") == "A").select("request_id")
-    if checkpoint:
-        accepted = cut(accepted, "checkout-accepted")
-    lines = carts_at_checkouts(ix, accepted)
-    if checkpoint:
-        lines = cut(lines, "checkout-lines")
-    all_status = co.select("request_id").join(accepted.withColumn("status", F.lit("A")), "request_id", "left") \
-        .select("request_id", F.coalesce(F.col("status"), F.lit("R")).alias("status"))
-    stock = _stock_lines(lines, avail, all_status)
-    short = stock.groupBy("request_id").agg(F.bool_or(
+        log.info("checkout round %d: %d undecided", rounds, left)
+        slots = cut(with_reach(slots), "checkout-slots")
+        lines = cut(carts_at_checkouts(ix.spans, slots).join(avail, "product_id", "left"), "checkout-carts")
+        step = cut(_round(lines, slots.filter(F.col("first") == F.col("j")), taken), "checkout-round")
+        takes = lines.filter(F.col("is_active") & (F.col("quantity") > 0)).join(
+            step.filter(F.col("new_status") == "A"), "request_id", "left_semi")
+        taken = taken.unionByName(cut(takes.select("request_id", "product_id", F.col("quantity").alias("take")),
+                                      "checkout-takes"))
+        slots = slots.join(step, "request_id", "left").select(
+            "session_id", "j", "request_id", F.coalesce("new_status", "status").alias("status"))
+        left -= step.filter(F.col("new_status") != "S").count()
+    slots = cut(slots, "checkout-slots")
+    accepted = slots.filter(F.col("status") == "A").select("request_id")
+    # Every checkout's cart as it was, for the reasons and the order lines.
+    final = running(slots, ["session_id"], "request_id", F.when(F.col("status") == "A", F.col("j")), "stop", fn="min",
+                    descending=True).withColumn("first", F.col("j"))
+    lines = cut(carts_at_checkouts(ix.spans, cut(final, "checkout-slots")).join(avail, "product_id", "left"),
+                "checkout-lines")
+    known = lines.filter(F.col("available").isNotNull())
+    short = _with_stock_before(known, taken).groupBy("request_id").agg(F.bool_or(
         (F.col("quantity") > 0) & (F.col("quantity") > F.col("available") - F.col("acc_before"))).alias("_short"))
     has_lines = lines.select("request_id").distinct().withColumn("_has", F.lit(True))
     acc_flag = accepted.withColumn("_acc", F.lit(True))
@@ -280,9 +256,8 @@ def decide(t: StoreTables, as_of: dt.date, checkpoint: bool = True) -> Checkout:
         F.col("_card")))
     outcomes = out.select("request_id", "session_id", F.coalesce(F.col("_acc"), F.lit(False)).alias("accepted"),
                           reason.alias("reason"))
-    known_lines = lines.join(t.product.select("product_id"), "product_id", "left_semi").select(
-        "request_id", "product_id", "quantity")
-    return Checkout(outcomes, known_lines, co.join(accepted, "request_id", "left_semi"),
+    return Checkout(outcomes, known.select("request_id", "product_id", "quantity"),
+                    co.join(accepted, "request_id", "left_semi"),
                     fold_carts(events, accepted))
 
 
@@ -352,6 +327,7 @@ def draw_stock(t: StoreTables, lines: DataFrame, accepted: DataFrame, partitions
     # and a repartition that merely matches them can be dropped by the planner.
     folded = rows.repartition(n, F.xxhash64("product_id")).sortWithinPartitions(
         "product_id", "kind", "request_id").mapInPandas(_fold_partition, STOCK_FOLD_SCHEMA)
+    folded = cut(folded, "checkout-stock-drawn")
     new_rows = folded.filter(F.col("take").isNull()).select(
         "warehouse_id", "product_id", F.col("stock_quantity").cast(T.IntegerType()).alias("stock_quantity"))
     takes = folded.filter(F.col("take").isNotNull()).select("request_id", "product_id", "warehouse_id", "take")
@@ -372,7 +348,7 @@ def write_rows(t: StoreTables, result: Checkout, as_of: dt.date, new_only: bool
     est = delivery_estimate(t).withColumn("_k", F.lit(1))
     top_order = t.shop_order.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_mo")).withColumn("_k", F.lit(1))
     acc = result.accepted.withColumn("_k", F.lit(1)).join(F.broadcast(est), "_k").join(F.broadcast(top_order), "_k")
-    acc = acc.withColumn("order_id", F.col("_mo") + F.col("request_id"))
+    acc = cut(acc.withColumn("order_id", F.col("_mo") + F.col("request_id")), "checkout-orders")
     orders = acc.select(
         "order_id", "person_id", lenient_int(_f("address_id")).alias("address_id"),
         F.lit(as_of).alias("order_date"), F.lit("Processing").alias("order_status"),
@@ -401,6 +377,6 @@ def write_rows(t: StoreTables, result: Checkout, as_of: dt.date, new_only: bool
     }, takes
 
 
-def place_orders(t: StoreTables, as_of: dt.date, checkpoint: bool = True) -> Checkout:
+def place_orders(t: StoreTables, as_of: dt.date) -> Checkout:
     """Decide every checkout request of the log; see the module docstring."""
-    return decide(t, as_of, checkpoint)
+    return decide(t, as_of)
