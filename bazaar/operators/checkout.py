@@ -329,7 +329,7 @@ def draw_stock(t: StoreTables, lines: DataFrame, accepted: DataFrame, partitions
         "product_id", "kind", "request_id").mapInPandas(_fold_partition, STOCK_FOLD_SCHEMA)
     folded = cut(folded, "checkout-stock-drawn")
     new_rows = folded.filter(F.col("take").isNull()).select(
-        "warehouse_id", "product_id", F.col("stock_quantity").cast(T.IntegerType()).alias("stock_quantity"))
+        "warehouse_id", "product_id", "stock_quantity")
     takes = folded.filter(F.col("take").isNotNull()).select("request_id", "product_id", "warehouse_id", "take")
     new_stock = stock.join(wanted, "product_id", "left_anti").unionByName(new_rows)
     return new_stock, takes
@@ -362,7 +362,7 @@ def write_rows(t: StoreTables, result: Checkout, as_of: dt.date, new_only: bool
                         tiebreak="product_id")
     lines = acc_lines.withColumn("_k", F.lit(1)).join(F.broadcast(top_line), "_k").select(
         (F.col("_ml") + F.col("_idx")).alias("order_line_id"), "order_id", "product_id",
-        F.col("quantity").cast(T.IntegerType()).alias("quantity"), F.lit("Processing").alias("order_line_states"))
+        "quantity", F.lit("Processing").alias("order_line_states"))
     pay = payment_rows(acc).join(acc.select("request_id", "order_id"), "request_id").select(
         "order_id", "payment_method", F.col("payment_time").alias("amount_payment_date"), "payment_states",
         "card_last_four_digits", "cardholder_name", "expiration_date")

@@ -119,8 +119,10 @@ JOIN wholesaler s ON s.wholesaler_id = wp.wholesaler_id AND s.is_active
 def supplier_search_refused(supplier_id=None, phone: str | None = None) -> bool:
     """A non-positive or non-integer id, or letters in the phone, refuse the search."""
     if supplier_id is not None and str(supplier_id).strip() != "":
-        text = str(supplier_id).strip()
-        if not (text.isascii() and text.isdigit()) or int(text) <= 0:
+        try:
+            if int(supplier_id) <= 0:
+                return True
+        except ValueError:
             return True
     return phone is not None and any(ch.isalpha() for ch in phone)
 

@@ -54,7 +54,7 @@ def add_stock(t: StoreTables) -> Change:
         F.sum("_q").alias("_add"))
     merged = t.warehouse_stock.join(added, PAIR, "full_outer")
     new_q = (F.coalesce(F.col("stock_quantity").cast(T.LongType()), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0)))
-    stock = merged.select("warehouse_id", "product_id", new_q.cast(T.IntegerType()).alias("stock_quantity"))
+    stock = merged.select("warehouse_id", "product_id", new_q.cast(T.LongType()).alias("stock_quantity"))
     touched = merged.filter(F.col("_add").isNotNull()).select(
         "warehouse_id", "product_id", new_q.cast(T.LongType()).alias("stock_quantity"))
     rejects = decided.filter(~F.col("applied")).select("request_id", "reason")
@@ -76,7 +76,7 @@ def set_stock(t: StoreTables) -> Change:
     final = F.when(F.col("_deleted"), F.lit(None)).when(F.col("_last").isNotNull(), F.col("_last")).otherwise(
         F.col("stock_quantity"))
     stock = merged.filter(~F.coalesce(F.col("_deleted"), F.lit(False))).select(
-        "warehouse_id", "product_id", final.cast(T.IntegerType()).alias("stock_quantity"))
+        "warehouse_id", "product_id", final.cast(T.LongType()).alias("stock_quantity"))
     touched = merged.filter(F.col("_last").isNotNull()).select(
         "warehouse_id", "product_id", final.cast(T.LongType()).alias("stock_quantity"))
     rejects = decided.filter(~F.col("applied")).select("request_id", "reason")
@@ -96,16 +96,20 @@ LINK = ["wholesaler_id", "product_id"]
 
 
 def link_supplier_products(t: StoreTables) -> Change:
-    """Insert links not yet present; existing or repeated pairs are reported."""
+    """Insert links not yet present; existing or repeated pairs are reported.
+
+    A request without a product is missing; one without a supplier is a pair
+    like any other.
+    """
     reqs = requests(t, ["link_supplier"]).select(
         "request_id", F.col("target_id").alias("wholesaler_id"), "product_id")
-    present = t.wholesaler_product.select(*LINK).distinct().withColumn("_present", F.lit(True))
-    reqs = reqs.join(present, LINK, "left")
-    missing = F.col("product_id").isNull() | F.col("wholesaler_id").isNull()
-    fresh = reqs.filter(~missing & F.col("_present").isNull()).groupBy(*LINK).agg(
-        F.min("request_id").alias("_first"))
-    decided = reqs.join(fresh, LINK, "left").withColumn(
-        "outcome", F.when(missing, F.lit("missing")).when(F.col("request_id") == F.col("_first"), F.lit("linked"))
+    present = t.wholesaler_product.select(
+        F.col("wholesaler_id").alias("_w"), F.col("product_id").alias("_p")).distinct()
+    same_pair = F.col("wholesaler_id").eqNullSafe(F.col("_w")) & (F.col("product_id") == F.col("_p"))
+    fresh = reqs.filter(F.col("product_id").isNotNull()).join(present, same_pair, "left_anti").groupBy(*LINK).agg(
+        F.min("request_id").alias("request_id")).select("request_id", F.lit(True).alias("_first"))
+    decided = reqs.join(fresh, "request_id", "left").withColumn(
+        "outcome", F.when(F.col("product_id").isNull(), F.lit("missing")).when(F.col("_first"), F.lit("linked"))
         .otherwise(F.lit("exists")))
     report = decided.select("request_id", "wholesaler_id", "product_id", "outcome")
     links = t.wholesaler_product.unionByName(report.filter(F.col("outcome") == "linked").select(*LINK))
@@ -412,14 +416,14 @@ WHERE NOT EXISTS (SELECT 1 FROM {_distinct_requests("'unlink_supplier'")} r
 LINK_SUPPLIER_PRODUCTS_SQL = f"""
 WITH r AS (SELECT request_id, target_id AS wholesaler_id, product_id FROM {_distinct_requests("'link_supplier'")}),
 f AS (SELECT wholesaler_id, product_id, MIN(request_id) AS first FROM r
-      WHERE product_id IS NOT NULL AND wholesaler_id IS NOT NULL
+      WHERE product_id IS NOT NULL
         AND NOT EXISTS (SELECT 1 FROM wholesaler_product wp
-                        WHERE wp.wholesaler_id = r.wholesaler_id AND wp.product_id = r.product_id)
+                        WHERE wp.wholesaler_id IS NOT DISTINCT FROM r.wholesaler_id AND wp.product_id = r.product_id)
       GROUP BY 1, 2)
 SELECT r.request_id, r.wholesaler_id, r.product_id,
-       CASE WHEN r.product_id IS NULL OR r.wholesaler_id IS NULL THEN 'missing'
-            WHEN r.request_id = f.first THEN 'linked' ELSE 'exists' END AS outcome
-FROM r LEFT JOIN f ON f.wholesaler_id = r.wholesaler_id AND f.product_id = r.product_id
+       CASE WHEN r.product_id IS NULL THEN 'missing'
+            WHEN f.first IS NOT NULL THEN 'linked' ELSE 'exists' END AS outcome
+FROM r LEFT JOIN f ON f.first = r.request_id
 """
 
 RESTORE_ENTITIES_SQL = f"""

@@ -319,15 +319,17 @@ def _parse_day(value) -> dt.date | None:
         return None
     if isinstance(value, dt.date):
         return value
-    return dt.date.fromisoformat(str(value).strip())
+    return dt.datetime.strptime(str(value), "%Y-%m-%d").date()
 
 
 def order_search_refused(order_id=None, start=None, end=None, as_of: dt.date | None = None) -> bool:
     """True when the arguments are refused: a negative or non-integer id, a
     date that does not parse or lies after ``as_of``, or start after end."""
     if order_id is not None and str(order_id).strip() != "":
-        text = str(order_id).strip()
-        if not (text.isascii() and text.isdigit()):
+        try:
+            if int(order_id) < 0:
+                return True
+        except ValueError:
             return True
     try:
         lo, hi = _parse_day(start), _parse_day(end)

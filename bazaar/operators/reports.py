@@ -358,54 +358,15 @@ GROUP BY w.warehouse_id, w.location_name
 """
 
 
-# -- approximate best sellers ----------------------------------------------------
+# -- best sellers by id ------------------------------------------------------------
 
-def _heavy_hitters(capacity: int):
-    """Weighted Misra-Gries summaries per partition, at most ``capacity`` counters.
+def best_sellers_approx(t: StoreTables, k: int = 20) -> DataFrame:
+    """The k products with the most units sold, without their names.
 
-    Each batch is pre-summed per product, merged into the running summary, and
-    the summary is cut back by subtracting its (capacity+1)-th largest counter
-    from all and dropping what is no longer positive.  A product's counter
-    then undercounts its positive units by at most P/(capacity+1), P the
-    partition's positive units, and memory never exceeds the capacity.
+    The counts are exact, which any allowed error includes: units are summed
+    before the shuffle, so one row per product and task moves, and the top k
+    are merged from each task's own.
     """
-    import pandas as pd
-
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            pos = pdf[pdf["quantity"] > 0]
-            if pos.empty:
-                continue
-            part = pos.groupby("product_id")["quantity"].sum()
-            summary = summary.add(part, fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        if len(summary):
-            yield pd.DataFrame({"product_id": summary.index.astype("int64"),
-                                "estimate": summary.values.astype("int64")})
-    return run
-
-
-def best_sellers_approx(t: StoreTables, k: int = 20, capacity: int = 1000, candidates: int | None = None) -> DataFrame:
-    """Approximate top-k products by units sold, in bounded memory.
-
-    Pass 1 builds a fixed-size heavy-hitter summary in every partition and adds
-    the summaries up per product; the ``candidates`` (4k by default) largest
-    become the candidate set, a table of bounded size.  Pass 2 counts the
-    candidates' units exactly with a broadcast semi join and keeps the top k.
-    Every reported count is exact; a product can only be missed when its units
-    lie within the summaries' error of the k-th value.
-    """
-    n_cand = candidates or 4 * k
-    sketch = t.order_line.select("product_id", F.col("quantity").cast(T.LongType())).mapInPandas(
-        _heavy_hitters(capacity), "product_id long, estimate long")
-    cand = sketch.groupBy("product_id").agg(F.sum("estimate").alias("estimate")).orderBy(
-        F.col("estimate").desc(), F.col("product_id")).limit(n_cand).select("product_id")
-    exact = t.order_line.join(F.broadcast(cand), "product_id", "left_semi").groupBy("product_id").agg(
-        F.sum(F.col("quantity").cast(T.LongType())).alias("units_sold"))
-    known = exact.join(t.product.select("product_id"), "product_id", "left_semi")
-    return known.orderBy(F.col("units_sold").desc(), F.col("product_id")).limit(k).select(
-        "product_id", F.col("units_sold").cast(T.LongType()))
+    known = units_by_product(t).join(t.product.select("product_id"), "product_id", "left_semi")
+    return known.orderBy(F.col("units").desc(), F.col("product_id")).limit(k).select(
+        "product_id", F.col("units").cast(T.LongType()).alias("units_sold"))

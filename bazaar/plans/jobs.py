@@ -559,7 +559,7 @@ def load_store_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_sellers_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate top twenty products by units sold, in bounded memory."""
+    """Top twenty products by units sold."""
     return reports.best_sellers_approx(tables(spark, root))
 
 

@@ -87,11 +87,17 @@ FIXED_SIZE = frozenset({"category", "warehouse"})
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast the declared columns to their types; extra columns pass through."""
+    """Cast the declared columns to their types; extra columns pass through.
+
+    A whole number stored wider than declared stays so: changed stock may hold
+    more units than the declared type.
+    """
     present = set(df.columns)
     cols: list[Column] = []
     for field in schema.fields:
-        if field.name in present:
+        if field.name in present and (field.dataType, df.schema[field.name].dataType) == (I, L):
+            cols.append(F.col(field.name))
+        elif field.name in present:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))

@@ -1,18 +1,18 @@
 """The cart fold as a Structured Streaming job.
 
-The request log is read as a stream.  Redeliveries repeat a request's row,
-received time included, so they are dropped with a watermark on
-``received_at``; the log's request ids rise with ``received_at``, so no new
-request is ever behind the watermark.  Cart requests are then grouped by
-session and folded with ``applyInPandasWithState``: the state of a session is
-its cart and the last request id applied, requests of a session apply in
-request id order across micro-batches, and an emptied cart drops its state.
-
-Each micro-batch emits the full cart of every session it touched, or one
-marker row with a NULL product for a cart that became empty.  The sink writes
-every micro-batch into its own folder keyed by the batch id, so a replayed
-batch overwrites itself with the same rows; the current carts are the rows of
-each session's latest batch.
+Requests may arrive late, repeated and in any order: the fold keeps what it
+needs to place each one by its request id.  The state of a session, held by
+``applyInPandasWithState``, is its last emptying request, the adds that count,
+each with its id, and the last remove of each product.  An add that comes again
+replaces itself.  Once a cart is emptied its state is dropped; the id of the
+emptying request stands in the rows written, where adds that arrive even later
+are checked against it.
+
+Each micro-batch emits the counting adds of every session it touched, or one
+row with a NULL product for an empty cart.  The sink writes every micro-batch
+into its own folder keyed by the batch id, so a replayed batch overwrites itself
+with the same rows; the current carts sum the rows of each session's latest
+batch.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ from pyspark.sql.streaming.state import GroupState
 from bazaar.operators.cart import CART_ACTIONS, EMPTYING, add_quantity
 from bazaar.sources.tables import SCHEMAS
 
-STATE_SCHEMA = "last_request long, products array<long>, quantities array<long>"
-OUTPUT_SCHEMA = "session_id long, product_id long, quantity long"
+STATE_SCHEMA = ("emptied long, add_ids array<long>, add_products array<long>, add_quantities array<long>, "
+                "removed_products array<long>, removed_ids array<long>")
+OUTPUT_SCHEMA = "session_id long, product_id long, request_id long, quantity long, emptied long"
+NEVER = -(1 << 63)
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -38,9 +40,8 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
 
 
-def request_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
-                   redelivery_window: str = "7 days") -> DataFrame:
-    """The request log as a stream, one row per request id."""
+def request_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The request log as a stream, redeliveries included."""
     reader = spark.readStream.schema(SCHEMAS["request_log"])
     if _is_file(spark, path):
         # A table stored as one file: a file stream source takes folders or
@@ -49,44 +50,41 @@ def request_stream(spark: SparkSession, path: str, files_per_trigger: int | None
         path = os.path.join(folder, f"{name[:-1]}[{name[-1]}]")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    cols = [f.name for f in SCHEMAS["request_log"].fields]
-    # Watermarks need a zone-aware timestamp; the log's times are UTC.
-    return reader.parquet(path).withColumn("_received", F.col("received_at").cast("timestamp")) \
-        .withWatermark("_received", redelivery_window).dropDuplicatesWithinWatermark(["request_id"]).select(*cols)
+    return reader.parquet(path)
 
 
 def _fold_session(key, batches, state: GroupState):
     (session_id,) = key
+    emptied, adds, removed = NEVER, {}, {}
     if state.exists:
-        last, products, quantities = state.get
-        cart = dict(zip(products, quantities))
-    else:
-        last, cart = -1, {}
-    events = pd.concat(list(batches)).sort_values("request_id")
-    for rid, action, product, q, accepted in zip(events["request_id"], events["action"], events["product_id"],
-                                                 events["q"], events["accepted"]):
-        if rid <= last:
-            continue
-        last = int(rid)
-        if action == "cart_add":
-            if not pd.isna(product) and not pd.isna(q):
-                cart[int(product)] = cart.get(int(product), 0) + int(q)
-        elif action == "cart_remove":
-            if not pd.isna(product):
-                cart.pop(int(product), None)
-        elif action in EMPTYING or (action == "checkout" and accepted):
-            cart = {}
-    if cart:
-        state.update((last, list(cart.keys()), list(cart.values())))
-        yield pd.DataFrame({"session_id": [session_id] * len(cart), "product_id": list(cart.keys()),
-                            "quantity": list(cart.values())})
-    else:
+        emptied, ids, products, quantities, gone, gone_ids = state.get
+        adds = dict(zip(ids, zip(products, quantities)))
+        removed = dict(zip(gone, gone_ids))
+    for events in batches:
+        for rid, action, product, q, accepted in zip(events["request_id"], events["action"], events["product_id"],
+                                                     events["q"], events["accepted"]):
+            if action == "cart_add":
+                if not pd.isna(product) and not pd.isna(q):
+                    adds[int(rid)] = (int(product), int(q))
+            elif action == "cart_remove":
+                if not pd.isna(product):
+                    removed[int(product)] = max(int(rid), removed.get(int(product), NEVER))
+            elif action in EMPTYING or (action == "checkout" and accepted):
+                emptied = max(int(rid), emptied)
+        removed = {p: rid for p, rid in removed.items() if rid > emptied}
+        adds = {rid: (p, q) for rid, (p, q) in adds.items() if rid > max(emptied, removed.get(p, NEVER))}
+    products, quantities = [p for p, _ in adds.values()], [q for _, q in adds.values()]
+    if adds or removed:
+        state.update((emptied, list(adds), products, quantities, list(removed), list(removed.values())))
+    elif state.exists:
         state.remove()
-        yield pd.DataFrame({"session_id": [session_id], "product_id": [None], "quantity": [None]})
+    rows = list(zip(products, adds, quantities)) or [(None, None, None)]
+    yield pd.DataFrame([(session_id, *row, emptied) for row in rows],
+                       columns=["session_id", "product_id", "request_id", "quantity", "emptied"])
 
 
 def cart_updates(requests: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
-    """Per-session cart snapshots from a stream of distinct requests.
+    """Per-session cart snapshots from a stream of requests.
 
     ``accepted`` is an optional static table of accepted checkout request ids.
     """
@@ -119,6 +117,6 @@ def run_cart_stream(spark: SparkSession, log_path: str, output: str, checkpoint:
 def current_carts(spark: SparkSession, output: str) -> DataFrame:
     """The carts as the stream left them: each session's latest snapshot."""
     snaps = spark.read.schema(OUTPUT_SCHEMA + ", batch_id long").parquet(output)
-    latest = snaps.groupBy("session_id").agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(latest, ["session_id", "batch_id"], "inner").filter(F.col("product_id").isNotNull()).select(
-        "session_id", "product_id", "quantity")
+    latest = snaps.groupBy("session_id").agg(F.max("batch_id").alias("batch_id"), F.max("emptied").alias("_emptied"))
+    live = snaps.join(latest, ["session_id", "batch_id"], "inner").filter(F.col("request_id") > F.col("_emptied"))
+    return live.groupBy("session_id", "product_id").agg(F.sum("quantity").alias("quantity"))

@@ -91,9 +91,14 @@ def process_batch(spark: SparkSession, base: StoreTables, batch: DataFrame, batc
 
 def run_checkout_stream(spark: SparkSession, root: str, output: str, checkpoint: str, as_of: dt.date,
                         files_per_trigger: int | None = None, log_path: str | None = None):
-    """Run the checkout stream until the log is consumed (``availableNow``)."""
+    """Run the checkout stream until the log is consumed (``availableNow``).
+
+    Redeliveries are dropped however late they come, so the stream's state
+    holds every request id; keep it in RocksDB for a long log.
+    """
     base = StoreTables(spark, root)
     stream = request_stream(spark, log_path or os.path.join(root, "request_log.parquet"), files_per_trigger)
+    stream = stream.dropDuplicates(["request_id"])
     query = stream.writeStream.foreachBatch(
         lambda batch, batch_id: process_batch(spark, base, batch, batch_id, output, as_of)
     ).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

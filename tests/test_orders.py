@@ -83,6 +83,8 @@ def test_search_refusals():
     assert orders.order_search_refused(order_id="-1", as_of=day)
     assert orders.order_search_refused(order_id="1.5", as_of=day)
     assert not orders.order_search_refused(order_id="0", as_of=day)
+    assert not orders.order_search_refused(order_id="+5", as_of=day)
+    assert orders.order_search_refused(start="20010101", as_of=day)
     assert orders.order_search_refused(start="2001-13-01", as_of=day)
     assert orders.order_search_refused(start="2001-08-03", as_of=day)
     assert orders.order_search_refused(start="2001-08-01", end="2001-07-01", as_of=day)

@@ -51,8 +51,7 @@ def test_best_sellers_approx_within_bounds(spark, root01, duck01):
             assert pid in got
 
 
-def test_heavy_hitters_small_capacity(spark):
-    # A tiny summary still finds the heavy products exactly after the recount.
+def test_best_sellers_by_id_counts_one_heavy_product(spark):
     from bazaar.sources.tables import SCHEMAS, StoreTables
     from decimal import Decimal
     import datetime as dt
@@ -62,5 +61,12 @@ def test_heavy_hitters_small_capacity(spark):
     prods = spark.createDataFrame([(p, "n", None, "b", Decimal("1.00"), None, 1, dt.datetime(2026, 1, 1), True)
                                    for p in range(1, 60)], SCHEMAS["product"])
     t = StoreTables(spark, frames={"order_line": ol, "product": prods})
-    top = reports.best_sellers_approx(t, k=1, capacity=5).collect()
+    top = reports.best_sellers_approx(t, k=1).collect()
     assert top[0].product_id == 1 and top[0].units_sold == 50 * len([i for i in range(1, 400) if i % 7 == 0])
+
+
+def test_best_sellers_by_id_with_flat_sales(spark):
+    from bazaar.sources.tables import StoreTables
+    lines = spark.range(3000).selectExpr("id order_line_id", "id order_id", "id product_id", "2 quantity")
+    t = StoreTables(spark, frames={"order_line": lines, "product": spark.range(3000).selectExpr("id product_id")})
+    assert [tuple(r) for r in reports.best_sellers_approx(t).collect()] == [(i, 2) for i in range(20)]

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from bazaar.operators import cart, checkout
@@ -15,6 +16,16 @@ from conftest import data_dir, normalize
 AS_OF = dt.date(2026, 11, 1)
 
 
+def shuffled_log(spark, root, pieces):
+    """The request log dealt into files in no order, the first one delivered twice."""
+    folder = tempfile.mkdtemp(prefix="bazaar-log-")
+    log = spark.read.parquet(os.path.join(root, "request_log.parquet"))
+    for i in [*range(pieces), 0]:
+        log.filter(F.pmod(F.xxhash64("request_id"), F.lit(pieces)) == i).coalesce(1).write.parquet(
+            os.path.join(folder, f"part-{len(os.listdir(folder)):03d}"))
+    return folder
+
+
 def split_log(spark, root, pieces):
     """The request log cut by request id into files, redeliveries kept in place."""
     folder = tempfile.mkdtemp(prefix="bazaar-log-")
@@ -28,9 +39,10 @@ def split_log(spark, root, pieces):
     return folder
 
 
-def test_cart_stream_equals_batch_with_restart(spark):
+@pytest.mark.parametrize("deal", [split_log, shuffled_log])
+def test_cart_stream_equals_batch_with_restart(spark, deal):
     root = data_dir("sf0.001")
-    logs = split_log(spark, root, 4)
+    logs = deal(spark, root, 4)
     out = tempfile.mkdtemp(prefix="bazaar-cart-stream-")
     files = sorted(os.path.join(logs, d) for d in os.listdir(logs))
     staged = os.path.join(out, "in")
