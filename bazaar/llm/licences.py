@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.session import cut
+
 UNKNOWN = "unknown"
 # Usual wordings of public licence notices, by family.
 TEMPLATES = {
@@ -100,6 +102,18 @@ def template_pairs() -> dict[int, list[list[str]]]:
     return {FAMILIES.index(f): [pairs(t) for t in texts] for f, texts in TEMPLATES.items()}
 
 
+def anchors(least: float) -> list[str]:
+    """Long words of which a text has one if it has the share ``least`` of any template's word pairs."""
+    found: set[str] = set()
+    for pairs in [p for texts in template_pairs().values() for p in texts]:
+        every = {w for pair in pairs for w in pair.split()}
+        for word in sorted(every, key=lambda w: (-len(w), w)):
+            if sum(found.isdisjoint(pair.split()) for pair in pairs) < least * len(pairs):
+                break
+            found.add(word)
+    return sorted(found)
+
+
 def likeness(text: Column) -> Column:
     """Per family: the largest share of a template's word pairs that occur in a text."""
     known = template_pairs()
@@ -125,7 +139,8 @@ def fit(lines: DataFrame, examples: int = 4000) -> PipelineModel:
     known = known.withColumn("gap", F.explode(F.sequence(F.lit(0), F.size("w"))))
     text = F.array_join(F.filter("w", lambda _, i: i + 1 != F.col("gap")), " ")
     known = _with_grams(known.select("label", text.alias("text"))).where(F.size("grams") > 2)
-    rows = known.unionByName(others).coalesce(1)
+    # Written once: every pass of the training would search the corpus again.
+    rows = cut(known.unionByName(others), "examples").coalesce(1)
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     weight = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, 1.0 / n)]), F.col("label"))
     return Pipeline(stages=[
@@ -144,8 +159,10 @@ def find_notices(docs: DataFrame, key: str, text: str = "text", least_probabilit
     none; repeated rows are reported each.
     """
     lines = paragraphs(docs, key, text)
-    # Without any word pair of a template no prediction could be confirmed.
-    likely = lines.withColumn("shares_of", likeness(F.col("text"))).where(F.array_max("shares_of") > 0)
+    # Without any word pair of a template no prediction could be confirmed; most
+    # lines have not even a word that this takes.
+    likely = lines.where(F.lower("text").rlike("|".join(map(re.escape, anchors(least_likeness)))))
+    likely = likely.withColumn("shares_of", likeness(F.col("text"))).where(F.array_max("shares_of") > 0)
     judged = fit(lines).transform(_with_grams(likely))
     shares = vector_to_array("probability")
     best = F.col("prediction").cast("int")
