@@ -142,7 +142,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(len(batch)):
+                row = batch.slice(at, 1).to_pylist()[0]  # one segment in memory at a time
                 if [zlib.crc32(b) for b in row["blocks"]] != row["checksums"]:
                     raise ValueError(f"damaged block in segment {row['segment']} of part {row['part']}")
                 ids = decode_blocks(row["blocks"], row["ids"], BLOCK).astype("<u4")
