@@ -153,16 +153,21 @@ def add_products(t: StoreTables, as_of: dt.date) -> Change:
     return Change({"product": product}, report)
 
 
-def update_products(t: StoreTables) -> Change:
-    """Overwrite product fields from edit requests; the last accepted request
-    wins, and the photo changes only when one is supplied."""
+def decided_product_edits(t: StoreTables) -> DataFrame:
+    """Every product edit with its parsed price and category, applied or with a reason."""
     reqs = _parsed_product(requests(t, ["update_product"]))
     reqs = exists_in(reqs, "target_id", t.product, "product_id", "_known")
     reason = reason_chain([
         (~F.col("_known"), "unknown_product"),
         (F.col("_price").isNull() | F.col("_cat").isNull(), "bad_number"),
     ])
-    decided = outcome(reqs, reason)
+    return outcome(reqs, reason)
+
+
+def update_products(t: StoreTables) -> Change:
+    """Overwrite product fields from edit requests; the last accepted request
+    wins, and the photo changes only when one is supplied."""
+    decided = decided_product_edits(t)
     ok = decided.filter("applied")
     photo = F.when(~is_blank(_f("photo")), _f("photo"))
     finals = ok.groupBy(F.col("target_id").alias("product_id")).agg(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from bazaar.operators import accounts, cart, catalog, checkout, directory, masterdata, orders, reports, timeseries
+from bazaar.operators import accounts, cart, catalog, checkout, directory, masterdata, orders, planning, reports, timeseries
 from bazaar.sources.snapshot import read_snapshot_table, write_snapshot
 from bazaar.sources.tables import StoreTables
 
@@ -563,6 +563,30 @@ def best_sellers_approx(spark: SparkSession, root: str) -> DataFrame:
     return reports.best_sellers_approx(tables(spark, root))
 
 
+# -- planning ---------------------------------------------------------------------
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """The five products most often bought with each product on sale."""
+    return planning.bought_together(tables(spark, root))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly cohorts of buyers and their orders in every later month."""
+    return planning.customer_retention(tables(spark, root))
+
+
+def orders_at_sale_price(spark: SparkSession, root: str) -> DataFrame:
+    """Order values at the prices of their day and now; writes the price history."""
+    t = tables(spark, root)
+    target = write_snapshot(spark, {"price_history": planning.price_history(t)}, name="price-history")
+    return planning.orders_at_sale_price(t, read_snapshot_table(spark, target, "price_history"))
+
+
+def reorder_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Products to reorder, the units short and who supplies them."""
+    return planning.reorder_plan(tables(spark, root), DEFAULT_AS_OF)
+
+
 # -- dashboards ------------------------------------------------------------------
 
 def storefront_dashboard(spark: SparkSession, root: str) -> DataFrame:
