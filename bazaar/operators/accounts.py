@@ -2,15 +2,14 @@
 edits and new addresses, each as a batch over the request log.
 
 Uniqueness is checked against the tables before the batch and against the
-requests accepted earlier in the same batch; a value freed within a batch is
-usable from the next batch on.
+requests accepted earlier in the same batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,12 +18,12 @@ from bazaar.functions.validation import STAFF_ROLES, password_reason, valid_emai
 from bazaar.operators.changes import (
     Change,
     claim_first,
-    earlier_claim_by_other,
     outcome,
     reason_chain,
     taken_by_other,
     with_new_ids,
 )
+from bazaar.session import cut
 from bazaar.sources.tables import SCHEMAS, StoreTables, requests
 
 # The store's delivery cities, the default allow-list for addresses and warehouses.
@@ -112,11 +111,44 @@ def verify_emails(t: StoreTables) -> Change:
     return Change({"person": person}, report)
 
 
+def _email_conflicts(reqs: DataFrame, person: DataFrame) -> DataFrame:
+    """(request_id, _taken): whether another person holds the new email at that moment.
+
+    Who holds an email depends on which earlier edits were accepted.  All are
+    taken as accepted at first; each pass then judges every edit by the passes
+    before, until nothing changes.  A pass settles at least the next edit of
+    every chain, and chains of freed and reused emails are short.
+    """
+    start = F.lit(-(1 << 62))
+    wanted = reqs.select("person_id", "_email").distinct()
+    before = person.select("person_id", F.lower("email").alias("_email"), start.alias("at")).join(
+        wanted.select("_email").distinct(), "_email", "left_semi")
+    edits = cut(reqs.select("request_id", "person_id", "_email", "_ok", F.col("_ok").alias("_applied")), "emails")
+    by_person = Window.partitionBy("person_id").orderBy("at")
+    by_email = Window.partitionBy("_email").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    by_both = Window.partitionBy("_email", "person_id").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    while True:
+        held = before.unionByName(edits.filter("_applied").select("person_id", "_email", F.col("request_id").alias("at")))
+        held = held.withColumn("until", F.lead("at").over(by_person))
+        steps = held.select("_email", "person_id", F.explode(F.array(
+            F.struct("at", F.lit(1).alias("n")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("n")))).alias("s"))
+        steps = steps.select("_email", "person_id", "s.*").filter("at is not null")
+        asked = edits.withColumn("at", F.col("request_id")).withColumn("n", F.lit(0))
+        others = F.coalesce(F.sum("n").over(by_email), F.lit(0)) - F.coalesce(F.sum("n").over(by_both), F.lit(0))
+        judged = asked.unionByName(steps, allowMissingColumns=True).withColumn("_taken", others > 0)
+        judged = judged.filter("request_id is not null").select(
+            "request_id", "person_id", "_email", "_ok", "_taken", F.col("_applied").alias("_was"),
+            (F.col("_ok") & ~F.col("_taken")).alias("_applied"))
+        edits = cut(judged, "emails")
+        if edits.filter("_was <> _applied").isEmpty():
+            return edits.select("request_id", "_taken")
+
+
 def update_profiles(t: StoreTables) -> Change:
     """Apply profile edits in request order.
 
     Rejected, first failing: unknown_person, email_taken (the new email is
-    another person's, before the batch or as set earlier in it),
+    another person's at that moment; one that an earlier edit gave up is free),
     password_mismatch or weak_password (only when a new password is given).
     A non-empty picture is stored even when the rest is rejected.  The last
     applied non-empty value of each field wins.
@@ -124,18 +156,14 @@ def update_profiles(t: StoreTables) -> Change:
     reqs = requests(t, ["update_profile"]).select("request_id", "person_id", "form")
     known = t.person.select(F.col("person_id").alias("_known"))
     reqs = reqs.join(known, F.col("person_id") == F.col("_known"), "left")
-    email = F.when(~is_blank(_f("email")), F.lower(_f("email")))
-    reqs = taken_by_other(reqs, email, t.person, F.lower("email"), "person_id", F.col("person_id"), "_pre")
     pw = F.when(~is_blank(_f("password")), password_reason(_f("password"), _f("confirm_password")))
-    reqs = reqs.withColumn("_pw", pw).withColumn(
-        "_ok", F.col("_known").isNotNull() & ~F.col("_pre") & F.col("_pw").isNull())
-    reqs = claim_first(reqs, email, "person_id")
-    reqs = earlier_claim_by_other(reqs, email, "person_id")
-    has_email = email.isNotNull()
+    reqs = reqs.withColumn("_pw", pw).withColumn("_ok", F.col("_known").isNotNull() & F.col("_pw").isNull())
+    reqs = reqs.withColumn("_email", F.when(~is_blank(_f("email")), F.lower(_f("email"))))
+    conflicts = _email_conflicts(reqs.filter("_known is not null and _email is not null"), t.person)
+    reqs = reqs.join(conflicts, "request_id", "left")
     reason = reason_chain([
         (F.col("_known").isNull(), "unknown_person"),
-        (F.col("_pre") | (has_email & F.col("_ok") & ~F.col("_won")) | (has_email & F.col("_blocked")),
-         "email_taken"),
+        (F.col("_taken"), "email_taken"),
         (F.col("_pw") == "password_mismatch", "password_mismatch"),
         (F.col("_pw") == "weak_password", "weak_password"),
     ])

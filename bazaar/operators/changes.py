@@ -63,17 +63,6 @@ def claim_first(df: DataFrame, key: Column, owner: str, ok: str = "_ok",
     ).drop("_key")
 
 
-def earlier_claim_by_other(df: DataFrame, key: Column, owner: str, won: str = "_won",
-                           order: str = "request_id", out: str = "_blocked") -> DataFrame:
-    """Flag rows whose key was won, before them, by another owner."""
-    keyed = df.withColumn("_key", key)
-    first = keyed.filter(F.col(won)).groupBy("_key").agg(
-        F.min(F.col(order)).alias("_first_win"), F.min_by(F.col(owner), F.col(order)).alias("_win_owner"))
-    return keyed.join(first, "_key", "left").withColumn(
-        out, F.coalesce((F.col("_first_win") < F.col(order)) & (F.col("_win_owner") != F.col(owner)), F.lit(False))
-    ).drop("_key", "_first_win", "_win_owner")
-
-
 def taken_by_other(df: DataFrame, key: Column, table: DataFrame, table_key: Column, table_id: str,
                    self_id: Column | None, out: str = "_taken") -> DataFrame:
     """Flag rows whose key is held, before the batch, by a row other than

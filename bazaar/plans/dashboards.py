@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,6 @@ from bazaar.operators import catalog, reports, timeseries
 from bazaar.sources.tables import StoreTables
 
 VALUE = T.DecimalType(38, 4)
-FIGURES = "section string, position int, label string, value decimal(38,4), detail string"
 
 
 def _fig(df: DataFrame, section: str, position: Column, label: Column, value: Column,
@@ -45,6 +44,11 @@ def _products(df: DataFrame, section: str, pos: Column, value: str) -> DataFrame
     return _fig(df, section, pos, F.col("product_name"), F.col(value), F.col("product_id"))
 
 
+def _rank(*order: Column) -> Column:
+    """Position in a list of a few rows that an operator has already cut to its top."""
+    return F.row_number().over(Window.orderBy(*order))
+
+
 def _side_by_side(*rows: DataFrame) -> DataFrame:
     """Put one-row results next to each other (an equi-join on a constant)."""
     out = rows[0].withColumn("_k", F.lit(1))
@@ -63,7 +67,7 @@ def storefront_dashboard(t: StoreTables, as_of: dt.date) -> DataFrame:
     parts = [
         _fig(featured, "featured", F.col("slot") * 10 + F.col("position"), F.col("product_name"), F.col("price"),
              F.concat_ws(":", F.col("feature_type"), F.col("product_id").cast("string"))),
-        _fig(newest, "newest", F.lit(0), F.col("product_name"), F.col("price"), F.col("product_id")),
+        _fig(newest, "newest", _rank(F.desc("product_id")), F.col("product_name"), F.col("price"), F.col("product_id")),
         _fig(menu, "menu", F.lit(0), F.col("category_name"), F.col("category_id"), None),
         _counts(counts, "counts", ["customers", "products", "categories", "warehouses", "suppliers"]),
         _series(timeseries.monthly_orders(t, as_of), "monthly_orders", "order_count"),
@@ -104,7 +108,7 @@ def admin_dashboard(t: StoreTables, as_of: dt.date) -> DataFrame:
         _fig(reports.order_status_breakdown(t), "order_status", F.col("position"), F.col("order_status"),
              F.col("order_count")),
         _fig(reports.role_breakdown(t), "roles", F.lit(0), F.col("role"), F.col("person_count")),
-        _products(reports.best_sellers(t), "best_sellers", F.lit(0), "units_sold"),
+        _products(reports.best_sellers(t), "best_sellers", _rank(F.desc("units_sold"), F.col("product_id")), "units_sold"),
         _fig(reports.stock_by_warehouse(t), "stock_by_warehouse", F.lit(0), F.col("location_name"),
              F.col("total_units"), F.col("warehouse_id")),
         _fig(reports.category_sales(t), "category_sales", F.lit(0), F.col("category_name"),

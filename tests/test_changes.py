@@ -1,6 +1,7 @@
 """Change operators on small hand-built batches (all rows made up for the tests)."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from bazaar.operators import accounts, masterdata
@@ -135,3 +136,96 @@ def test_profile_email_claims(spark):
         1: "email_taken", 3: "email_taken", 4: "weak_password", 5: "unknown_person"}
     got = {r.person_id: (r.first_name, r.email, r.profile_picture) for r in ch.report.collect()}
     assert got == {1: ("Neo", "new@x.org", None), 2: ("F", "p2@x.org", "u/2.jpg")}
+
+
+def test_profile_emails_match_one_at_a_time(spark):
+    """Random edits over few emails, so that freed ones are taken again."""
+    rng = random.Random(11)
+    emails = {i: f"p{i % 6}@x.org" for i in range(8)}
+    person = spark.createDataFrame([(i, "F", "L", e.title(), "customer", None, True, None, TS, True)
+                                    for i, e in emails.items()], SCHEMAS["person"])
+    rows, expected = [], {}
+    for rid in range(80):
+        who, email, bad = rng.randrange(9), f"p{rng.randrange(9)}@x.org", rng.random() < 0.2
+        fields = {"password": "short", "confirm_password": "short"} if bad else {}
+        rows.append((rid, who, "update_profile", None, None, form(email=email, **fields)))
+        if who not in emails:
+            expected[rid] = "unknown_person"
+        elif any(e == email and p != who for p, e in emails.items()):
+            expected[rid] = "email_taken"
+        elif bad:
+            expected[rid] = "weak_password"
+        else:
+            emails[who] = email
+    ch = accounts.update_profiles(StoreTables(spark, frames={"person": person, "request_log": log(spark, rows)}))
+    assert {r.request_id: r.reason for r in ch.rejects.collect()} == expected
+    assert {r.person_id: r.email.lower() for r in ch.tables["person"].collect()} == emails
+    assert len(set(expected.values())) == 3
+
+
+def reasons(change):
+    return {r.request_id: r.reason for r in change.report.collect()}
+
+
+def test_products_are_added_and_edited(spark):
+    cat = spark.createDataFrame([(1, "C", None, False)], SCHEMAS["category"])
+    prod = spark.createDataFrame([(p, "old", "d", "b", Decimal("1.00"), "old.jpg", 1, TS, True) for p in (1, 2)],
+                                 SCHEMAS["product"])
+    new = {"name": "N", "brand": "B", "price": " 1.005e1 ", "category_id": "1"}
+    rows = [(1, 9, "add_product", None, None, form(**new)),
+            (2, 9, "add_product", None, None, form(**new | {"brand": ""})),
+            (3, 9, "add_product", None, None, form(**new | {"price": "12,50"})),
+            (4, 9, "add_product", None, None, form(**new | {"category_id": "7"})),
+            (5, 9, "update_product", 1, None, form(**new | {"photo": "new.jpg"})),
+            (6, 9, "update_product", 1, None, form(price="3", category_id="7", photo="")),
+            (7, 9, "update_product", 1, None, form(**new | {"price": "two"})),
+            (8, 9, "update_product", 5, None, form(**new))]
+    t = StoreTables(spark, frames={"category": cat, "product": prod, "request_log": log(spark, rows)})
+    added = masterdata.add_products(t, dt.date(2026, 11, 1))
+    assert reasons(added) == {1: None, 2: "missing_field", 3: "bad_number", 4: "unknown_category"}
+    row = added.tables["product"].filter("product_id > 2").first()
+    assert (row.price, row.created_at, row.is_active) == (Decimal("10.05"), dt.datetime(2026, 11, 1), True)
+    edited = masterdata.update_products(t)
+    assert {r.request_id: r.reason for r in edited.rejects.collect()} == {7: "bad_number", 8: "unknown_product"}
+    assert [tuple(r) for r in edited.report.collect()] == [(1, None, None, None, Decimal("3.00"), 7, "new.jpg")]
+    assert edited.tables["product"].filter("product_name = 'old'").count() == 1
+
+
+def test_warehouses_are_added_and_edited(spark):
+    wh = spark.createDataFrame([(1, "North", "s", "Norvale", True), (2, "South", "s", "Norvale", False)],
+                               SCHEMAS["warehouse"])
+    place = {"street_address": "s", "city": "Norvale"}
+    rows = [(1, 9, "add_warehouse", None, None, form(name="NORTH", **place)),
+            (2, 9, "add_warehouse", None, None, form(name="south", **place)),
+            (3, 9, "add_warehouse", None, None, form(name="South", **place)),
+            (4, 9, "add_warehouse", None, None, form(name="East", street_address="s", city="norvale")),
+            (5, 9, "add_warehouse", None, None, form(name="East", city="Norvale")),
+            (6, 9, "update_warehouse", 1, None, form(name="SOUTH", **place)),
+            (7, 9, "update_warehouse", 1, None, form(name="north", street_address="t", city="Elsewhere")),
+            (8, 9, "update_warehouse", 2, None, form(name="x", street_address="t")),
+            (9, 9, "update_warehouse", 3, None, form(name="x", **place))]
+    t = StoreTables(spark, frames={"warehouse": wh, "request_log": log(spark, rows)})
+    assert reasons(masterdata.add_warehouses(t)) == {
+        1: "name_taken", 2: None, 3: "name_taken", 4: "bad_city", 5: "missing_field"}
+    edited = masterdata.update_warehouses(t)
+    assert reasons(edited) == {6: "name_taken", 7: None, 8: "missing_field", 9: "unknown_warehouse"}
+    assert {(r.warehouse_id, r.location_name, r.city) for r in edited.tables["warehouse"].collect()} == {
+        (1, "north", "Elsewhere"), (2, "South", "Norvale")}
+
+
+def test_suppliers_are_added_and_edited(spark):
+    sup = spark.createDataFrame([(1, "Acme", None, None, True), (2, "Old", None, None, False)], SCHEMAS["wholesaler"])
+    rows = [(1, 9, "add_supplier", None, None, form(name="OLD")),
+            (2, 9, "add_supplier", None, None, form(name="New", phone_number="n/a")),
+            (3, 9, "add_supplier", None, None, form(name="new")),
+            (4, 9, "add_supplier", None, None, form(name="")),
+            (5, 9, "update_supplier", 1, None, form(name="acme", phone_number="1")),
+            (6, 9, "update_supplier", 1, None, form(name="old")),
+            (7, 9, "update_supplier", 2, None, form()),
+            (8, 9, "update_supplier", 3, None, form(name="x"))]
+    t = StoreTables(spark, frames={"wholesaler": sup, "request_log": log(spark, rows)})
+    assert reasons(masterdata.add_suppliers(t)) == {1: "name_taken", 2: None, 3: "name_taken", 4: "missing_field"}
+    edited = masterdata.update_suppliers(t)
+    assert reasons(edited) == {5: None, 6: "name_taken", 7: "missing_field", 8: "unknown_supplier"}
+    assert {(r.wholesaler_id, r.wholesaler_name, r.phone_number) for r in edited.tables["wholesaler"].collect()} == {
+        (1, "acme", "1"), (2, "Old", None)}
