@@ -2,14 +2,14 @@
 
 A block of ids is coded on its own: all statistics start afresh in it.  For the
 next id there are three predictions: what followed the last two ids before,
-what followed the last id before, and the most frequent id so far.  Counts kept
-by how reliable each prediction has been are added up to mixed frequencies, with
-which the coder writes the prediction that holds, or that none does.  An id that
-nothing predicts is written in four adaptive digits to base 16.
-
-The coder handles many blocks side by side, one step of all of them at a time,
-because only that is fast in numpy.  Encoding and decoding run the same model
-code, so they cannot disagree.
+what followed the last id before, and how often every id was a surprise so far.
+The coder first writes which of them holds, with frequencies mixed from how
+reliable the first two have been; an id that neither predicts is then written by
+its order-0 frequency.
+
+A block is cut into lanes of equal length that are coded side by side and share
+the statistics, because only long arrays are fast in numpy.  Encoding and
+decoding run the same model code, so they cannot disagree.
 """
 
 from __future__ import annotations
@@ -17,14 +17,17 @@ from __future__ import annotations
 import numpy as np
 
 U = np.uint64
-SLOTS = 4096  # remembered contexts of a block
+LANES = 8192  # at most, in a block
+LEAST_STEPS = 64  # ids in a lane, unless the block has fewer
+IDS = 1 << 16
 STEP = 24  # added to a count
-LIMIT = 1 << 14  # counts are halved from here
+LIMIT = 1 << 20  # counts of reliability are halved from here
 TOP, LOW = U(1 << 48), U(1 << 32)
+SURE = 7
 
 
 class _Coder:
-    """Range coders of several blocks; ``words`` are 16 bits each."""
+    """Range coders of several lanes; ``words`` are 16 bits each."""
 
     def __init__(self, words: np.ndarray, decoding: bool):
         n = len(words)
@@ -32,35 +35,34 @@ class _Coder:
         self.low, self.range = np.zeros(n, U), np.full(n, (1 << 64) - 1, U)
         self.code = np.zeros(n, U)
         if decoding:
-            for _ in range(4):
-                self.code = (self.code << U(16)) | words[np.arange(n), self.at]
-                self.at += 1
-
-    def step(self, lanes: np.ndarray, counts: np.ndarray, symbol: np.ndarray | None) -> np.ndarray:
-        """Write ``symbol``, or read one, given its frequencies in each lane."""
-        sums = np.cumsum(counts, axis=1, dtype=np.int64)
-        rows = np.arange(len(lanes))
-        low, size = self.low[lanes], self.range[lanes] // sums[:, -1].astype(U)
-        if self.decoding:
-            value = np.minimum(((self.code[lanes] - low) // size).astype(np.int64), sums[:, -1] - 1)
-            symbol = (sums <= value[:, None]).sum(axis=1)
-        own = counts[rows, symbol].astype(U)
-        low = low + size * (sums[rows, symbol].astype(U) - own)
-        size = size * own
+            for i in range(4):
+                self.code = (self.code << U(16)) | words[:, i]
+            self.at += 4
+
+    def value(self, lanes: np.ndarray, total: np.ndarray | int) -> np.ndarray:
+        """Where the next symbol of each lane lies among ``total``."""
+        size = self.range[lanes] // np.asarray(total, U)
+        return np.minimum((self.code[lanes] - self.low[lanes]) // size, np.asarray(total, U) - U(1)).astype(np.int64)
+
+    def narrow(self, lanes: np.ndarray, start: np.ndarray, count: np.ndarray, total: np.ndarray | int) -> None:
+        """Go on behind a symbol with ``count`` of ``total``, of which ``start`` come before it."""
+        size = self.range[lanes] // np.asarray(total, U)
+        low = self.low[lanes] + size * start.astype(U)
+        size *= count.astype(U)
         self.low[lanes], self.range[lanes] = low, size
         while True:
             same = (low ^ (low + size)) < TOP
-            small = ~same & (size < LOW)
-            size = np.where(small, (U(0) - low) & (LOW - U(1)), size)
-            move = same | small
-            if not move.any():
-                return symbol
-            lanes, low, size = lanes[move], low[move], size[move]
+            move = np.flatnonzero(same | (size < LOW))
+            if not len(move):
+                return
+            lanes, low, size, same = lanes[move], low[move], size[move], same[move]
+            size = np.where(same, size, (U(0) - low) & (LOW - U(1)))
+            at = self.at[lanes]
             if self.decoding:
-                self.code[lanes] = (self.code[lanes] << U(16)) | self.words[lanes, self.at[lanes]]
+                self.code[lanes] = (self.code[lanes] << U(16)) | self.words[lanes, at]
             else:
-                self.words[lanes, self.at[lanes]] = low >> U(48)
-            self.at[lanes] += 1
+                self.words[lanes, at] = low >> U(48)
+            self.at[lanes] = at + 1
             low, size = low << U(16), size << U(16)
             self.low[lanes], self.range[lanes] = low, size
 
@@ -70,98 +72,97 @@ class _Coder:
             self.at += 1
 
 
-class _Counts:
-    """Adaptive counts of ``symbols`` in each of some contexts of each lane."""
-
-    def __init__(self, lanes: int, contexts: int, symbols: int):
-        self.table = np.ones((lanes, contexts, symbols), np.uint16)
-
-    def add(self, lanes: np.ndarray, context: np.ndarray, symbol: np.ndarray) -> None:
-        self.table[lanes, context, symbol] += STEP
-        high = self.table[lanes, context, symbol] > LIMIT
-        if high.any():
-            full, which = lanes[high], context[high]
-            self.table[full, which] = (self.table[full, which] >> 1) | 1
-
-
-def _code(coder: _Coder, ids: np.ndarray, lengths: np.ndarray) -> None:
-    """Code ``ids`` (blocks x steps), or fill them in; lengths fall."""
-    n = len(lengths)
-    after_one, after_two = np.zeros((n, SLOTS), np.int32), np.zeros((n, SLOTS), np.int32)
-    sure_one, sure_two = np.zeros((n, SLOTS), np.uint8), np.zeros((n, SLOTS), np.uint8)
-    seen, best, most = np.zeros((n, SLOTS), np.uint16), np.zeros(n, np.int32), np.zeros(n, np.uint16)
-    by_one, by_two, by_last = _Counts(n, 4, 4), _Counts(n, 4, 4), _Counts(n, 4, 4)
-    digits = [_Counts(n, 1, 16), _Counts(n, 16, 16), _Counts(n, 256, 16), _Counts(n, 1, 16)]
-    last, before, outcome = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, np.int64)
-    for t in range(int(lengths.max(initial=0))):
-        live = np.arange(int(np.searchsorted(-lengths, -t, side="left")))
-        k = len(live)
-        one = (last[:k] * 40503 >> 4) % SLOTS
-        two = (last[:k] * 40503 + before[:k] * 30011 >> 3) % SLOTS
-        guess = np.stack([after_two[live, two], after_one[live, one], best[:k]], axis=1)
-        sure1, sure2, past = sure_one[live, one], sure_two[live, two], outcome[:k]
-        mixed = by_two.table[live, sure2].astype(np.int64)
-        mixed += by_one.table[live, sure1]
-        mixed += by_last.table[live, past]
+class _Followers:
+    """The id that last followed each context, and how sure that is."""
+
+    def __init__(self):
+        self.ids, self.sure = np.zeros(IDS, np.int64), np.zeros(IDS, np.int64)
+        self.outcomes = np.ones((SURE + 1, 3), np.int64)
+
+    def look(self, context: np.ndarray) -> np.ndarray:
+        self.context, self.guess, self.level = context, self.ids[context], self.sure[context]
+        return self.outcomes[self.level]
+
+    def learn(self, value: np.ndarray, outcome: np.ndarray) -> None:
+        self.outcomes += STEP * np.bincount(self.level * 3 + outcome, minlength=3 * SURE + 3).reshape(-1, 3)
+        if self.outcomes.max() > LIMIT:
+            self.outcomes = (self.outcomes >> 1) | 1
+        same = self.guess == value
+        self.sure[self.context] = np.where(same, np.minimum(self.level + 1, SURE), self.level >> 1)
+        self.ids[self.context] = np.where(same | (self.level > 1), self.guess, value)
+
+
+def _code(coder: _Coder, ids: np.ndarray) -> None:
+    """Code ``ids`` (steps x lanes), or fill them in."""
+    lanes = np.arange(ids.shape[1])
+    one, two = _Followers(), _Followers()
+    surprises = np.ones(IDS, np.int64)
+    last, before = np.zeros(len(lanes), np.int64), np.zeros(len(lanes), np.int64)
+    for row in ids:
+        mixed = two.look((last * 40503 + before * 30011 >> 2) % IDS) + one.look(last)
+        first, second = mixed[:, 0], mixed[:, 0] + mixed[:, 1]
+        total = second + mixed[:, 2]
         if coder.decoding:
-            result = coder.step(live, mixed, None)
-            value = guess[live, np.minimum(result, 2)].astype(np.int64)
+            place = coder.value(lanes, total)
+            outcome = (place >= first).astype(np.int64) + (place >= second)
+            value = np.where(outcome == 0, two.guess, one.guess)
         else:
-            value = ids[:k, t].astype(np.int64)
-            hit = guess == value[:, None]
-            result = np.where(hit.any(axis=1), hit.argmax(axis=1), 3)
-            coder.step(live, mixed, result)
-        miss = np.flatnonzero(result == 3)
+            value = row.astype(np.int64)
+            outcome = np.where(two.guess == value, 0, np.where(one.guess == value, 1, 2))
+        start = np.where(outcome == 0, 0, np.where(outcome == 1, first, second))
+        coder.narrow(lanes, start, mixed[lanes, outcome], total)
+        miss = np.flatnonzero(outcome == 2)
         if len(miss):
-            found, context = np.zeros(len(miss), np.int64), np.zeros(len(miss), np.int64)
-            for i, table in enumerate(digits):
-                digit = None if coder.decoding else (value[miss] >> (12 - 4 * i)) & 15
-                digit = coder.step(miss, table.table[miss, context], digit)
-                table.add(miss, context, digit)
-                found = found * 16 + digit
-                context = found if i < 2 else np.zeros(len(miss), np.int64)
-            value[miss] = found
+            sums = np.cumsum(surprises)
+            if coder.decoding:
+                value[miss] = np.searchsorted(sums, coder.value(miss, sums[-1]), side="right")
+            found = value[miss]
+            count = surprises[found]
+            coder.narrow(miss, sums[found] - count, count, sums[-1])
+            np.add.at(surprises, found, STEP)
         if coder.decoding:
-            ids[:k, t] = value
-        by_two.add(live, sure2, result)
-        by_one.add(live, sure1, result)
-        by_last.add(live, past, result)
-        for table, sure, at, old, level in ((after_one, sure_one, one, guess[:, 1], sure1), (after_two, sure_two, two, guess[:, 0], sure2)):
-            same = old == value
-            sure[live, at] = np.where(same, np.minimum(level + 1, 3), level >> 1)
-            table[live, at] = np.where(same | (level > 1), old, value)
-        cell = value % SLOTS
-        count = seen[live, cell] + 1
-        seen[live, cell] = count
-        more = count > most[:k]
-        best[:k], most[:k] = np.where(more, value, best[:k]), np.where(more, count, most[:k])
-        outcome[:k], before[:k], last[:k] = result, last[:k], value
+            row[:] = value
+        one.learn(value, outcome)
+        two.learn(value, outcome)
+        before, last = last, value
+
+
+def _shape(count: int) -> tuple[int, int]:
+    """(steps, lanes) of a block of ``count`` ids."""
+    steps = max(-(-count // LANES), min(count, LEAST_STEPS))
+    return steps, -(-count // steps)
 
 
 def encode_blocks(ids: np.ndarray, block: int) -> list[bytes]:
-    """Code ids below 65536 in blocks of ``block`` ids; the last may be shorter."""
-    count = -(-len(ids) // block)
-    padded = np.zeros((count, block), np.uint16)
-    padded.reshape(-1)[: len(ids)] = ids
-    lengths = np.full(count, block)
-    if count:
-        lengths[-1] = len(ids) - block * (count - 1)
-    # An id takes five steps at most, each of which writes two words at most.
-    coder = _Coder(np.zeros((count, 3 * block + 16), np.uint16), decoding=False)
-    _code(coder, padded, lengths)
-    coder.finish()
-    return [w[:n].astype("<u2").tobytes() for w, n in zip(coder.words, coder.at, strict=True)]
+    """Code ids below 65536 in blocks of ``block`` ids; the last may be shorter.
+
+    A coded block has the number of 16-bit words of every lane, then all words.
+    """
+    out = []
+    for at in range(0, len(ids), block):
+        part = ids[at: at + block]
+        steps, lanes = _shape(len(part))
+        padded = np.zeros(steps * lanes, np.uint16)
+        padded[: len(part)] = part
+        # An id takes two steps, each of which writes four words at most.
+        coder = _Coder(np.zeros((lanes, 8 * steps + 4), np.uint16), decoding=False)
+        _code(coder, np.ascontiguousarray(padded.reshape(lanes, steps).T))
+        coder.finish()
+        used = np.arange(coder.words.shape[1]) < coder.at[:, None]
+        out.append(coder.at.astype("<u4").tobytes() + coder.words[used].astype("<u2").tobytes())
+    return out
 
 
 def decode_blocks(blocks: list[bytes], total: int, block: int) -> np.ndarray:
     """The ``total`` ids that ``encode_blocks`` has coded."""
-    longest = max(map(len, blocks), default=0) // 2
-    words = np.zeros((len(blocks), longest + 8), np.uint16)
-    for row, data in zip(words, blocks, strict=True):
-        row[: len(data) // 2] = np.frombuffer(data, "<u2")
-    lengths = np.full(len(blocks), block)
-    if len(blocks):
-        lengths[-1] = total - block * (len(blocks) - 1)
-    ids = np.zeros((len(blocks), block), np.uint16)
-    _code(_Coder(words, decoding=True), ids, lengths)
-    return ids.reshape(-1)[:total]
+    out = np.empty(total, np.uint16)
+    for i, data in enumerate(blocks):
+        part = out[i * block: (i + 1) * block]
+        steps, lanes = _shape(len(part))
+        counts = np.frombuffer(data, "<u4", lanes)
+        words = np.zeros((lanes, int(counts.max()) + 4), np.uint16)
+        words[np.arange(words.shape[1]) < counts[:, None]] = np.frombuffer(data, "<u2", offset=4 * lanes)
+        ids = np.empty((steps, lanes), np.uint16)
+        _code(_Coder(words, decoding=True), ids)
+        part[:] = ids.T.reshape(-1)[: len(part)]
+    return out

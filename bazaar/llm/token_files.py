@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.range_coder import decode_blocks, encode_blocks
-from bazaar.llm.words import words
+from bazaar.llm.words import Words, words
 from bazaar.session import scratch_path
 
-BLOCK = 4096  # ids coded on their own
+BLOCK = 1 << 20  # ids coded on their own
 SEGMENT = 3_000_000  # ids from which on a segment is closed
 END = 1  # id that ends every document
-KNOWN = 300_000  # words whose ids a task keeps
+KNOWN = 2_000_000  # ids of known words that a task keeps
+PLACES = 1 << 19  # known words that can be looked up
 
 
 class WordEncoder:
@@ -45,32 +46,32 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes, self.starts = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self.counts, self.ids = np.empty(0, np.int64), np.empty(0, np.uint16)
+        self.hashes, self.starts = np.zeros(PLACES, np.uint64), np.zeros(PLACES, np.int64)
+        self.counts, self.ids = np.zeros(PLACES, np.int64), np.empty(0, np.uint16)
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, ids per row) of all rows of a text column, END after each row."""
         for part in words(column, lower=False):
-            different, first, which = np.unique(part.hashes, return_index=True, return_inverse=True)
-            at = np.searchsorted(self.hashes, different)
-            new = np.ones(len(different), bool)
-            inside = at < len(self.hashes)
-            new[inside] = self.hashes[at[inside]] != different[inside]
-            if new.any():
-                if len(self.hashes) > KNOWN:
-                    self._forget()
-                    new[:] = True
-                self._learn(part, different[new], first[new])
-                at = np.searchsorted(self.hashes, different)
-            counts, starts = self.counts[at][which], self.starts[at][which]
+            if len(self.ids) > KNOWN:
+                self._forget()
+            places = (part.hashes >> np.uint64(32)).astype(np.int64) % PLACES
+            counts, starts = self.counts[places], self.starts[places]
+            new = np.flatnonzero((self.hashes[places] != part.hashes) | (counts == 0))
+            if len(new):
+                hashes, first, which = np.unique(part.hashes[new], return_index=True, return_inverse=True)
+                new_counts, new_starts = self._learn(part, new[first])
+                counts[new], starts[new] = new_counts[which], new_starts[which]
+                # Of words with one place the last stays there.
+                at = places[new[first]]
+                self.hashes[at], self.counts[at], self.starts[at] = hashes, new_counts, new_starts
             before = np.cumsum(counts) - counts
             ids = self.ids[np.repeat(starts - before, counts) + np.arange(int(counts.sum()))]
             ends = np.concatenate(([0], np.cumsum(counts)))[part.offsets[1:]]
             yield np.insert(ids, ends, END), np.diff(ends, prepend=0) + 1
 
-    def _learn(self, part, hashes: np.ndarray, first: np.ndarray) -> None:
-        data = part.data.tobytes()
-        texts = [data[a:b].decode() for a, b in zip(part.starts[first].tolist(), part.ends[first].tolist(), strict=True)]
+    def _learn(self, part: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode some words of a part; return how many ids each has, and from where in ``self.ids``."""
+        texts = [part.data[a:b].tobytes().decode() for a, b in zip(part.starts[at].tolist(), part.ends[at].tolist(), strict=True)]
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         counts = np.array([len(f) for f in found], np.int64)
         flat = np.array([i for f in found for i in f], np.int64)
@@ -78,11 +79,7 @@ class WordEncoder:
             raise ValueError("ids above 65535 do not fit this format")
         starts = np.cumsum(counts) - counts + len(self.ids)
         self.ids = np.concatenate([self.ids, flat.astype(np.uint16)])
-        hashes = np.concatenate([self.hashes, hashes])
-        order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        self.counts = np.concatenate([self.counts, counts])[order]
-        self.starts = np.concatenate([self.starts, starts])[order]
+        return counts, starts
 
 
 _encoders: dict[str, WordEncoder] = {}
