@@ -3,14 +3,15 @@
 The model's states are contexts of up to two words.  A context is kept when the
 words that follow it differ enough from those that follow its shorter suffix;
 every word is then predicted by the longest kept suffix of what stands before
-it.  A state gives known followers their discounted share, and leaves the rest
-to the words' frequencies in the whole corpus.
-
-Frequent contexts and followers are found by counting in segments: a segment
-reports what makes up more than SHARE of it, so counts miss at most SHARE of the
-corpus, and at most 1 / SHARE of each length exist.  That bounds the model that
-all tasks get.  Word frequencies are exact for every word: words meet by hash
-range with the numbers of the texts that need them, and sums go back.
+it.  A state gives the followers seen at least LEAST_SEEN times their discounted
+share, and leaves the rest to the words' frequencies in the whole corpus.
+
+All counts are exact, and no task or driver holds the model.  The texts are cut
+into segments.  A segment sends each of its different runs of one to three words
+once, with its count there, to the run's hash range, and gets back how often the
+run stands in all texts.  In a second exchange it asks in the same way which
+contexts are kept.  However frequent a word is, a hash range gets one number for
+it from each segment.
 """
 
 from __future__ import annotations
@@ -26,223 +27,254 @@ from pyspark.sql import functions as F
 
 from bazaar.llm.frames import id_remainder
 from bazaar.llm.packing import spread, squeeze
-from bazaar.llm.words import Words, mix, words
+from bazaar.llm.words import mix, words
 from bazaar.session import cut
 
 END = np.uint64(0x5EED)  # stands after every text
-SHARE = 1 / 200_000
-SEGMENT = 2_000_000  # words counted at once
+SEGMENT = 1_000_000  # words that exchange their counts together
+RANGES = 4  # hash ranges for each shuffle partition; a task holds one at a time
+LEAST_SEEN = 2  # times that a known follower stands after its context
 LEAST_GAIN = 6.0  # nats that a context must win for each of its followers
 DISCOUNT = 0.75
+KEY_BITS = 56  # of a run's key; the lowest two are its number of words
+GAIN_STEPS = 16  # a nat's parts in which gains are summed, so that their order does not matter
+
+PIECES = "bucket int, part long, home binary, size long, keys binary, counts binary, gains binary"
+FREES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ANSWERS = "bucket int, part long, home binary, size long, counts binary, vocabulary long, trained long"
 
 
 @dataclass
-class SuffixTree:
-    """Kept contexts with what they leave over, and their followers (log10)."""
-
-    contexts: np.ndarray
-    left: np.ndarray
-    grams: np.ndarray
-    chances: np.ndarray
-
-
-def _tokens(found: Words) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Hashes of all words with the ends, their rows, and contexts of 0 to 2 words."""
-    ends = found.offsets[1:]
-    tokens = np.insert(found.hashes, ends, END)
-    rows = np.repeat(np.arange(len(ends)), found.counts + 1)
-    contexts = [np.zeros(len(tokens), np.uint64)]
-    for back in (1, 2):
-        context = np.zeros(len(tokens), np.uint64)
-        inside = np.zeros(len(tokens), bool)
-        inside[back:] = rows[back:] == rows[:-back]
-        context[inside] = mix(contexts[-1][inside] * np.uint64(31) + tokens[:-back][inside[back:]] + np.uint64(back))
-        contexts.append(context)
-    return tokens, rows, contexts
-
-
-def _gram(context: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mix(context + token * np.uint64(0x9E3779B1))
-
-
-def _frequent(docs: DataFrame, text: str) -> DataFrame:
-    """(context, parent, gram, parent_gram, n) of frequent followers; gram 0: the context."""
-    names = ["context", "parent", "gram", "parent_gram"]
-
-    def count(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
-        tokens = np.concatenate([p[0] for p in parts])
-        least = SHARE * len(tokens)
-        for size in range(3):
-            context = np.concatenate([p[1][size] for p in parts])
-            real = context != 0 if size else np.ones(len(tokens), bool)
-            parent = np.concatenate([p[1][size - 1] for p in parts]) if size else context
-            gram = _gram(context, tokens)
-            for key, single in ((gram, False), (context, True)):
-                values, at, n = np.unique(key[real], return_index=True, return_counts=True)
-                at = np.flatnonzero(real)[at[n > least]]
-                columns = [context[at], parent[at], key[at], _gram(parent[at], tokens[at])]
-                if single:
-                    columns[2:] = [np.zeros(len(at), np.uint64)] * 2
-                yield pa.RecordBatch.from_arrays(
-                    [*[pa.array(c.view(np.int64)) for c in columns], pa.array(n[n > least])], names=[*names, "n"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, total = [], 0
-        for batch in batches:
-            for part in words(batch.column(0)):
-                tokens, _, contexts = _tokens(part)
-                waiting.append((tokens, contexts))
-                total += len(tokens)
-                if total >= SEGMENT:
-                    yield from count(waiting)
-                    waiting, total = [], 0
-        if waiting:
-            yield from count(waiting)
-
-    counted = docs.select(text).mapInArrow(run, ", ".join(f"{n} long" for n in [*names, "n"]))
-    return counted.groupBy(*names).agg(F.sum("n").alias("n"))
-
-
-def fit(docs: DataFrame, text: str = "text") -> SuffixTree:
-    """Learn the states from all ``docs``."""
-    counted = cut(_frequent(docs, text), "followers")
-    total = counted.where("context = 0 and gram = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    found = counted.where(F.col("n") > max(1.0, 2 * SHARE * total)).toArrow()
-    context, gram, above = (found[c].to_numpy().view(np.uint64) for c in ("context", "gram", "parent_gram"))
-    parent, n = found["parent"].to_numpy().view(np.uint64), found["n"].to_numpy().astype(float)
-    single = gram == 0
-    totals = dict(zip(context[single].tolist(), n[single].tolist(), strict=True))
-    context, gram, above, parent, n = (x[~single] for x in (context, gram, above, parent, n))
-    size = np.array([totals.get(c, np.inf) for c in context.tolist()])
-    share = n / size
-    shares = dict(zip(gram.tolist(), share.tolist(), strict=True))
-    before = np.array([shares.get(g, 0.0) for g in above.tolist()])
-    before = np.maximum(before, 1 / max(total, 1))
-    states, at = np.unique(context, return_inverse=True)
-    gain = np.bincount(at, weights=n * np.log(np.maximum(share, 1e-300) / before) - LEAST_GAIN, minlength=len(states))
-    kept = (gain > 0) & (states != 0)
-    chance = (n - DISCOUNT) / size
-    left = 1 - np.bincount(at, weights=chance, minlength=len(states))
-    order = np.argsort(gram[kept[at]])
-    return SuffixTree(
-        states[kept], np.log10(np.maximum(left[kept], 1e-12)),
-        gram[kept[at]][order], np.log10(np.maximum(chance[kept[at]][order], 1e-300)))
-
-
-def _find(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Where values stand among sorted keys, or -1."""
-    if not len(keys):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
-    return np.where(keys[at] == values, at, -1)
-
-
-def _predicted(tree: SuffixTree, tokens: np.ndarray, contexts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Per word: log10 of what its state adds, and whether its frequency counts too."""
-    score, open_ = np.zeros(len(tokens)), np.ones(len(tokens), bool)
-    free = np.ones(len(tokens), bool)
-    for context in (contexts[2], contexts[1]):
-        state = _find(tree.contexts, context)
-        here = np.flatnonzero(free & (state >= 0) & (context != 0))
-        follower = _find(tree.grams, _gram(context[here], tokens[here]))
-        known = follower >= 0
-        score[here[known]] = tree.chances[follower[known]]
-        open_[here[known]] = False
-        score[here[~known]] = tree.left[state[here[~known]]]
-        free[here] = False
-    return score, open_
-
-
-SUMS = "part long, docs binary, sums binary, rows long, vocabulary long, trained long"
-
-
-def score(docs: DataFrame, tree: SuffixTree, key: str, text: str, trains: str) -> DataFrame:
+class Runs:
+    """The different runs of up to three words in a segment.
+
+    keys: sorted.  at: for 1, 2 and 3 words, the number of the run that ends at
+    each word, or -1 where the text does not reach back so far.
+    """
+
+    keys: np.ndarray
+    at: list[np.ndarray]
+
+
+def _runs(tokens: np.ndarray, sizes: np.ndarray) -> Runs:
+    """Runs in texts of ``sizes`` words each."""
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    keys, ends, run = [], [], np.zeros(len(tokens), np.uint64)
+    for size in (1, 2, 3):
+        # A run's hash is made of the hash of the run before its last word.
+        run[1:] = run[:-1].copy() if size > 1 else 0
+        run = mix(run * np.uint64(31) + tokens)
+        whole = np.flatnonzero(place >= size - 1)
+        keys.append(run[whole] >> np.uint64(64 - KEY_BITS) & ~np.uint64(3) | np.uint64(size))
+        ends.append(whole)
+    every = np.concatenate(keys)
+    order = np.argsort(every)
+    ordered = every[order]
+    new = np.ones(len(ordered), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    number = np.empty(len(ordered), np.int64)
+    number[order] = np.cumsum(new) - 1
+    at = []
+    for whole, own in zip(ends, np.split(number, np.cumsum([len(e) for e in ends])[:-1]), strict=True):
+        at.append(np.full(len(tokens), -1))
+        at[-1][whole] = own
+    return Runs(ordered[new], at)
+
+
+def _before(at: np.ndarray) -> np.ndarray:
+    """The run that ends before each word, or -1; no run goes on after a text's end."""
+    return np.concatenate(([-1], at[:-1]))[: len(at)]
+
+
+def _pack(table: pa.Table, tokens: np.ndarray, counts: np.ndarray | None = None) -> bytes:
+    """A segment's texts and words, and what is known of its runs, as bytes."""
+    different, at = np.unique(tokens, return_inverse=True)
+    numbers = [np.diff(different, prepend=np.uint64(0)), at, np.zeros(0, np.int64) if counts is None else counts]
+    parts = [squeeze(x, w) for x, w in zip(numbers, (7, 4, 6), strict=True)]
+    about = {f"{i}": f"{len(x)}" for i, x in enumerate(numbers)}
+    sink = pa.BufferOutputStream()
+    whole = pa.table({"texts": [_stream(table)], **{f"n{i}": pa.array([p], pa.binary()) for i, p in enumerate(parts)}})
+    with pa.ipc.new_stream(sink, whole.schema.with_metadata(about)) as out:
+        out.write_table(whole)
+    return sink.getvalue().to_pybytes()
+
+
+def _stream(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(home: bytes) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    whole = pa.ipc.open_stream(home).read_all()
+    sizes = [int(whole.schema.metadata[b"%d" % i]) for i in range(3)]
+    different, at, counts = (spread(whole[f"n{i}"][0].as_py(), sizes[i], w) for i, w in enumerate((7, 4, 6)))
+    tokens = np.cumsum(different, dtype=np.uint64)[at.astype(np.int64)]
+    return pa.ipc.open_stream(whole["texts"][0].as_py()).read_all(), tokens, counts.astype(np.int64)
+
+
+def _pieces(part: int, home: bytes, keys: np.ndarray, counts: np.ndarray, gains: np.ndarray | None, buckets: int) -> pa.Table:
+    """A segment's sorted keys and their numbers, cut by hash range; one piece has ``home`` too."""
+    range_of = (keys >> np.uint64(KEY_BITS - 32)) * np.uint64(buckets) >> np.uint64(32)
+    cuts = np.searchsorted(range_of, np.arange(buckets + 1, dtype=np.uint64))
+    rows, with_home = [], (part + (part >> 24)) % buckets
+    for bucket, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
+        first = bucket == with_home
+        if a < b or first:
+            rows.append((
+                bucket, part, home if first else None, b - a, squeeze(np.diff(keys[a:b], prepend=np.uint64(0)), 7),
+                squeeze(counts[a:b], 6), None if gains is None else squeeze(gains[a:b], 8)))
+    return _table(PIECES, rows)
+
+
+def _table(schema: str, rows: list[tuple]) -> pa.Table:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    fields = [f.split() for f in schema.split(", ")]
+    return pa.table({name: pa.array([r[i] for r in rows], kinds[kind]) for i, (name, kind) in enumerate(fields)})
+
+
+def _keys(rows: list[dict]) -> np.ndarray:
+    return np.concatenate([np.cumsum(spread(r["keys"], r["size"], 7), dtype=np.uint64) for r in rows])
+
+
+def _answers(rows: list[dict], values: np.ndarray, vocabulary: int = 0, trained: int = 0) -> pa.Table:
+    """``values``, one for each key of all ``rows``, for the segments that asked."""
+    ends = np.cumsum([r["size"] for r in rows])
+    return _table(ANSWERS, [
+        (r["bucket"], r["part"], r["home"], r["size"], squeeze(own, 6), 0 if i else vocabulary, 0 if i else trained)
+        for i, (r, own) in enumerate(zip(rows, np.split(values, ends[:-1]), strict=True))])
+
+
+def _count(table: pa.Table) -> pa.Table:
+    """Twice each run's count in all texts, and one more for the first segment that has the run."""
+    rows = table.to_pylist()
+    found, first, at = np.unique(_keys(rows), return_index=True, return_inverse=True)
+    n = np.bincount(at, np.concatenate([spread(r["counts"], r["size"], 6) for r in rows]), len(found)).astype(np.int64)
+    answer = 2 * n[at]
+    answer[first] += 1
+    single = n[found & np.uint64(3) == 1]
+    return _answers(rows, answer, int((single > 0).sum()), int(single.sum()))
+
+
+def _keep(table: pa.Table) -> pa.Table:
+    """What each kept context gives to its followers, in quarters of a word; 0 for others."""
+    rows = table.to_pylist()
+    found, at = np.unique(_keys(rows), return_inverse=True)
+    given, gain = np.zeros(len(found), np.int64), np.zeros(len(found), np.int64)
+    np.add.at(given, at, np.concatenate([spread(r["counts"], r["size"], 6) for r in rows]).astype(np.int64))
+    np.add.at(gain, at, np.concatenate([spread(r["gains"], r["size"], 8) for r in rows]).view(np.int64))
+    return _answers(rows, np.where(gain > 0, given, 0)[at])
+
+
+def _gathered(table: pa.Table) -> tuple[int, bytes, np.ndarray]:
+    """A segment's number, its texts, and the answers in the order of its keys."""
+    rows = sorted(table.to_pylist(), key=lambda r: r["bucket"])
+    home = next(r["home"] for r in rows if r["home"])
+    return rows[0]["part"], home, np.concatenate([spread(r["counts"], r["size"], 6) for r in rows]).astype(np.int64)
+
+
+def _asked(runs: Runs, n: np.ndarray) -> np.ndarray:
+    """The runs that can be a state: only what is seen often enough has a known follower."""
+    return np.flatnonzero((runs.keys & np.uint64(3) < 3) & (n >= LEAST_SEEN))
+
+
+def _written(answers: DataFrame, name: str) -> DataFrame:
+    """``answers`` written and read back; the shuffle files behind them go at once."""
+    conf = answers.sparkSession.conf
+    before = conf.get(FREES_SHUFFLES, "false")
+    conf.set(FREES_SHUFFLES, "true")
+    try:
+        return cut(answers, name)
+    finally:
+        conf.set(FREES_SHUFFLES, before)
+
+
+def score(docs: DataFrame, key: str, text: str, trains: str) -> DataFrame:
     """(key, trains, n_tokens, n_known, train_tokens, base_score, score) per text.
 
-    Word frequencies are those in rows where the column ``trains`` is true.  A
-    null or empty text has only its end.  base_score is by frequencies alone.
+    The model learns from the rows where the column ``trains`` is true.  A null
+    or empty text has only its end.  base_score is by word frequencies alone.
     """
-    spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = spark.sparkContext.broadcast(tree)
+    buckets = RANGES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, waiting, total = TaskContext.get().partitionId() << 24, [], 0
+
+        def send() -> Iterator[pa.RecordBatch]:
+            texts, tokens = pa.concat_tables([w[0] for w in waiting]), np.concatenate([w[1] for w in waiting])
+            sizes = texts["n"].to_numpy()
+            runs = _runs(tokens, sizes)
+            trained = np.repeat(texts["trains"].to_numpy(), sizes)
+            counts = sum(np.bincount(at[trained & (at >= 0)], minlength=len(runs.keys)) for at in runs.at)
+            yield from _pieces(part, _pack(texts, tokens), runs.keys, counts, None, buckets).to_batches()
 
-    def spread_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 24
         for batch in batches:
-            keys, trained = batch.column(0), batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            for part in words(batch.column(1)):
-                tokens, rows, contexts = _tokens(part)
-                count = len(part.counts)
-                own, open_ = _predicted(shared.value, tokens, contexts)
-                which = slice(part.first_row, part.first_row + count)
-                sink = pa.BufferOutputStream()
-                about = pa.RecordBatch.from_arrays([
-                    keys[which], pa.array(trained[which]), pa.array(part.counts + 1),
-                    pa.array(np.bincount(rows, weights=own, minlength=count))], names=["key", "trains", "n", "own"])
-                with pa.ipc.new_stream(sink, about.schema) as out:
-                    out.write_batch(about)
-                order = np.argsort(tokens, kind="stable")
-                tokens, rows, open_ = tokens[order], rows[order], open_[order]
-                home = (tokens >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-                cuts = np.searchsorted(home, np.arange(buckets + 1, dtype=np.uint64))
-                flags = squeeze(trained[which].astype(np.uint64), 1)
-                for bucket, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                    first = bucket == number % buckets
-                    if a == b and not first:
-                        continue
-                    values, n = np.unique(tokens[a:b], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([bucket], pa.int32()), pa.array([number]), pa.array([sink.getvalue().to_pybytes() if first else None], pa.binary()),
-                        pa.array([count]), pa.array([flags], pa.binary()), pa.array([len(values)]), pa.array([int(b - a)]),
-                        pa.array([squeeze(np.diff(values, prepend=np.uint64(0)), 8)], pa.binary()), pa.array([squeeze(n, 4)], pa.binary()),
-                        pa.array([squeeze(rows[a:b] * 2 + open_[a:b], 4)], pa.binary())],
-                        names=["bucket", "part", "docs", "rows", "trains", "different", "total", "words", "counts", "uses"])
-                number += 1
-
-    def count_words(table: pa.Table) -> pa.Table:
-        parts, hashes, owners = table.to_pylist(), [], []
-        for row in parts:
-            values = np.cumsum(spread(row["words"], row["different"], 8), dtype=np.uint64)
-            hashes.append(np.repeat(values, spread(row["counts"], row["different"], 4).astype(np.int64)))
-            uses = spread(row["uses"], row["total"], 4).astype(np.int64)
-            owners.append((uses >> 1, uses & 1, spread(row["trains"], row["rows"], 1).astype(bool)))
-        known = np.concatenate([h[t[r]] for h, (r, _, t) in zip(hashes, owners, strict=True)])
-        vocabulary, n = np.unique(known, return_counts=True)
-        out = []
-        for i, (row, own, (rows, open_, _)) in enumerate(zip(parts, hashes, owners, strict=True)):
-            at = _find(vocabulary, own)
-            weight = np.where(at >= 0, np.log10(n[at] + 1.0) if len(n) else 0.0, 0.0)
-            sums = np.stack([np.bincount(rows, weights=w, minlength=row["rows"]) for w in (weight, weight * open_, at >= 0, open_)])
-            data = pa.compress(sums.astype("<f8").tobytes(), codec="zstd", asbytes=True)
-            out.append((row["part"], row["docs"], data, row["rows"], len(n) if i == 0 else 0, int(n.sum()) if i == 0 else 0))
-        kinds = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-        return pa.table({c.split()[0]: pa.array(v, k) for c, v, k in zip(SUMS.split(", "), zip(*out, strict=True), kinds, strict=True)})
-
-    spread_out = "bucket int, part long, docs binary, rows long, trains binary, different long, total long, words binary, counts binary, uses binary"
-    sums = cut(docs.select(key, text, trains).mapInArrow(spread_words, spread_out).groupBy("bucket").applyInArrow(count_words, SUMS), "word-sums")
-    vocabulary, trained = sums.agg(F.coalesce(F.sum("vocabulary"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0))).first()
+            for found in words(batch.column(1)):
+                which = slice(found.first_row, found.first_row + len(found.counts))
+                texts = pa.table({"key": batch.column(0)[which], "trains": batch.column(2)[which].fill_null(False), "n": found.counts + 1})
+                waiting.append((texts, np.insert(found.hashes >> np.uint64(8), found.offsets[1:], END)))
+                total += len(waiting[-1][1])
+                if total >= SEGMENT:
+                    yield from send()
+                    part, waiting, total = part + 1, [], 0
+        if waiting:
+            yield from send()
+
+    counted = _written(docs.select(key, text, trains).mapInArrow(send_counts, PIECES).groupBy("bucket").applyInArrow(_count, ANSWERS), "run-counts")
+    vocabulary, trained = counted.agg(F.coalesce(F.sum("vocabulary"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0))).first()
     rest = float(np.log10(trained + vocabulary + 1))
 
+    def send_gains(table: pa.Table) -> pa.Table:
+        part, home, answer = _gathered(table)
+        texts, tokens, _ = _unpack(home)
+        runs, n = _runs(tokens, texts["n"].to_numpy()), answer >> 1
+        given, gains = np.zeros(len(n), np.int64), np.zeros(len(n), np.int64)
+        for size in (1, 2):
+            # One place of every follower that this segment reports.
+            place = np.full(len(n), -1)
+            whole = np.flatnonzero(runs.at[size] >= 0)
+            place[runs.at[size][whole]] = whole
+            place = place[(place >= 0) & (answer & 1 > 0) & (n >= LEAST_SEEN)]
+            context, own = runs.at[size - 1][place - 1], n[runs.at[size][place]]
+            shorter = n[runs.at[size - 1][place]] / (n[runs.at[0][place - 1]] if size == 2 else trained)
+            gain = own * np.log(own / n[context] / shorter) - LEAST_GAIN
+            np.add.at(given, context, np.rint(4 * (own - DISCOUNT)).astype(np.int64))
+            np.add.at(gains, context, np.rint(GAIN_STEPS * gain).astype(np.int64))
+        asked = _asked(runs, n)
+        return _pieces(part, _pack(texts, tokens, n), runs.keys[asked], given[asked], gains[asked], buckets)
+
     def add_up(table: pa.Table) -> pa.Table:
-        total, about = 0.0, None
-        for row in table.to_pylist():
-            raw = pa.decompress(row["sums"], decompressed_size=32 * row["rows"], codec="zstd", asbytes=True)
-            total = total + np.frombuffer(raw, "<f8").reshape(4, -1)
-            about = row["docs"] or about
-        found = pa.ipc.open_stream(about).read_all()
-        n, own = found["n"].to_numpy(), found["own"].to_numpy()
+        _, home, answer = _gathered(table)
+        texts, tokens, n = _unpack(home)
+        sizes = texts["n"].to_numpy()
+        runs = _runs(tokens, sizes)
+        given = np.zeros(len(n) + 1)  # the last is for places without a context
+        given[_asked(runs, n)] = answer / 4
+        single = n[runs.at[0]]
+        base = np.log10(single + 1.0) - rest
+        own, free = base.copy(), np.ones(len(tokens), bool)
+        for size in (2, 1):
+            context = np.where(runs.at[size] >= 0, _before(runs.at[size - 1]), -1)
+            here = np.flatnonzero(free & (given[context] > 0))
+            total, seen = n[context[here]], n[runs.at[size][here]]
+            left = np.maximum(1 - given[context[here]] / total, 1e-12)
+            own[here] = np.where(seen >= LEAST_SEEN, np.log10(np.maximum(seen - DISCOUNT, 0.25) / total), np.log10(left) + base[here])
+            free[here] = False
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        sums = [np.bincount(row, x, len(sizes)) for x in (single > 0, base, own)]
         return pa.table({
-            "key": found["key"], "trains": found["trains"], "n_tokens": pa.array(n), "n_known": pa.array(total[2].astype(np.int64)),
-            "train_tokens": pa.array(np.full(len(n), trained)), "base_score": pa.array(total[0] - n * rest),
-            "score": pa.array(own + total[1] - total[3] * rest)})
+            "key": texts["key"], "trains": texts["trains"], "n_tokens": texts["n"], "n_known": pa.array(sums[0].astype(np.int64)),
+            "train_tokens": pa.array(np.full(len(sizes), trained)), "base_score": pa.array(sums[1]), "score": pa.array(sums[2])})
 
+    kept = _written(counted.groupBy("part").applyInArrow(send_gains, PIECES).groupBy("bucket").applyInArrow(_keep, ANSWERS), "states")
     kind = docs.schema[key].dataType.simpleString()
     schema = f"key {kind}, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return sums.groupBy("part").applyInArrow(add_up, schema).withColumnRenamed("key", key)
+    return kept.groupBy("part").applyInArrow(add_up, schema).withColumnRenamed("key", key)
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document, with a seventh of them held out."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", (id_remainder("doc_id", 7) != 2).alias("trains"))
-    found = score(docs, fit(docs.where("trains")), "doc_id", "text", "trains")
+    found = score(docs, "doc_id", "text", "trains")
     return found.withColumn("trains", ~F.col("trains")).withColumnRenamed("trains", "held_out")

@@ -158,12 +158,54 @@ def test_suffix_tree_learns_what_follows(spark):
     rng = random.Random(2)
     data = [(i, " ".join("the cat sat" if rng.random() < 0.5 else text_of(rng, 1) for _ in range(60)), i % 5 > 0) for i in range(200)]
     docs = spark.createDataFrame([*data, (900, None, False)], "doc_id long, text string, trains boolean")
-    found = suffix_tree.score(docs, suffix_tree.fit(docs.where("trains")), "doc_id", "text", "trains")
+    found = suffix_tree.score(docs, "doc_id", "text", "trains")
     held = found.where("not trains and n_tokens > 1").agg({"score": "sum", "base_score": "sum"}).first()
     assert held["sum(score)"] > 0.9 * held["sum(base_score)"] > held["sum(base_score)"]
     assert found.where("doc_id = 900").first().n_tokens == 1
 
 
+def suffix_tree_scores(data):
+    """Scores by plain counting of all contexts."""
+    ends = [(i, [*(t or "").split(), "</s>"], trains) for i, t, trains in data]
+    n = Counter(tuple(w[i - k: i + 1]) for _, w, trains in ends if trains for i in range(len(w)) for k in range(3) if i >= k)
+    total, different = sum(c for r, c in n.items() if len(r) == 1), sum(len(r) == 1 for r in n)
+    gain, given = Counter(), Counter()
+    for run, c in n.items():
+        if len(run) > 1 and c > 1:
+            shorter = n[run[1:]] / (n[run[1:-1]] if len(run) == 3 else total)
+            gain[run[:-1]] += c * np.log(c / n[run[:-1]] / shorter) - 6
+            given[run[:-1]] += c - 0.75
+    out = {}
+    for key, w, _ in ends:
+        out[key] = 0
+        for i in range(len(w)):
+            base = np.log10((n[(w[i],)] + 1) / (total + different + 1))
+            context = next((c for c in (tuple(w[i - 2: i]) if i > 1 else (), (w[i - 1],) if i else ()) if c and gain[c] > 0), None)
+            if context and n[(*context, w[i])] > 1:
+                base = np.log10((n[(*context, w[i])] - 0.75) / n[context])
+            elif context:
+                base += np.log10(max(1 - given[context] / n[context], 1e-12))
+            out[key] += base
+    return out
+
+
+def test_suffix_tree_counts_every_follower(spark):
+    rng = random.Random(8)
+    data = [(i, " ".join(rng.choice(["a b c", "a d", "b c e", text_of(rng, 1)]) for _ in range(rng.randrange(70))), i % 4 > 0) for i in range(150)]
+    docs = spark.createDataFrame([*data, (900, None, True)], "doc_id long, text string, trains boolean").repartition(5)
+    found = {r.doc_id: r.score for r in suffix_tree.score(docs, "doc_id", "text", "trains").collect()}
+    assert found == pytest.approx(suffix_tree_scores([*data, (900, None, True)]))
+
+
+def test_suffix_tree_keeps_rare_followers_of_a_large_corpus(spark):
+    rng = random.Random(9)
+    filler = [f"w{i}" for i in range(50_000)]
+    data = [(i, " ".join([*rng.choices(filler, k=5000), "rare pair"]) if i < 5 else " ".join(rng.choices(filler, k=5000)), True) for i in range(200)]
+    docs = spark.createDataFrame([*data, (900, "rare pair", False)], "doc_id long, text string, trains boolean")
+    row = suffix_tree.score(docs, "doc_id", "text", "trains").where("doc_id = 900").first()
+    assert row.score > row.base_score + 4
+
+
 def test_languages_of_held_out_texts(spark, no_docs):
     rng = random.Random(3)
     sounds = {"aa": "tha ing ere ond", "bb": "üsch eit ung zen", "cc": "ção eau ñez oui"}
