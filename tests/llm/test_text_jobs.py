@@ -236,3 +236,9 @@ def test_licence_notices_are_found_among_prose(spark):
     docs = spark.createDataFrame([*data, (90, None), (91, "")], "doc_id long, text string")
     found = licences.find_notices(docs, "doc_id").collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(1, 1, "MIT"), (2, 1, "CC-BY-NC")}
+
+
+def test_a_frequent_word_is_sent_once_for_each_segment():
+    runs = suffix_tree._runs(np.full(100_000, 7, np.uint64), np.array([60_000, 40_000]))
+    sent = suffix_tree._pieces(0, b"", runs.keys, np.full(3, 100_000), None, 4)
+    assert sum(sent["size"].to_pylist()) == 3
