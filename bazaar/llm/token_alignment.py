@@ -20,7 +20,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from hashlib import sha256
 from itertools import chain, count
 
@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from bazaar.llm.units import BYTE_CHARACTERS, PIECES, spaced_parts
 from bazaar.session import cut
 
-SEGMENT = 24 << 20  # characters of text from which on a segment is closed
+SEGMENT = 12 << 20  # characters of text from which on a segment is closed
+PARTS = 40_000  # parts aligned at once
 PAIR = 1 << 32  # a pair of ids is first * PAIR + second
 BIG = 1 << 12  # links from which on a group's repeated ids are counted first
 
@@ -152,6 +153,13 @@ class Aligner:
 
     def align(self, parts: list[str]) -> Aligned:
         """Align parts that begin with a space each."""
+        slices = [self._align(parts[at: at + PARTS]) for at in range(0, max(len(parts), 1), PARTS)]
+        for number, found in enumerate(slices):
+            found.part += number * PARTS
+        columns = ([getattr(found, f.name) for found in slices] for f in fields(Aligned))
+        return Aligned(*[[*chain.from_iterable(c)] if isinstance(c[0], list) else np.concatenate(c) for c in columns])
+
+    def _align(self, parts: list[str]) -> Aligned:
         found = [self.first.encode(parts), self.second.encode(parts)]
         whole = self._whole(parts, *found)
         if not whole.all():
@@ -206,6 +214,24 @@ def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return totals[ends[1:]] - totals[ends[:-1]]
 
 
+def _texts_with_pairs(texts: list[np.ndarray], link_part: np.ndarray, link_pair: np.ndarray,
+                      n_parts: int, n_pairs: int) -> np.ndarray:
+    """In how many texts each pair is linked: a text's different parts, then their different pairs."""
+    of_pair = link_pair[np.argsort(link_part, kind="stable")]
+    sizes = np.bincount(link_part, minlength=n_parts)
+    firsts, docs = np.cumsum(sizes) - sizes, np.zeros(n_pairs, np.int64)
+    ends = np.cumsum([*map(len, texts)])
+    for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // PARTS)) + 1):
+        rows = np.repeat(np.arange(len(some)), [len(texts[i]) for i in some])
+        held = np.unique(rows * n_parts + np.concatenate([texts[i] for i in some]))
+        rows, parts = np.divmod(held, max(n_parts, 1))
+        repeats = sizes[parts]
+        at = np.arange(int(repeats.sum())) + np.repeat(firsts[parts] - np.cumsum(repeats) + repeats, repeats)
+        seen = np.unique(np.repeat(rows, repeats) * n_pairs + of_pair[at])
+        docs += np.bincount(seen % max(n_pairs, 1), minlength=n_pairs)
+    return docs
+
+
 def _segment(aligner: Aligner, keys: list, texts: list[np.ndarray], known: list[str]) -> dict:
     """The columns of a segment; ``texts`` holds the numbers of each text's parts in ``known``."""
     found = aligner.align(known)
@@ -217,15 +243,7 @@ def _segment(aligner: Aligner, keys: list, texts: list[np.ndarray], known: list[
     digests = [sha256(";".join(map(found.groups.__getitem__, t.tolist())).encode()).hexdigest() if len(t) else "" for t in texts]
     links = np.bincount(found.part, found.times, len(known)).astype(np.int64)
     pairs, place = np.unique(found.pair, return_inverse=True)
-    # In how many of these texts each pair is linked: texts' different parts, then their different pairs.
-    rows = np.repeat(np.arange(len(texts)), counts)
-    held = np.unique(rows * len(known) + parts)
-    order = np.argsort(found.part, kind="stable")
-    of_part = np.bincount(found.part, minlength=len(known))
-    repeats, firsts = of_part[held % len(known)], (np.cumsum(of_part) - of_part)[held % len(known)]
-    at = np.arange(int(repeats.sum())) + np.repeat(firsts - np.cumsum(repeats) + repeats, repeats)
-    seen = np.unique(np.repeat(held // len(known), repeats) * len(pairs) + place[order[at]]) if len(pairs) else at
-    docs = np.bincount(seen % max(len(pairs), 1), minlength=len(pairs))
+    docs = _texts_with_pairs(texts, found.part, place, len(known), len(pairs))
     per_row = [_sums(values[parts], counts).tolist() for values in (found.n_a, found.n_b, found.n_groups, links)]
     names = ["key", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_parts"]
     return {
