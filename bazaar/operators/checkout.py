@@ -46,7 +46,7 @@ import logging
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,6 +82,14 @@ def checkouts(t: StoreTables, as_of: dt.date) -> DataFrame:
     ).withColumn("candidate", F.col("_pre").isNull() & ~F.col("_bad_method") & F.col("_card").isNull())
 
 
+def first_failure(filled: Column, short: Column) -> Column:
+    """The first rule that a row of ``checkouts`` fails, given whether its cart
+    has lines and whether some line is short of stock; NULL without any."""
+    return F.coalesce(
+        F.col("_pre"), F.when(~filled, F.lit("empty_cart")), F.when(F.col("_bad_method"), F.lit("bad_method")),
+        F.when(short, F.lit("insufficient_stock")), F.col("_card"))
+
+
 @dataclass
 class CartIndex:
     """The part of the carts that no decision about a checkout changes."""
@@ -248,12 +256,8 @@ def decide(t: StoreTables, as_of: dt.date) -> Checkout:
     acc_flag = accepted.withColumn("_acc", F.lit(True))
     out = co.join(has_lines, "request_id", "left").join(short, "request_id", "left").join(
         acc_flag, "request_id", "left")
-    reason = F.when(F.col("_acc"), F.lit(None).cast(T.StringType())).otherwise(F.coalesce(
-        F.col("_pre"),
-        F.when(F.col("_has").isNull(), F.lit("empty_cart")),
-        F.when(F.col("_bad_method"), F.lit("bad_method")),
-        F.when(F.coalesce(F.col("_short"), F.lit(False)), F.lit("insufficient_stock")),
-        F.col("_card")))
+    reason = F.when(F.col("_acc"), F.lit(None).cast(T.StringType())).otherwise(
+        first_failure(F.col("_has").isNotNull(), F.coalesce(F.col("_short"), F.lit(False))))
     outcomes = out.select("request_id", "session_id", F.coalesce(F.col("_acc"), F.lit(False)).alias("accepted"),
                           reason.alias("reason"))
     return Checkout(outcomes, known.select("request_id", "product_id", "quantity"),
@@ -336,14 +340,15 @@ def draw_stock(t: StoreTables, lines: DataFrame, accepted: DataFrame, partitions
 
 
 def write_rows(t: StoreTables, result: Checkout, as_of: dt.date, new_only: bool = False,
-               line_base: DataFrame | None = None):
+               line_base: DataFrame | None = None, drawn: tuple[DataFrame, DataFrame] | None = None):
     """Orders, lines, payments and stock that the accepted checkouts write.
 
     Order ids are the largest existing order id plus the request id.  Line ids
     continue from the largest existing line id, or from ``line_base`` (a
     one-row frame with column ``_ml``) when lines are written in several
     batches.  With ``new_only`` the order, line and payment tables hold only
-    the new rows.
+    the new rows.  ``drawn`` gives the new stock and the takes where they are
+    known already.
     """
     est = delivery_estimate(t).withColumn("_k", F.lit(1))
     top_order = t.shop_order.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_mo")).withColumn("_k", F.lit(1))
@@ -366,7 +371,7 @@ def write_rows(t: StoreTables, result: Checkout, as_of: dt.date, new_only: bool
     pay = payment_rows(acc).join(acc.select("request_id", "order_id"), "request_id").select(
         "order_id", "payment_method", F.col("payment_time").alias("amount_payment_date"), "payment_states",
         "card_last_four_digits", "cardholder_name", "expiration_date")
-    new_stock, takes = draw_stock(t, result.lines, result.accepted)
+    new_stock, takes = drawn or draw_stock(t, result.lines, result.accepted)
     if new_only:
         return {"shop_order": orders, "order_line": lines, "payment": pay, "warehouse_stock": new_stock}, takes
     return {

@@ -39,17 +39,21 @@ PAIR = ["warehouse_id", "product_id"]
 
 # -- stock ---------------------------------------------------------------------
 
-def add_stock(t: StoreTables) -> Change:
-    """Add whole quantities of at least one to stock rows, creating missing rows."""
+def decided_additions(t: StoreTables) -> DataFrame:
+    """Every add_stock request with its amount ``_q``, applied or with a reason."""
     reqs = requests(t, ["add_stock"]).withColumn("_q", lenient_int(_f("stock_quantity")))
     reqs = exists_in(reqs, "target_id", t.warehouse, "warehouse_id", "_wh")
     reqs = exists_in(reqs, "product_id", t.product, "product_id", "_pr")
-    reason = reason_chain([
+    return outcome(reqs, reason_chain([
         (F.col("product_id").isNull() | is_blank(_f("stock_quantity")), "missing_field"),
         (F.col("_q").isNull() | (F.col("_q") < 1), "bad_quantity"),
         (~F.col("_wh") | ~F.col("_pr"), "unknown_target"),
-    ])
-    decided = outcome(reqs, reason)
+    ]))
+
+
+def add_stock(t: StoreTables) -> Change:
+    """Add whole quantities of at least one to stock rows, creating missing rows."""
+    decided = decided_additions(t)
     added = decided.filter("applied").groupBy(F.col("target_id").alias("warehouse_id"), "product_id").agg(
         F.sum("_q").alias("_add"))
     merged = t.warehouse_stock.join(added, PAIR, "full_outer")
@@ -61,15 +65,19 @@ def add_stock(t: StoreTables) -> Change:
     return Change({"warehouse_stock": stock}, touched, rejects)
 
 
-def set_stock(t: StoreTables) -> Change:
-    """Overwrite existing stock rows; 0 deletes the row for good, negative or
-    non-integer quantities are refused, missing rows are not created."""
+def decided_settings(t: StoreTables) -> DataFrame:
+    """Every set_stock request with its amount ``_q``, applied or with a reason."""
     reqs = requests(t, ["set_stock"]).withColumn("_q", lenient_int(_f("stock_quantity")))
-    reason = reason_chain([
+    return outcome(reqs, reason_chain([
         (_f("stock_quantity").isNull(), "missing_field"),
         (F.col("_q").isNull() | (F.col("_q") < 0), "bad_quantity"),
-    ])
-    decided = outcome(reqs, reason)
+    ]))
+
+
+def set_stock(t: StoreTables) -> Change:
+    """Overwrite existing stock rows; 0 deletes the row for good, negative or
+    non-integer quantities are refused, missing rows are not created."""
+    decided = decided_settings(t)
     per_pair = decided.filter("applied").groupBy(F.col("target_id").alias("warehouse_id"), "product_id").agg(
         F.bool_or(F.col("_q") == 0).alias("_deleted"), F.max_by("_q", "request_id").alias("_last"))
     merged = t.warehouse_stock.join(per_pair, PAIR, "left")

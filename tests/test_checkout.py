@@ -32,11 +32,25 @@ def parse_q(text):
         return None
 
 
+def change_stock(stock, action, row, amount, active):
+    """One stock request in the serial model; warehouses 1 to 3 exist."""
+    q = parse_q(amount or "none")
+    if action == "add_stock" and q is not None and q > 0 and row[0] in (1, 2, 3) and row[1] in active:
+        stock[row] = stock.get(row, 0) + q
+    elif action == "set_stock" and q is not None and q > 0 and row in stock:
+        stock[row] = q
+    elif action == "remove_stock" or q == 0 and action == "set_stock":
+        stock.pop(row, None)
+
+
 def serial_model(rows, active, stock):
-    """Checkout one request at a time: the behaviour the Spark jobs must match."""
+    """Checkout one request at a time: the behaviour the Spark jobs must match.
+
+    A row of a stock request ends with its warehouse.
+    """
     carts, outcomes = {}, {}
     stock = dict(stock)
-    for rid, sess, person, action, prod, f in sorted(rows):
+    for rid, sess, person, action, prod, f, *warehouse in sorted(rows):
         cart = carts.setdefault(sess, {})
         fd = dict(zip(FORM_FIELDS, f))
         if action == "cart_add" and prod is not None:
@@ -47,6 +61,8 @@ def serial_model(rows, active, stock):
             cart.pop(prod, None)
         elif action in ("cart_clear", "logout"):
             carts[sess] = {}
+        elif action in ("add_stock", "set_stock", "remove_stock"):
+            change_stock(stock, action, (*warehouse, prod), fd["stock_quantity"], active)
         elif action == "checkout":
             known = {p: q for p, q in cart.items() if p in active}
 
@@ -81,12 +97,13 @@ def serial_model(rows, active, stock):
 
 
 def build(spark, rows, active, stock):
-    log = spark.createDataFrame([(rid, TS, TS, s, pe, a, None, p, f) for rid, s, pe, a, p, f in rows],
+    log = spark.createDataFrame([(rid, TS, TS, s, pe, a, w[0] if w else None, p, f) for rid, s, pe, a, p, f, *w in rows],
                                 SCHEMAS["request_log"])
     prod = spark.createDataFrame([(p, f"p{p}", None, "b", Decimal("1.00"), None, 1, TS, act)
                                   for p, act in active.items()], SCHEMAS["product"])
     st = spark.createDataFrame([(w, p, q) for (w, p), q in stock.items()], SCHEMAS["warehouse_stock"])
-    return StoreTables(spark, frames={"request_log": log, "product": prod, "warehouse_stock": st})
+    wh = spark.createDataFrame([(w, f"w{w}", "s", "c", True) for w in (1, 2, 3)], SCHEMAS["warehouse"])
+    return StoreTables(spark, frames={"request_log": log, "product": prod, "warehouse_stock": st, "warehouse": wh})
 
 
 def run(spark, rows, active, stock):
