@@ -1,60 +1,51 @@
 """Checkout: deciding every checkout serially in request order, as Spark jobs.
 
 Each checkout sees its session's cart as the log folds it up to that request,
-where only accepted checkouts empty the cart, and the stock that accepted
-predecessors left.  Rules, first failing: not_signed_in, missing_address,
+where only accepted checkouts empty the cart, and the stock that all earlier
+requests left.  Rules, first failing: not_signed_in, missing_address,
 empty_cart, bad_method, insufficient_stock, then the card rules.
 
-Admission runs in rounds.  A checkout that passes every rule but stock is a
-*candidate*; the others are rejected whatever happens.  In a round, a
-candidate whose cart is exact is
+The decisions are found by assuming them and correcting them:
 
-- accepted if each line fits after all that earlier candidates took or may
-  take,
-- rejected if some line does not fit after the earlier accepted ones alone,
-- left for the next round otherwise.
+1. assume that every checkout whose form is valid is accepted;
+2. fold the carts under that assumption;
+3. go through each product's stock changes and cart lines in request order, taking
+   what accepted checkouts take from the largest stock rows, and note which lines
+   find too little;
+4. accept exactly the valid checkouts whose lines all found enough, and repeat from 2
+   until nothing changes.
 
-What undecided candidates may take is bounded by counting every cart add once,
-at the first undecided checkout that sees it: only one checkout can take it.
-
-A candidate's cart is exact when no earlier undecided candidate of its session
-may still empty it: they are rejected in the same round, or a later one *surely
-empties* the cart.  The latter holds for a candidate whose largest possible
-cart fits: it is accepted or its cart was empty already.
-
-The earliest undecided candidate always settles, so the loop ends; when stock
-is rarely short nearly all candidates settle in the first rounds.  The results
-of a round are written to the shared checkpoint folder.
+A checkout's outcome depends on earlier requests alone.  So each round settles at
+least the earliest wrong decision for good, and an assumption that confirms itself is
+the serial result.  Mostly a few rounds do.  From the second round on only the
+sessions with a changed decision, and the products in their carts, are gone through
+again.
 
 Carts at checkouts are computed without pairing adds with checkouts: every
 event gets the number of checkouts before it in its session (a running
 count), adds are grouped by the range of checkouts they reach, and only the
 groups are exploded into cart lines.  Running values use the bucketed scan of
-``bazaar.functions.scan`` so a huge session or a hot product does not land in
-one task.
-
-Stock is then drawn product by product in request order, each accepted
-checkout draining the largest rows first.  That fold is serial by nature; it
-is streamed over rows sorted by product and request id, holding only one
-product's warehouse rows in memory.
+``bazaar.functions.scan`` so a huge session does not land in one task.  A product's
+history is serial by nature; it is streamed, holding one product's stock rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.functions.parse import is_blank, lenient_int
-from bazaar.functions.scan import running, running_all
+from bazaar.functions.scan import running
 from bazaar.session import cut
 from bazaar.functions.validation import PAYMENT_METHODS, card_reason
-from bazaar.operators.cart import EMPTYING, available_stock, cart_events, delivery_estimate, fold_carts, payment_rows
+from bazaar.operators.cart import EMPTYING, cart_events, delivery_estimate, fold_carts, payment_rows
 from bazaar.operators.changes import reason_chain
 from bazaar.sources.tables import StoreTables, requests
 
@@ -94,7 +85,7 @@ def first_failure(filled: Column, short: Column) -> Column:
 class CartIndex:
     """The part of the carts that no decision about a checkout changes."""
 
-    spans: DataFrame       # session_id, product_id, j_lo, j_hi, q, u: adds by the checkouts they can reach
+    spans: DataFrame       # session_id, product_id, j_lo, j_hi, q: adds by the checkouts they can reach
     slots: DataFrame       # session_id, j, request_id: every checkout, numbered within its session
 
 
@@ -103,8 +94,7 @@ def index_carts(events: DataFrame) -> CartIndex:
 
     An add reaches from the next checkout (``j_lo``) to the last one before its
     cart is cleared or its line removed (``j_hi``), unless an accepted checkout
-    empties the cart sooner.  ``q`` sums the adds of a span, ``u`` only the
-    positive ones.
+    empties the cart sooner.  ``q`` sums the adds of a span.
     """
     ev = running(events, ["session_id"], "request_id", (F.col("action") == "checkout").cast(T.LongType()), "_jb",
                  inclusive=False)
@@ -122,233 +112,184 @@ def index_carts(events: DataFrame) -> CartIndex:
         "session_id", "product_id", "q", (F.col("_jb") + 1).alias("j_lo"),
         F.least("_clear", "_remove", "_n").alias("j_hi"))
     spans = adds.filter(F.col("j_lo") <= F.col("j_hi")).groupBy("session_id", "product_id", "j_lo", "j_hi").agg(
-        F.sum("q").cast(T.LongType()).alias("q"),
-        F.sum(F.greatest(F.col("q"), F.lit(0))).cast(T.LongType()).alias("u"))
+        F.sum("q").cast(T.LongType()).alias("q"))
     return CartIndex(cut(spans, "cart-spans"), cut(slots, "checkout-slots"))
 
 
-def with_reach(slots: DataFrame) -> DataFrame:
-    """Add to every checkout slot the session's next slots, itself included,
-    that empty the cart (status A or S: ``stop``) and that are open (status U
-    or S: ``first``)."""
-    return running_all(slots, ["session_id"], "request_id", {
-        "stop": F.when(F.col("status").isin("A", "S"), F.col("j")),
-        "first": F.when(F.col("status").isin("U", "S"), F.col("j"))}, fn="min", descending=True)
+def carts_at_checkouts(spans: DataFrame, slots: DataFrame) -> DataFrame:
+    """(request_id, product_id, quantity) of the cart lines that every checkout of ``slots`` sees.
+
+    ``slots`` has in ``stop`` the session's next accepted checkout, itself included.
+    """
+    reach = spans.join(slots.select("session_id", F.col("j").alias("j_lo"), "stop"), ["session_id", "j_lo"])
+    seen = reach.select("session_id", "product_id", "q", F.explode(F.sequence("j_lo", F.least("j_hi", "stop"))).alias("j"))
+    return seen.join(slots.select("session_id", "j", "request_id"), ["session_id", "j"]).groupBy(
+        "request_id", "product_id").agg(F.sum("q").cast(T.LongType()).alias("quantity"))
+
 
+BEFORE_ALL = -(1 << 63)
+# What a row of a product's history does.
+STOCK, ADD, SET, REMOVE, TAKE, ASK = range(6)
+CHANGES = "request_id long, product_id long, warehouse_id long, kind int, amount long"
+FOLDED = pa.schema([("product_id", pa.int64()), ("request_id", pa.int64()), ("warehouse_id", pa.int64()),
+                    ("amount", pa.int64()), ("fits", pa.bool_())])
 
-def carts_at_checkouts(spans: DataFrame, slots: DataFrame) -> DataFrame:
-    """The cart lines that the open checkouts of ``slots`` see.
 
-    A line has its ``quantity``, the sum of its positive adds (``upper``), and
-    the part of these that no earlier open checkout of the session sees
-    (``fresh``).
+def _fold_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Go through product histories, sorted by product and request.
+
+    Gives one row per cart line (``fits``), per amount drawn from a stock row
+    (``amount``), and per stock row left at the end (no request).  Holds one
+    product's stock rows at a time.
+    """
+    current, rows, total = None, {}, 0
+    for batch in batches:
+        out = []
+        for product, request, kind, warehouse, amount in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if product != current:
+                out.extend((current, None, w, n, None) for w, n in rows.items())
+                current, rows, total = product, {}, 0
+            if kind in (STOCK, ADD):
+                rows[warehouse] = rows.get(warehouse, 0) + amount
+                total += amount
+            elif kind == SET and warehouse in rows:
+                total += amount - rows[warehouse]
+                rows[warehouse] = amount
+                if not amount:
+                    del rows[warehouse]
+            elif kind == REMOVE:
+                total -= rows.pop(warehouse, 0)
+            elif kind in (TAKE, ASK):
+                fits = amount <= total
+                out.append((product, request, None, None, fits))
+                if kind == TAKE and fits:
+                    total -= amount
+                    for w in sorted((w for w, n in rows.items() if n > 0), key=lambda w: (-rows[w], w)):
+                        if not amount:
+                            break
+                        got = min(amount, rows[w])
+                        rows[w] -= got
+                        amount -= got
+                        out.append((product, request, w, got, None))
+        yield _as_batch(out)
+    yield _as_batch([(current, None, w, n, None) for w, n in rows.items()])
+
+
+def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [()] * len(FOLDED)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, FOLDED, strict=True)], schema=FOLDED)
+
+
+def fold_stock(stock: DataFrame, changes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every product's history from its stock rows, stock changes and cart lines.
+
+    ``lines`` has request_id, product_id, a positive quantity and accepted.
     """
-    reach = spans.join(slots.select("session_id", F.col("j").alias("j_lo"), "stop", "first"),
-                       ["session_id", "j_lo"], "inner").withColumn("j_hi", F.least("j_hi", "stop"))
-    groups = reach.filter(F.col("first") <= F.col("j_hi")).groupBy("session_id", "product_id", "first", "j_hi").agg(
-        F.sum("q").alias("q"), F.sum("u").alias("u"))
-    seen = groups.select("session_id", "product_id", "q", "u", "first",
-                         F.explode(F.sequence("first", "j_hi")).alias("j"))
-    open_slots = slots.filter(F.col("first") == F.col("j")).select("session_id", "j", "request_id")
-    return seen.join(open_slots, ["session_id", "j"], "inner").groupBy("request_id", "product_id").agg(
-        F.sum("q").cast(T.LongType()).alias("quantity"), F.sum("u").cast(T.LongType()).alias("upper"),
-        F.sum(F.when(F.col("j") == F.col("first"), F.col("u")).otherwise(F.lit(0))).cast(T.LongType()).alias("fresh"))
+    n = int(stock.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    history = stock.select(
+        "product_id", F.lit(BEFORE_ALL).alias("request_id"), F.lit(STOCK).alias("kind"), "warehouse_id",
+        F.col("stock_quantity").cast(T.LongType()).alias("amount"))
+    history = history.unionByName(changes).unionByName(lines.select(
+        "product_id", "request_id", F.when(F.col("accepted"), F.lit(TAKE)).otherwise(F.lit(ASK)).alias("kind"),
+        F.lit(None).cast(T.LongType()).alias("warehouse_id"), F.col("quantity").alias("amount")))
+    return history.repartition(n, F.xxhash64("product_id")).sortWithinPartitions("product_id", "request_id").mapInArrow(
+        _fold_histories, "product_id long, request_id long, warehouse_id long, amount long, fits boolean")
 
 
-def _availability(t: StoreTables) -> DataFrame:
-    return available_stock(t).join(t.product.select("product_id", "is_active"), "product_id", "inner")
+def _replaced(old: DataFrame | None, new: DataFrame, keys: DataFrame, key: str, name: str) -> DataFrame:
+    """``old`` with all rows of ``keys`` replaced by ``new``."""
+    return new if old is None else cut(old.join(keys, key, "left_anti").unionByName(new), name)
 
 
 @dataclass
 class Checkout:
-    """Decisions and the rows an accepted checkout writes."""
+    """Decisions and what accepted checkouts write and leave."""
 
     outcomes: DataFrame     # request_id, session_id, accepted, reason
     lines: DataFrame        # request_id, product_id, quantity (known products)
     accepted: DataFrame     # checkout rows that were accepted
     carts: DataFrame        # cart lines left after the batch
+    stock: DataFrame        # the stock rows left
+    takes: DataFrame        # request_id, product_id, warehouse_id, take
 
 
-def _with_stock_before(lines: DataFrame, taken: DataFrame) -> DataFrame:
-    """Add what earlier checkouts took (``acc_before``) or may have taken
-    (``may_before``) of each line's product.
-
-    ``taken`` holds the units of accepted checkouts; what undecided ones may
-    take is bounded by the ``fresh`` units of their lines.
-    """
-    zero = F.lit(0).cast(T.LongType())
-    seq = lines.select("*", zero.alias("_take"), F.when(F.col("is_active"), F.col("fresh")).otherwise(zero).alias("_may"))
-    used = taken.join(lines.select("product_id").distinct(), "product_id", "left_semi").select(
-        "request_id", "product_id", F.col("take").alias("_take"), zero.alias("_may"))
-    seq = running_all(seq.unionByName(used, allowMissingColumns=True), ["product_id"], "request_id", {
-        "acc_before": "_take", "may_before": F.col("_take") + F.col("_may")}, inclusive=False)
-    return seq.filter(F.col("quantity").isNotNull()).drop("_take", "_may")
-
-
-def _round(lines: DataFrame, undecided: DataFrame, taken: DataFrame) -> DataFrame:
-    """Settle what one round can: (request_id, new_status) with A for accepted,
-    R for rejected, S for undecided but leaving an empty cart.
+def place_orders(t: StoreTables, as_of: dt.date, changes: DataFrame | None = None) -> Checkout:
+    """Decide every checkout of the log serially in request order; see the module docstring.
 
-    ``lines`` are the carts of the undecided checkouts, too large where an
-    earlier undecided checkout of the session may yet empty the cart.
+    ``changes`` are stock changes that take effect between the checkouts: request_id,
+    product_id, warehouse_id, kind (ADD, SET or REMOVE) and amount.
     """
-    stock = _with_stock_before(lines.filter(F.col("available").isNotNull()), taken)
-    # Units of this very line that the bound counts at earlier checkouts: if
-    # they are still in the cart, nobody took them.
-    own = F.when(F.col("is_active"), F.col("upper") - F.col("fresh")).otherwise(F.lit(0))
-    room = F.col("available") - F.col("may_before") + own
-    need = F.col("quantity")
-    checks = stock.groupBy("request_id").agg(
-        F.bool_or((need > 0) & (need > F.col("available") - F.col("acc_before"))).alias("_fail"),
-        F.bool_and((need <= 0) | (need <= room)).alias("_fits"),
-        F.bool_and((F.col("upper") == 0) | (F.col("upper") <= room)).alias("_sure"))
-    filled = lines.select("request_id").distinct().withColumn("_filled", F.lit(True))
-    found = undecided.join(filled, "request_id", "left").join(checks, "request_id", "left").select(
-        "request_id", "session_id", "status", F.col("_filled").isNull().alias("_empty"),
-        F.coalesce("_sure", F.lit(True)).alias("_sure"),
-        F.when(F.col("_filled").isNull() | F.coalesce("_fail", F.lit(False)), F.lit("R"))
-        .when(F.coalesce("_fits", F.lit(True)), F.lit("A")).otherwise(F.lit("U")).alias("_new"))
-    # The cart is exact when each earlier undecided checkout since the last
-    # one that surely emptied it is rejected in this same round.
-    found = running_all(cut(found, "checkout-proposals"), ["session_id"], "request_id", {
-        "_open": F.when(F.col("_new") != "R", F.col("request_id")),
-        "_emptied": F.when(F.col("status") == "S", F.col("request_id"))}, fn="max", inclusive=False)
-    exact = F.col("_open").isNull() | F.coalesce(F.col("_open") <= F.col("_emptied"), F.lit(False))
-    status = F.when(F.col("_empty"), F.lit("R")).when(exact & (F.col("_new") != "U"), F.col("_new")).when(
-        F.col("_sure") & (F.col("status") == "U"), F.lit("S"))
-    return found.select("request_id", status.alias("new_status")).filter(F.col("new_status").isNotNull())
-
-
-def decide(t: StoreTables, as_of: dt.date) -> Checkout:
-    """Decide every checkout of the log serially in request order."""
     co = cut(checkouts(t, as_of), "checkout-requests")
     events = cut(cart_events(t), "cart-events")
     ix = index_carts(events)
-    avail = cut(_availability(t), "checkout-stock")
-    slots = ix.slots.join(co.select("request_id", "candidate"), "request_id", "inner").select(
-        "session_id", "j", "request_id", F.when(F.col("candidate"), F.lit("U")).otherwise(F.lit("R")).alias("status"))
-    taken = t.spark.createDataFrame([], "request_id long, product_id long, take long")
-    left, rounds = co.filter("candidate").count(), 0
-    while left:
+    changes = t.spark.createDataFrame([], CHANGES) if changes is None else cut(changes, "stock-changes")
+    known = cut(t.product.select("product_id", "is_active"), "known-products")
+    stock = t.warehouse_stock
+    slots = cut(ix.slots.join(co.select("request_id", "candidate"), "request_id").withColumn(
+        "accepted", F.col("candidate")), "checkout-slots")
+    lines = folded = None
+    sessions, rounds = slots.select("session_id").distinct(), 0
+    while True:
         rounds += 1
-        log.info("checkout round %d: %d undecided", rounds, left)
-        slots = cut(with_reach(slots), "checkout-slots")
-        lines = cut(carts_at_checkouts(ix.spans, slots).join(avail, "product_id", "left"), "checkout-carts")
-        step = cut(_round(lines, slots.filter(F.col("first") == F.col("j")), taken), "checkout-round")
-        takes = lines.filter(F.col("is_active") & (F.col("quantity") > 0)).join(
-            step.filter(F.col("new_status") == "A"), "request_id", "left_semi")
-        taken = taken.unionByName(cut(takes.select("request_id", "product_id", F.col("quantity").alias("take")),
-                                      "checkout-takes"))
-        slots = slots.join(step, "request_id", "left").select(
-            "session_id", "j", "request_id", F.coalesce("new_status", "status").alias("status"))
-        left -= step.filter(F.col("new_status") != "S").count()
-    slots = cut(slots, "checkout-slots")
-    accepted = slots.filter(F.col("status") == "A").select("request_id")
-    # Every checkout's cart as it was, for the reasons and the order lines.
-    final = running(slots, ["session_id"], "request_id", F.when(F.col("status") == "A", F.col("j")), "stop", fn="min",
-                    descending=True).withColumn("first", F.col("j"))
-    lines = cut(carts_at_checkouts(ix.spans, cut(final, "checkout-slots")).join(avail, "product_id", "left"),
-                "checkout-lines")
-    known = lines.filter(F.col("available").isNotNull())
-    short = _with_stock_before(known, taken).groupBy("request_id").agg(F.bool_or(
-        (F.col("quantity") > 0) & (F.col("quantity") > F.col("available") - F.col("acc_before"))).alias("_short"))
-    has_lines = lines.select("request_id").distinct().withColumn("_has", F.lit(True))
-    acc_flag = accepted.withColumn("_acc", F.lit(True))
-    out = co.join(has_lines, "request_id", "left").join(short, "request_id", "left").join(
-        acc_flag, "request_id", "left")
-    reason = F.when(F.col("_acc"), F.lit(None).cast(T.StringType())).otherwise(
-        first_failure(F.col("_has").isNotNull(), F.coalesce(F.col("_short"), F.lit(False))))
-    outcomes = out.select("request_id", "session_id", F.coalesce(F.col("_acc"), F.lit(False)).alias("accepted"),
-                          reason.alias("reason"))
-    return Checkout(outcomes, known.select("request_id", "product_id", "quantity"),
-                    co.join(accepted, "request_id", "left_semi"),
-                    fold_carts(events, accepted))
+        stops = running(slots.join(sessions, "session_id", "left_semi"), ["session_id"], "request_id",
+                        F.when(F.col("accepted"), F.col("j")), "stop", fn="min", descending=True)
+        seen = carts_at_checkouts(ix.spans, cut(stops, "checkout-stops"))
+        new_lines = cut(seen.join(slots.select("request_id", "session_id", "accepted"), "request_id").join(
+            known, "product_id", "left").select(
+            "session_id", "request_id", "product_id", "quantity", "accepted", "is_active"), "checkout-carts")
+        # A line that asks for nothing always fits and takes nothing.
+        asked = (F.col("quantity") > 0) & F.col("is_active").isNotNull()
+        stale = new_lines if lines is None else new_lines.unionByName(lines.join(sessions, "session_id", "left_semi"))
+        products = stale.filter(asked).select("product_id").distinct()
+        if folded is None:  # what no cart asks for is restocked all the same
+            products = products.unionByName(changes.select("product_id")).distinct()
+        products = cut(products, "checkout-products")
+        lines = _replaced(lines, new_lines, sessions, "session_id", "checkout-lines")
+        again = [df.join(products, "product_id", "left_semi")
+                 for df in (stock, changes, lines.filter(asked & F.col("is_active")))]
+        folded = _replaced(folded, cut(fold_stock(*again), "stock-histories"), products, "product_id", "stock-folded")
+        # Archived products keep their stock, but none of it can be bought.
+        short = lines.filter(asked & ~F.col("is_active")).select("request_id").unionByName(
+            folded.filter(~F.col("fits")).select("request_id")).distinct().withColumn("_short", F.lit(True))
+        filled = lines.select("request_id").distinct().withColumn("_filled", F.lit(True))
+        found = slots.drop("short", "filled").join(short, "request_id", "left").join(filled, "request_id", "left").select(
+            "session_id", "j", "request_id", "candidate", F.col("accepted").alias("_before"),
+            F.col("_short").isNotNull().alias("short"), F.col("_filled").isNotNull().alias("filled"))
+        slots = cut(found.withColumn("accepted", F.expr("candidate and filled and not short")), "checkout-slots")
+        sessions = cut(slots.filter("accepted != _before").select("session_id").distinct(), "changed-sessions")
+        slots = slots.drop("_before")
+        left = sessions.count()
+        log.info("round %d: decisions of %d sessions changed", rounds, left)
+        if not left:
+            break
+    decided = co.join(slots.select("request_id", "accepted", "short", "filled"), "request_id")
+    outcomes = decided.select("request_id", "session_id", "accepted",
+                              first_failure(F.col("filled"), F.col("short")).alias("reason"))
+    accepted = slots.filter("accepted").select("request_id")
+    touched = cut(lines.filter(asked & F.col("is_active")).select("product_id").unionByName(
+        changes.select("product_id")).distinct(), "checkout-products")
+    left_stock = folded.filter("request_id is null").join(touched, "product_id", "left_semi").select(
+        "warehouse_id", "product_id", F.col("amount").alias("stock_quantity")).unionByName(
+        stock.join(touched, "product_id", "left_anti").withColumn(
+            "stock_quantity", F.col("stock_quantity").cast(T.LongType())))
+    takes = folded.filter("amount is not null and request_id is not null").select(
+        "request_id", "product_id", "warehouse_id", F.col("amount").alias("take"))
+    return Checkout(
+        outcomes, lines.filter(F.col("is_active").isNotNull()).select("request_id", "product_id", "quantity"),
+        co.join(accepted, "request_id", "left_semi"), fold_carts(events, accepted), left_stock, takes)
 
 
 # -- writing accepted checkouts ---------------------------------------------------
 
-STOCK_FOLD_SCHEMA = "product_id long, warehouse_id long, request_id long, stock_quantity long, take long"
-
-
-def _fold_partition(batches):
-    """Serial largest-first draining over rows sorted by (product, kind, request).
-
-    Stock rows (kind 0) of a product come before its demands (kind 1).  Only
-    the current product's warehouse rows are held.
-    """
-    current, rows = None, {}
-
-    def flush():
-        return [(current, w, None, q, None) for w, q in rows.items()]
-
-    for pdf in batches:
-        out = []
-        for prod, wh, kind, rid, qty in zip(pdf["product_id"], pdf["warehouse_id"], pdf["kind"],
-                                            pdf["request_id"], pdf["qty"]):
-            if prod != current:
-                if current is not None:
-                    out.extend(flush())
-                current, rows = prod, {}
-            if kind == 0:
-                rows[int(wh)] = int(qty)
-                continue
-            left = int(qty)
-            for w in sorted((w for w, q in rows.items() if q > 0), key=lambda w: (-rows[w], w)):
-                if left <= 0:
-                    break
-                got = min(left, rows[w])
-                rows[w] -= got
-                left -= got
-                out.append((current, w, int(rid), None, got))
-        if out:
-            yield pd.DataFrame(out, columns=["product_id", "warehouse_id", "request_id", "stock_quantity", "take"])
-    if current is not None:
-        tail = flush()
-        if tail:
-            yield pd.DataFrame(tail, columns=["product_id", "warehouse_id", "request_id", "stock_quantity", "take"])
-
-
-def draw_stock(t: StoreTables, lines: DataFrame, accepted: DataFrame, partitions: int | None = None):
-    """New stock and the takes of accepted checkouts, drawn serially per product.
-
-    Returns (new warehouse_stock, takes(request_id, product_id, warehouse_id, take)).
-    Products without demand keep their rows untouched and never leave the JVM.
-    """
-    active = t.product.filter(F.col("is_active")).select("product_id")
-    demand = lines.join(accepted.select("request_id"), "request_id", "left_semi").filter(
-        F.col("quantity") > 0).join(active, "product_id", "left_semi")
-    wanted = demand.select("product_id").distinct()
-    stock = t.warehouse_stock
-    touched = stock.join(wanted, "product_id", "left_semi")
-    rows = touched.select("product_id", "warehouse_id", F.lit(0).alias("kind"),
-                          F.lit(-1).cast(T.LongType()).alias("request_id"),
-                          F.col("stock_quantity").cast(T.LongType()).alias("qty")).unionByName(
-        demand.select("product_id", F.lit(None).cast(T.LongType()).alias("warehouse_id"), F.lit(1).alias("kind"),
-                      "request_id", F.col("quantity").alias("qty")))
-    n = partitions or int(t.spark.conf.get("spark.sql.shuffle.partitions"))
-    # Partition on a hash of the key, not the key itself: the inputs may look
-    # partitioned by product already (after local shuffle reads they are not),
-    # and a repartition that merely matches them can be dropped by the planner.
-    folded = rows.repartition(n, F.xxhash64("product_id")).sortWithinPartitions(
-        "product_id", "kind", "request_id").mapInPandas(_fold_partition, STOCK_FOLD_SCHEMA)
-    folded = cut(folded, "checkout-stock-drawn")
-    new_rows = folded.filter(F.col("take").isNull()).select(
-        "warehouse_id", "product_id", "stock_quantity")
-    takes = folded.filter(F.col("take").isNotNull()).select("request_id", "product_id", "warehouse_id", "take")
-    new_stock = stock.join(wanted, "product_id", "left_anti").unionByName(new_rows)
-    return new_stock, takes
-
-
 def write_rows(t: StoreTables, result: Checkout, as_of: dt.date, new_only: bool = False,
-               line_base: DataFrame | None = None, drawn: tuple[DataFrame, DataFrame] | None = None):
+               line_base: DataFrame | None = None) -> dict[str, DataFrame]:
     """Orders, lines, payments and stock that the accepted checkouts write.
 
     Order ids are the largest existing order id plus the request id.  Line ids
     continue from the largest existing line id, or from ``line_base`` (a
     one-row frame with column ``_ml``) when lines are written in several
     batches.  With ``new_only`` the order, line and payment tables hold only
-    the new rows.  ``drawn`` gives the new stock and the takes where they are
-    known already.
+    the new rows.
     """
     est = delivery_estimate(t).withColumn("_k", F.lit(1))
     top_order = t.shop_order.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_mo")).withColumn("_k", F.lit(1))
@@ -371,17 +312,11 @@ def write_rows(t: StoreTables, result: Checkout, as_of: dt.date, new_only: bool
     pay = payment_rows(acc).join(acc.select("request_id", "order_id"), "request_id").select(
         "order_id", "payment_method", F.col("payment_time").alias("amount_payment_date"), "payment_states",
         "card_last_four_digits", "cardholder_name", "expiration_date")
-    new_stock, takes = drawn or draw_stock(t, result.lines, result.accepted)
     if new_only:
-        return {"shop_order": orders, "order_line": lines, "payment": pay, "warehouse_stock": new_stock}, takes
+        return {"shop_order": orders, "order_line": lines, "payment": pay, "warehouse_stock": result.stock}
     return {
         "shop_order": t.shop_order.unionByName(orders),
         "order_line": t.order_line.unionByName(lines),
         "payment": t.payment.unionByName(pay),
-        "warehouse_stock": new_stock,
-    }, takes
-
-
-def place_orders(t: StoreTables, as_of: dt.date) -> Checkout:
-    """Decide every checkout request of the log; see the module docstring."""
-    return decide(t, as_of)
+        "warehouse_stock": result.stock,
+    }

@@ -4,48 +4,20 @@ Every request of the log takes effect in request order: a checkout finds what al
 earlier checkouts and stock changes have left.  Setting or removing a stock row
 forgets what was drawn from it, so how much is left depends on which rows earlier
 checkouts drained, not just on how much they took.
-
-The decisions are found by assuming them and correcting them:
-
-1. assume that every checkout whose form is valid is accepted;
-2. fold the carts under that assumption;
-3. go through each product's stock changes and cart lines in request order, taking
-   what accepted checkouts take, and note which lines find too little;
-4. accept exactly the valid checkouts whose lines all found enough, and repeat from 2
-   until nothing changes.
-
-A checkout's outcome depends on earlier requests alone.  So each round settles at
-least the earliest wrong decision for good, and an assumption that confirms itself is
-the serial result.  Mostly a few rounds do.  From the second round on only the
-sessions with a changed decision, and the products in their carts, are gone through
-again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
-from collections.abc import Iterator
-from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.functions.scan import running
-from bazaar.operators.cart import cart_events, fold_carts
-from bazaar.operators.checkout import Checkout, carts_at_checkouts, checkouts, first_failure, index_carts
+from bazaar.operators.checkout import ADD, REMOVE, SET, Checkout, place_orders
 from bazaar.operators.masterdata import decided_additions, decided_settings
-from bazaar.session import cut
 from bazaar.sources.tables import StoreTables, requests
 
-log = logging.getLogger(__name__)
-
-BEFORE_ALL = -(1 << 63)
-# What a row of a product's history does.
-STOCK, ADD, SET, REMOVE, TAKE, ASK = range(6)
-
 
 def stock_changes(t: StoreTables) -> tuple[DataFrame, DataFrame]:
     """(changes, refused) of the log's stock requests, by the rules of the single jobs.
@@ -63,144 +35,10 @@ def stock_changes(t: StoreTables) -> tuple[DataFrame, DataFrame]:
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).filter(named), refused
 
 
-FOLDED = pa.schema([("product_id", pa.int64()), ("request_id", pa.int64()), ("warehouse_id", pa.int64()),
-                    ("amount", pa.int64()), ("fits", pa.bool_())])
-
-
-def _fold_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Go through product histories, sorted by product and request.
-
-    Gives one row per cart line (``fits``), per amount drawn from a stock row
-    (``amount``), and per stock row left at the end (no request).  Holds one
-    product's stock rows at a time.
-    """
-    current, rows, total = None, {}, 0
-    for batch in batches:
-        out = []
-        for product, request, kind, warehouse, amount in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if product != current:
-                out.extend((current, None, w, n, None) for w, n in rows.items())
-                current, rows, total = product, {}, 0
-            if kind in (STOCK, ADD):
-                rows[warehouse] = rows.get(warehouse, 0) + amount
-                total += amount
-            elif kind == SET and warehouse in rows:
-                total += amount - rows[warehouse]
-                rows[warehouse] = amount
-                if not amount:
-                    del rows[warehouse]
-            elif kind == REMOVE:
-                total -= rows.pop(warehouse, 0)
-            elif kind in (TAKE, ASK):
-                fits = amount <= total
-                out.append((product, request, None, None, fits))
-                if kind == TAKE and fits:
-                    total -= amount
-                    for w in sorted((w for w, n in rows.items() if n > 0), key=lambda w: (-rows[w], w)):
-                        if not amount:
-                            break
-                        got = min(amount, rows[w])
-                        rows[w] -= got
-                        amount -= got
-                        out.append((product, request, w, got, None))
-        yield _as_batch(out)
-    yield _as_batch([(current, None, w, n, None) for w, n in rows.items()])
-
-
-def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows, strict=True) if rows else [()] * len(FOLDED)
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, FOLDED, strict=True)], schema=FOLDED)
-
-
-def fold_stock(stock: DataFrame, changes: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every product's history from its stock rows, stock changes and cart lines.
+def place_orders_with_restocking(t: StoreTables, as_of: dt.date) -> tuple[Checkout, DataFrame]:
+    """Decide every checkout of the log between the stock changes around it.
 
-    ``lines`` has request_id, product_id, a positive quantity and accepted.
+    Returns the decided checkouts and the refused stock requests (request_id, reason).
     """
-    n = int(stock.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    history = stock.select(
-        "product_id", F.lit(BEFORE_ALL).alias("request_id"), F.lit(STOCK).alias("kind"), "warehouse_id",
-        F.col("stock_quantity").cast(T.LongType()).alias("amount"))
-    history = history.unionByName(changes).unionByName(lines.select(
-        "product_id", "request_id", F.when(F.col("accepted"), F.lit(TAKE)).otherwise(F.lit(ASK)).alias("kind"),
-        F.lit(None).cast(T.LongType()).alias("warehouse_id"), F.col("quantity").alias("amount")))
-    return history.repartition(n, F.xxhash64("product_id")).sortWithinPartitions("product_id", "request_id").mapInArrow(
-        _fold_histories, "product_id long, request_id long, warehouse_id long, amount long, fits boolean")
-
-
-def _replaced(old: DataFrame | None, new: DataFrame, keys: DataFrame, key: str, name: str) -> DataFrame:
-    """``old`` with all rows of ``keys`` replaced by ``new``."""
-    return new if old is None else cut(old.join(keys, key, "left_anti").unionByName(new), name)
-
-
-@dataclass
-class Restocked:
-    """Decided checkouts, the stock they and the stock requests left, and the refused stock requests."""
-
-    checkout: Checkout
-    stock: DataFrame
-    takes: DataFrame
-    refused: DataFrame
-
-
-def place_orders_with_restocking(t: StoreTables, as_of: dt.date) -> Restocked:
-    """Decide every checkout of the log in request order, between the stock changes around it."""
-    co = cut(checkouts(t, as_of), "checkout-requests")
-    events = cut(cart_events(t), "cart-events")
-    ix = index_carts(events)
     changes, refused = stock_changes(t)
-    changes = cut(changes, "stock-changes")
-    known = cut(t.product.select("product_id", "is_active"), "known-products")
-    stock = t.warehouse_stock
-    slots = cut(ix.slots.join(co.select("request_id", "candidate"), "request_id").withColumn(
-        "accepted", F.col("candidate")), "checkout-slots")
-    lines = folded = None
-    sessions, rounds = slots.select("session_id").distinct(), 0
-    while True:
-        rounds += 1
-        stops = running(slots.join(sessions, "session_id", "left_semi"), ["session_id"], "request_id",
-                        F.when(F.col("accepted"), F.col("j")), "stop", fn="min", descending=True)
-        seen = carts_at_checkouts(ix.spans, cut(stops.withColumn("first", F.col("j")), "checkout-stops"))
-        new_lines = cut(seen.join(slots.select("request_id", "session_id", "accepted"), "request_id").join(
-            known, "product_id", "left").select(
-            "session_id", "request_id", "product_id", "quantity", "accepted", "is_active"), "checkout-carts")
-        # A line that asks for nothing always fits and takes nothing.
-        asked = (F.col("quantity") > 0) & F.col("is_active").isNotNull()
-        stale = new_lines if lines is None else new_lines.unionByName(lines.join(sessions, "session_id", "left_semi"))
-        products = stale.filter(asked).select("product_id").distinct()
-        if folded is None:  # what no cart asks for is restocked all the same
-            products = products.unionByName(changes.select("product_id")).distinct()
-        products = cut(products, "checkout-products")
-        lines = _replaced(lines, new_lines, sessions, "session_id", "checkout-lines")
-        again = [df.join(products, "product_id", "left_semi")
-                 for df in (stock, changes, lines.filter(asked & F.col("is_active")))]
-        folded = _replaced(folded, cut(fold_stock(*again), "stock-histories"), products, "product_id", "stock-folded")
-        # Archived products keep their stock, but none of it can be bought.
-        short = lines.filter(asked & ~F.col("is_active")).select("request_id").unionByName(
-            folded.filter(~F.col("fits")).select("request_id")).distinct().withColumn("_short", F.lit(True))
-        filled = lines.select("request_id").distinct().withColumn("_filled", F.lit(True))
-        found = slots.drop("short", "filled").join(short, "request_id", "left").join(filled, "request_id", "left").select(
-            "session_id", "j", "request_id", "candidate", F.col("accepted").alias("_before"),
-            F.col("_short").isNotNull().alias("short"), F.col("_filled").isNotNull().alias("filled"))
-        slots = cut(found.withColumn("accepted", F.expr("candidate and filled and not short")), "checkout-slots")
-        sessions = cut(slots.filter("accepted != _before").select("session_id").distinct(), "changed-sessions")
-        slots = slots.drop("_before")
-        left = sessions.count()
-        log.info("round %d: decisions of %d sessions changed", rounds, left)
-        if not left:
-            break
-    decided = co.join(slots.select("request_id", "accepted", "short", "filled"), "request_id")
-    outcomes = decided.select("request_id", "session_id", "accepted",
-                              first_failure(F.col("filled"), F.col("short")).alias("reason"))
-    accepted = slots.filter("accepted").select("request_id")
-    result = Checkout(
-        outcomes, lines.filter(F.col("is_active").isNotNull()).select("request_id", "product_id", "quantity"),
-        co.join(accepted, "request_id", "left_semi"), fold_carts(events, accepted))
-    touched = folded.select("product_id").distinct()
-    new_stock = folded.filter("request_id is null").select(
-        "warehouse_id", "product_id", F.col("amount").alias("stock_quantity")).unionByName(
-        stock.join(touched, "product_id", "left_anti").withColumn(
-            "stock_quantity", F.col("stock_quantity").cast(T.LongType())))
-    takes = folded.filter("amount is not null and request_id is not null").select(
-        "request_id", "product_id", "warehouse_id", F.col("amount").alias("take"))
-    return Restocked(result, new_stock, takes, refused)
+    return place_orders(t, as_of, changes), refused

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from bazaar.operators import accounts, cart, catalog, checkout, directory, masterdata, orders, planning, reports, timeseries
+from bazaar.operators import accounts, cart, catalog, checkout, directory, masterdata, orders, planning, reports, restock, timeseries
 from bazaar.sources.snapshot import read_snapshot_table, write_snapshot
 from bazaar.sources.tables import StoreTables
 
@@ -494,18 +494,30 @@ def place_orders(spark: SparkSession, root: str) -> DataFrame:
     stock and the carts left."""
     t = tables(spark, root)
     result = checkout.place_orders(t, DEFAULT_AS_OF)
-    written, takes = checkout.write_rows(t, result, DEFAULT_AS_OF)
-    return publish(spark, "place-orders", {**written, "cart": result.carts, "stock_takes": takes},
+    written = checkout.write_rows(t, result, DEFAULT_AS_OF)
+    return publish(spark, "place-orders", {**written, "cart": result.carts, "stock_takes": result.takes},
                    result.outcomes)
 
 
+def checkout_restock(spark: SparkSession, root: str) -> DataFrame:
+    """Decide every checkout of the restocking log, in which stock changes between
+    checkouts; publish orders, lines, payments, stock, the carts left and the refused
+    stock requests."""
+    t = tables(spark, root)
+    t = t.replace(request_log=spark.read.parquet(f"{root}/restock_log.parquet"))
+    result, refused = restock.place_orders_with_restocking(t, DEFAULT_AS_OF)
+    written = checkout.write_rows(t, result, DEFAULT_AS_OF)
+    return publish(spark, "checkout-restock", {
+        **written, "cart": result.carts, "stock_takes": result.takes, "refused": refused}, result.outcomes)
+
+
 def checkout_batch(spark: SparkSession, root: str) -> DataFrame:
     """Checkout of the whole log as one batch: each request's outcome with the
     order it created and that order's line count and units."""
     t = tables(spark, root)
     result = checkout.place_orders(t, DEFAULT_AS_OF)
-    written, takes = checkout.write_rows(t, result, DEFAULT_AS_OF)
-    target = write_snapshot(spark, {**written, "cart": result.carts, "stock_takes": takes,
+    written = checkout.write_rows(t, result, DEFAULT_AS_OF)
+    target = write_snapshot(spark, {**written, "cart": result.carts, "stock_takes": result.takes,
                                     "outcomes": result.outcomes}, name="checkout-batch")
     outcomes = read_snapshot_table(spark, target, "outcomes")
     new_orders = read_snapshot_table(spark, target, "shop_order")

@@ -110,7 +110,7 @@ def run(spark, rows, active, stock):
     t = build(spark, rows, active, stock)
     result = checkout.place_orders(t, AS_OF)
     got = {r.request_id: r.reason for r in result.outcomes.collect()}
-    written, _ = checkout.write_rows(t, result, AS_OF)
+    written = checkout.write_rows(t, result, AS_OF)
     new_stock = {(r.warehouse_id, r.product_id): r.stock_quantity for r in written["warehouse_stock"].collect()}
     return got, new_stock
 

@@ -13,11 +13,11 @@ from test_checkout import AS_OF, GOOD_CARD, build, form, random_log, serial_mode
 
 def run(spark, rows, active, stock):
     t = build(spark, rows, active, stock)
-    result = restock.place_orders_with_restocking(t, AS_OF)
-    written, takes = checkout.write_rows(t, result.checkout, AS_OF, drawn=(result.stock, result.takes))
-    outcomes = {r.request_id: r.reason for r in result.checkout.outcomes.collect()}
+    result, refused = restock.place_orders_with_restocking(t, AS_OF)
+    written = checkout.write_rows(t, result, AS_OF)
+    outcomes = {r.request_id: r.reason for r in result.outcomes.collect()}
     left = {(r.warehouse_id, r.product_id): r.stock_quantity for r in written["warehouse_stock"].collect()}
-    return outcomes, left, written, takes, result
+    return outcomes, left, written, result.takes, refused
 
 
 def test_refused_then_restocked_then_accepted(spark):
@@ -25,12 +25,12 @@ def test_refused_then_restocked_then_accepted(spark):
     rows = [(1, 1, 9, "cart_add", 1, form(quantity="5")), (2, 1, 9, "checkout", None, pay),
             (3, 8, 9, "add_stock", 1, form(stock_quantity="10"), 1), (4, 1, 9, "checkout", None, pay),
             (5, 8, 9, "add_stock", 1, form(stock_quantity="-1"), 1), (6, 8, 9, "set_stock", 1, form(stock_quantity="x"), 1)]
-    got, left, written, takes, result = run(spark, rows, {1: True}, {(1, 1): 2})
+    got, left, written, takes, refused = run(spark, rows, {1: True}, {(1, 1): 2})
     assert got == {2: "insufficient_stock", 4: None}
     assert left == {(1, 1): 7}
     assert [tuple(r) for r in takes.collect()] == [(4, 1, 1, 5)]
     assert written["order_line"].count() == written["shop_order"].count() == written["payment"].count() == 1
-    assert {tuple(r) for r in result.refused.collect()} == {(5, "bad_quantity"), (6, "bad_quantity")}
+    assert {tuple(r) for r in refused.collect()} == {(5, "bad_quantity"), (6, "bad_quantity")}
 
 
 def test_setting_a_row_forgets_what_was_drawn_from_it(spark):
@@ -40,7 +40,8 @@ def test_setting_a_row_forgets_what_was_drawn_from_it(spark):
             (3, 2, 9, "cart_add", 1, form(quantity="5")), (4, 2, 9, "checkout", None, pay),
             (5, 8, 9, "remove_stock", 1, form(), 2),
             (6, 3, 9, "cart_add", 1, form(quantity="6")), (7, 3, 9, "checkout", None, pay)]
-    got, left, *_ = run(spark, rows, {1: True}, {(1, 1): 10, (2, 1): 8})
+    rows.append((8, 8, 9, "remove_stock", 2, form(), 1))  # a product that no cart asks for
+    got, left, *_ = run(spark, rows, {1: True, 2: True}, {(1, 1): 10, (2, 1): 8, (1, 2): 3})
     assert got == {2: None, 4: None, 7: None}
     assert left == {(1, 1): 1}
 

@@ -12,6 +12,7 @@ from bazaar.sources.tables import StoreTables
 from bazaar.streaming import carts as cart_stream
 from bazaar.streaming import checkout as checkout_stream
 from conftest import data_dir, normalize
+from test_checkout import GOOD_CARD, build, form
 
 AS_OF = dt.date(2026, 11, 1)
 
@@ -59,9 +60,10 @@ def test_cart_stream_equals_batch_with_restart(spark, deal):
     assert got == want
 
 
-def test_checkout_stream_equals_batch(spark):
+@pytest.mark.parametrize("deal", [split_log, shuffled_log])
+def test_checkout_stream_equals_batch(spark, deal):
     root = data_dir("sf0.001")
-    logs = split_log(spark, root, 3)
+    logs = deal(spark, root, 3)
     out = tempfile.mkdtemp(prefix="bazaar-co-stream-")
     checkout_stream.run_checkout_stream(spark, root, f"{out}/batches", f"{out}/ckpt", AS_OF,
                                         files_per_trigger=1, log_path=logs + "/*")
@@ -70,9 +72,22 @@ def test_checkout_stream_equals_batch(spark):
     batch = checkout.place_orders(t, AS_OF)
     want = normalize(batch.outcomes.select("request_id", "accepted", "reason").collect())
     assert got == want
-    written, _ = checkout.write_rows(t, batch, AS_OF)
+    written = checkout.write_rows(t, batch, AS_OF)
     base = StoreTables(spark, root)
     stock_stream = normalize(checkout_stream.stream_stock(spark, f"{out}/batches", base)
                              .select("warehouse_id", "product_id", "stock_quantity").collect())
     stock_batch = normalize(written["warehouse_stock"].select("warehouse_id", "product_id", "stock_quantity").collect())
     assert stock_stream == stock_batch
+
+
+def test_late_request_reopens_decisions(spark, tmp_path):
+    """Two made-up carts want the last unit; the one that checked out first arrives second."""
+    pay = form(address_id="1", **GOOD_CARD)
+    carts = {s: [(i, s, 9, "cart_add", 1, form(quantity="1")), (i + 1, s, 9, "checkout", None, pay)] for s, i in ((1, 1), (2, 8))}
+    base = build(spark, [], {1: True}, {(1, 1): 1})
+    for number, session in enumerate((2, 1, 1)):  # the last batch is delivered again
+        batch = build(spark, carts[session], {1: True}, {}).request_log
+        checkout_stream.process_batch(spark, base, batch, min(number, 1), str(tmp_path), AS_OF)
+    found = {r.request_id: r.reason for r in checkout_stream.stream_outcomes(spark, str(tmp_path)).collect()}
+    assert found == {2: None, 9: "insufficient_stock"}
+    assert len(list(tmp_path.glob("batch-*"))) == 2
