@@ -4,14 +4,15 @@ The model's states are contexts of up to two words.  A context is kept when the
 words that follow it differ enough from those that follow its shorter suffix;
 every word is then predicted by the longest kept suffix of what stands before
 it.  A state gives the followers seen at least LEAST_SEEN times their discounted
-share, and leaves the rest to the words' frequencies in the whole corpus.
+share, and deals out the rest to all words by their frequencies in the whole corpus.
 
 All counts are exact, and no task or driver holds the model.  The texts are cut
-into segments.  A segment sends each of its different runs of one to three words
-once, with its count there, to the run's hash range, and gets back how often the
-run stands in all texts.  In a second exchange it asks in the same way which
-contexts are kept.  However frequent a word is, a hash range gets one number for
-it from each segment.
+into segments, which are written once.  A segment sends each of its different runs
+of one to three words once, with its count there, to the run's hash range, and gets
+back how often the run stands in all texts.  In a second exchange it asks in the same
+way which contexts are kept.  The answers come to the segment's words where they were
+written.  However frequent a word is, a hash range gets one number for it from each
+segment.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.frames import id_remainder
@@ -39,9 +40,10 @@ DISCOUNT = 0.75
 KEY_BITS = 56  # of a run's key; the lowest two are its number of words
 GAIN_STEPS = 16  # a nat's parts in which gains are summed, so that their order does not matter
 
-PIECES = "bucket int, part long, home binary, size long, keys binary, counts binary, gains binary"
+SEGMENTS = "part long, home binary"
+PIECES = "bucket int, part long, size long, keys binary, counts binary, gains binary"
 FREES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-ANSWERS = "bucket int, part long, home binary, size long, counts binary, vocabulary long, trained long"
+ANSWERS = "bucket int, part long, size long, counts binary, vocabulary long, trained long"
 
 
 @dataclass
@@ -86,11 +88,11 @@ def _before(at: np.ndarray) -> np.ndarray:
     return np.concatenate(([-1], at[:-1]))[: len(at)]
 
 
-def _pack(table: pa.Table, tokens: np.ndarray, counts: np.ndarray | None = None) -> bytes:
-    """A segment's texts and words, and what is known of its runs, as bytes."""
+def _pack(table: pa.Table, tokens: np.ndarray) -> bytes:
+    """A segment's texts and words as bytes."""
     different, at = np.unique(tokens, return_inverse=True)
-    numbers = [np.diff(different, prepend=np.uint64(0)), at, np.zeros(0, np.int64) if counts is None else counts]
-    parts = [squeeze(x, w) for x, w in zip(numbers, (7, 4, 6), strict=True)]
+    numbers = [np.diff(different, prepend=np.uint64(0)), at]
+    parts = [squeeze(x, w) for x, w in zip(numbers, (7, 4), strict=True)]
     about = {f"{i}": f"{len(x)}" for i, x in enumerate(numbers)}
     sink = pa.BufferOutputStream()
     whole = pa.table({"texts": [_stream(table)], **{f"n{i}": pa.array([p], pa.binary()) for i, p in enumerate(parts)}})
@@ -106,26 +108,21 @@ def _stream(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(home: bytes) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+def _unpack(home: bytes) -> tuple[pa.Table, np.ndarray]:
     whole = pa.ipc.open_stream(home).read_all()
-    sizes = [int(whole.schema.metadata[b"%d" % i]) for i in range(3)]
-    different, at, counts = (spread(whole[f"n{i}"][0].as_py(), sizes[i], w) for i, w in enumerate((7, 4, 6)))
-    tokens = np.cumsum(different, dtype=np.uint64)[at.astype(np.int64)]
-    return pa.ipc.open_stream(whole["texts"][0].as_py()).read_all(), tokens, counts.astype(np.int64)
+    sizes = [int(whole.schema.metadata[b"%d" % i]) for i in range(2)]
+    different, at = (spread(whole[f"n{i}"][0].as_py(), sizes[i], w) for i, w in enumerate((7, 4)))
+    return pa.ipc.open_stream(whole["texts"][0].as_py()).read_all(), np.cumsum(different, dtype=np.uint64)[at.astype(np.int64)]
 
 
-def _pieces(part: int, home: bytes, keys: np.ndarray, counts: np.ndarray, gains: np.ndarray | None, buckets: int) -> pa.Table:
-    """A segment's sorted keys and their numbers, cut by hash range; one piece has ``home`` too."""
+def _pieces(part: int, keys: np.ndarray, counts: np.ndarray, gains: np.ndarray | None, buckets: int) -> pa.Table:
+    """A segment's sorted keys and their numbers, cut by hash range."""
     range_of = (keys >> np.uint64(KEY_BITS - 32)) * np.uint64(buckets) >> np.uint64(32)
-    cuts = np.searchsorted(range_of, np.arange(buckets + 1, dtype=np.uint64))
-    rows, with_home = [], (part + (part >> 24)) % buckets
-    for bucket, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
-        first = bucket == with_home
-        if a < b or first:
-            rows.append((
-                bucket, part, home if first else None, b - a, squeeze(np.diff(keys[a:b], prepend=np.uint64(0)), 7),
-                squeeze(counts[a:b], 6), None if gains is None else squeeze(gains[a:b], 8)))
-    return _table(PIECES, rows)
+    cuts = np.searchsorted(range_of, np.arange(buckets + 1, dtype=np.uint64)).tolist()
+    return _table(PIECES, [
+        (bucket, part, b - a, squeeze(np.diff(keys[a:b], prepend=np.uint64(0)), 7), squeeze(counts[a:b], 6),
+         None if gains is None else squeeze(gains[a:b], 8))
+        for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b])
 
 
 def _table(schema: str, rows: list[tuple]) -> pa.Table:
@@ -142,7 +139,7 @@ def _answers(rows: list[dict], values: np.ndarray, vocabulary: int = 0, trained:
     """``values``, one for each key of all ``rows``, for the segments that asked."""
     ends = np.cumsum([r["size"] for r in rows])
     return _table(ANSWERS, [
-        (r["bucket"], r["part"], r["home"], r["size"], squeeze(own, 6), 0 if i else vocabulary, 0 if i else trained)
+        (r["bucket"], r["part"], r["size"], squeeze(own, 6), 0 if i else vocabulary, 0 if i else trained)
         for i, (r, own) in enumerate(zip(rows, np.split(values, ends[:-1]), strict=True))])
 
 
@@ -167,11 +164,20 @@ def _keep(table: pa.Table) -> pa.Table:
     return _answers(rows, np.where(gain > 0, given, 0)[at])
 
 
-def _gathered(table: pa.Table) -> tuple[int, bytes, np.ndarray]:
-    """A segment's number, its texts, and the answers in the order of its keys."""
-    rows = sorted(table.to_pylist(), key=lambda r: r["bucket"])
-    home = next(r["home"] for r in rows if r["home"])
-    return rows[0]["part"], home, np.concatenate([spread(r["counts"], r["size"], 6) for r in rows]).astype(np.int64)
+def _gathered(table: pa.Table) -> tuple[int, pa.Table, np.ndarray, list[np.ndarray]]:
+    """A segment's number, texts and words, and the answers of each exchange in the order of its keys."""
+    rows = sorted(table.to_pylist(), key=lambda r: (r["exchange"], r["bucket"] or 0))
+    answers = [[spread(r["counts"], r["size"], 6) for r in rows if r["exchange"] == n] for n in (1, 2)]
+    return rows[0]["part"], *_unpack(rows[0]["home"]), [
+        np.concatenate([np.empty(0, np.uint64), *a]).astype(np.int64) for a in answers]
+
+
+def _at_home(segments: DataFrame, *answers: DataFrame) -> GroupedData:
+    """The segments with the answers of each exchange, for ``_gathered``."""
+    found = segments.withColumn("exchange", F.lit(0))
+    for number, own in enumerate(answers, 1):
+        found = found.unionByName(own.drop("vocabulary", "trained").withColumn("exchange", F.lit(number)), allowMissingColumns=True)
+    return found.groupBy("part")
 
 
 def _asked(runs: Runs, n: np.ndarray) -> np.ndarray:
@@ -194,20 +200,17 @@ def score(docs: DataFrame, key: str, text: str, trains: str) -> DataFrame:
     """(key, trains, n_tokens, n_known, train_tokens, base_score, score) per text.
 
     The model learns from the rows where the column ``trains`` is true.  A null
-    or empty text has only its end.  base_score is by word frequencies alone.
+    or empty text has only its end.  Rows that repeat are texts of their own, and an
+    empty table gives no rows.  base_score is by word frequencies alone.
     """
     buckets = RANGES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, waiting, total = TaskContext.get().partitionId() << 24, [], 0
 
-        def send() -> Iterator[pa.RecordBatch]:
-            texts, tokens = pa.concat_tables([w[0] for w in waiting]), np.concatenate([w[1] for w in waiting])
-            sizes = texts["n"].to_numpy()
-            runs = _runs(tokens, sizes)
-            trained = np.repeat(texts["trains"].to_numpy(), sizes)
-            counts = sum(np.bincount(at[trained & (at >= 0)], minlength=len(runs.keys)) for at in runs.at)
-            yield from _pieces(part, _pack(texts, tokens), runs.keys, counts, None, buckets).to_batches()
+        def close() -> list[pa.RecordBatch]:
+            home = _pack(pa.concat_tables([w[0] for w in waiting]), np.concatenate([w[1] for w in waiting]))
+            return _table(SEGMENTS, [(part, home)]).to_batches()
 
         for batch in batches:
             for found in words(batch.column(1)):
@@ -216,18 +219,28 @@ def score(docs: DataFrame, key: str, text: str, trains: str) -> DataFrame:
                 waiting.append((texts, np.insert(found.hashes >> np.uint64(8), found.offsets[1:], END)))
                 total += len(waiting[-1][1])
                 if total >= SEGMENT:
-                    yield from send()
+                    yield from close()
                     part, waiting, total = part + 1, [], 0
         if waiting:
-            yield from send()
+            yield from close()
 
-    counted = _written(docs.select(key, text, trains).mapInArrow(send_counts, PIECES).groupBy("bucket").applyInArrow(_count, ANSWERS), "run-counts")
+    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, home in zip(*batch.columns, strict=True):
+                texts, tokens = _unpack(home.as_py())
+                sizes = texts["n"].to_numpy()
+                runs = _runs(tokens, sizes)
+                trained = np.repeat(texts["trains"].to_numpy(), sizes)
+                counts = sum(np.bincount(at[trained & (at >= 0)], minlength=len(runs.keys)) for at in runs.at)
+                yield from _pieces(part.as_py(), runs.keys, counts, None, buckets).to_batches()
+
+    segments = cut(docs.select(key, text, trains).mapInArrow(cut_segments, SEGMENTS), "word-segments")
+    counted = _written(segments.mapInArrow(send_counts, PIECES).groupBy("bucket").applyInArrow(_count, ANSWERS), "run-counts")
     vocabulary, trained = counted.agg(F.coalesce(F.sum("vocabulary"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0))).first()
     rest = float(np.log10(trained + vocabulary + 1))
 
     def send_gains(table: pa.Table) -> pa.Table:
-        part, home, answer = _gathered(table)
-        texts, tokens, _ = _unpack(home)
+        part, texts, tokens, (answer, _) = _gathered(table)
         runs, n = _runs(tokens, texts["n"].to_numpy()), answer >> 1
         given, gains = np.zeros(len(n), np.int64), np.zeros(len(n), np.int64)
         for size in (1, 2):
@@ -242,12 +255,11 @@ def score(docs: DataFrame, key: str, text: str, trains: str) -> DataFrame:
             np.add.at(given, context, np.rint(4 * (own - DISCOUNT)).astype(np.int64))
             np.add.at(gains, context, np.rint(GAIN_STEPS * gain).astype(np.int64))
         asked = _asked(runs, n)
-        return _pieces(part, _pack(texts, tokens, n), runs.keys[asked], given[asked], gains[asked], buckets)
+        return _pieces(part, runs.keys[asked], given[asked], gains[asked], buckets)
 
     def add_up(table: pa.Table) -> pa.Table:
-        _, home, answer = _gathered(table)
-        texts, tokens, n = _unpack(home)
-        sizes = texts["n"].to_numpy()
+        _, texts, tokens, (counts, answer) = _gathered(table)
+        n, sizes = counts >> 1, texts["n"].to_numpy()
         runs = _runs(tokens, sizes)
         given = np.zeros(len(n) + 1)  # the last is for places without a context
         given[_asked(runs, n)] = answer / 4
@@ -259,7 +271,8 @@ def score(docs: DataFrame, key: str, text: str, trains: str) -> DataFrame:
             here = np.flatnonzero(free & (given[context] > 0))
             total, seen = n[context[here]], n[runs.at[size][here]]
             left = np.maximum(1 - given[context[here]] / total, 1e-12)
-            own[here] = np.where(seen >= LEAST_SEEN, np.log10(np.maximum(seen - DISCOUNT, 0.25) / total), np.log10(left) + base[here])
+            known = np.where(seen >= LEAST_SEEN, (seen - DISCOUNT) / total, 0)
+            own[here] = np.log10(known + left * 10 ** base[here])
             free[here] = False
         row = np.repeat(np.arange(len(sizes)), sizes)
         sums = [np.bincount(row, x, len(sizes)) for x in (single > 0, base, own)]
@@ -267,10 +280,10 @@ def score(docs: DataFrame, key: str, text: str, trains: str) -> DataFrame:
             "key": texts["key"], "trains": texts["trains"], "n_tokens": texts["n"], "n_known": pa.array(sums[0].astype(np.int64)),
             "train_tokens": pa.array(np.full(len(sizes), trained)), "base_score": pa.array(sums[1]), "score": pa.array(sums[2])})
 
-    kept = _written(counted.groupBy("part").applyInArrow(send_gains, PIECES).groupBy("bucket").applyInArrow(_keep, ANSWERS), "states")
+    kept = _written(_at_home(segments, counted).applyInArrow(send_gains, PIECES).groupBy("bucket").applyInArrow(_keep, ANSWERS), "states")
     kind = docs.schema[key].dataType.simpleString()
     schema = f"key {kind}, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return kept.groupBy("part").applyInArrow(add_up, schema).withColumnRenamed("key", key)
+    return _at_home(segments, counted, kept).applyInArrow(add_up, schema).withColumnRenamed("key", key)
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

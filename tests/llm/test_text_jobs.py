@@ -181,10 +181,9 @@ def suffix_tree_scores(data):
         for i in range(len(w)):
             base = np.log10((n[(w[i],)] + 1) / (total + different + 1))
             context = next((c for c in (tuple(w[i - 2: i]) if i > 1 else (), (w[i - 1],) if i else ()) if c and gain[c] > 0), None)
-            if context and n[(*context, w[i])] > 1:
-                base = np.log10((n[(*context, w[i])] - 0.75) / n[context])
-            elif context:
-                base += np.log10(max(1 - given[context] / n[context], 1e-12))
+            if context:
+                seen, left = n[(*context, w[i])], max(1 - given[context] / n[context], 1e-12)
+                base = np.log10((seen - 0.75 if seen > 1 else 0) / n[context] + left * 10 ** base)
             out[key] += base
     return out
 
@@ -195,6 +194,7 @@ def test_suffix_tree_counts_every_follower(spark):
     docs = spark.createDataFrame([*data, (900, None, True)], "doc_id long, text string, trains boolean").repartition(5)
     found = {r.doc_id: r.score for r in suffix_tree.score(docs, "doc_id", "text", "trains").collect()}
     assert found == pytest.approx(suffix_tree_scores([*data, (900, None, True)]))
+    assert suffix_tree.score(docs.limit(0), "doc_id", "text", "trains").count() == 0
 
 
 def test_suffix_tree_keeps_rare_followers_of_a_large_corpus(spark):
@@ -240,5 +240,5 @@ def test_licence_notices_are_found_among_prose(spark):
 
 def test_a_frequent_word_is_sent_once_for_each_segment():
     runs = suffix_tree._runs(np.full(100_000, 7, np.uint64), np.array([60_000, 40_000]))
-    sent = suffix_tree._pieces(0, b"", runs.keys, np.full(3, 100_000), None, 4)
+    sent = suffix_tree._pieces(0, runs.keys, np.full(3, 100_000), None, 4)
     assert sum(sent["size"].to_pylist()) == 3
