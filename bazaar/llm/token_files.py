@@ -28,8 +28,8 @@ from bazaar.session import scratch_path
 BLOCK = 1 << 20  # ids coded on their own
 SEGMENT = 3_000_000  # ids from which on a segment is closed
 END = 1  # id that ends every document
-KNOWN = 2_000_000  # ids of known words that a task keeps
-PLACES = 1 << 19  # known words that can be looked up
+KNOWN = 16_000_000  # ids of known words that a Python process keeps, from task to task
+PLACES = 1 << 22  # known words that can be looked up
 
 
 class WordEncoder:
@@ -46,8 +46,8 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes, self.starts = np.zeros(PLACES, np.uint64), np.zeros(PLACES, np.int64)
-        self.counts, self.ids = np.zeros(PLACES, np.int64), np.empty(0, np.uint16)
+        self.hashes, self.starts = np.zeros(PLACES, np.uint64), np.zeros(PLACES, np.int32)
+        self.counts, self.ids = np.zeros(PLACES, np.int32), np.empty(0, np.uint16)
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, ids per row) of all rows of a text column, END after each row."""
