@@ -32,7 +32,7 @@ from bazaar.llm.words import mix, words
 from bazaar.session import cut
 
 END = np.uint64(0x5EED)  # stands after every text
-SEGMENT = 1_000_000  # words that exchange their counts together
+SEGMENT = 700_000  # words that exchange their counts together
 RANGES = 4  # hash ranges for each shuffle partition; a task holds one at a time
 LEAST_SEEN = 2  # times that a known follower stands after its context
 LEAST_GAIN = 6.0  # nats that a context must win for each of its followers
