@@ -139,8 +139,8 @@ def _fold_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Go through product histories, sorted by product and request.
 
     Gives one row per cart line (``fits``), per amount drawn from a stock row
-    (``amount``), and per stock row left at the end (no request).  Holds one
-    product's stock rows at a time.
+    (``amount`` and ``fits``), per change of a stock row (by ``amount``), and per
+    stock row left at the end (no request).  Holds one product's stock rows at a time.
     """
     current, rows, total = None, {}, 0
     for batch in batches:
@@ -149,17 +149,19 @@ def _fold_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if product != current:
                 out.extend((current, None, w, n, None) for w, n in rows.items())
                 current, rows, total = product, {}, 0
-            if kind in (STOCK, ADD):
-                rows[warehouse] = rows.get(warehouse, 0) + amount
-                total += amount
-            elif kind == SET and warehouse in rows:
-                total += amount - rows[warehouse]
-                rows[warehouse] = amount
-                if not amount:
-                    del rows[warehouse]
-            elif kind == REMOVE:
-                total -= rows.pop(warehouse, 0)
-            elif kind in (TAKE, ASK):
+            if kind in (STOCK, ADD, SET, REMOVE):
+                old = rows.get(warehouse, 0)
+                if kind in (STOCK, ADD):
+                    rows[warehouse] = old + amount
+                elif kind == REMOVE or not amount:
+                    rows.pop(warehouse, None)
+                elif warehouse in rows:
+                    rows[warehouse] = amount
+                change = rows.get(warehouse, 0) - old
+                total += change
+                if change and kind != STOCK:
+                    out.append((product, request, warehouse, change, None))
+            else:
                 fits = amount <= total
                 out.append((product, request, None, None, fits))
                 if kind == TAKE and fits:
@@ -170,7 +172,7 @@ def _fold_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                         got = min(amount, rows[w])
                         rows[w] -= got
                         amount -= got
-                        out.append((product, request, w, got, None))
+                        out.append((product, request, w, got, True))
         yield _as_batch(out)
     yield _as_batch([(current, None, w, n, None) for w, n in rows.items()])
 
@@ -272,7 +274,7 @@ def place_orders(t: StoreTables, as_of: dt.date, changes: DataFrame | None = Non
         "warehouse_id", "product_id", F.col("amount").alias("stock_quantity")).unionByName(
         stock.join(touched, "product_id", "left_anti").withColumn(
             "stock_quantity", F.col("stock_quantity").cast(T.LongType())))
-    takes = folded.filter("amount is not null and request_id is not null").select(
+    takes = folded.filter("amount is not null and fits").select(
         "request_id", "product_id", "warehouse_id", F.col("amount").alias("take"))
     return Checkout(
         outcomes, lines.filter(F.col("is_active").isNotNull()).select("request_id", "product_id", "quantity"),

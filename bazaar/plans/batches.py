@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.operators import accounts, masterdata
+from bazaar.operators import accounts, inorder, masterdata
 from bazaar.operators.changes import Change
 from bazaar.session import cut
 from bazaar.sources.tables import StoreTables, requests
@@ -69,7 +69,12 @@ def apply_account_changes(t: StoreTables, as_of: dt.date, checkpoint: bool = Tru
 
 def apply_admin_changes(t: StoreTables, as_of: dt.date, checkpoint: bool = True):
     """One batch of admin requests over products, categories, warehouses,
-    stock, suppliers, links and people."""
+    stock, suppliers, links and people.
+
+    Added and edited entities come first.  Then stock, supplier links, and archiving and
+    restoring take effect in request order, whatever their types: see
+    ``bazaar.operators.inorder``.
+    """
     steps = [
         (["add_category"], masterdata.add_categories),
         (["update_category"], masterdata.update_categories),
@@ -77,23 +82,13 @@ def apply_admin_changes(t: StoreTables, as_of: dt.date, checkpoint: bool = True)
         (["update_product"], masterdata.update_products),
         (["add_warehouse"], masterdata.add_warehouses),
         (["update_warehouse"], masterdata.update_warehouses),
-        (["add_stock"], masterdata.add_stock),
-        (["set_stock"], masterdata.set_stock),
-        (["remove_stock"], masterdata.remove_stock),
         (["add_supplier"], masterdata.add_suppliers),
         (["update_supplier"], masterdata.update_suppliers),
-        (["link_supplier"], masterdata.link_supplier_products),
-        (["unlink_supplier"], masterdata.unlink_supplier_products),
         (["add_user"], lambda s: accounts.register_users(s, as_of, actions=("add_user",))),
-        (["archive_product"], masterdata.archive_products),
-        (["archive_category"], masterdata.archive_categories),
-        (["archive_warehouse"], masterdata.archive_warehouses),
-        (["archive_supplier"], masterdata.archive_suppliers),
-        (["archive_user"], masterdata.archive_users),
-        (["restore_user", "restore_product", "restore_supplier", "restore_warehouse"], masterdata.restore_entities),
-        (["restore_category"], masterdata.restore_categories),
     ]
-    return _run(t, steps, checkpoint)
+    t, outcomes = _run(t, steps, checkpoint)
+    tables, ordered = inorder.apply_in_order(t)
+    return t.replace(**tables), outcomes.unionByName(ordered)
 
 
 def with_actions(t: StoreTables, outcomes: DataFrame) -> DataFrame:
