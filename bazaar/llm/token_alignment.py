@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from bazaar.llm.units import BYTE_CHARACTERS, PIECES, spaced_parts
 from bazaar.session import cut
 
-SEGMENT = 12 << 20  # characters of text from which on a segment is closed
+SEGMENT = 6 << 20  # characters of text from which on a segment is closed
 PARTS = 40_000  # parts aligned at once
 PAIR = 1 << 32  # a pair of ids is first * PAIR + second
 BIG = 1 << 12  # links from which on a group's repeated ids are counted first
