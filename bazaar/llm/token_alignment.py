@@ -30,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bazaar.llm.packing import spread, squeeze
 from bazaar.llm.units import BYTE_CHARACTERS, PIECES, spaced_parts
 from bazaar.session import cut
 
@@ -200,9 +201,9 @@ SEGMENT_COLUMNS = {
     "rows": ("array<struct<key: long, n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string, n_parts: int>>",
              pa.list_(pa.struct([("key", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
                                  ("n_links", pa.int64()), ("groups_sha256", pa.string()), ("n_parts", pa.int32())]))),
-    "parts": ("array<int>", pa.list_(pa.int32())),  # the parts of all rows, one row after the other
-    "link_part": ("array<int>", pa.list_(pa.int32())), "link_pair": ("array<int>", pa.list_(pa.int32())),
-    "link_times": ("array<int>", pa.list_(pa.int32())),
+    "parts": ("binary", pa.binary()),  # the parts of all rows, one row after the other
+    "links": ("binary", pa.binary()),  # the part, pair and times of each link: all parts, then all pairs, then all times
+    "n_links": ("int", pa.int32()),
     "pairs": ("array<struct<pair: long, docs: long>>", pa.list_(pa.struct([("pair", pa.int64()), ("docs", pa.int64())]))),
 }
 
@@ -248,7 +249,8 @@ def _segment(aligner: Aligner, keys: list, texts: list[np.ndarray], known: list[
     names = ["key", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_parts"]
     return {
         "rows": [dict(zip(names, row, strict=True)) for row in zip(keys, *per_row, digests, counts.tolist(), strict=True)],
-        "parts": parts, "link_part": found.part, "link_pair": place, "link_times": found.times,
+        "parts": squeeze(parts, 4), "links": squeeze(np.concatenate([found.part, place, found.times]), 4),
+        "n_links": len(found.part),
         "pairs": [{"pair": p, "docs": d} for p, d in zip(pairs.tolist(), docs.tolist(), strict=True)],
     }
 
@@ -321,17 +323,18 @@ def aligned_texts(docs: DataFrame, first: str, second: str, key: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                rows, parts, part, pair, times, found = (batch.column(c)[i].values for c in range(6))
-                place, docs, best = found.flatten() if found is not None else (pa.array([], pa.int64()),) * 3
+                rows, parts, links, n_links, found = (batch.column(c)[i] for c in range(5))
+                *columns, counts = rows.values.flatten()
+                parts = spread(parts.as_py(), int(counts.to_numpy().sum()), 4).astype(np.int64)
+                part, pair, times = spread(links.as_py(), 3 * n_links.as_py(), 4).astype(np.int64).reshape(3, -1)
+                place, docs, best = found.values.flatten() if found.is_valid else (pa.array([], pa.int64()),) * 3
                 of_pair = np.zeros((2, len(place)), np.int64)
                 of_pair[:, place.to_numpy()] = docs.to_numpy(), best.cast(pa.int64()).to_numpy()
-                part, pair, parts = part.to_numpy(), pair.to_numpy(), parts.to_numpy()
                 known = int(part.max()) + 1 if len(part) else 0
                 known = max(known, int(parts.max()) + 1 if len(parts) else 0)
-                *columns, counts = rows.flatten()
                 sums = np.zeros((2, known), np.int64)
                 for total, values in zip(sums, of_pair, strict=True):
-                    np.add.at(total, part, values[pair] * times.to_numpy())
+                    np.add.at(total, part, values[pair] * times)
                 totals, bests = (pa.array(_sums(s[parts], counts.to_numpy())) for s in sums)
                 yield pa.RecordBatch.from_arrays(
                     [*columns, bests, totals],
@@ -340,7 +343,7 @@ def aligned_texts(docs: DataFrame, first: str, second: str, key: str = "doc_id",
     schema = ("key long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
               "n_best long, count_sum long")
     back = segments.join(answers, ["task", "segment"], "left").select(
-        "rows", "parts", "link_part", "link_pair", "link_times", "answers")
+        "rows", "parts", "links", "n_links", "answers")
     return back.mapInArrow(run, schema).select(
         F.col("key").alias(key), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
