@@ -1,115 +1,202 @@
 """Removing passages that stand in earlier texts, by winnowing over line hashes.
 
-From every line on, the shortest run of lines with LEAST_WORDS words is a
-window.  Its smallest line hash marks the window's place, and the hash of the
-whole window is its fingerprint; so every repeated run of that many words has a
-fingerprint in common with each of its copies.  Each fingerprint is joined with
-its first place in the corpus, the match is extended line by line to both
-sides, and the later copy is deleted.  Lines without a word take no part.
+Line breaks move when a text is copied or wrapped anew, so a line here is any run
+of LINE words, wherever it starts.  Of the lines in every window of LEAST_WORDS
+words the one with the smallest hash is the window's mark, and equal windows have
+equal marks.  Neighbouring windows mostly share their mark; together they are a
+stretch, and only the stretches' hashes and marks are exchanged, one for about
+twenty words.
+
+A stretch that stands in an earlier place as a whole is repeated.  At the ends of
+a repeated passage the stretches differ, but their marks are still found twice.
+There the match is extended word by word: each window of one such stretch of every
+kind is compared with those of the others.  So every repeated window is found, and
+none that is not repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.words import BASE, mix, words
+from bazaar.llm.frames import without
+from bazaar.llm.words import BASE, Words, mix, words
 from bazaar.session import cut
 
 LEAST_WORDS = 50
+LINE = 8
 
 
-def line_table(docs: DataFrame, text: str, least: int = LEAST_WORDS) -> DataFrame:
-    """Per row of ``docs`` (column _row): line numbers and hashes, windows and their marks."""
+def _run_hashes(found: Words) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of (first words, end words) that hashes the runs between them."""
+    n = len(found.hashes)
+    up = np.cumprod(np.full(n, BASE, np.uint64))
+    down = np.cumprod(np.full(n, pow(BASE, -1, 1 << 64), np.uint64))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(found.hashes * up)))
+    return lambda first, end: mix((sums[end] - sums[first]) * down[first])
+
+
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Position of the smallest of every ``width`` neighbours; of equal ones the first."""
+
+    def better(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.where(values[b] < values[a], b, a)
+
+    best, reach = np.arange(len(values)), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        best = better(best[:-step], best[step:])
+        reach += step
+    return best
+
+
+def _stretches(found: Words, least: int) -> tuple[np.ndarray, ...]:
+    """(first window, last window, mark's hash, hash of all words) of every stretch."""
+    n, line = len(found.hashes), min(LINE, least)
+    inside = np.arange(n) + least <= np.repeat(found.offsets[1:], found.counts)
+    windows = np.flatnonzero(inside)
+    if not len(windows):
+        return windows, windows, found.hashes[:0], found.hashes[:0]
+    hashes = _run_hashes(found)
+    at = np.arange(n - line + 1)
+    lines = hashes(at, at + line)
+    marks = smallest(lines, least - line + 1)[windows]
+    edges = np.flatnonzero(np.diff(marks, prepend=-1))
+    first, last = windows[edges], windows[np.append(edges[1:], len(windows)) - 1]
+    return first, last, lines[marks[edges]], hashes(first, last + least)
+
+
+def stretch_table(rows: DataFrame, least: int) -> DataFrame:
+    """The stretches of every text of ``rows`` (id, key, text), by word number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column(1)
-            for found, lines in zip(words(column, lower=False), words(column, b"\n", lower=False), strict=True):
-                count = len(lines.counts)
-                n = np.searchsorted(found.starts, lines.ends) - np.searchsorted(found.starts, lines.starts)
-                breaks = np.concatenate(([0], np.cumsum(lines.data == 0x0A)))
-                sizes = np.zeros(count + 1, np.int64)
-                worded = n > 0
-                rows, hashes, n = lines.rows[worded], lines.hashes[worded], n[worded]
-                # A line's number: the breaks before it, less those of earlier rows.
-                lengths = pc.fill_null(pc.binary_length(column.slice(found.first_row, count)), 0).to_numpy(zero_copy_only=False)
-                sizes[1:] = np.cumsum(lengths)
-                number = breaks[lines.starts[worded]] - breaks[sizes[rows]]
-                edges = np.searchsorted(rows, np.arange(count + 1))
-                total = np.concatenate(([0], np.cumsum(n)))
-                ends = np.searchsorted(total, total[:-1] + least)  # end of the window from each line
-                good = np.flatnonzero(ends <= edges[rows + 1])
-                powers = np.cumprod(np.full(len(n) + 1, BASE, np.uint64))
-                sums = np.concatenate(([np.uint64(0)], np.cumsum(hashes * powers[:-1])))
-                inverse = np.cumprod(np.full(len(n) + 1, pow(BASE, -1, 1 << 64), np.uint64))
-                prints = mix((sums[ends[good]] - sums[good]) * inverse[good])
-                marks = np.array([a + int(np.argmin(hashes[a:b])) for a, b in zip(good.tolist(), ends[good].tolist(), strict=True)], np.int64)
-                own = np.searchsorted(good, edges)
-                lists = lambda values, at: pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values.astype(np.int64)))
+            for found in words(batch.column(1), lower=False):
+                first, last, mark, whole = _stretches(found, least)
+                row = found.rows[first]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(found.first_row, count), lists(number, edges), lists(hashes.view(np.int64), edges),
-                    lists(prints.view(np.int64), own), lists(marks - edges[rows[marks]] if len(marks) else marks, own)],
-                    names=["_row", "numbers", "hashes", "prints", "marks"])
+                    batch.column(0).take(pa.array(row + found.first_row)), pa.array(first - found.offsets[row]),
+                    pa.array(last - found.offsets[row]), pa.array(mark.view(np.int64)), pa.array(whole.view(np.int64))],
+                    names=["place", "first", "last", "mark", "whole"])
+
+    place = F.struct("key", "id").alias("place")
+    schema = rows.select(place, *[F.lit(0).cast("long").alias(c) for c in ("first", "last", "mark", "whole")]).schema
+    return rows.select(place, "text").mapInArrow(run, schema)
 
-    return docs.select("_row", text).mapInArrow(
-        run, "_row long, numbers array<long>, hashes array<long>, prints array<long>, marks array<long>")
 
+def window_table(rows: DataFrame, least: int) -> DataFrame:
+    """Hashes of the windows that ``wanted`` (first and last ones, in turn) names in each text."""
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Line numbers of the runs around pairs of equal lines."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in words(batch.column(1), lower=False):
+                hashes, offsets = _run_hashes(found), found.offsets
+                for i, start in enumerate(offsets[:-1]):
+                    spans = batch.column(2)[found.first_row + i].values.to_numpy().reshape(-1, 2)
+                    sizes = spans[:, 1] - spans[:, 0] + 1
+                    at = np.arange(sizes.sum()) + np.repeat(spans[:, 0] - np.cumsum(sizes) + sizes, sizes)
+                    place = batch.column(0).take(pa.array(np.full(len(at), found.first_row + i)))
+                    window = hashes(at + start, at + start + least).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([place, pa.array(at), pa.array(window)], names=["place", "first", "window"])
+
+    place = F.struct("key", "id").alias("place")
+    schema = rows.select(place, *[F.lit(0).cast("long").alias(c) for c in ("first", "window")]).schema
+    return rows.select(place, "text", "wanted").mapInArrow(run, schema)
+
+
+def _repeated_spans(rows: DataFrame, least: int) -> DataFrame:
+    """(id, first word, end word) of runs that stand in an earlier place; they may overlap."""
+    stretches = cut(stretch_table(rows, least), "stretches")
+    here = F.struct("place", "first")
+    kinds = cut(
+        stretches.groupBy("mark", "whole").agg(F.min(F.struct("place", "first", "last")).alias("head"), F.count("*").alias("n")),
+        "kinds")
+    heads = kinds.where("n > 1").select("mark", "whole", F.struct("head.place", "head.first").alias("head"))
+    copies = stretches.join(heads, ["mark", "whole"]).where(here > F.col("head"))
+
+    unlike = kinds.groupBy("mark").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    wanted = (
+        kinds.join(unlike, "mark", "left_semi").groupBy(F.col("head.place.id").alias("id"))
+        .agg(F.flatten(F.collect_list(F.array("head.first", "head.last"))).alias("wanted"))
+    )
+    windows = cut(window_table(rows.join(wanted, "id"), least), "windows")
+    earliest = windows.groupBy("window").agg(F.min(here).alias("head"), F.count("*").alias("n")).where("n > 1")
+    ends = windows.join(earliest, "window").where(here > F.col("head"))
+    return copies.select("place.id", "first", (F.col("last") + least).alias("end")).unionByName(
+        ends.select("place.id", "first", (F.col("first") + least).alias("end")))
+
+
+def _joined(spans: np.ndarray) -> np.ndarray:
+    """Spans (first, end) in order, with those that touch made one."""
+    spans = spans[np.argsort(spans[:, 0], kind="stable")]
+    reach = np.maximum.accumulate(spans[:, 1])
+    new = np.flatnonzero(np.append(True, spans[1:, 0] > reach[:-1]))
+    return np.column_stack((spans[new, 0], reach[np.append(new[1:], len(spans)) - 1]))
+
+
+def _without(data: bytes, starts: np.ndarray, ends: np.ndarray, spans: np.ndarray) -> bytes:
+    """``data`` less the words of ``spans``, each with one separator beside it."""
+    kept, at = [], 0
+    for first, end in spans.tolist():
+        low, high = int(starts[first]), int(ends[end - 1])
+        before, after = data[max(low - 1, at): low], data[high: high + 1]
+        if not after or (after == b"\n" and before not in (b"", b"\n")):
+            low -= len(before)
+        else:
+            high += 1
+        kept.append(data[at: low])
+        at = high
+    return b"".join([*kept, data[at:]])
+
+
+def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the spans out of the texts; without any a text stays as it is."""
     for batch in batches:
-        out = []
-        for row in batch.to_pylist():
-            own, theirs, a, b = row["hashes"], row["first_hashes"], row["mark"], row["first_mark"]
-            low = 0
-            while low < min(a, b) and own[a - low - 1] == theirs[b - low - 1]:
-                low += 1
-            high = 1
-            while a + high < len(own) and b + high < len(theirs) and own[a + high] == theirs[b + high]:
-                high += 1
-            out.append(row["numbers"][a - low: a + high])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(pa.int64()))], names=["_row", "lines"])
+        texts, lists = [], []
+        for text, spans in zip(batch.column(1), batch.column(2), strict=True):
+            if not spans.is_valid:
+                texts.append(text.as_py())
+                lists.append([])
+                continue
+            joined = _joined(spans.values.to_numpy().reshape(-1, 2))
+            (found,) = words(pa.array([text.as_py()], pa.large_string()), lower=False)
+            texts.append(_without(found.data.tobytes(), found.starts, found.ends, joined).decode())
+            lists.append(joined.ravel().tolist())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(texts, pa.string()), pa.array(lists, pa.list_(pa.int64()))],
+            names=["others", "text", "removed_spans"])
 
 
 def remove_repeated_runs(docs: DataFrame, key: str, text: str = "text", least: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``, and removed_lines added.
-
-    A run of lines with at least ``least`` words goes wherever it stands in a
-    text of a smaller ``key``, or earlier in the same text; lines next to it that
-    are repeated with it go too.  Of rows with equal keys one counts as the
-    earlier.  removed_lines has the numbers (from 0) of the lines that went.  A
-    null or empty text stays as it is.
+    """``docs`` with repeated passages cut out of ``text``, and removed_spans added.
+
+    A word goes if it is in a run of ``least`` words that also stands in a text of
+    a smaller ``key`` (null first), or starts earlier in the same text; line breaks
+    and other blanks between words make no difference, upper and lower case do.
+    With a passage goes one blank beside it.  Of rows with equal keys one counts as
+    the earlier, so that of repeated rows one keeps its text.  removed_spans has
+    the numbers (from 0) of the first word that went and of the next that did not,
+    for each passage in turn.  A null or shorter text stays as it is, an empty
+    table gives an empty one, and a column removed_spans of ``docs`` is replaced.
     """
-    docs = cut(docs.drop("removed_lines").withColumn("_row", F.monotonically_increasing_id()), "rows")
-    lines = cut(line_table(docs, text, least).join(docs.select("_row", F.col(key).alias("_key")), "_row"), "lines")
-    places = lines.select("_key", "_row", F.explode(F.arrays_zip("prints", "marks")).alias("p"))
-    places = places.select("_key", "_row", F.col("p.prints").alias("print"), F.col("p.marks").alias("mark"))
-    place = F.struct("_key", "_row", "mark")
-    first = places.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = places.join(first, "print").where(place > F.col("first")).select(
-        "_row", "mark", F.col("first._row").alias("first_row"), F.col("first.mark").alias("first_mark"))
-    # Matches along the same two runs lead to the same lines: the first is enough
-    # unless the runs are broken in between, which another mark then shows.
-    later = later.distinct()
-    runs = (
-        later.join(lines.select("_row", "numbers", "hashes"), "_row")
-        .join(lines.select(F.col("_row").alias("first_row"), F.col("hashes").alias("first_hashes")), "first_row")
-        .select("_row", "mark", "first_mark", "numbers", "hashes", "first_hashes")
-        .mapInArrow(_repeated, "_row long, lines array<long>")
-    )
-    gone = runs.groupBy("_row").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("removed_lines"))
-    found = docs.join(gone, "_row", "left").drop("_row")
-    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("removed_lines", i.cast("long")))
-    found = found.withColumn(text, F.when(F.col("removed_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
-    return found.withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<bigint>")))
+    docs = without(docs, ["removed_spans"])
+    others = [c for c in docs.columns if c != text]
+    rows = cut(docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in others]).alias("others"), F.col(f"`{key}`").alias("key"),
+        F.col(f"`{text}`").alias("text"), F.monotonically_increasing_id().alias("id")), "rows")
+    gone = _repeated_spans(rows.select("id", "key", "text"), least)
+    gone = gone.groupBy("id").agg(F.flatten(F.collect_list(F.array("first", "end"))).alias("spans"))
+    found = rows.join(gone, "id", "left").select("others", "text", "spans")
+    schema = found.select("others", "text", F.col("spans").alias("removed_spans")).schema
+    found = found.mapInArrow(_cut_texts, schema)
+    columns = [F.col("text").alias(c) if c == text else F.col(f"others.`{c}`") for c in docs.columns]
+    return found.select(*columns, "removed_spans")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """Every document less the passages that stand in earlier ones."""
+    """Every document less the passages of 50 words or more that stand in earlier ones."""
     return remove_repeated_runs(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"), "doc_id")

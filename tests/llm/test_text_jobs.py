@@ -154,6 +154,43 @@ def test_repeated_passages_go_from_later_texts(spark, no_docs):
     assert line_runs.remove_repeated_runs(no_docs, "doc_id").count() == 0
 
 
+def without_repeats(data, least):
+    """Words that stay of each row, by comparing all runs of ``least`` words."""
+    seen, out = set(), []
+    for key, text in sorted(data, key=lambda r: r[0]):
+        found, gone = (text or "").split(), set()
+        for i in range(len(found) - least + 1):
+            run = tuple(found[i: i + least])
+            if run in seen:
+                gone.update(range(i, i + least))
+            seen.add(run)
+        out.append((key, [w for i, w in enumerate(found) if i not in gone]))
+    return out
+
+
+def test_repeated_passages_go_wherever_lines_break(spark):
+    """Invented texts that share passages just under and over the limit, inside lines of their own."""
+    rng = random.Random(12)
+    shared = [text_of(rng, n).split() for n in (11, 12, 13, 30, 90)]
+    data = [(0, "a " * 40), (1, None), (2, ""), (3, text_of(rng, 20_000))]
+    for i in range(4, 120):
+        found = text_of(rng, rng.randrange(30)).split()
+        for part in rng.sample(shared, 2):
+            low = rng.randrange(len(part) // 2)
+            found += part[low:] if rng.random() < 0.5 else part
+            found += text_of(rng, rng.randrange(4)).split()
+        data.append((i, "".join(w + rng.choice(" \n") for w in found)))
+    data += [(200, data[3][1]), (201, data[9][1]), (202, data[9][1] + " é"), (203, " ".join(data[3][1].split()[5000:5100]))]
+    docs = spark.createDataFrame([(*r, 1, 2, 3) for r in data], "doc_id long, text string, id int, key int, removed_spans int").repartition(5)
+    found = line_runs.remove_repeated_runs(docs, "doc_id", least=12)
+    assert found.columns == ["doc_id", "text", "id", "key", "removed_spans"]
+    rows = found.orderBy("doc_id").collect()
+    assert [(r.doc_id, (r.text or "").split()) for r in rows] == without_repeats(data, 12)
+    assert {(r.id, r.key) for r in rows} == {(1, 2)}
+    texts = dict(data)
+    assert all(r.text == texts[r.doc_id] for r in rows if not r.removed_spans)
+
+
 def test_suffix_tree_learns_what_follows(spark):
     rng = random.Random(2)
     data = [(i, " ".join("the cat sat" if rng.random() < 0.5 else text_of(rng, 1) for _ in range(60)), i % 5 > 0) for i in range(200)]
