@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from bazaar.session import scratch_path
+
 
 def without(df: DataFrame, names: list[str]) -> DataFrame:
     """``df`` less the columns of these names, in any case."""
@@ -40,3 +42,20 @@ def id_remainder(key: str, modulus: int) -> Column:
     """crc32 of the key's text modulo ``modulus``; a null key counts as empty."""
     text = F.coalesce(F.col(key).cast("string"), F.lit(""))
     return F.crc32(text.cast("binary")) % modulus
+
+
+def cut_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write ``df`` in buckets of ``key`` to the checkpoint folder and read it back.
+
+    Joins and groupings by ``key`` then leave these rows where they are, which
+    pays where wide rows are joined more than once.  The catalog names the table
+    only while this runs.
+    """
+    spark = df.sparkSession
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_path(spark, name)
+    table = f"`{path.rsplit('/', 1)[-1].replace('-', '_')}`"
+    df.repartition(count, key).write.bucketBy(count, key).option("path", path).saveAsTable(table, format="parquet")
+    found = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return found

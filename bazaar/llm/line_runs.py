@@ -22,8 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from bazaar.llm.frames import without
+from bazaar.llm.frames import cut_by, without
 from bazaar.llm.words import BASE, Words, mix, words
 from bazaar.session import cut
 
@@ -70,64 +71,70 @@ def _stretches(found: Words, least: int) -> tuple[np.ndarray, ...]:
     return first, last, lines[marks[edges]], hashes(first, last + least)
 
 
+def _with_columns(rows: DataFrame, columns: str) -> StructType:
+    """The schema of key and id, followed by ``columns``."""
+    return StructType([*rows.select("key", "id").schema.fields, *StructType.fromDDL(columns).fields])
+
+
 def stretch_table(rows: DataFrame, least: int) -> DataFrame:
-    """The stretches of every text of ``rows`` (id, key, text), by word number."""
+    """The stretches of every text of ``rows`` (id, key, text): first window and how many more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for found in words(batch.column(1), lower=False):
                 first, last, mark, whole = _stretches(found, least)
                 row = found.rows[first]
+                at = pa.array(row + found.first_row)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(row + found.first_row)), pa.array(first - found.offsets[row]),
-                    pa.array(last - found.offsets[row]), pa.array(mark.view(np.int64)), pa.array(whole.view(np.int64))],
-                    names=["place", "first", "last", "mark", "whole"])
+                    batch.column(0).take(at), batch.column(2).take(at), pa.array((first - found.offsets[row]).astype(np.int32)),
+                    pa.array((last - first).astype(np.int32)), pa.array(mark.view(np.int64)), pa.array(whole.view(np.int64))],
+                    names=["key", "id", "first", "more", "mark", "whole"])
 
-    place = F.struct("key", "id").alias("place")
-    schema = rows.select(place, *[F.lit(0).cast("long").alias(c) for c in ("first", "last", "mark", "whole")]).schema
-    return rows.select(place, "text").mapInArrow(run, schema)
+    return rows.select("key", "text", "id").mapInArrow(run, _with_columns(rows, "first int, more int, mark long, whole long"))
 
 
 def window_table(rows: DataFrame, least: int) -> DataFrame:
-    """Hashes of the windows that ``wanted`` (first and last ones, in turn) names in each text."""
+    """Hashes of the windows that ``wanted`` (a first one and how many more, in turn) names in each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for found in words(batch.column(1), lower=False):
                 hashes, offsets = _run_hashes(found), found.offsets
                 for i, start in enumerate(offsets[:-1]):
-                    spans = batch.column(2)[found.first_row + i].values.to_numpy().reshape(-1, 2)
-                    sizes = spans[:, 1] - spans[:, 0] + 1
+                    spans = batch.column(3)[found.first_row + i].values.to_numpy().reshape(-1, 2)
+                    sizes = spans[:, 1] + 1
                     at = np.arange(sizes.sum()) + np.repeat(spans[:, 0] - np.cumsum(sizes) + sizes, sizes)
-                    place = batch.column(0).take(pa.array(np.full(len(at), found.first_row + i)))
+                    row = pa.array(np.full(len(at), found.first_row + i))
                     window = hashes(at + start, at + start + least).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([place, pa.array(at), pa.array(window)], names=["place", "first", "window"])
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(row), batch.column(2).take(row), pa.array(at.astype(np.int32)), pa.array(window)],
+                        names=["key", "id", "first", "window"])
 
-    place = F.struct("key", "id").alias("place")
-    schema = rows.select(place, *[F.lit(0).cast("long").alias(c) for c in ("first", "window")]).schema
-    return rows.select(place, "text", "wanted").mapInArrow(run, schema)
+    return rows.select("key", "text", "id", "wanted").mapInArrow(run, _with_columns(rows, "first int, window long"))
 
 
 def _repeated_spans(rows: DataFrame, least: int) -> DataFrame:
     """(id, first word, end word) of runs that stand in an earlier place; they may overlap."""
     stretches = cut(stretch_table(rows, least), "stretches")
-    here = F.struct("place", "first")
+    here = F.struct("key", "id", "first")
+    # Equal stretches have equal marks and lengths, so that any of them will do.
     kinds = cut(
-        stretches.groupBy("mark", "whole").agg(F.min(F.struct("place", "first", "last")).alias("head"), F.count("*").alias("n")),
+        stretches.groupBy("whole")
+        .agg(F.min(here).alias("head"), F.min("more").alias("more"), F.min("mark").alias("mark"), F.count("*").alias("n")),
         "kinds")
-    heads = kinds.where("n > 1").select("mark", "whole", F.struct("head.place", "head.first").alias("head"))
-    copies = stretches.join(heads, ["mark", "whole"]).where(here > F.col("head"))
+    copies = stretches.select("key", "id", "first", "more", "whole").join(kinds.where("n > 1").select("whole", "head"), "whole")
+    copies = copies.where(here > F.col("head"))
 
     unlike = kinds.groupBy("mark").agg(F.count("*").alias("kinds")).where("kinds > 1")
     wanted = (
-        kinds.join(unlike, "mark", "left_semi").groupBy(F.col("head.place.id").alias("id"))
-        .agg(F.flatten(F.collect_list(F.array("head.first", "head.last"))).alias("wanted"))
+        kinds.select("mark", "head.id", "head.first", "more").join(unlike, "mark", "left_semi")
+        .groupBy("id").agg(F.flatten(F.collect_list(F.array("first", "more"))).alias("wanted"))
     )
     windows = cut(window_table(rows.join(wanted, "id"), least), "windows")
-    earliest = windows.groupBy("window").agg(F.min(here).alias("head"), F.count("*").alias("n")).where("n > 1")
+    earliest = windows.groupBy("window").agg(F.min(here).alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     ends = windows.join(earliest, "window").where(here > F.col("head"))
-    return copies.select("place.id", "first", (F.col("last") + least).alias("end")).unionByName(
-        ends.select("place.id", "first", (F.col("first") + least).alias("end")))
+    return copies.select("id", "first", (F.col("first") + F.col("more") + least).alias("end")).unionByName(
+        ends.select("id", "first", (F.col("first") + least).alias("end")))
 
 
 def _joined(spans: np.ndarray) -> np.ndarray:
@@ -185,11 +192,11 @@ def remove_repeated_runs(docs: DataFrame, key: str, text: str = "text", least: i
     """
     docs = without(docs, ["removed_spans"])
     others = [c for c in docs.columns if c != text]
-    rows = cut(docs.select(
+    rows = cut_by(docs.select(
         F.struct(*[F.col(f"`{c}`") for c in others]).alias("others"), F.col(f"`{key}`").alias("key"),
-        F.col(f"`{text}`").alias("text"), F.monotonically_increasing_id().alias("id")), "rows")
+        F.col(f"`{text}`").alias("text"), F.monotonically_increasing_id().alias("id")), "id", "rows")
     gone = _repeated_spans(rows.select("id", "key", "text"), least)
-    gone = gone.groupBy("id").agg(F.flatten(F.collect_list(F.array("first", "end"))).alias("spans"))
+    gone = gone.groupBy("id").agg(F.flatten(F.collect_list(F.array("first", "end"))).cast("array<bigint>").alias("spans"))
     found = rows.join(gone, "id", "left").select("others", "text", "spans")
     schema = found.select("others", "text", F.col("spans").alias("removed_spans")).schema
     found = found.mapInArrow(_cut_texts, schema)
