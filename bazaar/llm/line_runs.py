@@ -29,7 +29,7 @@ from bazaar.llm.words import BASE, Words, mix, words
 from bazaar.session import cut
 
 LEAST_WORDS = 50
-LINE = 8
+LINE = 16
 
 
 def _run_hashes(found: Words) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
