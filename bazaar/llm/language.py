@@ -4,7 +4,9 @@ A text becomes a vector of hashed byte pairs and triples, weighted by TF-IDF
 and scaled to length one.  Each language is described by a few centroids,
 found by clustering its example texts, because one average blurs prose, lists
 and short notes.  A text gets the language of the centroid with the largest
-cosine, and is marked as unknown when even that one is too far away.
+cosine, and is marked as unknown when even that one is too far away.  How far that
+is depends on how much different text there is and is measured on labelled texts that the centroids
+have not seen.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from bazaar.llm.words import LOWER, parts, text_bytes
 DIMENSIONS = 4096
 ROWS = 256  # rows of a dense matrix at once
 UNKNOWN = "und"
+# Different byte pairs and triples of a text, for which the distance limit is measured.
+LENGTHS = 2 ** np.arange(3, 13)
 
 # ASCII bytes that are no letters count as blanks, so that junk signs and
 # digits do not look like a language.
@@ -33,12 +37,17 @@ _FOLD[: 0x80] = [b if 0x61 <= b <= 0x7A else 0x20 for b in LOWER[: 0x80]]
 
 @dataclass
 class LanguageModel:
-    """Inverse document frequencies and unit centroids with their languages."""
+    """Inverse document frequencies, unit centroids with their languages, and the
+    least cosine of a trusted prediction for each of LENGTHS."""
 
     idf: np.ndarray
     centroids: np.ndarray
     labels: list[str]
-    least_cosine: float
+    limits: np.ndarray
+
+    def least_cosine(self, counts: np.ndarray) -> np.ndarray:
+        """The limit for texts with these counts, by how many dimensions they have."""
+        return np.interp(np.log(np.maximum((counts > 0).sum(axis=1), 1)), np.log(LENGTHS), self.limits)
 
 
 def _dims(codes: np.ndarray) -> np.ndarray:
@@ -98,6 +107,29 @@ def _cluster(vectors: np.ndarray, most: int, rounds: int = 12) -> np.ndarray:
     return centroids
 
 
+def _distance_limits(unseen: list[np.ndarray], idf: np.ndarray, centroids: np.ndarray, margin: float) -> np.ndarray:
+    """``margin`` times the least cosine of texts that the centroids have not seen.
+
+    A text stands for shorter ones too, by random draws from its counts.  A limit
+    covers all texts with at least half as many dimensions, so that it only grows.
+    """
+    rng = np.random.default_rng(0)
+    sizes, cosines = [], []
+    for length in (2 ** np.arange(2, 15)).tolist():
+        drawn = [rng.multivariate_hypergeometric(row, min(length, row.sum())) for row in unseen if row.sum() > length / 2]
+        if drawn:
+            counts = np.stack(drawn)
+            sizes.append((counts > 0).sum(axis=1))
+            cosines.append((_unit(counts, idf) @ centroids.T).max(axis=1))
+    limits = np.zeros(len(LENGTHS))
+    if sizes:
+        size, cosine = np.concatenate(sizes), np.concatenate(cosines)
+        for i, length in enumerate(LENGTHS.tolist()):
+            near = cosine[size >= length / 2]
+            limits[i] = margin * near.min() if len(near) else limits[i - 1]
+    return limits
+
+
 def document_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
     """In how many of all ``docs`` each dimension occurs; last, their number."""
 
@@ -124,13 +156,15 @@ def fit(
     key: str = "doc_id",
     examples: int = 400,
     clusters: int = 6,
-    least_cosine: float = 0.02,
+    margin: float = 0.5,
 ) -> LanguageModel:
     """Learn centroids from labelled rows; rows without text or label are left out.
 
     Term statistics come from all rows.  Centroids come from about
     ``examples`` rows per language, taken by a hash of their key, so that the
-    driver holds a bounded sample whatever the input's size.
+    driver holds a bounded sample whatever the input's size.  One in eight of them
+    is kept from the centroids and sets the distance limit: ``margin`` times the
+    least cosine seen among texts with as many dimensions.
     """
     known = docs.where(F.col(text).isNotNull() & F.col(label).isNotNull())
     seen = document_frequencies(known, text)
@@ -155,16 +189,20 @@ def fit(
     by_label: dict[str, list[bytes]] = {}
     for row in sample.mapInArrow(vectors, "label string, counts binary").toLocalIterator():
         by_label.setdefault(row["label"], []).append(bytes(row["counts"]))
-    centroids, labels = [np.zeros((0, DIMENSIONS), np.float32)], []
+    centroids, labels, unseen = [np.zeros((0, DIMENSIONS), np.float32)], [], []
     for name in sorted(by_label):
         rows = np.frombuffer(b"".join(sorted(by_label[name])), dtype="<u2").reshape(-1, DIMENSIONS)
-        unit = _unit(rows, idf)
+        apart = np.arange(len(rows)) % 8 == 7
+        unseen += list(rows[apart].astype(np.int64))
+        unit = _unit(rows[~apart], idf)
         unit = unit[np.linalg.norm(unit, axis=1) > 0]
         if len(unit):
             found = _cluster(unit, clusters)
             centroids.append(found)
             labels += [name] * len(found)
-    return LanguageModel(idf, np.concatenate(centroids), labels, least_cosine)
+    known_centroids = np.concatenate(centroids)
+    limits = _distance_limits(unseen, idf, known_centroids, margin) if labels else np.zeros(len(LENGTHS))
+    return LanguageModel(idf, known_centroids, labels, limits)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -182,16 +220,17 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         known = shared.value
         letters = batch.column(names.index("_has_letter")).to_numpy(zero_copy_only=False).astype(bool)
-        best, score = np.zeros(len(batch), np.int64), np.zeros(len(batch))
+        best, score, least = np.zeros(len(batch), np.int64), np.zeros(len(batch)), np.zeros(len(batch))
         if known.labels:
             for first, counts in gram_counts(batch.column(names.index(text))):
                 cosines = _unit(counts, known.idf) @ known.centroids.T
                 best[first: first + len(counts)] = np.argmax(cosines, axis=1)
                 score[first: first + len(counts)] = cosines.max(axis=1)
+                least[first: first + len(counts)] = known.least_cosine(counts)
         ok = letters & bool(known.labels)
         score = np.where(ok, np.clip(score, 0, 1), 0.0)
         found = [known.labels[k] if good else UNKNOWN for k, good in zip(best, ok, strict=True)]
-        return [pa.array(found, pa.string()), pa.array(score), pa.array(~ok | (score < known.least_cosine))]
+        return [pa.array(found, pa.string()), pa.array(score), pa.array(~ok | (score < least))]
 
     fields = [
         StructField("lang_pred", StringType()),

@@ -255,6 +255,21 @@ def test_languages_of_held_out_texts(spark, no_docs):
     assert {r.lang_pred for r in language.identify(docs, language.fit(no_docs.selectExpr("*", "'x' AS lang"))).collect()} == {"und"}
 
 
+def test_unlearnt_languages_are_rejected_and_short_texts_kept(spark):
+    """Languages of invented syllables; the third is never learnt."""
+    rng = random.Random(6)
+    sounds = {"aa": "tha ing ere ond wes lom", "bb": "üsch eit ung zen kra pfu", "cc": "qvo xij zyk wgu jbo hqe"}
+
+    def text(lang: str, words: int) -> str:
+        return " ".join("".join(rng.choices(sounds[lang].split(), k=3)) for _ in range(words))
+
+    known = [(i, text(k, rng.randrange(3, 80)), k) for i in range(150) for k in ("aa", "bb")]
+    model = language.fit(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    data = [(i, text(k, n), k) for i in range(20) for k in sounds for n in (4, 30, 300)]
+    found = language.identify(spark.createDataFrame(data, "doc_id long, text string, lang string"), model).collect()
+    assert all(r.lang_rejected == (r.lang == "cc") for r in found)
+
+
 def test_quality_counts_and_verdict(spark):
     rng = random.Random(5)
     data = [(i, text_of(rng, 80) if i % 2 else "!! ".join(text_of(rng, 80).upper().split())) for i in range(200)]
