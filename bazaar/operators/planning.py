@@ -121,18 +121,21 @@ def orders_at_sale_price(t: StoreTables, history: DataFrame) -> DataFrame:
 
     An order takes the prices at 00:00 of its day.  ``history`` becomes one row
     per product with at most one price a day, so lines need a plain join by
-    product and no search over time ranges.
+    product and no search over time ranges.  Lines get their day first, so that
+    a product's prices are dropped where they are looked up.  The joins are
+    merge joins: these tables take far more room in memory than in their files,
+    from which Spark would judge whether to broadcast them.
     """
     since = F.coalesce("valid_from", F.lit(dt.datetime(1, 1, 1)).cast(T.TimestampNTZType()))
     daily = history.groupBy("product_id", F.to_date(since).alias("day")).agg(F.max_by("price", since).alias("price"))
     prices = daily.groupBy("product_id").agg(F.collect_list(F.struct("day", "price")).alias("_prices"))
-    lines = t.order_line.select("order_id", "product_id", F.col("quantity").cast(T.LongType()).alias("_n")).join(
-        prices, "product_id")
+    lines = t.order_line.select("order_id", "product_id", F.col("quantity").cast(T.LongType()).alias("_n"))
     before = F.filter("_prices", lambda p: p["day"] < F.col("order_date"))
-    then, now = F.array_max(before)["price"], F.array_max("_prices")["price"]
-    total = lambda price: F.coalesce(F.sum(F.col("_n") * price), F.lit(0)).cast(ORDER_VALUE)
-    return t.shop_order.select("order_id", "order_date").join(lines, "order_id", "left").groupBy("order_id").agg(
-        total(then).alias("value_then"), total(now).alias("value_now"))
+    dated = t.shop_order.select("order_id", "order_date").join(lines.hint("merge"), "order_id", "left")
+    priced = dated.join(prices.hint("merge"), "product_id", "left").select(
+        "order_id", "_n", F.array_max(before)["price"].alias("_then"), F.array_max("_prices")["price"].alias("_now"))
+    total = lambda price: F.coalesce(F.sum(F.col("_n") * F.col(price)), F.lit(0)).cast(ORDER_VALUE)
+    return priced.groupBy("order_id").agg(total("_then").alias("value_then"), total("_now").alias("value_now"))
 
 
 def reorder_plan(t: StoreTables, as_of: dt.date, days: int = 30, cover_days: int = 30) -> DataFrame:

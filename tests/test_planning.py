@@ -61,3 +61,10 @@ def test_reorders_round_up_exactly(spark):
     t = small_store(spark, [], days, [(1, 1, 40), (2, 1, 5), (3, 1, 500)], [(1, 1, 6)])
     assert [tuple(r) for r in planning.reorder_plan(t, as_of, cover_days=14).collect()] == [(1, 45, 6, 15, [])]
     assert planning.reorder_plan(t, as_of, cover_days=4).count() == 0
+
+
+def test_order_lines_are_not_broadcast(spark, root01, capsys):
+    t = StoreTables(spark, root01)
+    planning.orders_at_sale_price(t, planning.price_history(t).localCheckpoint()).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
