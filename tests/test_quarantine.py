@@ -31,3 +31,22 @@ def test_clean_tables_keep_almost_everything(spark):
     valid, bad = check_tables(t, ["category", "warehouse", "product"])
     assert bad.count() == 0
     assert valid["product"].count() == t.product.count()
+
+
+def test_only_keys_are_shuffled(spark, capsys):
+    """Whole rows are held against the short list of broken keys as they are read."""
+    valid, bad = check_tables(StoreTables(spark, data_dir("sf0.001")), ["order_line", "request_log"])
+    for df in (*valid.values(), bad):
+        df.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_first_failed_rule_on_made_up_rows(spark):
+    t = StoreTables(spark, frames={
+        "shop_order": spark.createDataFrame([(1,)], "order_id long"),
+        "order_line": spark.createDataFrame(
+            [(1, 1), (2, 1), (2, 9), (3, 9), (4, None), (None, 9)], "order_line_id long, order_id long")})
+    valid, bad = check_tables(t, ["order_line"])
+    assert [r.order_line_id for r in valid["order_line"].collect()] == [1]
+    assert sorted((r.row_key or 0, r.rule) for r in bad.collect()) == [
+        (0, "key_null"), (2, "key_repeated"), (2, "key_repeated"), (3, "missing_reference"), (4, "missing_reference")]
