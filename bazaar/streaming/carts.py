@@ -1,12 +1,15 @@
 """The cart fold as a Structured Streaming job.
 
 Requests may arrive late, repeated and in any order: the fold keeps what it
-needs to place each one by its request id.  The state of a session, held by
-``applyInPandasWithState``, is its last emptying request, the adds that count,
-each with its id, and the last remove of each product.  An add that comes again
-replaces itself.  Once a cart is emptied its state is dropped; the id of the
-emptying request stands in the rows written, where adds that arrive even later
-are checked against it.
+needs to place each one by its request id.  The state of a session is its last
+emptying request, the adds that count, each with its id, and the last remove of
+each product.  An add that comes again replaces itself.  Once a cart is emptied
+its state is dropped; the id of the emptying request stands in the rows written,
+where adds that arrive even later are checked against it.
+
+``applyInPandasWithState`` costs some milliseconds a group, far more than folding
+one cart.  So a group is a block of up to ``BLOCK`` neighbouring session ids,
+which share one state row.
 
 Each micro-batch emits the counting adds of every session it touched, or one
 row with a NULL product for an empty cart.  The sink writes every micro-batch
@@ -18,6 +21,8 @@ batch.
 from __future__ import annotations
 
 import os
+from collections import defaultdict
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +32,12 @@ from pyspark.sql.streaming.state import GroupState
 from bazaar.operators.cart import CART_ACTIONS, EMPTYING, add_quantity
 from bazaar.sources.tables import SCHEMAS
 
-STATE_SCHEMA = ("emptied long, add_ids array<long>, add_products array<long>, add_quantities array<long>, "
-                "removed_products array<long>, removed_ids array<long>")
+STATE_SCHEMA = ("sessions array<long>, emptied array<long>, "
+                "add_sessions array<long>, add_ids array<long>, add_products array<long>, add_quantities array<long>, "
+                "removed_sessions array<long>, removed_products array<long>, removed_ids array<long>")
 OUTPUT_SCHEMA = "session_id long, product_id long, request_id long, quantity long, emptied long"
 NEVER = -(1 << 63)
+BLOCK = 256
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -53,34 +60,66 @@ def request_stream(spark: SparkSession, path: str, files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def _fold_session(key, batches, state: GroupState):
-    (session_id,) = key
-    emptied, adds, removed = NEVER, {}, {}
+@dataclass
+class _Cart:
+    emptied: int = NEVER
+    adds: dict[int, tuple[int, int]] = field(default_factory=dict)  # product and quantity by request id
+    removed: dict[int, int] = field(default_factory=dict)           # the last remove by product
+
+    def settle(self) -> None:
+        """Forget what later requests have undone."""
+        self.removed = {p: rid for p, rid in self.removed.items() if rid > self.emptied}
+        self.adds = {rid: (p, q) for rid, (p, q) in self.adds.items()
+                     if rid > max(self.emptied, self.removed.get(p, NEVER))}
+
+
+def _columns(rows: list[tuple], width: int) -> list[list]:
+    return [list(column) for column in zip(*rows, strict=True)] if rows else [[] for _ in range(width)]
+
+
+def _fold_sessions(key, batches, state: GroupState):
+    carts: defaultdict[int | None, _Cart] = defaultdict(_Cart)
     if state.exists:
-        emptied, ids, products, quantities, gone, gone_ids = state.get
-        adds = dict(zip(ids, zip(products, quantities)))
-        removed = dict(zip(gone, gone_ids))
+        sessions, emptied, add_sessions, ids, products, quantities, gone_sessions, gone, gone_ids = state.get
+        for session, rid in zip(sessions, emptied, strict=True):
+            carts[session].emptied = rid
+        for session, rid, product, q in zip(add_sessions, ids, products, quantities, strict=True):
+            carts[session].adds[rid] = (product, q)
+        for session, product, rid in zip(gone_sessions, gone, gone_ids, strict=True):
+            carts[session].removed[product] = rid
+    touched = set()
     for events in batches:
-        for rid, action, product, q, accepted in zip(events["request_id"], events["action"], events["product_id"],
-                                                     events["q"], events["accepted"]):
+        columns = (events[c].astype(object).where(events[c].notna(), None).tolist()
+                   for c in ("session_id", "request_id", "action", "product_id", "q", "accepted"))
+        for session, rid, action, product, q, accepted in zip(*columns, strict=True):
+            session, rid = None if session is None else int(session), int(rid)
+            touched.add(session)
+            cart = carts[session]
             if action == "cart_add":
-                if not pd.isna(product) and not pd.isna(q):
-                    adds[int(rid)] = (int(product), int(q))
+                if product is not None and q is not None:
+                    cart.adds[rid] = (int(product), int(q))
             elif action == "cart_remove":
-                if not pd.isna(product):
-                    removed[int(product)] = max(int(rid), removed.get(int(product), NEVER))
+                if product is not None:
+                    cart.removed[int(product)] = max(rid, cart.removed.get(int(product), NEVER))
             elif action in EMPTYING or (action == "checkout" and accepted):
-                emptied = max(int(rid), emptied)
-        removed = {p: rid for p, rid in removed.items() if rid > emptied}
-        adds = {rid: (p, q) for rid, (p, q) in adds.items() if rid > max(emptied, removed.get(p, NEVER))}
-    products, quantities = [p for p, _ in adds.values()], [q for _, q in adds.values()]
-    if adds or removed:
-        state.update((emptied, list(adds), products, quantities, list(removed), list(removed.values())))
+                cart.emptied = max(rid, cart.emptied)
+    rows = []
+    for session in touched:
+        cart = carts[session]
+        cart.settle()
+        rows.extend((session, p, rid, q, cart.emptied) for rid, (p, q) in cart.adds.items())
+        if not cart.adds:
+            rows.append((session, None, None, None, cart.emptied))
+    kept = {session: cart for session, cart in carts.items() if cart.adds or cart.removed}
+    if kept:
+        state.update((
+            *_columns([(s, c.emptied) for s, c in kept.items()], 2),
+            *_columns([(s, rid, p, q) for s, c in kept.items() for rid, (p, q) in c.adds.items()], 4),
+            *_columns([(s, p, rid) for s, c in kept.items() for p, rid in c.removed.items()], 3)))
     elif state.exists:
         state.remove()
-    rows = list(zip(products, adds, quantities)) or [(None, None, None)]
-    yield pd.DataFrame([(session_id, *row, emptied) for row in rows],
-                       columns=["session_id", "product_id", "request_id", "quantity", "emptied"])
+    yield pd.DataFrame({name: pd.array(column, "Int64") for name, column in zip(
+        ["session_id", "product_id", "request_id", "quantity", "emptied"], _columns(rows, 5), strict=True)})
 
 
 def cart_updates(requests: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
@@ -95,8 +134,9 @@ def cart_updates(requests: DataFrame, accepted: DataFrame | None = None) -> Data
         ev = ev.withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))
     else:
         ev = ev.withColumn("accepted", F.lit(False))
-    return ev.groupBy("session_id").applyInPandasWithState(
-        _fold_session, OUTPUT_SCHEMA, STATE_SCHEMA, "update", "NoTimeout")
+    blocks = ev.withColumn("block", F.floor(F.col("session_id") / BLOCK))
+    return blocks.groupBy("block").applyInPandasWithState(
+        _fold_sessions, OUTPUT_SCHEMA, STATE_SCHEMA, "update", "NoTimeout")
 
 
 def run_cart_stream(spark: SparkSession, log_path: str, output: str, checkpoint: str,

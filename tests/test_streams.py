@@ -91,3 +91,12 @@ def test_late_request_reopens_decisions(spark, tmp_path):
     found = {r.request_id: r.reason for r in checkout_stream.stream_outcomes(spark, str(tmp_path)).collect()}
     assert found == {2: None, 9: "insufficient_stock"}
     assert len(list(tmp_path.glob("batch-*"))) == 2
+
+
+def test_neighbouring_carts_share_a_state_row(spark, tmp_path):
+    log = os.path.join(data_dir("sf0.001"), "request_log.parquet")
+    query = cart_stream.run_cart_stream(spark, log, str(tmp_path / "snap"), str(tmp_path / "ckpt"))
+    carts = cart_stream.current_carts(spark, str(tmp_path / "snap")).select("session_id").distinct()
+    blocks = carts.select(F.floor(F.col("session_id") / 256)).distinct().count()
+    states = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress)
+    assert blocks <= states < carts.count()
