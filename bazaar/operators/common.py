@@ -17,6 +17,19 @@ from bazaar.functions.money import TOTAL, line_value
 from bazaar.sources.tables import StoreTables
 
 CASH = "Cash on Delivery"
+# Rows of a large table that one task of a join sorts in memory.
+ROWS_PER_TASK = 1_000_000
+
+
+def spread(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """``df`` dealt by ``key`` over enough tasks for a join with ``rows`` rows.
+
+    The session's number of shuffle partitions is fixed, so a join's tasks grow
+    with its tables.  Where that number is enough, Spark deals the rows itself.
+    """
+    tasks = -(-rows // ROWS_PER_TASK)
+    few = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, key) if tasks > few else df
 
 
 def units_by_product(t: StoreTables, lines: DataFrame | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from bazaar.functions.money import TOTAL, line_value
 from bazaar.functions.text import any_contains_ci, join_name, normalize_term
-from bazaar.operators.common import active_products, ids_filter, line_totals_by_order
+from bazaar.operators.common import active_products, ids_filter, line_totals_by_order, spread
 from bazaar.sources.tables import StoreTables
 
 SHIP_DEFAULT, DELIVER_DEFAULT = 2, 4
@@ -193,6 +193,7 @@ def _advanced(orders: DataFrame, as_of: dt.date, skip_cancelled: bool,
         .otherwise(status).alias("order_status"),
         F.when(to_shipped, day).otherwise(F.col("shipped_date")).alias("shipped_date"),
         F.when(to_delivered, day).otherwise(F.col("delivery_date")).alias("delivery_date"),
+        F.col("shipped_date").alias("_old_shipped"), F.col("delivery_date").alias("_old_delivery"),
     )
 
 
@@ -277,32 +278,33 @@ def refresh_order_status(t: StoreTables, as_of: dt.date, skip_cancelled: bool =
 
     Both steps only ever set a line to its order's final status, so the final
     state is computed in one join: lines of orders that changed status, or
-    whose final status is Shipped or Delivered, take that status.
+    whose final status is Shipped or Delivered, take that status.  The join is
+    dealt over more tasks the more lines there are, so that none grows.
     """
     adv = _advanced(t.shop_order, as_of, skip_cancelled, True)
     new_orders = adv.select(*t.shop_order.columns)
     status = adv.select(
-        "order_id", "old_status", F.col("order_status").alias("_new"),
+        "order_id", F.col("order_status").alias("_new"),
         ((F.col("order_status") != F.col("old_status"))
          | F.col("order_status").isin(SHIPPED_STATES)).alias("_force"))
-    lines = t.order_line.join(status.select("order_id", "_new", "_force"), "order_id", "left")
+    count = t.order_line.count()
+    lines = spread(t.order_line, "order_id", count).join(
+        spread(status, "order_id", count).hint("merge"), "order_id", "left")
     forced = F.coalesce(F.col("_force"), F.lit(False))
     final_state = F.when(forced, F.col("_new")).otherwise(F.col("order_line_states"))
     new_lines = lines.select(
         *[final_state.alias(c) if c == "order_line_states" else F.col(c) for c in t.order_line.columns])
     changed_lines = lines.filter(forced & ~F.col("order_line_states").eqNullSafe(F.col("_new"))).groupBy(
         "order_id").agg(F.count(F.lit(1)).alias("lines_changed"))
-    old_dates = t.shop_order.select("order_id", F.col("shipped_date").alias("_os"),
-                                    F.col("delivery_date").alias("_od"))
     report = (
-        adv.select("order_id", "old_status", F.col("order_status").alias("new_status"),
-                   "shipped_date", "delivery_date")
-        .join(old_dates, "order_id", "inner")
-        .join(changed_lines, "order_id", "left")
+        spread(adv, "order_id", count).select(
+            "order_id", "old_status", F.col("order_status").alias("new_status"), "shipped_date", "delivery_date",
+            "_old_shipped", "_old_delivery")
+        .join(changed_lines.hint("merge"), "order_id", "left")
         .withColumn("lines_changed", F.coalesce(F.col("lines_changed"), F.lit(0)).cast(T.LongType()))
         .filter((F.col("new_status") != F.col("old_status"))
-                | ~F.col("shipped_date").eqNullSafe(F.col("_os"))
-                | ~F.col("delivery_date").eqNullSafe(F.col("_od"))
+                | ~F.col("shipped_date").eqNullSafe(F.col("_old_shipped"))
+                | ~F.col("delivery_date").eqNullSafe(F.col("_old_delivery"))
                 | (F.col("lines_changed") > 0))
         .select("order_id", "old_status", "new_status", "shipped_date", "delivery_date", "lines_changed")
     )

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from bazaar.operators import orders
+from bazaar.operators import common, orders
 from bazaar.plans import jobs
 from bazaar.sources.tables import SCHEMAS, StoreTables
 from conftest import assert_same
@@ -88,3 +88,12 @@ def test_search_refusals():
     assert orders.order_search_refused(start="2001-13-01", as_of=day)
     assert orders.order_search_refused(start="2001-08-03", as_of=day)
     assert orders.order_search_refused(start="2001-08-01", end="2001-07-01", as_of=day)
+
+
+def test_refresh_deals_many_lines_over_more_tasks(spark, root01, monkeypatch):
+    t = StoreTables(spark, root01)
+    want = sorted(tuple(r) for r in orders.refresh_order_status(t, AS_OF).report.fillna("").collect())
+    monkeypatch.setattr(common, "ROWS_PER_TASK", t.order_line.count() // 20)
+    change = orders.refresh_order_status(t, AS_OF)
+    assert change.order_line.rdd.getNumPartitions() >= 20
+    assert sorted(tuple(r) for r in change.report.fillna("").collect()) == want
