@@ -9,17 +9,17 @@ The decisions are found by assuming them and correcting them:
 
 1. assume that every checkout whose form is valid is accepted;
 2. fold the carts under that assumption;
-3. go through each product's stock changes and cart lines in request order, taking
-   what accepted checkouts take from the largest stock rows, and note which lines
-   find too little;
-4. accept exactly the valid checkouts whose lines all found enough, and repeat from 2
-   until nothing changes.
+3. go through each product's stock changes and cart lines in request order.  A line
+   that finds enough takes it, unless another line of its cart was short before.  Note
+   the lines that are found to fit, or not to, against the assumption;
+4. correct the sessions of these lines, and repeat from 2 until there are none.
 
 A checkout's outcome depends on earlier requests alone.  So each round settles at
-least the earliest wrong decision for good, and an assumption that confirms itself is
-the serial result.  Mostly a few rounds do.  From the second round on only the
-sessions with a changed decision, and the products in their carts, are gone through
-again.
+least the earliest wrong line for good, and an assumption that confirms itself is
+the serial result.  Mostly a few rounds do.  A round goes through the corrected
+sessions and the products in their changed cart lines, no others.  Products with
+stock for all that was ever put into carts cannot run short; they stay out of the
+rounds, and are drawn from stock once, when all decisions are known.
 
 Carts at checkouts are computed without pairing adds with checkouts: every
 event gets the number of checkouts before it in its session (a running
@@ -37,7 +37,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,7 +99,7 @@ def index_carts(events: DataFrame) -> CartIndex:
     ev = running(events, ["session_id"], "request_id", (F.col("action") == "checkout").cast(T.LongType()), "_jb",
                  inclusive=False)
     cleared = F.when(F.col("action").isin(EMPTYING), F.col("_jb"))
-    ev = running(ev, ["session_id"], "request_id", cleared, "_clear", fn="min", descending=True)
+    ev = cut(running(ev, ["session_id"], "request_id", cleared, "_clear", fn="min", descending=True), "cart-reach")
     slots = ev.filter(F.col("action") == "checkout").select(
         "session_id", (F.col("_jb") + 1).alias("j"), "request_id")
     totals = slots.groupBy("session_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -113,18 +113,24 @@ def index_carts(events: DataFrame) -> CartIndex:
         F.least("_clear", "_remove", "_n").alias("j_hi"))
     spans = adds.filter(F.col("j_lo") <= F.col("j_hi")).groupBy("session_id", "product_id", "j_lo", "j_hi").agg(
         F.sum("q").cast(T.LongType()).alias("q"))
-    return CartIndex(cut(spans, "cart-spans"), cut(slots, "checkout-slots"))
+    return CartIndex(cut(spans, "cart-spans"), slots)
 
 
-def carts_at_checkouts(spans: DataFrame, slots: DataFrame) -> DataFrame:
-    """(request_id, product_id, quantity) of the cart lines that every checkout of ``slots`` sees.
+def next_accepted(slots: DataFrame) -> DataFrame:
+    """``slots`` with the session's next accepted checkout, itself included, in ``stop``."""
+    return running(slots, ["session_id"], "request_id", F.when(F.col("accepted"), F.col("j")), "stop", fn="min",
+                   descending=True)
 
-    ``slots`` has in ``stop`` the session's next accepted checkout, itself included.
+
+def carts_at_checkouts(spans: DataFrame, slots: DataFrame, asked: DataFrame) -> DataFrame:
+    """(session_id, request_id, product_id, quantity) of the cart lines that the checkouts ``asked`` see.
+
+    ``slots`` has every checkout of these sessions, and ``stop`` as ``next_accepted`` gives it.
     """
     reach = spans.join(slots.select("session_id", F.col("j").alias("j_lo"), "stop"), ["session_id", "j_lo"])
     seen = reach.select("session_id", "product_id", "q", F.explode(F.sequence("j_lo", F.least("j_hi", "stop"))).alias("j"))
-    return seen.join(slots.select("session_id", "j", "request_id"), ["session_id", "j"]).groupBy(
-        "request_id", "product_id").agg(F.sum("q").cast(T.LongType()).alias("quantity"))
+    return seen.join(asked.select("session_id", "j", "request_id"), ["session_id", "j"]).groupBy(
+        "session_id", "request_id", "product_id").agg(F.sum("q").cast(T.LongType()).alias("quantity"))
 
 
 BEFORE_ALL = -(1 << 63)
@@ -133,6 +139,41 @@ STOCK, ADD, SET, REMOVE, TAKE, ASK = range(6)
 CHANGES = "request_id long, product_id long, warehouse_id long, kind int, amount long"
 FOLDED = pa.schema([("product_id", pa.int64()), ("request_id", pa.int64()), ("warehouse_id", pa.int64()),
                     ("amount", pa.int64()), ("fits", pa.bool_())])
+MISJUDGED = pa.schema([("session_id", pa.int64()), ("request_id", pa.int64()), ("product_id", pa.int64()),
+                       ("fits", pa.bool_())])
+
+
+class _StockRows:
+    """One product's stock rows while its history is gone through."""
+
+    def __init__(self):
+        self.rows, self.total = {}, 0
+
+    def change(self, kind: int, warehouse: int, amount: int) -> int:
+        """Add to, set or remove a row; returns by how much the stock grew."""
+        rows, old = self.rows, self.rows.get(warehouse, 0)
+        if kind in (STOCK, ADD):
+            rows[warehouse] = old + amount
+        elif kind == REMOVE or not amount:
+            rows.pop(warehouse, None)
+        elif warehouse in rows:
+            rows[warehouse] = amount
+        grown = rows.get(warehouse, 0) - old
+        self.total += grown
+        return grown
+
+    def draw(self, amount: int) -> list[tuple[int, int]]:
+        """Take an amount that is there, largest row first: (warehouse, taken)."""
+        rows, taken = self.rows, []
+        self.total -= amount
+        for w in sorted((w for w, n in rows.items() if n > 0), key=lambda w: (-rows[w], w)):
+            if not amount:
+                break
+            got = min(amount, rows[w])
+            rows[w] -= got
+            amount -= got
+            taken.append((w, got))
+        return taken
 
 
 def _fold_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,44 +183,66 @@ def _fold_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     (``amount`` and ``fits``), per change of a stock row (by ``amount``), and per
     stock row left at the end (no request).  Holds one product's stock rows at a time.
     """
-    current, rows, total = None, {}, 0
+    current, stock = None, _StockRows()
     for batch in batches:
         out = []
         for product, request, kind, warehouse, amount in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if product != current:
-                out.extend((current, None, w, n, None) for w, n in rows.items())
-                current, rows, total = product, {}, 0
+                out.extend((current, None, w, n, None) for w, n in stock.rows.items())
+                current, stock = product, _StockRows()
             if kind in (STOCK, ADD, SET, REMOVE):
-                old = rows.get(warehouse, 0)
-                if kind in (STOCK, ADD):
-                    rows[warehouse] = old + amount
-                elif kind == REMOVE or not amount:
-                    rows.pop(warehouse, None)
-                elif warehouse in rows:
-                    rows[warehouse] = amount
-                change = rows.get(warehouse, 0) - old
-                total += change
+                change = stock.change(kind, warehouse, amount)
                 if change and kind != STOCK:
                     out.append((product, request, warehouse, change, None))
             else:
-                fits = amount <= total
+                fits = amount <= stock.total
                 out.append((product, request, None, None, fits))
                 if kind == TAKE and fits:
-                    total -= amount
-                    for w in sorted((w for w, n in rows.items() if n > 0), key=lambda w: (-rows[w], w)):
-                        if not amount:
-                            break
-                        got = min(amount, rows[w])
-                        rows[w] -= got
-                        amount -= got
-                        out.append((product, request, w, got, True))
-        yield _as_batch(out)
-    yield _as_batch([(current, None, w, n, None) for w, n in rows.items()])
+                    out.extend((product, request, w, got, True) for w, got in stock.draw(amount))
+        yield _as_batch(out, FOLDED)
+    yield _as_batch([(current, None, w, n, None) for w, n in stock.rows.items()], FOLDED)
+
+
+def _find_misjudged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Go through product histories, and give the cart lines whose ``fits`` is not as assumed."""
+    current, stock = None, _StockRows()
+    for batch in batches:
+        out = []
+        for product, request, kind, warehouse, amount, session, assumed in zip(
+                *(c.to_pylist() for c in batch.columns), strict=True):
+            if product != current:
+                current, stock = product, _StockRows()
+            if kind in (STOCK, ADD, SET, REMOVE):
+                stock.change(kind, warehouse, amount)
+                continue
+            fits = amount <= stock.total
+            if fits != assumed:
+                out.append((session, request, product, fits))
+            if kind == TAKE and fits:
+                stock.draw(amount)
+        yield _as_batch(out, MISJUDGED)
+
+
+def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+
+def _stock_history(stock: DataFrame, changes: DataFrame) -> DataFrame:
+    return stock.select(
+        "product_id", F.lit(BEFORE_ALL).alias("request_id"), F.lit(STOCK).alias("kind"), "warehouse_id",
+        F.col("stock_quantity").cast(T.LongType()).alias("amount")).unionByName(changes)
+
+
+def _line_history(lines: DataFrame, takes: str, *more: str) -> DataFrame:
+    return lines.select(
+        "product_id", "request_id", F.when(F.col(takes), F.lit(TAKE)).otherwise(F.lit(ASK)).alias("kind"),
+        F.lit(None).cast(T.LongType()).alias("warehouse_id"), F.col("quantity").alias("amount"), *more)
 
 
-def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows, strict=True) if rows else [()] * len(FOLDED)
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, FOLDED, strict=True)], schema=FOLDED)
+def _by_product(history: DataFrame) -> DataFrame:
+    n = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return history.repartition(n, F.xxhash64("product_id")).sortWithinPartitions("product_id", "request_id")
 
 
 def fold_stock(stock: DataFrame, changes: DataFrame, lines: DataFrame) -> DataFrame:
@@ -187,20 +250,71 @@ def fold_stock(stock: DataFrame, changes: DataFrame, lines: DataFrame) -> DataFr
 
     ``lines`` has request_id, product_id, a positive quantity and accepted.
     """
-    n = int(stock.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    history = stock.select(
-        "product_id", F.lit(BEFORE_ALL).alias("request_id"), F.lit(STOCK).alias("kind"), "warehouse_id",
-        F.col("stock_quantity").cast(T.LongType()).alias("amount"))
-    history = history.unionByName(changes).unionByName(lines.select(
-        "product_id", "request_id", F.when(F.col("accepted"), F.lit(TAKE)).otherwise(F.lit(ASK)).alias("kind"),
-        F.lit(None).cast(T.LongType()).alias("warehouse_id"), F.col("quantity").alias("amount")))
-    return history.repartition(n, F.xxhash64("product_id")).sortWithinPartitions("product_id", "request_id").mapInArrow(
+    history = _stock_history(stock, changes).unionByName(_line_history(lines, "accepted"))
+    return _by_product(history).mapInArrow(
         _fold_histories, "product_id long, request_id long, warehouse_id long, amount long, fits boolean")
 
 
-def _replaced(old: DataFrame | None, new: DataFrame, keys: DataFrame, key: str, name: str) -> DataFrame:
-    """``old`` with all rows of ``keys`` replaced by ``new``."""
-    return new if old is None else cut(old.join(keys, key, "left_anti").unionByName(new), name)
+def scarce_products(spans: DataFrame, stock: DataFrame, changes: DataFrame) -> DataFrame:
+    """Products (product_id) that may run short: carts were given more units than there
+    are, or a stock row is set or removed."""
+    wanted = spans.filter(F.col("q") > 0).groupBy("product_id").agg(F.sum("q").alias("_wanted"))
+    held = stock.groupBy("product_id").agg(F.sum(F.col("stock_quantity").cast(T.LongType())).alias("_held"))
+    cuts = changes.filter(F.col("kind") != ADD).select("product_id", F.lit(True).alias("_cut")).distinct()
+    return wanted.join(held, "product_id", "left").join(cuts, "product_id", "left").filter(
+        F.col("_cut").isNotNull() | (F.col("_wanted") > F.coalesce("_held", F.lit(0)))).select("product_id")
+
+
+ASSUMED = "session_id long, request_id long, product_id long, quantity long, takes boolean, fits boolean"
+
+
+def short_checkouts(spans: DataFrame, slots: DataFrame, stock: DataFrame, changes: DataFrame) -> DataFrame:
+    """The valid checkouts (request_id) that find too little of some product.
+
+    ``spans`` are of known products, ``stock`` and ``changes`` of those on sale.  See the
+    module docstring for the rounds.
+    """
+    spark = spans.sparkSession
+    scarce = cut(scarce_products(spans, stock, changes), "scarce-products")
+    spans = cut(spans.join(scarce, "product_id", "left_semi"), "scarce-spans")
+    sessions = spans.select("session_id").distinct()
+    slots = cut(slots.join(sessions, "session_id", "left_semi"), "scarce-slots")
+    held = cut(_stock_history(stock, changes).join(scarce, "product_id", "left_semi"), "scarce-stock")
+    lines = spark.createDataFrame([], ASSUMED)
+    wrong = spark.createDataFrame([], "session_id long, request_id long, product_id long, fits boolean")
+    rounds = 0
+    while True:
+        rounds += 1
+        before = lines.join(sessions, "session_id", "left_semi").join(
+            wrong.select("request_id", "product_id", F.col("fits").alias("_found")), ["request_id", "product_id"],
+            "left").select("request_id", "product_id", F.col("session_id").alias("_session"),
+                           F.col("quantity").alias("_quantity"), F.col("takes").alias("_takes"),
+                           F.coalesce("_found", "fits").alias("_fits"))
+        short = before.filter(~F.col("_fits")).select("request_id", F.lit(True).alias("_short")).distinct()
+        stops = cut(next_accepted(slots.join(sessions, "session_id", "left_semi").join(short, "request_id", "left").select(
+            "session_id", "j", "request_id", "candidate",
+            (F.col("candidate") & F.col("_short").isNull()).alias("accepted"))), "checkout-stops")
+        # A line that asks for nothing always fits and takes nothing.
+        seen = carts_at_checkouts(spans, stops, stops.filter("candidate")).filter("quantity > 0")
+        fits = F.coalesce("_fits", F.lit(True))
+        shorts = F.count_if(F.col("quantity").isNotNull() & ~fits).over(Window.partitionBy("request_id"))
+        moved = seen.join(before, ["request_id", "product_id"], "full").select(
+            F.coalesce("session_id", "_session").alias("session_id"), "request_id", "product_id", "quantity",
+            (shorts == F.when(fits, 0).otherwise(1)).alias("takes"), fits.alias("fits"), "_quantity", "_takes")
+        moved = cut(moved.withColumn("changed", ~(F.col("quantity").eqNullSafe(F.col("_quantity"))
+                                                  & F.col("takes").eqNullSafe(F.col("_takes")))), "checkout-moved")
+        products = moved.filter("changed").select("product_id").distinct()
+        lines = cut(lines.join(sessions, "session_id", "left_anti").unionByName(
+            moved.filter("quantity is not null").select(*lines.columns)), "checkout-lines")
+        history = held.withColumns({"session_id": F.lit(None).cast("long"), "fits": F.lit(None).cast("boolean")}).unionByName(
+            _line_history(lines, "takes", "session_id", "fits")).join(products, "product_id", "left_semi")
+        wrong = cut(_by_product(history.select("product_id", "request_id", "kind", "warehouse_id", "amount", "session_id",
+                                               "fits")).mapInArrow(_find_misjudged, wrong.schema), "checkout-misjudged")
+        sessions = wrong.select("session_id").distinct()
+        left = wrong.count()
+        log.info("round %d: %d cart lines misjudged", rounds, left)
+        if not left:
+            return lines.filter(~F.col("fits")).select("request_id").distinct()
 
 
 @dataclass
@@ -226,54 +340,34 @@ def place_orders(t: StoreTables, as_of: dt.date, changes: DataFrame | None = Non
     ix = index_carts(events)
     changes = t.spark.createDataFrame([], CHANGES) if changes is None else cut(changes, "stock-changes")
     known = cut(t.product.select("product_id", "is_active"), "known-products")
+    on_sale = known.filter("is_active")
     stock = t.warehouse_stock
-    slots = cut(ix.slots.join(co.select("request_id", "candidate"), "request_id").withColumn(
-        "accepted", F.col("candidate")), "checkout-slots")
-    lines = folded = None
-    sessions, rounds = slots.select("session_id").distinct(), 0
-    while True:
-        rounds += 1
-        stops = running(slots.join(sessions, "session_id", "left_semi"), ["session_id"], "request_id",
-                        F.when(F.col("accepted"), F.col("j")), "stop", fn="min", descending=True)
-        seen = carts_at_checkouts(ix.spans, cut(stops, "checkout-stops"))
-        new_lines = cut(seen.join(slots.select("request_id", "session_id", "accepted"), "request_id").join(
-            known, "product_id", "left").select(
-            "session_id", "request_id", "product_id", "quantity", "accepted", "is_active"), "checkout-carts")
-        # A line that asks for nothing always fits and takes nothing.
-        asked = (F.col("quantity") > 0) & F.col("is_active").isNotNull()
-        stale = new_lines if lines is None else new_lines.unionByName(lines.join(sessions, "session_id", "left_semi"))
-        products = stale.filter(asked).select("product_id").distinct()
-        if folded is None:  # what no cart asks for is restocked all the same
-            products = products.unionByName(changes.select("product_id")).distinct()
-        products = cut(products, "checkout-products")
-        lines = _replaced(lines, new_lines, sessions, "session_id", "checkout-lines")
-        again = [df.join(products, "product_id", "left_semi")
-                 for df in (stock, changes, lines.filter(asked & F.col("is_active")))]
-        folded = _replaced(folded, cut(fold_stock(*again), "stock-histories"), products, "product_id", "stock-folded")
-        # Archived products keep their stock, but none of it can be bought.
-        short = lines.filter(asked & ~F.col("is_active")).select("request_id").unionByName(
-            folded.filter(~F.col("fits")).select("request_id")).distinct().withColumn("_short", F.lit(True))
-        filled = lines.select("request_id").distinct().withColumn("_filled", F.lit(True))
-        found = slots.drop("short", "filled").join(short, "request_id", "left").join(filled, "request_id", "left").select(
-            "session_id", "j", "request_id", "candidate", F.col("accepted").alias("_before"),
-            F.col("_short").isNotNull().alias("short"), F.col("_filled").isNotNull().alias("filled"))
-        slots = cut(found.withColumn("accepted", F.expr("candidate and filled and not short")), "checkout-slots")
-        sessions = cut(slots.filter("accepted != _before").select("session_id").distinct(), "changed-sessions")
-        slots = slots.drop("_before")
-        left = sessions.count()
-        log.info("round %d: decisions of %d sessions changed", rounds, left)
-        if not left:
-            break
+    slots = cut(ix.slots.join(co.select("request_id", "candidate", "_pre"), "request_id"), "checkout-slots")
+    refused = short_checkouts(
+        ix.spans.join(known, "product_id", "left_semi"), slots.drop("_pre"),
+        *(df.join(on_sale, "product_id", "left_semi") for df in (stock, changes)))
+    # Accepting a checkout with an empty cart would change nothing, so carts can be folded
+    # before it is known which carts are empty.
+    slots = cut(next_accepted(slots.join(refused.withColumn("_refused", F.lit(True)), "request_id", "left").withColumn(
+        "accepted", F.col("candidate") & F.col("_refused").isNull())), "checkout-slots")
+    lines = cut(carts_at_checkouts(ix.spans, slots, slots.filter("_pre is null")).join(
+        slots.select("request_id", "accepted"), "request_id").join(known, "product_id", "left"), "checkout-carts")
+    asked = (F.col("quantity") > 0) & F.col("is_active").isNotNull()
+    folded = cut(fold_stock(stock, changes, lines.filter(asked & F.col("is_active"))), "stock-histories")
+    # Archived products keep their stock, but none of it can be bought.
+    short = lines.filter(asked & ~F.col("is_active")).select("request_id").unionByName(
+        folded.filter(~F.col("fits")).select("request_id")).distinct().withColumn("_short", F.lit(True))
+    filled = lines.select("request_id").distinct().withColumn("_filled", F.lit(True))
+    slots = cut(slots.select("request_id", "accepted").join(short, "request_id", "left").join(
+        filled, "request_id", "left").select(
+        "request_id", F.col("_short").isNotNull().alias("short"), F.col("_filled").isNotNull().alias("filled"),
+        (F.col("accepted") & F.col("_filled").isNotNull()).alias("accepted")), "checkout-decisions")
     decided = co.join(slots.select("request_id", "accepted", "short", "filled"), "request_id")
     outcomes = decided.select("request_id", "session_id", "accepted",
                               first_failure(F.col("filled"), F.col("short")).alias("reason"))
     accepted = slots.filter("accepted").select("request_id")
-    touched = cut(lines.filter(asked & F.col("is_active")).select("product_id").unionByName(
-        changes.select("product_id")).distinct(), "checkout-products")
-    left_stock = folded.filter("request_id is null").join(touched, "product_id", "left_semi").select(
-        "warehouse_id", "product_id", F.col("amount").alias("stock_quantity")).unionByName(
-        stock.join(touched, "product_id", "left_anti").withColumn(
-            "stock_quantity", F.col("stock_quantity").cast(T.LongType())))
+    left_stock = folded.filter("request_id is null").select(
+        "warehouse_id", "product_id", F.col("amount").alias("stock_quantity"))
     takes = folded.filter("amount is not null and fits").select(
         "request_id", "product_id", "warehouse_id", F.col("amount").alias("take"))
     return Checkout(

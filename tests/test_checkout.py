@@ -168,3 +168,24 @@ def test_matches_serial_model(spark, seed):
     got, got_stock = run(spark, rows, active, stock)
     assert got == want
     assert got_stock == want_stock
+
+
+def test_a_refused_cart_frees_its_stock_for_the_next_in_line_at_once(spark, caplog):
+    """Cart 1 is refused for product 2, so of the others, wanting the one unit of product 1, only the first gets it."""
+    pay = form(address_id="1", **GOOD_CARD)
+    rows = [(1, 1, 9, "cart_add", 2, form(quantity="1"))]
+    for s in range(1, 7):
+        rows += [(10 * s, s, 9, "cart_add", 1, form(quantity="1")), (10 * s + 1, s, 9, "checkout", None, pay)]
+    with caplog.at_level("INFO", logger="bazaar.operators.checkout"):
+        got, stock = run(spark, rows, {1: True, 2: True}, {(1, 1): 1})
+    assert got == {10 * s + 1: None if s == 2 else "insufficient_stock" for s in range(1, 7)}
+    assert stock == {(1, 1): 0}
+    assert sum(r.getMessage().startswith("round") for r in caplog.records) <= 3
+
+
+def test_only_products_that_may_run_short_are_scarce(spark):
+    spans = spark.createDataFrame([(1, 5), (1, 5), (1, -3), (2, 5), (2, 6), (3, 1), (4, 1)], "product_id long, q long")
+    stock = spark.createDataFrame([(1, 1, 4), (2, 1, 6), (1, 2, 10), (1, 4, 9)],
+                                  "warehouse_id long, product_id long, stock_quantity int")
+    changes = spark.createDataFrame([(7, 1, 1, checkout.ADD, 3), (8, 4, 1, checkout.SET, 20)], checkout.CHANGES)
+    assert {r.product_id for r in checkout.scarce_products(spans, stock, changes).collect()} == {2, 3, 4}
