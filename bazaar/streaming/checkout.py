@@ -75,7 +75,11 @@ def process_batch(spark: SparkSession, base: StoreTables, batch: DataFrame, batc
     done = _published(spark, output)
     if batch_id in done:
         return
-    requests = cut(batch.select(*[f.name for f in SCHEMAS["request_log"].fields]), "stream-requests")
+    requests = batch.select(*[f.name for f in SCHEMAS["request_log"].fields])
+    if done:  # a redelivery of what earlier batches hold changes nothing
+        earlier = spark.read.parquet(*[os.path.join(path, "requests.parquet") for path in done.values()])
+        requests = requests.join(earlier.select("request_id"), "request_id", "left_anti").select(*requests.columns)
+    requests = cut(requests, "stream-requests")
     first, last = requests.agg(F.min("request_id"), F.max("request_id")).first()
     if first is None:
         return
@@ -113,12 +117,11 @@ def run_checkout_stream(spark: SparkSession, root: str, output: str, checkpoint:
                         files_per_trigger: int | None = None, log_path: str | None = None):
     """Run the checkout stream until the log is consumed (``availableNow``).
 
-    Redeliveries are dropped however late they come, so the stream's state
-    holds every request id; keep it in RocksDB for a long log.
+    Redeliveries are dropped however late they come: a batch looks its requests up
+    in the published ones, so the stream itself keeps no state.
     """
     base = StoreTables(spark, root)
     stream = request_stream(spark, log_path or os.path.join(root, "request_log.parquet"), files_per_trigger)
-    stream = stream.dropDuplicates(["request_id"])
     query = stream.writeStream.foreachBatch(
         lambda batch, batch_id: process_batch(spark, base, batch, batch_id, output, as_of)
     ).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -100,3 +100,20 @@ def test_neighbouring_carts_share_a_state_row(spark, tmp_path):
     blocks = carts.select(F.floor(F.col("session_id") / 256)).distinct().count()
     states = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress)
     assert blocks <= states < carts.count()
+
+
+def test_checkout_stream_keeps_no_request_ids_in_its_state(spark, tmp_path):
+    """A made-up cart takes the last unit; its log is delivered twice, in two batches."""
+    pay = form(address_id="1", **GOOD_CARD)
+    t = build(spark, [(1, 1, 9, "cart_add", 1, form(quantity="1")), (2, 1, 9, "checkout", None, pay)],
+              {1: True}, {(1, 1): 1})
+    for name in ("product", "warehouse_stock", "shop_order", "order_line"):
+        getattr(t, name).write.parquet(str(tmp_path / "store" / f"{name}.parquet"))
+    for piece in ("a", "b"):
+        t.request_log.coalesce(1).write.parquet(str(tmp_path / "log" / piece))
+    out = str(tmp_path / "batches")
+    query = checkout_stream.run_checkout_stream(spark, str(tmp_path / "store"), out, str(tmp_path / "ckpt"), AS_OF,
+                                                files_per_trigger=1, log_path=str(tmp_path / "log" / "*"))
+    assert all(not p["stateOperators"] for p in query.recentProgress)
+    assert [tuple(r) for r in checkout_stream.stream_outcomes(spark, out).collect()] == [(2, True, None)]
+    assert len(os.listdir(out)) == 1
