@@ -23,7 +23,9 @@ IDS = 1 << 16
 STEP = 24  # added to a count
 LIMIT = 1 << 20  # counts of reliability are halved from here
 TOP, LOW = U(1 << 48), U(1 << 32)
-SURE = 7
+LEVELS = 8  # of how sure a guess is
+# The level after a wrong guess, for each level, then after a right one.
+NEXT_LEVEL = np.array([*(i >> 1 for i in range(LEVELS)), *(min(i + 1, LEVELS - 1) for i in range(LEVELS))], np.int32)
 
 
 class _Coder:
@@ -31,7 +33,9 @@ class _Coder:
 
     def __init__(self, words: np.ndarray, decoding: bool):
         n = len(words)
-        self.words, self.at, self.decoding = words, np.zeros(n, np.int64), decoding
+        self.words, self.decoding, self.lanes = words.reshape(-1), decoding, np.arange(n)
+        self.first = self.lanes * words.shape[1]
+        self.at = self.first.copy()  # next word of each lane
         self.low, self.range = np.zeros(n, U), np.full(n, (1 << 64) - 1, U)
         self.code = np.zeros(n, U)
         if decoding:
@@ -39,17 +43,19 @@ class _Coder:
                 self.code = (self.code << U(16)) | words[:, i]
             self.at += 4
 
-    def value(self, lanes: np.ndarray, total: np.ndarray | int) -> np.ndarray:
+    def split(self, lanes: np.ndarray | slice, total: np.ndarray | U) -> None:
+        """Divide the range of each lane into ``total`` equal shares, for the next symbol."""
+        self.share = self.range[lanes] // total
+
+    def value(self, lanes: np.ndarray | slice, total: np.ndarray | U) -> np.ndarray:
         """Where the next symbol of each lane lies among ``total``."""
-        size = self.range[lanes] // np.asarray(total, U)
-        return np.minimum((self.code[lanes] - self.low[lanes]) // size, np.asarray(total, U) - U(1)).astype(np.int64)
-
-    def narrow(self, lanes: np.ndarray, start: np.ndarray, count: np.ndarray, total: np.ndarray | int) -> None:
-        """Go on behind a symbol with ``count`` of ``total``, of which ``start`` come before it."""
-        size = self.range[lanes] // np.asarray(total, U)
-        low = self.low[lanes] + size * start.astype(U)
-        size *= count.astype(U)
+        return np.minimum((self.code[lanes] - self.low[lanes]) // self.share, total - U(1)).astype(np.int64)
+
+    def narrow(self, lanes: np.ndarray | slice, start: np.ndarray, count: np.ndarray) -> None:
+        """Go on behind a symbol with ``count`` shares, before which ``start`` come."""
+        low, size = self.low[lanes] + self.share * start, self.share * count
         self.low[lanes], self.range[lanes] = low, size
+        lanes = self.lanes[lanes]
         while True:
             same = (low ^ (low + size)) < TOP
             move = np.flatnonzero(same | (size < LOW))
@@ -59,16 +65,16 @@ class _Coder:
             size = np.where(same, size, (U(0) - low) & (LOW - U(1)))
             at = self.at[lanes]
             if self.decoding:
-                self.code[lanes] = (self.code[lanes] << U(16)) | self.words[lanes, at]
+                self.code[lanes] = (self.code[lanes] << U(16)) | self.words[at]
             else:
-                self.words[lanes, at] = low >> U(48)
+                self.words[at] = low >> U(48)
             self.at[lanes] = at + 1
             low, size = low << U(16), size << U(16)
             self.low[lanes], self.range[lanes] = low, size
 
     def finish(self) -> None:
         for i in range(4):
-            self.words[np.arange(len(self.low)), self.at] = (self.low >> U(48 - 16 * i)) & U(0xFFFF)
+            self.words[self.at] = (self.low >> U(48 - 16 * i)) & U(0xFFFF)
             self.at += 1
 
 
@@ -76,57 +82,80 @@ class _Followers:
     """The id that last followed each context, and how sure that is."""
 
     def __init__(self):
-        self.ids, self.sure = np.zeros(IDS, np.int64), np.zeros(IDS, np.int64)
-        self.outcomes = np.ones((SURE + 1, 3), np.int64)
+        self.known = np.zeros(IDS, np.int32)  # id * LEVELS + level: small enough to stay in the processor's cache
+        self.outcomes = np.ones((LEVELS, 3), np.int64)
+
+    def look(self, context: np.ndarray) -> None:
+        self.context, self.found = context, self.known[context]
+        self.guess, self.level = self.found // LEVELS, self.found % LEVELS
 
-    def look(self, context: np.ndarray) -> np.ndarray:
-        self.context, self.guess, self.level = context, self.ids[context], self.sure[context]
-        return self.outcomes[self.level]
+    def learn(self, value: np.ndarray, right: np.ndarray) -> None:
+        """Go up a level after a right guess and down after a wrong one; an unsure guess is replaced."""
+        kept = np.where(self.level > 1, self.found - self.level, value * LEVELS)
+        self.known[self.context] = kept + NEXT_LEVEL[self.level + LEVELS * right]
 
-    def learn(self, value: np.ndarray, outcome: np.ndarray) -> None:
-        self.outcomes += STEP * np.bincount(self.level * 3 + outcome, minlength=3 * SURE + 3).reshape(-1, 3)
+    def count(self, outcomes: np.ndarray) -> None:
+        """Add what came of the guesses, by level."""
+        self.outcomes += STEP * outcomes
         if self.outcomes.max() > LIMIT:
             self.outcomes = (self.outcomes >> 1) | 1
-        same = self.guess == value
-        self.sure[self.context] = np.where(same, np.minimum(self.level + 1, SURE), self.level >> 1)
-        self.ids[self.context] = np.where(same | (self.level > 1), self.guess, value)
 
 
 def _code(coder: _Coder, ids: np.ndarray) -> None:
     """Code ``ids`` (steps x lanes), or fill them in."""
-    lanes = np.arange(ids.shape[1])
+    every = slice(None)
     one, two = _Followers(), _Followers()
-    surprises = np.ones(IDS, np.int64)
-    last, before = np.zeros(len(lanes), np.int64), np.zeros(len(lanes), np.int64)
+    surprises = np.ones(IDS, np.int32)
+    last, before = np.zeros(ids.shape[1], np.int32), np.zeros(ids.shape[1], np.int32)
     for row in ids:
-        mixed = two.look((last * 40503 + before * 30011 >> 2) % IDS) + one.look(last)
-        first, second = mixed[:, 0], mixed[:, 0] + mixed[:, 1]
-        total = second + mixed[:, 2]
+        two.look((last.astype(np.int64) * 40503 + before.astype(np.int64) * 30011 >> 2) % IDS)
+        one.look(last)
+        # How often each outcome is expected, for every pair of levels: few numbers, looked up by all lanes.
+        ends = np.cumsum(two.outcomes[:, None] + one.outcomes, axis=2).astype(U)
+        first, second, totals = (np.ascontiguousarray(ends[..., i]).reshape(-1) for i in range(3))
+        pair = two.level * LEVELS + one.level
+        total = totals[pair]
+        coder.split(every, total)
         if coder.decoding:
-            place = coder.value(lanes, total)
-            outcome = (place >= first).astype(np.int64) + (place >= second)
+            place = coder.value(every, total).astype(U)
+            outcome = (place >= first[pair]).astype(np.int32) + (place >= second[pair])
             value = np.where(outcome == 0, two.guess, one.guess)
         else:
-            value = row.astype(np.int64)
-            outcome = np.where(two.guess == value, 0, np.where(one.guess == value, 1, 2))
-        start = np.where(outcome == 0, 0, np.where(outcome == 1, first, second))
-        coder.narrow(lanes, start, mixed[lanes, outcome], total)
+            value = row.astype(np.int32)
+            outcome = np.where(two.guess == value, np.int32(0), np.int32(2) - (one.guess == value))
+        came = pair * 3 + outcome
+        counts = np.diff(ends, axis=2, prepend=U(0))
+        coder.narrow(every, (ends - counts).reshape(-1)[came], counts.reshape(-1)[came])
         miss = np.flatnonzero(outcome == 2)
         if len(miss):
-            sums = np.cumsum(surprises)
+            sums = np.cumsum(surprises, dtype=np.int32)
+            every_surprise = U(sums[-1])
+            coder.split(miss, every_surprise)
             if coder.decoding:
-                value[miss] = np.searchsorted(sums, coder.value(miss, sums[-1]), side="right")
-            found = value[miss]
-            count = surprises[found]
-            coder.narrow(miss, sums[found] - count, count, sums[-1])
-            np.add.at(surprises, found, STEP)
+                value[miss] = _search(sums, coder.value(miss, every_surprise))
+            new = value[miss]
+            count = surprises[new]
+            coder.narrow(miss, (sums[new] - count).astype(U), count.astype(U))
+            np.add.at(surprises, new, np.int32(STEP))
         if coder.decoding:
             row[:] = value
-        one.learn(value, outcome)
-        two.learn(value, outcome)
+        seen = np.bincount(came, minlength=3 * LEVELS * LEVELS).reshape(LEVELS, LEVELS, 3)
+        one.count(seen.sum(axis=0))
+        two.count(seen.sum(axis=1))
+        one.learn(value, one.guess == value)
+        two.learn(value, two.guess == value)
         before, last = last, value
 
 
+def _search(sums: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which id each place belongs to; places in order are found much faster."""
+    places = places.astype(sums.dtype)
+    order = np.argsort(places)
+    out = np.empty(len(places), sums.dtype)
+    out[order] = np.searchsorted(sums, places[order], side="right")
+    return out
+
+
 def _shape(count: int) -> tuple[int, int]:
     """(steps, lanes) of a block of ``count`` ids."""
     steps = max(-(-count // LANES), min(count, LEAST_STEPS))
@@ -148,8 +177,9 @@ def encode_blocks(ids: np.ndarray, block: int) -> list[bytes]:
         coder = _Coder(np.zeros((lanes, 8 * steps + 4), np.uint16), decoding=False)
         _code(coder, np.ascontiguousarray(padded.reshape(lanes, steps).T))
         coder.finish()
-        used = np.arange(coder.words.shape[1]) < coder.at[:, None]
-        out.append(coder.at.astype("<u4").tobytes() + coder.words[used].astype("<u2").tobytes())
+        counts = coder.at - coder.first
+        used = np.arange(len(coder.words) // lanes) < counts[:, None]
+        out.append(counts.astype("<u4").tobytes() + coder.words[used.reshape(-1)].astype("<u2").tobytes())
     return out
 
 

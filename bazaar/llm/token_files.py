@@ -22,67 +22,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.range_coder import decode_blocks, encode_blocks
-from bazaar.llm.words import Words, words
+from bazaar.llm.word_ids import TextEncoder
 from bazaar.session import scratch_path
 
 BLOCK = 1 << 20  # ids coded on their own
 SEGMENT = 3_000_000  # ids from which on a segment is closed
 END = 1  # id that ends every document
-KNOWN = 16_000_000  # ids of known words that a Python process keeps, from task to task
-PLACES = 1 << 22  # known words that can be looked up
 
 
-class WordEncoder:
-    """Ids of whole texts, for tokenizers that never join words across blanks.
-
-    Every different word is encoded once; texts are put together from those.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.hashes, self.starts = np.zeros(PLACES, np.uint64), np.zeros(PLACES, np.int32)
-        self.counts, self.ids = np.zeros(PLACES, np.int32), np.empty(0, np.uint16)
-
-    def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(ids, ids per row) of all rows of a text column, END after each row."""
-        for part in words(column, lower=False):
-            if len(self.ids) > KNOWN:
-                self._forget()
-            places = (part.hashes >> np.uint64(32)).astype(np.int64) % PLACES
-            counts, starts = self.counts[places], self.starts[places]
-            new = np.flatnonzero((self.hashes[places] != part.hashes) | (counts == 0))
-            if len(new):
-                hashes, first, which = np.unique(part.hashes[new], return_index=True, return_inverse=True)
-                new_counts, new_starts = self._learn(part, new[first])
-                counts[new], starts[new] = new_counts[which], new_starts[which]
-                # Of words with one place the last stays there.
-                at = places[new[first]]
-                self.hashes[at], self.counts[at], self.starts[at] = hashes, new_counts, new_starts
-            before = np.cumsum(counts) - counts
-            ids = self.ids[np.repeat(starts - before, counts) + np.arange(int(counts.sum()))]
-            ends = np.concatenate(([0], np.cumsum(counts)))[part.offsets[1:]]
-            yield np.insert(ids, ends, END), np.diff(ends, prepend=0) + 1
-
-    def _learn(self, part: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Encode some words of a part; return how many ids each has, and from where in ``self.ids``."""
-        texts = [part.data[a:b].tobytes().decode() for a, b in zip(part.starts[at].tolist(), part.ends[at].tolist(), strict=True)]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.array([len(f) for f in found], np.int64)
-        flat = np.array([i for f in found for i in f], np.int64)
-        if len(flat) and flat.max() > 0xFFFF:
-            raise ValueError("ids above 65535 do not fit this format")
-        starts = np.cumsum(counts) - counts + len(self.ids)
-        self.ids = np.concatenate([self.ids, flat.astype(np.uint16)])
-        return counts, starts
-
-
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[str, TextEncoder] = {}
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id", text: str = "text") -> None:
@@ -99,7 +47,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
     }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.setdefault(tokenizer, None) or WordEncoder(tokenizer)
+        encoder = _encoders.setdefault(tokenizer, None) or TextEncoder(tokenizer)
         _encoders[tokenizer] = encoder
         part, segment = TaskContext.get().partitionId(), 0
         keys, lengths, parts, total = [], [], [], 0
@@ -113,7 +61,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
 
         for batch in batches:
             own, at = batch.column(0).to_pylist(), 0
-            for ids, counts in encoder.encode(batch.column(1)):
+            for ids, counts in encoder.encode(batch.column(1), END):
                 keys += own[at: at + len(counts)]
                 at += len(counts)
                 parts.append(ids)

@@ -110,6 +110,15 @@ def parts(offsets: np.ndarray, most: int = CHUNK_BYTES) -> Iterator[tuple[int, i
         at = end
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end."""
+    n = len(data)
+    up, down = _Powers.get(n + 1)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(VALUES[data] * up[:n], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def words(column: pa.Array, separators: bytes = BLANKS, lower: bool = True) -> Iterator[Words]:
     """Words of every row, in parts of bounded size that cover all rows in order."""
     data, offsets = text_bytes(column)
@@ -132,10 +141,7 @@ def words(column: pa.Array, separators: bytes = BLANKS, lower: bool = True) -> I
         lasts = own[1:][own[1:] > 0] - 1
         stops[lasts] = inside[lasts]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        up, down = _Powers.get(n + 1)
-        sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(VALUES[part] * up[:n], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * down[starts])
+        hashes = hash_spans(part, starts, ends)
         counts = np.diff(np.searchsorted(starts, own))
         yield Words(a, counts, starts, ends, hashes, part)
 

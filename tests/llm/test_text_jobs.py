@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bazaar.llm import (
@@ -22,6 +23,7 @@ from bazaar.llm import (
     shards,
     suffix_tree,
     token_files,
+    word_ids,
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -144,6 +146,27 @@ def test_token_files_hold_the_tokenizers_ids(docs, rows):
     assert [r.start for r in found] == [0, *np.cumsum([r.n_tokens for r in found])[:-1]]
 
 
+def test_pieces_of_words_are_encoded_once_and_as_the_tokenizer_does():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), word_ids.TextEncoder(path)
+    learnt, learn = [], encoder._learn
+    encoder._learn = lambda data, starts, *rest: learnt.append(len(starts)) or learn(data, starts, *rest)
+    # Made up, so that letters, endings, signs and added tokens meet in every way.
+    bits = ["'s", "'T", "'re", "''", "L'LL", "é", "É", "e\u0301", "ß", "×", "\u0085", "\x1c", "\x00", "<|endoftext|>", "<|", "|>",
+            "9", "12", "²", "İ", "Σ", "中", "_", "--", "Bc", "the", "%%%", " ", " ", "\n", "\u00a0"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(bits, k=rng.randrange(12))) for _ in range(3000)] + [None, ""]
+    for column in (pa.array(texts), pa.array(texts[::-1])):
+        found = [row.tolist() for ids, counts in encoder.encode(column, 1) for row in np.split(ids, np.cumsum(counts)[:-1])]
+        assert found == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in column.to_pylist()]
+    learnt.clear()
+    words = [a + b + c for a in ("apple", "Apple", "APPLE") for b in ("", "-", "7") for c in ("Pear", "pear.", "PEAR!")]
+    assert sum(len(counts) for _, counts in encoder.encode(pa.array(words), 1)) == len(words)
+    assert sum(learnt) <= 7  # apple, pear, applepear and signs, not 27 words
+
+
 def test_repeated_passages_go_from_later_texts(spark, no_docs):
     rng = random.Random(1)
     passage = "\n".join(text_of(rng, 20) for _ in range(3))
