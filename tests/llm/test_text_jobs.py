@@ -167,6 +167,12 @@ def test_pieces_of_words_are_encoded_once_and_as_the_tokenizer_does():
     assert sum(learnt) <= 7  # apple, pear, applepear and signs, not 27 words
 
 
+def test_known_pieces_take_little_memory():
+    encoder = word_ids.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tables = sum(a.nbytes for a in (encoder.hashes, encoder.starts, encoder.counts))
+    assert tables + 2 * word_ids.KNOWN <= 48_000_000  # in every Python process of an executor
+
+
 def test_repeated_passages_go_from_later_texts(spark, no_docs):
     rng = random.Random(1)
     passage = "\n".join(text_of(rng, 20) for _ in range(3))
