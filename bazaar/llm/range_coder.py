@@ -22,60 +22,69 @@ LEAST_STEPS = 64  # ids in a lane, unless the block has fewer
 IDS = 1 << 16
 STEP = 24  # added to a count
 LIMIT = 1 << 20  # counts of reliability are halved from here
-TOP, LOW = U(1 << 48), U(1 << 32)
-LEVELS = 8  # of how sure a guess is
+WORD, LEAST = U(32), U(1 << 32)  # bits of a word, and the least range kept
+SHARE_BITS = U(16)
+SHARES = 1 << 16  # of the range, that the outcomes of the guesses divide
+LEVEL_BITS = 3
+LEVELS = 1 << LEVEL_BITS  # of how sure a guess is
+EAGER, PAUSE = 8, 8  # the sums of surprises are renewed in each of the first steps, then after so many
 # The level after a wrong guess, for each level, then after a right one.
-NEXT_LEVEL = np.array([*(i >> 1 for i in range(LEVELS)), *(min(i + 1, LEVELS - 1) for i in range(LEVELS))], np.int32)
+NEXT_LEVEL = np.array([*(i >> 1 for i in range(LEVELS)), *(min(i + 1, LEVELS - 1) for i in range(LEVELS))])
+
+
+def _choose(first: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a`` where ``first`` holds, else ``b``: np.where for integers, but fast where neither is rare."""
+    return b ^ ((a ^ b) & -first.astype(np.int64))
 
 
 class _Coder:
-    """Range coders of several lanes; ``words`` are 16 bits each."""
+    """Range coders of several lanes; ``words`` are 32 bits each, a row for each lane."""
 
     def __init__(self, words: np.ndarray, decoding: bool):
         n = len(words)
-        self.words, self.decoding, self.lanes = words.reshape(-1), decoding, np.arange(n)
-        self.first = self.lanes * words.shape[1]
+        self.words, self.decoding = words.reshape(-1), decoding
+        self.first = np.arange(n) * words.shape[1]
         self.at = self.first.copy()  # next word of each lane
-        self.low, self.range = np.zeros(n, U), np.full(n, (1 << 64) - 1, U)
-        self.code = np.zeros(n, U)
+        self.range = np.full(n, (1 << 64) - 1, U)
+        # Encoding, where the range begins; decoding, how far behind that the coded number lies.
+        self.low = np.zeros(n, U)
         if decoding:
-            for i in range(4):
-                self.code = (self.code << U(16)) | words[:, i]
-            self.at += 4
-
-    def split(self, lanes: np.ndarray | slice, total: np.ndarray | U) -> None:
-        """Divide the range of each lane into ``total`` equal shares, for the next symbol."""
-        self.share = self.range[lanes] // total
-
-    def value(self, lanes: np.ndarray | slice, total: np.ndarray | U) -> np.ndarray:
-        """Where the next symbol of each lane lies among ``total``."""
-        return np.minimum((self.code[lanes] - self.low[lanes]) // self.share, total - U(1)).astype(np.int64)
-
-    def narrow(self, lanes: np.ndarray | slice, start: np.ndarray, count: np.ndarray) -> None:
-        """Go on behind a symbol with ``count`` shares, before which ``start`` come."""
-        low, size = self.low[lanes] + self.share * start, self.share * count
+            self.low[:] = words[:, 0].astype(U) << WORD | words[:, 1]
+            self.at += 2
+
+    def narrow(self, lanes: np.ndarray | slice, share: np.ndarray, start: np.ndarray, count: np.ndarray) -> None:
+        """Go on behind a symbol with ``count`` shares of the range, before which ``start`` come."""
+        old, skipped, size = self.low[lanes], share * start, share * count
+        if self.decoding:
+            low = old - skipped
+        else:
+            low = old + skipped
+            self._carry(self.at[lanes][low < old])
         self.low[lanes], self.range[lanes] = low, size
-        lanes = self.lanes[lanes]
-        while True:
-            same = (low ^ (low + size)) < TOP
-            move = np.flatnonzero(same | (size < LOW))
-            if not len(move):
-                return
-            lanes, low, size, same = lanes[move], low[move], size[move], same[move]
-            size = np.where(same, size, (U(0) - low) & (LOW - U(1)))
-            at = self.at[lanes]
-            if self.decoding:
-                self.code[lanes] = (self.code[lanes] << U(16)) | self.words[at]
-            else:
-                self.words[at] = low >> U(48)
-            self.at[lanes] = at + 1
-            low, size = low << U(16), size << U(16)
-            self.low[lanes], self.range[lanes] = low, size
+        move = np.flatnonzero(size < LEAST)
+        lanes = move if isinstance(lanes, slice) else lanes[move]
+        low, at = low[move], self.at[lanes]
+        if self.decoding:
+            self.low[lanes] = low << WORD | self.words[at]
+        else:
+            self.words[at] = low >> WORD
+            self.low[lanes] = low << WORD
+        self.range[lanes] = size[move] << WORD
+        self.at[lanes] = at + 1
+
+    def _carry(self, at: np.ndarray) -> None:
+        """Add one to the numbers that end before these words."""
+        while len(at):
+            at = at - 1
+            self.words[at] += np.uint32(1)
+            at = at[self.words[at] == 0]
 
     def finish(self) -> None:
-        for i in range(4):
-            self.words[self.at] = (self.low >> U(48 - 16 * i)) & U(0xFFFF)
-            self.at += 1
+        """Write the one word that, followed by zeros, lies in the range."""
+        last = self.low + (LEAST - U(1))
+        self._carry(self.at[last < self.low])
+        self.words[self.at] = last >> WORD
+        self.at += 1
 
 
 class _Followers:
@@ -86,13 +95,13 @@ class _Followers:
         self.outcomes = np.ones((LEVELS, 3), np.int64)
 
     def look(self, context: np.ndarray) -> None:
-        self.context, self.found = context, self.known[context]
-        self.guess, self.level = self.found // LEVELS, self.found % LEVELS
+        self.context, found = context, self.known[context].astype(np.int64)
+        self.guess, self.level = found >> LEVEL_BITS, found & (LEVELS - 1)
 
     def learn(self, value: np.ndarray, right: np.ndarray) -> None:
         """Go up a level after a right guess and down after a wrong one; an unsure guess is replaced."""
-        kept = np.where(self.level > 1, self.found - self.level, value * LEVELS)
-        self.known[self.context] = kept + NEXT_LEVEL[self.level + LEVELS * right]
+        kept = _choose(self.level > 1, self.guess, value)
+        self.known[self.context] = (kept << LEVEL_BITS) + NEXT_LEVEL[self.level + (right.astype(np.int64) << LEVEL_BITS)]
 
     def count(self, outcomes: np.ndarray) -> None:
         """Add what came of the guesses, by level."""
@@ -101,42 +110,63 @@ class _Followers:
             self.outcomes = (self.outcomes >> 1) | 1
 
 
+class _Surprises:
+    """How often each id came unforeseen.  The sums are renewed every few steps."""
+
+    def __init__(self):
+        self.counts, self.new, self.steps = np.ones(IDS, np.int32), [], 0
+
+    def renew(self) -> None:
+        if self.steps < EAGER or self.steps % PAUSE == 0:
+            if self.new:
+                self.counts += (STEP * np.bincount(np.concatenate(self.new), minlength=IDS)).astype(np.int32)
+                self.new = []
+            self.ends = np.cumsum(self.counts, dtype=np.int32)
+            self.sizes, self.total = self.counts.copy(), U(self.ends[-1])
+        self.steps += 1
+
+    def search(self, places: np.ndarray) -> np.ndarray:
+        """Which id each place belongs to; places in order are found much faster."""
+        ordered = np.sort(places * LANES + np.arange(len(places)))
+        out = np.empty(len(places), np.int64)
+        out[ordered & (LANES - 1)] = np.searchsorted(self.ends, (ordered // LANES).astype(np.int32), side="right")
+        return out
+
+
 def _code(coder: _Coder, ids: np.ndarray) -> None:
     """Code ``ids`` (steps x lanes), or fill them in."""
     every = slice(None)
-    one, two = _Followers(), _Followers()
-    surprises = np.ones(IDS, np.int32)
-    last, before = np.zeros(ids.shape[1], np.int32), np.zeros(ids.shape[1], np.int32)
+    one, two, surprises = _Followers(), _Followers(), _Surprises()
+    last, before = np.zeros(ids.shape[1], np.int64), np.zeros(ids.shape[1], np.int64)
     for row in ids:
-        two.look((last.astype(np.int64) * 40503 + before.astype(np.int64) * 30011 >> 2) % IDS)
+        two.look((last * 40503 + before * 30011 >> 2) & (IDS - 1))
         one.look(last)
         # How often each outcome is expected, for every pair of levels: few numbers, looked up by all lanes.
-        ends = np.cumsum(two.outcomes[:, None] + one.outcomes, axis=2).astype(U)
-        first, second, totals = (np.ascontiguousarray(ends[..., i]).reshape(-1) for i in range(3))
-        pair = two.level * LEVELS + one.level
-        total = totals[pair]
-        coder.split(every, total)
+        ends = np.cumsum((two.outcomes[:, None] + one.outcomes).reshape(-1, 3), axis=1)
+        ends = ends * (SHARES - 3) // ends[:, 2:] + [1, 2, 3]
+        starts = np.concatenate([np.zeros_like(ends[:, :1]), ends[:, :2]], axis=1)
+        pair = (two.level << LEVEL_BITS) + one.level
+        share = coder.range >> SHARE_BITS
         if coder.decoding:
-            place = coder.value(every, total).astype(U)
-            outcome = (place >= first[pair]).astype(np.int32) + (place >= second[pair])
-            value = np.where(outcome == 0, two.guess, one.guess)
+            first, second = ends[:, 0].astype(U), ends[:, 1].astype(U)
+            outcome = (coder.low >= share * first[pair]).astype(np.int64) + (coder.low >= share * second[pair])
+            value = _choose(outcome == 0, two.guess, one.guess)
         else:
-            value = row.astype(np.int32)
-            outcome = np.where(two.guess == value, np.int32(0), np.int32(2) - (one.guess == value))
+            value = row.astype(np.int64)
+            outcome = (two.guess != value) * (2 - (one.guess == value).astype(np.int64))
         came = pair * 3 + outcome
-        counts = np.diff(ends, axis=2, prepend=U(0))
-        coder.narrow(every, (ends - counts).reshape(-1)[came], counts.reshape(-1)[came])
+        coder.narrow(every, share, starts.reshape(-1).astype(U)[came], (ends - starts).reshape(-1).astype(U)[came])
         miss = np.flatnonzero(outcome == 2)
         if len(miss):
-            sums = np.cumsum(surprises, dtype=np.int32)
-            every_surprise = U(sums[-1])
-            coder.split(miss, every_surprise)
+            surprises.renew()
+            share = coder.range[miss] // surprises.total
             if coder.decoding:
-                value[miss] = _search(sums, coder.value(miss, every_surprise))
+                places = np.minimum(coder.low[miss] // share, surprises.total - U(1))
+                value[miss] = surprises.search(places.astype(np.int64))
             new = value[miss]
-            count = surprises[new]
-            coder.narrow(miss, (sums[new] - count).astype(U), count.astype(U))
-            np.add.at(surprises, new, np.int32(STEP))
+            size = surprises.sizes[new]
+            coder.narrow(miss, share, (surprises.ends[new] - size).astype(U), size.astype(U))
+            surprises.new.append(new)
         if coder.decoding:
             row[:] = value
         seen = np.bincount(came, minlength=3 * LEVELS * LEVELS).reshape(LEVELS, LEVELS, 3)
@@ -147,15 +177,6 @@ def _code(coder: _Coder, ids: np.ndarray) -> None:
         before, last = last, value
 
 
-def _search(sums: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Which id each place belongs to; places in order are found much faster."""
-    places = places.astype(sums.dtype)
-    order = np.argsort(places)
-    out = np.empty(len(places), sums.dtype)
-    out[order] = np.searchsorted(sums, places[order], side="right")
-    return out
-
-
 def _shape(count: int) -> tuple[int, int]:
     """(steps, lanes) of a block of ``count`` ids."""
     steps = max(-(-count // LANES), min(count, LEAST_STEPS))
@@ -165,7 +186,7 @@ def _shape(count: int) -> tuple[int, int]:
 def encode_blocks(ids: np.ndarray, block: int) -> list[bytes]:
     """Code ids below 65536 in blocks of ``block`` ids; the last may be shorter.
 
-    A coded block has the number of 16-bit words of every lane, then all words.
+    A coded block has the number of 32-bit words of every lane, then all words.
     """
     out = []
     for at in range(0, len(ids), block):
@@ -173,13 +194,13 @@ def encode_blocks(ids: np.ndarray, block: int) -> list[bytes]:
         steps, lanes = _shape(len(part))
         padded = np.zeros(steps * lanes, np.uint16)
         padded[: len(part)] = part
-        # An id takes two steps, each of which writes four words at most.
-        coder = _Coder(np.zeros((lanes, 8 * steps + 4), np.uint16), decoding=False)
+        # An id takes two steps, each of which writes one word at most.
+        coder = _Coder(np.zeros((lanes, 2 * steps + 1), np.uint32), decoding=False)
         _code(coder, np.ascontiguousarray(padded.reshape(lanes, steps).T))
         coder.finish()
         counts = coder.at - coder.first
         used = np.arange(len(coder.words) // lanes) < counts[:, None]
-        out.append(counts.astype("<u4").tobytes() + coder.words[used.reshape(-1)].astype("<u2").tobytes())
+        out.append(counts.astype("<u4").tobytes() + coder.words[used.reshape(-1)].astype("<u4").tobytes())
     return out
 
 
@@ -190,8 +211,8 @@ def decode_blocks(blocks: list[bytes], total: int, block: int) -> np.ndarray:
         part = out[i * block: (i + 1) * block]
         steps, lanes = _shape(len(part))
         counts = np.frombuffer(data, "<u4", lanes)
-        words = np.zeros((lanes, int(counts.max()) + 4), np.uint16)
-        words[np.arange(words.shape[1]) < counts[:, None]] = np.frombuffer(data, "<u2", offset=4 * lanes)
+        words = np.zeros((lanes, int(counts.max()) + 1), np.uint32)
+        words[np.arange(words.shape[1]) < counts[:, None]] = np.frombuffer(data, "<u4", offset=4 * lanes)
         ids = np.empty((steps, lanes), np.uint16)
         _code(_Coder(words, decoding=True), ids)
         part[:] = ids.T.reshape(-1)[: len(part)]

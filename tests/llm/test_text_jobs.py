@@ -133,6 +133,14 @@ def test_range_coder_round_trip(ids):
     assert range_coder.decode_blocks(blocks, len(ids), 512).tolist() == ids
 
 
+def test_range_coder_ends_its_lanes_in_one_word():
+    ids = np.random.default_rng(5).geometric(0.01, 50_000)
+    blocks = range_coder.encode_blocks(ids, 1 << 20)
+    assert np.array_equal(range_coder.decode_blocks(blocks, len(ids), 1 << 20), ids)
+    share = np.bincount(ids)[np.unique(ids)] / len(ids)
+    assert sum(map(len, blocks)) * 8 < -1.18 * np.log2(share) @ share * len(ids)
+
+
 def test_token_files_hold_the_tokenizers_ids(docs, rows):
     import zlib
 
