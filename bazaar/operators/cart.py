@@ -33,9 +33,16 @@ def add_quantity() -> Column:
 
 
 def cart_events(t: StoreTables) -> DataFrame:
-    """Distinct cart requests as (request_id, session_id, action, product_id, q)."""
-    return requests(t, CART_ACTIONS).select(
-        "request_id", "session_id", "action", "product_id", add_quantity().alias("q"))
+    """Distinct cart requests as (request_id, session_id, action, product_id, q).
+
+    The forms are read before repeated rows are dropped, and actions are numbers
+    meanwhile, so that only a few whole numbers of each request are moved.
+    """
+    actions = F.array(*map(F.lit, CART_ACTIONS))
+    return t.request_log.filter(F.col("action").isin(CART_ACTIONS)).select(
+        "request_id", "session_id", F.array_position(actions, F.col("action")).cast("int").alias("_action"), "product_id",
+        add_quantity().alias("q")).dropDuplicates(["request_id"]).select(
+        "request_id", "session_id", F.element_at(actions, F.col("_action")).alias("action"), "product_id", "q")
 
 
 def fold_carts(events: DataFrame, accepted: DataFrame | None = None) -> DataFrame:

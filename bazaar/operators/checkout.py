@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.functions.parse import is_blank, lenient_int
-from bazaar.functions.scan import running
+from bazaar.functions.scan import running, running_all
 from bazaar.session import cut
 from bazaar.functions.validation import PAYMENT_METHODS, card_reason
 from bazaar.operators.cart import EMPTYING, cart_events, delivery_estimate, fold_carts, payment_rows
@@ -96,21 +96,22 @@ def index_carts(events: DataFrame) -> CartIndex:
     cart is cleared or its line removed (``j_hi``), unless an accepted checkout
     empties the cart sooner.  ``q`` sums the adds of a span.
     """
-    ev = running(events, ["session_id"], "request_id", (F.col("action") == "checkout").cast(T.LongType()), "_jb",
-                 inclusive=False)
-    cleared = F.when(F.col("action").isin(EMPTYING), F.col("_jb"))
-    ev = cut(running(ev, ["session_id"], "request_id", cleared, "_clear", fn="min", descending=True), "cart-reach")
+    ev = cut(running_all(events, ["session_id"], "request_id", {
+        "_jb": (F.col("action") == "checkout").cast(T.LongType()),
+        "_emptied": F.col("action").isin(EMPTYING).cast(T.LongType())}, inclusive=False), "cart-reach")
+    # Requests between two clears have the same number of clears before them; the second clear ends them.
+    ends = ev.groupBy("session_id", "_emptied").agg(
+        F.max(F.col("_jb") + F.when(F.col("action") == "checkout", 1).otherwise(0)).alias("_end"))
     slots = ev.filter(F.col("action") == "checkout").select(
         "session_id", (F.col("_jb") + 1).alias("j"), "request_id")
-    totals = slots.groupBy("session_id").agg(F.count(F.lit(1)).alias("_n"))
     changes = ev.filter(F.col("product_id").isNotNull() & (
         (F.col("action") == "cart_remove") | ((F.col("action") == "cart_add") & F.col("q").isNotNull())))
     removed = F.when(F.col("action") == "cart_remove", F.col("_jb"))
     changes = running(changes, ["session_id", "product_id"], "request_id", removed, "_remove", fn="min",
                       descending=True)
-    adds = changes.filter(F.col("action") == "cart_add").join(totals, "session_id", "inner").select(
+    adds = changes.filter(F.col("action") == "cart_add").join(ends, ["session_id", "_emptied"]).select(
         "session_id", "product_id", "q", (F.col("_jb") + 1).alias("j_lo"),
-        F.least("_clear", "_remove", "_n").alias("j_hi"))
+        F.least("_end", "_remove").alias("j_hi"))
     spans = adds.filter(F.col("j_lo") <= F.col("j_hi")).groupBy("session_id", "product_id", "j_lo", "j_hi").agg(
         F.sum("q").cast(T.LongType()).alias("q"))
     return CartIndex(cut(spans, "cart-spans"), slots)

@@ -95,3 +95,8 @@ def test_delivery_estimate_defaults(spark):
     t = StoreTables(spark)
     row = cart.delivery_estimate(t).first()
     assert (row.ship_days, row.delivery_days) == (2, 4)
+
+
+def test_repeated_cart_requests_are_dropped_without_sorting_their_forms(spark, root01):
+    events = cart.cart_events(StoreTables(spark, root01))
+    assert "SortAggregate" not in events._jdf.queryExecution().executedPlan().toString()
