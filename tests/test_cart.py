@@ -97,6 +97,8 @@ def test_delivery_estimate_defaults(spark):
     assert (row.ship_days, row.delivery_days) == (2, 4)
 
 
-def test_repeated_cart_requests_are_dropped_without_sorting_their_forms(spark, root01):
-    events = cart.cart_events(StoreTables(spark, root01))
+def test_repeated_cart_requests_are_dropped_without_sorting_their_forms(spark):
+    rows = [(1, 7, None, "cart_add", 10, form(quantity="2"))] * 2
+    events = cart.cart_events(StoreTables(spark, frames={"request_log": log(spark, rows)}))
+    assert [tuple(r) for r in events.collect()] == [(1, 7, "cart_add", 10, 2)]
     assert "SortAggregate" not in events._jdf.queryExecution().executedPlan().toString()
